@@ -42,6 +42,30 @@ def roster_entries(sheets: DataFrame) -> DataFrame:
     )
 
 
+def substitutions(sheets: DataFrame) -> DataFrame:
+    """One row per substitution slot that names a player."""
+    slots = (
+        F.struct(
+            F.lit(side).alias("side"),
+            sheet.team_name(side).alias("team"),
+            F.lit(number).alias("slot"),
+            F.col(slot).alias("change"),
+        )
+        for side in sheet.SIDES
+        for number, slot in enumerate(sheet.slots(side), 1)
+    )
+    return (
+        sheets.select("match_id", F.inline(F.array(*slots)))
+        .select("match_id", "side", "team", "slot", "change.*")
+        .dropna(how="all", subset=["player_in", "player_out"])
+    )
+
+
+def rosters(sheets: DataFrame) -> DataFrame:
+    """One row per match with the flat roster columns."""
+    return sheets.select("match_id", *LEAGUE, *(c.alias(n) for n, c in sheet.roster().items()))
+
+
 def player_minutes(sheets: DataFrame, lengths: DataFrame) -> DataFrame:
     """When each named player came on and went off in each match, and the minutes between.
 
@@ -50,8 +74,8 @@ def player_minutes(sheets: DataFrame, lengths: DataFrame) -> DataFrame:
     """
     start, off = F.col("start_minute"), F.col("off_minute")
     end = F.coalesce(off, F.when(start.isNotNull(), F.col("match_length")))
-    named = F.concat(*map(sheet.named, sheet.SIDES))
-    return _per_player(sheets.join(lengths, "match_id", "left"), named).select(
+    timed_rosters = rosters(sheets).join(lengths, "match_id", "left")
+    return _per_player(timed_rosters, F.concat("home_ids", "away_ids")).select(
         "match_id",
         "player_id",
         *LEAGUE,
@@ -69,25 +93,28 @@ def players_on_pitch(moments: DataFrame, sheets: DataFrame, minute: str) -> Data
     Adds the sheet's ``season``, ``player_id`` and ``player_team``. A substitution takes effect at
     the start of its minute, and a player who is never taken off stays on indefinitely.
     """
-    teams = sheets.select("match_id", "season", "home_team_data", "away_team_data")
-    fielded = F.concat(*map(sheet.fielded, sheet.SIDES))
     now, off = F.col(minute), F.col("off_minute")
     return (
-        _per_player(moments.join(teams, "match_id"), fielded)
+        _per_player(moments.join(rosters(sheets), "match_id"), F.concat("starters", "entrants"))
         .where((F.col("start_minute") <= now) & (off.isNull() | (now < off)))
         .select(*moments.columns, "season", "player_id", "player_team")
     )
 
 
-def most_minutes_by_role(minutes: DataFrame, players: DataFrame, season: str) -> DataFrame:
-    """For each role, the registered player with the most minutes in a season."""
+def season_minutes(minutes: DataFrame, players: DataFrame, season: str) -> DataFrame:
+    """Each registered player's total minutes in a season, with their details."""
     totals = (
         minutes.where(F.col("season") == season)
         .groupBy("player_id")
         .agg(F.sum("minutes").alias("minutes"))
     )
+    return with_player_details(totals, players, "inner")
+
+
+def most_minutes_by_role(minutes: DataFrame, players: DataFrame, season: str) -> DataFrame:
+    """For each role, the registered player with the most minutes in a season."""
     order = [F.desc_nulls_last("minutes"), "player_id"]
-    leaders = top_per_group(with_player_details(totals, players, "inner"), ["player_role"], order, 1)
+    leaders = top_per_group(season_minutes(minutes, players, season), ["player_role"], order, 1)
     return leaders.select("player_role", "player_id", "player", "birth_area", "minutes")
 
 
@@ -105,7 +132,7 @@ def on_pitch_passing(events: DataFrame, sheets: DataFrame) -> DataFrame:
         successful=event.is_accurate(),
     )
     per_spell = (
-        per_minute.join(sheets, "match_id")
+        per_minute.join(rosters(sheets), "match_id")
         .groupBy("match_id", "event_team", sheet.last_change(F.col("minute")).alias("since"))
         .agg(F.sum("passes").alias("passes"), F.sum("successful").alias("successful"))
     )
@@ -145,11 +172,11 @@ def player_pair_minutes(minutes: DataFrame) -> DataFrame:
     )
 
 
-def _per_player(with_sheet: DataFrame, ids: Column) -> DataFrame:
-    """Expand rows that carry a sheet to one row per player in ``ids``, with team and times."""
+def _per_player(with_roster: DataFrame, ids: Column) -> DataFrame:
+    """Expand rows that carry a roster to one row per player in ``ids``, with team and times."""
     player_id = F.col("player_id")
     return (
-        with_sheet.withColumn("player_id", F.explode(F.array_distinct(ids)))
+        with_roster.withColumn("player_id", F.explode(F.array_distinct(ids)))
         .where(player_id.isNotNull())
         .withColumns(
             {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.football.register import with_player_details
 from tallyloom.football.results import LEAGUE, by_side, count_events
 from tallyloom.functions import events as event
-from tallyloom.operators.ranking import top_per_group
+from tallyloom.operators.ranking import rank_in_group, top_per_group
 
 ZONE_BANDS = 4
 # Ratios are compared at this many decimals, so that the order of a sum never decides a tie.
@@ -57,6 +57,12 @@ def worst_passing_teams(passes: DataFrame, season: str) -> DataFrame:
     )
 
 
+def passing_ranks(passes: DataFrame) -> DataFrame:
+    """Each passing team's ``pos`` in its league by its published ratio, and then by name."""
+    ratios = team_pass_ratio(passes.where(F.col("total_passes") > 0))
+    return rank_in_group(ratios, LEAGUE, [F.col("pass_success_ratio")], "team")
+
+
 def player_pass_accuracy(events: DataFrame, players: DataFrame) -> DataFrame:
     """Each player's passes and mean per-match success in a season, unidentified passers too."""
     passes = events.where(event.is_pass()).withColumnRenamed("event_player_id", "player_id")

@@ -11,7 +11,7 @@ from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import join_groups
 from tallyloom.operators.pagerank import MAX_TASK_EDGES, pagerank
 from tallyloom.operators.ridge import MAX_TASK_TERMS, fit_ridge
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.sources.scratch import checkpoint, scratch_table
 
 
 def adjusted_plus_minus(
@@ -26,7 +26,8 @@ def adjusted_plus_minus(
     close to 1 as the penalty allows for every goal.
     """
     keys = ["season", "player_id"]
-    known = checkpoint(credits.select(*keys, "event_id", "plus_minus").dropna(subset="plus_minus"))
+    known = credits.where(F.isnotnull("plus_minus"))
+    known = scratch_table(known.select(*keys, "event_id", "plus_minus"))
     terms = known.select(
         "season",
         F.col("event_id").alias("observation"),
@@ -56,7 +57,8 @@ def team_strength_ratings(
     pools = connected_components(
         matches.select(F.col("home_team").alias("source"), F.col("away_team").alias("target"))
     )
-    terms = by_side(matches.join(pools.withColumnRenamed("node", "home_team"), "home_team")).select(
+    pooled = join_groups(matches, pools.withColumnRenamed("node", "home_team"), ["home_team"])
+    terms = by_side(checkpoint(pooled)).select(
         "component",
         "observation",
         (F.signum(F.col("home_goals") - F.col("away_goals")) / 2).alias("target"),

@@ -11,8 +11,8 @@ from tallyloom.football.passing import mean_pass_ratio
 from tallyloom.football.results import LEAGUE, by_side, goal_difference
 from tallyloom.functions.text import signed_text
 from tallyloom.operators.joins import join_groups
-from tallyloom.operators.ordered import OrderedGroups, nulls_last
-from tallyloom.operators.ranking import top_per_group
+from tallyloom.operators.ordered import OrderedGroups
+from tallyloom.operators.ranking import rank_in_group, top_per_group
 from tallyloom.sources.scratch import checkpoint
 
 WIN_POINTS = 3
@@ -45,16 +45,9 @@ def season_summary(standings: DataFrame, threshold: int = 70) -> DataFrame:
 
 
 def with_positions(standings: DataFrame, table: Sequence[str] = LEAGUE) -> DataFrame:
-    """Add ``pos``: the place in each table by points, goal difference, goals scored, then name.
-
-    Only teams that are level on all three figures are sorted together, so a league of any size
-    spreads over the cluster.
-    """
-    figures = [-F.col("points"), -goal_difference(), -F.col("goals_scored")]
-    order = [*figures, *nulls_last("team")]
-    teams = OrderedGroups.sliced(standings, table, order, by=F.struct(*figures))
-    ranked = teams.with_running_totals(pos=F.lit(1)).to_frame()
-    return ranked.withColumn("pos", F.col("pos").cast("int"))
+    """Add ``pos``: the place in each table by points, goal difference, goals scored, then name."""
+    figures = [F.col("points"), goal_difference(), F.col("goals_scored")]
+    return rank_in_group(standings, table, figures, "team")
 
 
 def league_tables(standings: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """What one match sheet says about a player.
 
-A sheet is a single row, so these expressions answer without flattening or regrouping it.
+A sheet is a single row, so these expressions answer without flattening or regrouping it. Its
+nested structs are taken apart once, by ``roster``; the questions that are then asked for every
+player or event only search short lists of numbers.
 """
 
 from __future__ import annotations
@@ -33,42 +35,56 @@ def substituted(side: str, field: str) -> Column:
     return F.array(*(f"{slot}.{field}" for slot in slots(side)))
 
 
-def fielded(side: str) -> Column:
-    """The ids that a side starts or brings on, with repeats and nulls."""
-    return F.concat(listed(side, "lineup"), substituted(side, "player_in"))
+def roster() -> dict[str, Column]:
+    """A sheet as flat columns. Lists of ids may hold repeats and nulls.
+
+    ``entrants``, ``leavers`` and ``change_minutes`` run in parallel over both sides' timed
+    substitutions, earliest first.
+    """
+    changes = (
+        F.struct(*(f"{slot}.{field}" for field in ("sub_minute", "player_in", "player_out")))
+        for slot in slots(*SIDES)
+    )
+    timed = F.sort_array(F.filter(F.array(*changes), lambda c: c["sub_minute"].isNotNull()))
+    return {
+        "teams": F.array(*map(team_name, SIDES)),
+        "home_ids": _named("home"),
+        "away_ids": _named("away"),
+        "starters": F.concat(*(listed(side, "lineup") for side in SIDES)),
+        "entrants": timed["player_in"],
+        "leavers": timed["player_out"],
+        "change_minutes": timed["sub_minute"].cast("array<long>"),
+    }
 
 
-def named(side: str) -> Column:
-    """Every id that a side mentions, with repeats and nulls."""
-    return F.concat(fielded(side), listed(side, "bench"), substituted(side, "player_out"))
+def is_named(player_id: Column) -> Column:
+    """True if either side of the roster mentions the player."""
+    return F.array_contains("home_ids", player_id) | F.array_contains("away_ids", player_id)
 
 
 def team_of(player_id: Column) -> Column:
-    """The team of a player who is on the sheet; the home team if both name them."""
-    at_home = F.array_contains(named("home"), player_id)
-    return F.when(at_home, team_name("home")).otherwise(team_name("away"))
+    """The team of a player who is on the roster; the home team if both name them."""
+    return F.get("teams", F.when(F.array_contains("home_ids", player_id), 0).otherwise(1))
 
 
 def start_minute(player_id: Column) -> Column:
-    """When the player first came on: 0 for starters, null for those who never did."""
-    starters = F.concat(*(listed(side, "lineup") for side in SIDES))
-    kick_off = F.when(F.array_contains(starters, player_id), 0)
-    return F.least(kick_off, *_substitution_minutes(player_id, "player_in")).cast("long")
+    """When, by the roster, the player first came on: 0 for starters, null if they never did."""
+    first_entry = F.get("change_minutes", F.array_position("entrants", player_id) - 1)
+    return F.least(F.when(F.array_contains("starters", player_id), 0), first_entry)
 
 
 def off_minute(player_id: Column) -> Column:
-    """When the player was last taken off; null if they never were."""
-    return F.greatest(*_substitution_minutes(player_id, "player_out")).cast("long")
+    """When, by the roster, the player was last taken off; null if they never were."""
+    from_the_end = F.array_position(F.reverse("leavers"), player_id)
+    return F.get("change_minutes", F.size("leavers") - from_the_end)
 
 
 def last_change(minute: Column) -> Column:
-    """The minute of the latest kick-off or substitution; the same players have been on since."""
-    changes = [F.lit(0), *(F.col(f"{slot}.sub_minute") for slot in slots(*SIDES))]
-    return F.greatest(*(F.when(change <= minute, change) for change in changes))
+    """The minute of the roster's latest kick-off or substitution; nobody has come or gone since."""
+    changes = F.array_append("change_minutes", F.lit(0).cast("long"))
+    return F.array_max(F.filter(changes, lambda change: change <= minute))
 
 
-def _substitution_minutes(player_id: Column, field: str) -> list[Column]:
-    return [
-        F.when(F.col(f"{slot}.{field}") == player_id, F.col(f"{slot}.sub_minute"))
-        for slot in slots(*SIDES)
-    ]
+def _named(side: str) -> Column:
+    squad = (listed(side, field) for field in ("lineup", "bench"))
+    return F.concat(*squad, substituted(side, "player_in"), substituted(side, "player_out"))

@@ -16,6 +16,11 @@ from tallyloom.sensors.readings import ZONE, dated_readings
 BASELINE_BINS = {"month": ("temperature", 2), "hour": ("power_tenants", 2000)}
 
 
+def percent(condition: Column, weight: Column | int = 1) -> Column:
+    """Aggregate: the percentage of rows that meet the condition, to two decimals."""
+    return F.round(_mean(100 * condition.cast("long"), F.lit(weight)), 2)
+
+
 def true_class_probability(predictions: DataFrame) -> Column:
     """The entry of ``probability``, an array or an MLlib vector, that belongs to ``label``."""
     entries = F.col("probability")
@@ -35,21 +40,14 @@ def cyclic_scores(
     """
     label, prediction = F.col("label"), F.col("prediction")
     readings = F.lit(1) if weight is None else F.col(weight)
-
-    def mean(value: Column) -> Column:
-        return F.try_divide(F.sum(value * readings), F.sum(readings))
-
-    def percent(condition: Column) -> Column:
-        return F.round(mean(100 * condition.cast("long")), 2)
-
     steps_off = ring_distance(label, prediction, ring_size) if ring_size else F.lit(None)
     return predictions.agg(
         sum_or_zero(readings).alias("readings"),
-        mean((label == prediction).cast("long")).alias("accuracy"),
-        percent(label == prediction).alias("pct_correct"),
-        percent(steps_off <= 1).alias("pct_within_1"),
-        percent(steps_off <= 2).alias("pct_within_2"),
-        mean(true_class_probability(predictions)).alias("mean_true_probability"),
+        _mean((label == prediction).cast("long"), readings).alias("accuracy"),
+        percent(label == prediction, readings).alias("pct_correct"),
+        percent(steps_off <= 1, readings).alias("pct_within_1"),
+        percent(steps_off <= 2, readings).alias("pct_within_2"),
+        _mean(true_class_probability(predictions), readings).alias("mean_true_probability"),
     )
 
 
@@ -96,3 +94,7 @@ def baseline_scores(readings: DataFrame, zone: str = ZONE) -> DataFrame:
         return scores.select(F.lit(target).alias("target"), "*")
 
     return union_all(map(score, BASELINE_BINS))
+
+
+def _mean(value: Column, weight: Column) -> Column:
+    return F.try_divide(F.sum(value * weight), F.sum(weight))

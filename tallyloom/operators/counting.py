@@ -32,12 +32,14 @@ def id_bitmaps(
     rows: DataFrame, id_column: str, keys: Sequence[str], conditions: Mapping[str, Column]
 ) -> DataFrame:
     """One row per group and word, with a bitmap per condition of the ids that meet it."""
+    flags = {name: F.col(name) for name in conditions}
+    flagged = rows.select(*keys, id_column, *(met.alias(name) for name, met in conditions.items()))
     row_id = F.col(id_column).cast("long")
     place = row_id.bitwiseAND(_BIT_MASK).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    word = F.when(reduce(operator.or_, conditions.values()), F.shiftright(row_id, _WORD_SHIFT))
-    return rows.groupBy(*keys, word.alias(WORD)).agg(
-        *(F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in conditions.items())
+    word = F.when(reduce(operator.or_, flags.values()), F.shiftright(row_id, _WORD_SHIFT))
+    return flagged.groupBy(*keys, word.alias(WORD)).agg(
+        *(F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in flags.items())
     )
 
 

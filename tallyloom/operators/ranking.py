@@ -1,4 +1,7 @@
-"""Top lists. Every task keeps only its own best rows before anything is shuffled."""
+"""Rankings that never sort a whole group in one task.
+
+For a top list, every task keeps only its own best rows before anything is shuffled.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.ordered import OrderedGroups, nulls_last
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1 in a leading column ``pos``."""
@@ -24,3 +29,17 @@ def top_per_group(
     """The first ``count`` rows of each group in ``order``, numbered from 1 in column ``name``."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= count)
+
+
+def rank_in_group(
+    rows: DataFrame, keys: Sequence[str], figures: Sequence[Column], name: str
+) -> DataFrame:
+    """Number all rows of each group as ``pos``: highest ``figures`` first, ties by column ``name``.
+
+    Only rows that are level on every figure are sorted together. The figures can't be null.
+    """
+    descending = [-figure for figure in figures]
+    order = [*descending, *nulls_last(name)]
+    groups = OrderedGroups.sliced(rows, keys, order, by=F.struct(*descending))
+    ranked = groups.with_running_totals(pos=F.lit(1)).to_frame()
+    return ranked.withColumn("pos", F.col("pos").cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_groups, split_by_group_size
 from tallyloom.operators.tasks import send_with_tasks
-from tallyloom.sources.scratch import checkpoint, scratch_table
+from tallyloom.sources.scratch import scratch_table
 
 send_with_tasks(__name__)
 
@@ -42,12 +42,12 @@ def fit_ridge(
     ``penalty`` times their own sum of squares.
 
     Problems of up to ``max_task_terms`` terms converge inside one task each. Larger ones are
-    iterated with joins.
+    iterated with joins. ``terms`` is read several times, so it should be cheap to read.
     """
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, not {penalty}")
     numbers = [F.col(name).cast("double") for name in ("target", "value")]
-    terms = checkpoint(terms.select(*keys, "observation", "feature", *numbers))
+    terms = terms.select(*keys, "observation", "feature", *numbers)
     small, large = split_by_group_size(terms, keys, max_task_terms)
     # No eigenvalue is below the penalty, so a residual this small bounds the coefficients' error.
     residual_limit = (tolerance * penalty) ** 2

@@ -1,22 +1,30 @@
 """The queries of ``audits`` in plain DuckDB SQL."""
 
-from tallyloom.plans.players_sql import DISTINCT_EVENTS, MENTIONS, PLAYER_MINUTES, SHEET_SIDES
+from tallyloom.plans.players_sql import (
+    DISTINCT_EVENTS,
+    GOAL_PLUS_MINUS,
+    MENTIONS,
+    PLAYER_MINUTES,
+    SHEET_SIDES,
+)
 
-MATCH_EVENTS_LOAD = """
-SELECT competition, season,
+JUDGED_EVENTS = """
+SELECT *, [start_position.x, start_position.y, end_position.x, end_position.y] AS coordinates,
        CASE WHEN competition IS NULL OR season IS NULL OR home_team IS NULL OR away_team IS NULL
                 THEN 'missing_match_field'
             WHEN event_team IS NULL OR event_team NOT IN (home_team, away_team) THEN 'unknown_team'
             WHEN event_period IS NULL OR event_period NOT IN ('1H', '2H') THEN 'bad_period'
             WHEN event_time IS NULL OR event_time < 0 OR NOT isfinite(event_time) THEN 'bad_time'
-            WHEN least(start_position.x, start_position.y, end_position.x, end_position.y) < 0
-                OR greatest(start_position.x, start_position.y, end_position.x, end_position.y) > 100
-                THEN 'bad_position'
+            WHEN list_min(coordinates) < 0 OR list_max(coordinates) > 100 THEN 'bad_position'
             ELSE 'valid'
-       END AS load_status,
-       count(DISTINCT event_id) AS events,
-       count(*) - count(DISTINCT event_id) AS repeats_dropped
+       END AS load_status
 FROM match_events
+"""
+
+MATCH_EVENTS_LOAD = f"""
+SELECT competition, season, load_status, count(DISTINCT event_id) AS events,
+       count(*) - count(DISTINCT event_id) AS repeats_dropped
+FROM ({JUDGED_EVENTS})
 GROUP BY ALL
 """
 
@@ -94,3 +102,42 @@ SELECT event_type, sub_event, tag, count(*) AS events, count(*) / max(all_events
 FROM (SELECT *, unnest(distinct_tags) AS tag FROM tagged)
 GROUP BY event_type, sub_event, tag
 """
+
+REJECTED_EVENTS = f"""
+SELECT DISTINCT event_id, match_id, delivery_date, load_status
+FROM ({JUDGED_EVENTS})
+WHERE load_status <> 'valid'
+"""
+
+EVENT_TYPE_COUNTS = f"""
+SELECT event_type, count(*) AS events, count(nullif(event_player_id, 0)) AS with_player,
+       count(event_team) AS with_team
+FROM ({DISTINCT_EVENTS})
+GROUP BY event_type
+"""
+
+TAGGED_EVENTS = f"""
+SELECT event_id, match_id, event_type, event_player_id
+FROM ({DISTINCT_EVENTS})
+WHERE tagged_goal AND accurate
+"""
+
+UNATTRIBUTED_GOALS = f"""
+SELECT event_id, match_id, home_team, away_team, event_team
+FROM ({DISTINCT_EVENTS})
+WHERE goal AND (event_team = home_team OR event_team = away_team) IS NOT TRUE
+"""
+
+GOAL_HEADCOUNTS = f"""
+SELECT players_on_pitch, count(*) AS goals
+FROM (SELECT count(*) AS players_on_pitch FROM ({GOAL_PLUS_MINUS}) GROUP BY event_id)
+GROUP BY players_on_pitch
+"""
+
+PERIOD_SPANS = """
+SELECT match_id, event_period,
+       min(event_time) FILTER (isfinite(event_time)) AS first_time,
+       max(event_time) FILTER (isfinite(event_time)) AS last_time
+FROM match_events
+GROUP BY ALL
+"""

@@ -7,9 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyloom.plans import audits, images, league, models, passes, players, sales, sensors, streams
+from tallyloom.plans import (
+    audits,
+    diagnostics,
+    images,
+    league,
+    matches,
+    models,
+    passes,
+    players,
+    sales,
+    sensors,
+    squads,
+    streams,
+)
 
-TOPICS = (league, passes, players, audits, sales, images, sensors, models, streams)
+_FOOTBALL = (league, matches, passes, players, squads, audits)
+TOPICS = (*_FOOTBALL, sales, images, sensors, models, diagnostics, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -2,5 +2,4 @@
 
 COMPETITION = "English Premier League"
 SEASON = "2017-2018"
-FIRST_SALES_YEAR = 2006
-LAST_SALES_YEAR = 2015
+SALES_YEARS = (2006, 2015)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.text import file_stem
 from tallyloom.images import clusters, metadata, pixels, questions
 from tallyloom.jobs.loads import load_image_metadata, load_images
 from tallyloom.sources.lines import IMAGE_METADATA, read_lines, read_text_files, text_folder
 from tallyloom.sources.png import png_folder
 from tallyloom.sources.scratch import scratch_folder
-from tallyloom.sources.tables import read_bitmaps
+from tallyloom.sources.tables import read_bitmaps, read_table
 
 
 def image_folder_load(
@@ -29,6 +31,31 @@ def image_metadata_load(
     return load_image_metadata(_metadata_files(spark, data_dir), output_dir)
 
 
+def image_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the PNG files decode to each size and number of channels."""
+    formats = png_folder(spark, data_dir).read().groupBy("height", "width", "n_channels")
+    return formats.agg(F.count("*").alias("files"))
+
+
+def metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable line of the metadata files, repeated and conflicting ones included."""
+    return metadata.metadata_records(_metadata_files(spark, data_dir))
+
+
+def image_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key and stored size of every image in the tables of files and of bitmaps."""
+
+    def listing(table: str, path: str, content: str) -> DataFrame:
+        return read_table(spark, data_dir, table).select(
+            F.lit(table).alias("collection"),
+            file_stem(path).alias("image_key"),
+            F.octet_length(content).alias("stored_bytes"),
+        )
+
+    files = listing("image_files", "file_name", "file_bytes")
+    return files.union(listing("image_bitmaps", "origin", "pixel_data"))
+
+
 def image_color_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all five colour questions, from the PNG files and their metadata."""
     images = png_folder(spark, data_dir).read().withColumnRenamed("file_name", "origin")

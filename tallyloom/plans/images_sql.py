@@ -124,3 +124,12 @@ FROM ({IMAGE_PIXELS})
 WHERE pixel_hex[7:8] >= '80'
 GROUP BY ALL
 """
+
+IMAGE_INVENTORY = r"""
+SELECT collection, regexp_replace(string_split(path, '/')[-1], '\.[^.]*$', '') AS image_key,
+       octet_length(content)::INTEGER AS stored_bytes
+FROM (
+    SELECT 'image_files', file_name, file_bytes FROM image_files
+    UNION ALL SELECT 'image_bitmaps', origin, pixel_data FROM image_bitmaps
+) images(collection, path, content)
+"""

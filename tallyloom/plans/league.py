@@ -50,6 +50,33 @@ def best_teams(
     return standings.best_teams(standings.season_standings(tallies), ratios, season, count)
 
 
+def team_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's season per game, which makes leagues of different sizes comparable."""
+    return (
+        season_standings(spark, data_dir)
+        .withColumn("goal_difference", results.goal_difference())
+        .select(
+            *(*results.LEAGUE, "team", "games", "goal_difference"),
+            (F.col("points") / F.col("games")).alias("points_per_game"),
+            (F.col("goal_difference") / F.col("games")).alias("margin_per_game"),
+        )
+    )
+
+
+def team_seasons_by_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All teams' seasons in one list, best first by points and then goal margin per game."""
+    names = map(F.asc_nulls_last, ("team", *results.LEAGUE))
+    return checkpoint(team_averages(spark, data_dir)).orderBy(
+        F.desc("points_per_game"), F.desc("margin_per_game"), *names
+    )
+
+
+def teams_above_points(spark: SparkSession, data_dir: str, threshold: int = 70) -> DataFrame:
+    """The teams that passed a number of points in a season."""
+    strong = season_standings(spark, data_dir).where(F.col("points") > threshold)
+    return strong.select(*results.LEAGUE, "team", "games", "points")
+
+
 def standings_by_game_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every league table as it stood after each game week."""
     sheets = read_sheets(spark, data_dir)

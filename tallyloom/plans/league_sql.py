@@ -114,6 +114,21 @@ QUALIFY row_number() OVER (PARTITION BY t.competition ORDER BY pts / pld DESC, p
 ORDER BY pts / pld DESC, pos, league NULLS LAST
 """
 
+TEAM_AVERAGES = f"""
+SELECT competition, season, team, games, goals_scored - goals_conceded AS goal_difference,
+       points / games AS points_per_game, goal_difference / games AS margin_per_game
+FROM ({SEASON_STANDINGS})
+"""
+
+TEAM_SEASONS_BY_AVERAGE = f"""
+SELECT * FROM ({TEAM_AVERAGES})
+ORDER BY points_per_game DESC, margin_per_game DESC, team, competition, season
+"""
+
+TEAMS_ABOVE_POINTS = f"""
+SELECT competition, season, team, games, points FROM ({SEASON_STANDINGS}) WHERE points > 70
+"""
+
 STANDINGS_BY_GAME_WEEK = f"""
 WITH played AS (
     SELECT m.*, s.game_week

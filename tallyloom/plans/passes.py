@@ -31,6 +31,17 @@ def worst_passing_teams(spark: SparkSession, data_dir: str, season: str = SEASON
     return passing.worst_passing_teams(match_passes(spark, data_dir), season)
 
 
+def league_pass_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean pass success of a team in a match, per competition and season, in percent."""
+    ratio = passing.mean_pass_ratio().alias("pass_success_ratio")
+    return match_passes(spark, data_dir).groupBy(*results.LEAGUE).agg(ratio)
+
+
+def passing_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams of every competition and season ranked by pass success, best first."""
+    return passing.passing_ranks(match_passes(spark, data_dir))
+
+
 def player_pass_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's passing volume and average success per season."""
     return passing.player_pass_accuracy(read_events(spark, data_dir), read_players(spark, data_dir))

@@ -48,6 +48,20 @@ QUALIFY row_number() OVER (PARTITION BY competition ORDER BY ratio, team) = 1
 ORDER BY ratio, team, competition NULLS LAST
 """
 
+LEAGUE_PASS_RATIO = f"""
+SELECT competition, season,
+       avg(100 * successful_passes / nullif(total_passes, 0)) AS pass_success_ratio
+FROM ({MATCH_PASSES})
+GROUP BY ALL
+"""
+
+PASSING_RANKS = f"""
+SELECT *, row_number() OVER league::INTEGER AS pos
+FROM ({TEAM_PASS_RATIO})
+WHERE pass_success_ratio IS NOT NULL
+WINDOW league AS (PARTITION BY competition, season ORDER BY pass_success_ratio DESC, team)
+"""
+
 PLAYER_PASS_ACCURACY = f"""
 WITH per_match AS (
     SELECT season, event_player_id AS player_id, match_id,

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.football import goals, lineups, ratings, register, shots
+from tallyloom.functions.text import signed_text
 from tallyloom.plans.defaults import SEASON
 from tallyloom.sources.tables import read_events, read_players, read_sheets
 
 
+def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered player's full name, birth area and role."""
+    return register.player_directory(read_players(spark, data_dir))
+
+
 def match_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's length in minutes, estimated from its last second-half event."""
     return lineups.match_lengths(read_events(spark, data_dir))
@@ -24,6 +31,12 @@ def player_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineups.player_minutes(read_sheets(spark, data_dir), match_lengths(spark, data_dir))
 
 
+def season_minutes(spark: SparkSession, data_dir: str, season: str = SEASON) -> DataFrame:
+    """Every registered player's minutes in a season, with name, birth area and role."""
+    players = read_players(spark, data_dir)
+    return lineups.season_minutes(player_minutes(spark, data_dir), players, season)
+
+
 def most_minutes_by_role(spark: SparkSession, data_dir: str, season: str = SEASON) -> DataFrame:
     """Who played the most minutes of a season in each role, across all competitions."""
     players = read_players(spark, data_dir)
@@ -45,6 +58,12 @@ def goal_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.goal_plus_minus(goal_timeline(spark, data_dir), read_sheets(spark, data_dir))
 
 
+def plus_minus_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's goals for and against per season, with the balance written as ``+5``."""
+    totals = goals.season_plus_minus(goal_plus_minus(spark, data_dir))
+    return totals.withColumn("plus_minus", signed_text(F.col("plus_minus")))
+
+
 def top_plus_minus(
     spark: SparkSession, data_dir: str, season: str = SEASON, threshold: int = 65
 ) -> DataFrame:

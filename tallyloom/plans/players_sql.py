@@ -76,15 +76,16 @@ SELECT match_id, player_id, competition, season, player_team, start_minute,
 FROM spells LEFT JOIN ({MATCH_LENGTHS}) USING (match_id)
 """
 
+SEASON_MINUTES = f"""
+SELECT player_id, sum(minutes)::BIGINT AS minutes, player, birth_area, player_role
+FROM ({PLAYER_MINUTES}) JOIN ({PLAYER_DIRECTORY}) USING (player_id)
+WHERE season = '{SEASON}'
+GROUP BY ALL
+"""
+
 MOST_MINUTES_BY_ROLE = f"""
-WITH totals AS (
-    SELECT player_id, sum(minutes)::BIGINT AS minutes
-    FROM ({PLAYER_MINUTES})
-    WHERE season = '{SEASON}'
-    GROUP BY player_id
-)
 SELECT player_role, player_id, player, birth_area, minutes
-FROM totals JOIN ({PLAYER_DIRECTORY}) USING (player_id)
+FROM ({SEASON_MINUTES})
 QUALIFY row_number() OVER (PARTITION BY player_role ORDER BY minutes DESC NULLS LAST, player_id) = 1
 """
 
@@ -131,6 +132,11 @@ WHERE plus_minus IS NOT NULL
 GROUP BY season, player_id
 """
 
+PLUS_MINUS_TABLE = f"""
+SELECT * REPLACE (if(plus_minus > 0, '+', '') || plus_minus AS plus_minus)
+FROM ({SEASON_PLUS_MINUS})
+"""
+
 TOP_PLUS_MINUS = f"""
 SELECT player_id, player, birth_area, player_role, plus_minus
 FROM ({SEASON_PLUS_MINUS}) JOIN ({PLAYER_DIRECTORY}) USING (player_id)

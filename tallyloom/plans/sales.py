@@ -1,36 +1,129 @@
-"""Video game sales."""
+"""Video game sales. Figures are in millions of copies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.jobs.loads import load_sales
-from tallyloom.plans.defaults import FIRST_SALES_YEAR, LAST_SALES_YEAR
+from tallyloom.operators.ranking import rank_in_group, top_per_group
+from tallyloom.plans.defaults import SALES_YEARS
 from tallyloom.sales import publishers
-from tallyloom.sales.parsing import parse_sales
+from tallyloom.sales.parsing import EXACT_FIGURE, FIELDS, FIGURES, line_kind, parse_sales
+from tallyloom.sales.publishers import in_millions, leading_publisher, released_between
 from tallyloom.sources.lines import SALES, read_lines, read_text_files, text_folder
 from tallyloom.sources.scratch import scratch_folder
 
+Years = tuple[int, int]
+
 
 def sales_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the sales files into a typed table and set malformed lines aside."""
-    lines = read_text_files(spark, text_folder(spark, data_dir, SALES))
-    return load_sales(lines, output_dir or scratch_folder(spark, "sales"))
+    return load_sales(_sales_files(spark, data_dir), output_dir or scratch_folder(spark, "sales"))
+
+
+def sales_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of the sales files are releases, headers, empty or malformed."""
+    kinds = _sales_files(spark, data_dir).groupBy(line_kind().alias("kind"))
+    return kinds.agg(F.count("*").alias("lines"))
 
 
 def sales_publisher_report(
-    spark: SparkSession,
-    data_dir: str,
-    first_year: int = FIRST_SALES_YEAR,
-    last_year: int = LAST_SALES_YEAR,
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS
 ) -> DataFrame:
     """A period's leading North American publisher, its missing figures and its sales by year."""
-    sales = parse_sales(read_text_files(spark, text_folder(spark, data_dir, SALES)))
-    in_period = publishers.released_between(sales, first_year, last_year)
-    return publishers.leading_publisher_report(in_period)
+    sales = released_between(parse_sales(_sales_files(spark, data_dir)), *years)
+    return leading_publisher(sales).select("*", F.inline("years")).drop("years")
+
+
+def sales_top_publisher(
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS
+) -> DataFrame:
+    """The publisher whose releases of a period sold most in North America."""
+    return _leader(spark, data_dir, years).select("publisher", "total_na_sales")
+
+
+def sales_missing_count(
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS
+) -> DataFrame:
+    """How many of the leading publisher's releases have no North American figure."""
+    return _leader(spark, data_dir, years).select("publisher", "missing_titles")
+
+
+def sales_by_year(spark: SparkSession, data_dir: str, years: Years = SALES_YEARS) -> DataFrame:
+    """The leading publisher's North American and global sales by release year."""
+    return _leader(spark, data_dir, years).select(F.inline("years"))
+
+
+def period_releases(spark: SparkSession, data_dir: str, years: Years = SALES_YEARS) -> DataFrame:
+    """The releases from the first to the last of the given years."""
+    return released_between(_releases(spark, data_dir, "double"), *years)
+
+
+def leading_publisher_releases(
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS
+) -> DataFrame:
+    """The releases behind the leading publisher's figures."""
+    one_leader = F.broadcast(_leader(spark, data_dir, years).select("publisher"))
+    releases = period_releases(spark, data_dir, years)
+    return releases.join(one_leader, "publisher", "semi").select(*FIELDS)
+
+
+def releases_without_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The releases that have a global figure but none for North America."""
+    releases = _releases(spark, data_dir, "double")
+    return releases.where(F.isnull("na_sales") & F.isnotnull("total_sales"))
 
 
 def publisher_year_ranking(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The leading North American publishers of every release year, with their market share."""
-    sales = parse_sales(read_lines(spark, data_dir, SALES))
-    return publishers.publisher_year_ranking(sales, count)
+    return publishers.publisher_year_ranking(_releases(spark, data_dir), count)
+
+
+def publishers_by_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All publishers, numbered from the one with the most releases."""
+    known = _releases(spark, data_dir).where(F.isnotnull("publisher"))
+    totals = known.groupBy("publisher").agg(F.count("*").alias("releases"))
+    ranked = rank_in_group(totals, [], [F.col("releases")], "publisher")
+    return ranked.select("pos", "publisher", "releases")
+
+
+def genre_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's sales by region; null where no release has a figure."""
+    totals = (F.sum(name).cast("double").alias(name) for name in FIGURES)
+    return _releases(spark, data_dir).groupBy("genre").agg(*totals)
+
+
+def genre_bestsellers(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """The best-selling titles of each genre, over all their platforms."""
+    known = _releases(spark, data_dir).dropna(subset=["title", "total_sales"])
+    titles = known.groupBy("genre", "title").agg(F.sum("total_sales").alias("total_sales"))
+    best = top_per_group(titles, ["genre"], [F.desc("total_sales"), "title"], count)
+    return best.select("genre", "pos", "title", in_millions("total_sales"))
+
+
+def market_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All publishers' sales by release year and region, to two decimals."""
+    years = _releases(spark, data_dir).groupBy(F.year("release_date").alias("release_year"))
+    totals = years.agg(*(F.sum(name).alias(name) for name in FIGURES))
+    return totals.select("release_year", *map(in_millions, FIGURES))
+
+
+def releases_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many games came out in each calendar month; undated ones form a row of nulls."""
+    months = _releases(spark, data_dir).groupBy(
+        F.year("release_date").alias("release_year"), F.month("release_date").alias("release_month")
+    )
+    return months.agg(F.count("*").alias("releases"))
+
+
+def _sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_text_files(spark, text_folder(spark, data_dir, SALES))
+
+
+def _releases(spark: SparkSession, data_dir: str, figure_type: str = EXACT_FIGURE) -> DataFrame:
+    return parse_sales(read_lines(spark, data_dir, SALES), figure_type)
+
+
+def _leader(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
+    return leading_publisher(released_between(_releases(spark, data_dir), *years))

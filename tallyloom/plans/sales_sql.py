@@ -1,24 +1,32 @@
 """The queries of ``sales`` in plain DuckDB SQL."""
 
-from tallyloom.plans.defaults import FIRST_SALES_YEAR, LAST_SALES_YEAR
+from tallyloom.plans.defaults import SALES_YEARS
 from tallyloom.sales.parsing import HEADER
 
+SPLIT_LINES = r"""
+SELECT line_text, list_transform(
+           regexp_extract_all(line_text || '|', '("[^"]*"|[^|]*)\|', 1),
+           lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')
+       ) AS fields
+FROM game_sales_lines
+"""
+
+SALES_LINE_COUNTS = f"""
+SELECT CASE WHEN line_text = '' THEN 'empty' WHEN line_text = '{HEADER}' THEN 'header'
+            WHEN len(fields) = 10 THEN 'release' ELSE 'malformed' END AS kind,
+       count(*) AS lines
+FROM ({SPLIT_LINES})
+GROUP BY kind
+"""
+
 RELEASES = rf"""
-WITH split AS (
-    SELECT list_transform(
-               regexp_extract_all(line_text || '|', '("[^"]*"|[^|]*)\|', 1),
-               lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')
-           ) AS fields
-    FROM game_sales_lines
-    WHERE line_text <> '{HEADER}'
-),
-typed AS (
+WITH typed AS (
     SELECT fields, list_transform(
                fields[6:],
                lambda field: try_cast(regexp_extract(field, '^-?\d+(\.\d+)?$') AS DECIMAL(18, 6))
            ) AS figures
-    FROM split
-    WHERE len(fields) = 10
+    FROM ({SPLIT_LINES})
+    WHERE len(fields) = 10 AND line_text <> '{HEADER}'
 )
 SELECT fields[1] AS title, fields[2] AS platform, fields[3] AS genre, fields[4] AS publisher,
        try_cast(regexp_extract(fields[5], '^\d\d\d\d-\d\d-\d\d$') AS DATE) AS release_date,
@@ -43,7 +51,7 @@ GROUP BY ALL
 SALES_PUBLISHER_REPORT = f"""
 WITH years AS (
     SELECT * FROM ({PUBLISHER_YEARS})
-    WHERE release_year BETWEEN {FIRST_SALES_YEAR} AND {LAST_SALES_YEAR}
+    WHERE release_year BETWEEN {SALES_YEARS[0]} AND {SALES_YEARS[1]}
 ),
 leader AS (
     SELECT publisher, sum(na_total) AS sold, sum(missing_titles)::BIGINT AS missing
@@ -69,3 +77,61 @@ FROM ({PUBLISHER_YEARS}) y
 WHERE y.na_total IS NOT NULL
 QUALIFY pos <= 5
 """
+
+SALES_TOP_PUBLISHER = f"SELECT DISTINCT publisher, total_na_sales FROM ({SALES_PUBLISHER_REPORT})"
+
+SALES_MISSING_COUNT = f"SELECT DISTINCT publisher, missing_titles FROM ({SALES_PUBLISHER_REPORT})"
+
+SALES_BY_YEAR = f"""
+SELECT release_year, na_total, global_total FROM ({SALES_PUBLISHER_REPORT})
+ORDER BY release_year
+"""
+
+PERIOD_RELEASES = f"""
+SELECT * FROM ({SALES_CSV_LOAD})
+WHERE year(release_date) BETWEEN {SALES_YEARS[0]} AND {SALES_YEARS[1]}
+"""
+
+LEADING_PUBLISHER_RELEASES = f"""
+SELECT * FROM ({PERIOD_RELEASES}) SEMI JOIN ({SALES_TOP_PUBLISHER}) USING (publisher)
+"""
+
+RELEASES_WITHOUT_FIGURES = f"""
+SELECT * FROM ({SALES_CSV_LOAD}) WHERE na_sales IS NULL AND total_sales IS NOT NULL
+"""
+
+GENRE_SALES = f"SELECT genre, sum(COLUMNS('_sales'))::DOUBLE FROM ({RELEASES}) GROUP BY genre"
+
+GENRE_BESTSELLERS = f"""
+WITH titles AS (
+    SELECT genre, title, sum(total_sales) AS sold
+    FROM ({RELEASES})
+    WHERE title IS NOT NULL AND total_sales IS NOT NULL
+    GROUP BY ALL
+)
+SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY sold DESC, title)::INTEGER AS pos,
+       title, round(sold, 2)::DOUBLE AS total_sales
+FROM titles
+QUALIFY pos <= 3
+"""
+
+MARKET_BY_YEAR = f"""
+SELECT year(release_date)::INTEGER AS release_year, round(sum(COLUMNS('_sales')), 2)::DOUBLE
+FROM ({RELEASES})
+GROUP BY release_year
+"""
+
+RELEASES_PER_MONTH = f"""
+SELECT year(release_date)::INTEGER AS release_year, month(release_date)::INTEGER AS release_month,
+       count(*) AS releases
+FROM ({RELEASES})
+GROUP BY ALL
+"""
+
+PUBLISHERS_BY_RELEASES = f"""
+SELECT row_number() OVER (ORDER BY count(*) DESC, publisher)::INTEGER AS pos,
+       publisher, count(*) AS releases
+FROM ({RELEASES})
+WHERE publisher IS NOT NULL
+GROUP BY publisher
+"""

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.localtime import local_time
+from tallyloom.functions.numeric import all_finite, finite_or_null
 from tallyloom.sensors import profiles, quality
-from tallyloom.sensors.readings import ZONE
+from tallyloom.sensors.readings import MEASURES, POWER, READING, ZONE, distinct_readings
 from tallyloom.sources.tables import read_readings
 
 
@@ -37,3 +40,40 @@ def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """Estimates of the median and the 5th and 95th percentiles of each measure per month."""
     return profiles.monthly_quantiles(read_readings(spark, data_dir), zone)
+
+
+def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading that has all seven measures, once."""
+    return distinct_readings(read_readings(spark, data_dir).where(all_finite(MEASURES)))
+
+
+def power_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading, the watts used, those drawn from the grid, and the share that the sun covers."""
+    used, solar = F.col("power_tenants") + F.col("power_maintenance"), F.col("power_solar_panels")
+    return distinct_readings(read_readings(spark, data_dir).where(all_finite(POWER))).select(
+        *READING,
+        used.alias("used_watts"),
+        (used - solar).alias("grid_watts"),
+        F.try_divide(100 * solar, used).alias("solar_pct"),
+    )
+
+
+def site_coverage(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
+    """The local times of each site's first and last reading."""
+    sites = read_readings(spark, data_dir).groupBy("site_id")
+    return sites.agg(
+        local_time(F.min("unix_time"), zone).alias("first_reading"),
+        local_time(F.max("unix_time"), zone).alias("last_reading"),
+    )
+
+
+def sensor_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of control figures over all readings."""
+    temperature = finite_or_null("temperature")
+    return distinct_readings(read_readings(spark, data_dir)).agg(
+        F.count("*").alias("readings"),
+        F.min(temperature).alias("min_temperature"),
+        F.max(temperature).alias("max_temperature"),
+        F.avg(finite_or_null("electricity_price")).alias("mean_price"),
+        F.sum(finite_or_null("power_solar_panels")).alias("solar_watt_minutes"),
+    )

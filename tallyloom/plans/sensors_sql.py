@@ -86,3 +86,27 @@ JOIN names b ON a.measure < b.measure
 LEFT JOIN pairs ON pairs.measure_a = a.measure AND pairs.measure_b = b.measure
 GROUP BY a.measure, b.measure
 """
+
+COMPLETE_READINGS = f"SELECT site_id, unix_time, {_MEASURES} FROM ({CLEAN_READINGS}) WHERE complete"
+
+POWER_BALANCE = f"""
+SELECT site_id, unix_time, power_tenants + power_maintenance AS used_watts,
+       used_watts - power_solar_panels AS grid_watts,
+       100 * power_solar_panels / nullif(used_watts, 0) AS solar_pct
+FROM ({CLEAN_READINGS})
+WHERE has_power
+"""
+
+SITE_COVERAGE = f"""
+SELECT site_id, arg_min(local_time, unix_time) AS first_reading,
+       arg_max(local_time, unix_time) AS last_reading
+FROM ({CLEAN_READINGS})
+GROUP BY site_id
+"""
+
+SENSOR_OVERVIEW = f"""
+SELECT count(*) AS readings, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, avg(electricity_price) AS mean_price,
+       sum(power_solar_panels) AS solar_watt_minutes
+FROM ({CLEAN_READINGS})
+"""

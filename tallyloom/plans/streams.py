@@ -12,7 +12,7 @@ from tallyloom.sources.png import png_folder
 from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.tables import read_readings, read_sheets
 from tallyloom.streaming import football, images, sensors
-from tallyloom.streaming.feeds import files_per_batch, table_feed
+from tallyloom.streaming.feeds import image_feed, table_feed
 
 BATCHES = 3
 
@@ -70,8 +70,7 @@ def stream_image_colors(
     """The pixels per colour of PNG files as they arrive in a folder."""
     output_dir = output_dir or scratch_folder(spark, "stream")
     folder = png_folder(spark, data_dir, unpack_to=f"{output_dir}/replay/images")
-    arrivals = folder.stream(files_per_batch(spark, folder.path, batches))
-    return images.keep_color_histograms(arrivals, output_dir).finish()
+    return images.keep_color_histograms(image_feed(folder, batches), output_dir).finish()
 
 
 def _event_feed(spark: SparkSession, data_dir: str, output_dir: str, batches: int) -> DataFrame:

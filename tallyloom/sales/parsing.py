@@ -22,16 +22,26 @@ _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def line_kind() -> Column:
+    """Whether ``line_text`` is ``empty``, a ``header``, a ``release`` or ``malformed``."""
+    line = F.col("line_text")
+    return (
+        F.when(line == "", "empty")
+        .when(line == HEADER, "header")
+        .when(line.rlike(_WELL_FORMED), "release")
+        .otherwise("malformed")
+    )
+
+
 def parse_sales(lines: DataFrame, figure_type: str = EXACT_FIGURE) -> DataFrame:
     """One release per well-formed line that is no header.
 
     Fields are read as text and converted strictly, so that ``N/A``, ``1e3`` or an impossible
     date becomes a null and its line stays. Figures are decimals by default, for exact sums.
     """
-    line = F.col("line_text")
     fields = (
-        lines.where((line != HEADER) & line.rlike(_WELL_FORMED))
-        .select(evaluated_once(F.from_csv(line, _SCHEMA, _OPTIONS)).alias("fields"))
+        lines.where(line_kind() == "release")
+        .select(evaluated_once(F.from_csv("line_text", _SCHEMA, _OPTIONS)).alias("fields"))
         .select("fields.*")
     )
     return fields.select(
@@ -43,8 +53,7 @@ def parse_sales(lines: DataFrame, figure_type: str = EXACT_FIGURE) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines that don't hold exactly ten fields."""
-    line = F.col("line_text")
-    return lines.where((line != "") & ~line.rlike(_WELL_FORMED))
+    return lines.where(line_kind() == "malformed")
 
 
 def _strictly(name: str, pattern: str, data_type: str) -> Column:

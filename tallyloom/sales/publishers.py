@@ -30,8 +30,8 @@ def publisher_years(sales: DataFrame) -> DataFrame:
     )
 
 
-def leading_publisher_report(sales: DataFrame) -> DataFrame:
-    """The yearly sales of the publisher that sold most in North America, with its overall figures.
+def leading_publisher(sales: DataFrame) -> DataFrame:
+    """At most one row: the publisher that sold most in North America, with its sales by ``years``.
 
     Each publisher carries its few yearly totals along, so one pass gives the winner and its years.
     """
@@ -46,9 +46,7 @@ def leading_publisher_report(sales: DataFrame) -> DataFrame:
         )
     )
     leader = publishers.orderBy(F.desc_nulls_last("total_na_sales"), "publisher").limit(1)
-    return leader.select(
-        "publisher", in_millions("total_na_sales"), "missing_titles", F.inline("years")
-    )
+    return leader.select("publisher", in_millions("total_na_sales"), "missing_titles", "years")
 
 
 def publisher_year_ranking(sales: DataFrame, count: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.localtime import local_time
 from tallyloom.functions.numeric import all_finite
+from tallyloom.operators.repeats import drop_repeats
 
 ZONE = "Europe/Helsinki"
 READING = ("site_id", "unix_time")
@@ -19,7 +20,7 @@ FEATURE_SETS = {"weather": WEATHER, "power": POWER, "all": MEASURES}
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Each reading once. Works on streams too."""
-    return readings.dropDuplicates(list(READING))
+    return drop_repeats(readings, READING)
 
 
 def dated_readings(readings: DataFrame, zone: str = ZONE) -> DataFrame:

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    """A number of files and their total length."""
+
+    files: int
+    bytes: int
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     files, target = _locate(spark, path)
@@ -29,18 +36,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """How many files lie below ``path``, at any depth."""
+def measure(spark: SparkSession, path: str) -> Size:
+    """How much lies at or below ``path``."""
     files, target = _locate(spark, path)
-    return files.getContentSummary(target).getFileCount()
+    content = files.getContentSummary(target)
+    return Size(content.getFileCount(), content.getLength())
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is rewritten or gains files."""
     files, target = _locate(spark, path)
-    content = files.getContentSummary(target)
-    modified = files.getFileStatus(target).getModificationTime()
-    return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+    size, modified = measure(spark, path), files.getFileStatus(target).getModificationTime()
+    return f"{size.files} files, {size.bytes} bytes, modified {modified}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -26,6 +26,8 @@ from tallyloom.sources.tables import read_table
 send_with_tasks(__name__)
 
 _OPTIONS = {"dropInvalid": True, "recursiveFileLookup": True}
+# Left to itself, Spark starts a task for every 32 files however small they are.
+_FILES_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,14 @@ class PngFolder:
 
     def read(self) -> DataFrame:
         """One row per file that decodes: its name, size, channels, mode and pixel bytes."""
-        return self._flatten(self.spark.read.format("image").load(self.path, **_OPTIONS))
+        images = self.spark.read.format("image").load(self.path, **_OPTIONS)
+        files = filesystem.measure(self.spark, self.path).files
+        return self._flatten(images, tasks=files // _FILES_PER_TASK)
 
-    def stream(self, files_per_batch: int) -> DataFrame:
+    def stream(self, batch_bytes: int) -> DataFrame:
         """The same rows as a stream that picks up new files."""
         reader = self.spark.readStream.format("image").schema(ImageSchema.imageSchema)
-        return self._flatten(reader.load(self.path, maxFilesPerTrigger=files_per_batch, **_OPTIONS))
+        return self._flatten(reader.load(self.path, maxBytesPerTrigger=batch_bytes, **_OPTIONS))
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of every file. Spark's file sources would skip the empty ones."""
@@ -59,10 +63,11 @@ class PngFolder:
         name = self._true_name(F.substring_index("path", "/", -1))
         return entries.where(~F.col("is_folder")).select(name)
 
-    def _flatten(self, images: DataFrame) -> DataFrame:
+    def _flatten(self, images: DataFrame, tasks: int = 1) -> DataFrame:
+        tasks = max(tasks, self.spark.sparkContext.defaultParallelism)
         in_uri = F.substring_index("image.origin", "/", -1)
         on_disk = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
-        return images.select(
+        return images.coalesce(tasks).select(
             self._true_name(on_disk),
             "image.height",
             "image.width",

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallyloom.sources import filesystem
+from tallyloom.sources.png import PngFolder
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.tables import read_table, table_path
 
-MAX_FILES_PER_BATCH = 10_000
+MAX_TABLE_BATCH_BYTES = 2**38
+MAX_IMAGE_BATCH_BYTES = 2**30
 
 
-def files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
-    """The batch size that gets through a folder's files in about ``batches``, within bounds."""
-    return min(max(1, filesystem.count_files(spark, folder) // batches), MAX_FILES_PER_BATCH)
+def image_feed(folder: PngFolder, batches: int) -> DataFrame:
+    """Stream a folder's decodable files, getting through those that are there in ``batches``."""
+    backlog = filesystem.measure(folder.spark, folder.path)
+    return folder.stream(_batch_bytes(backlog, batches, MAX_IMAGE_BATCH_BYTES))
 
 
 def table_feed(
@@ -40,4 +43,10 @@ def table_feed(
         rows_per_file = max(1, math.ceil(stored.count() / batches))
         stored.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(path)
     reader = spark.readStream.schema(T.StructType([SCHEMAS[table][name] for name in columns]))
-    return reader.option("maxFilesPerTrigger", files_per_batch(spark, path, batches)).parquet(path)
+    batch_bytes = _batch_bytes(filesystem.measure(spark, path), batches, MAX_TABLE_BATCH_BYTES)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def _batch_bytes(backlog: filesystem.Size, batches: int, limit: int) -> int:
+    """An equal share of the backlog, with a little slack because batches take whole files."""
+    return min(int(1.1 * backlog.bytes / batches) + 1, limit)

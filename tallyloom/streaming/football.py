@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.football.goals import goal_events, goal_plus_minus, season_plus_minus
 from tallyloom.football.results import LEAGUE, MATCH, goal_conditions, pass_conditions
 from tallyloom.football.standings import season_standings, with_positions
+from tallyloom.operators.repeats import drop_repeats
 from tallyloom.sources.store import Store
 from tallyloom.streaming.sinks import LiveTable, upsert_stream
 
@@ -56,7 +57,7 @@ def keep_plus_minus(
 
     A goal is credited by the sheets as they are when it first arrives.
     """
-    credits = goal_plus_minus(goal_events(events).dropDuplicates(["event_id"]), sheets)
+    credits = goal_plus_minus(drop_repeats(goal_events(events), ["event_id"]), sheets)
     table = Store(events.sparkSession, f"{output_dir}/plus_minus", "season")
     return upsert_stream(season_plus_minus(credits), table, ["season", "player_id"], every)
 
@@ -66,13 +67,13 @@ def _count_per_match(events: DataFrame, conditions: dict[str, Column]) -> DataFr
 
     Only events that count have their ids remembered. The others just show that the match exists.
     """
-    flagged = events.select(
-        "event_id", *MATCH, *(met.eqNullSafe(True).alias(name) for name, met in conditions.items())
+    flags = {name: met.eqNullSafe(True) for name, met in conditions.items()}
+    flagged = events.withColumns(flags).select(
+        *MATCH, *flags, F.when(F.greatest(*flags), F.col("event_id")).alias("event_id")
     )
-    counts = F.greatest(*conditions)
-    first_sightings = flagged.where(counts).dropDuplicates(["event_id"])
+    bare_match = F.when(F.isnull("event_id"), F.struct(*MATCH))
     return (
-        first_sightings.unionByName(flagged.where(~counts))
+        drop_repeats(flagged, ["event_id"], bare_match=bare_match)
         .groupBy(*MATCH)
-        .agg(*(F.count_if(name).alias(name) for name in conditions))
+        .agg(*(F.count_if(name).alias(name) for name in flags))
     )

@@ -14,11 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom.sources.store import Store
 
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Without this limit, looking up a batch's files takes one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
@@ -76,10 +79,10 @@ def _start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{table_path}.progress").trigger(**trigger)
     # A query copies the session's settings when it starts, so the session gets its own back.
-    missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    missing = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
     try:
         for key in missing:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, _STREAM_SETTINGS[key])
         return writer.start()
     finally:
         for key in missing:
