@@ -24,8 +24,9 @@ def palette_clusters(counts: DataFrame, families: int = 8, seed: int = SEED) ->
         .where(F.col("colored") > 0)
         .select("origin", *((F.col(color) / F.col("colored")).alias(color) for color in COLORS))
     )
-    images = shares.count()
-    if not images:
+    any_differ = F.greatest(*(F.min(color) < F.max(color) for color in COLORS))
+    images, varied = shares.agg(F.count("*"), any_differ).first()
+    if not varied:
         return shares.select("origin", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     profiles = fixed_layout(shares, ["origin"], images)

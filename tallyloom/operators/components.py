@@ -42,9 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = levels.pop().withColumnRenamed("leader", "component")
     for level in reversed(levels):
-        labels = level.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        led = join_groups(level, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        labels = led.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 

@@ -1,29 +1,38 @@
 """Window functions over groups that may be too large for one task.
 
-A plain window sorts each group in a single task. Here a group is cut into consecutive slices of
-its order. The window runs inside each slice, and a one-row summary per slice carries the earlier
+A plain window sorts each group in a single task. Here a large group is cut into consecutive slices
+of its order. The window runs inside each slice, and a one-row summary per slice carries the earlier
 slices' contribution forward. The result is the same wherever the cuts fall.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import join_groups
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.sources.scratch import checkpoint, scratch_table
 
 MAX_GROUP_ROWS = 100_000
-_CUT_BITS = 14
-_MAX_CUTS = 2**_CUT_BITS - 1
+# Only this many groups are cut, the largest. Any other holds less than this fraction of all rows.
+_MAX_HOT_GROUPS = 100_000
+_MAX_SLICES = 100_000
 _PART = "_part"
 
-_BEFORE = (Window.unboundedPreceding, -1)
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+class _Scan(NamedTuple):
+    """How an aggregate runs over rows, and then over the summaries of slices."""
+
+    aggregate: Callable[[Column], Column]
+    last_row: int
+    summary: Callable[[Column], Column]
+    last_slice: int
+    combine: Callable[[Column, Column], Column]
 
 
 def nulls_last(name: str) -> list[Column]:
@@ -38,9 +47,10 @@ class OrderedGroups:
     Start from ``sliced`` or ``balanced``, chain the ``with_`` methods and end with ``to_frame``.
     """
 
-    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    whole: DataFrame | None = None
+    cut: DataFrame | None = None
     few_slices: bool = False
 
     @classmethod
@@ -48,7 +58,7 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], by: Column
     ) -> OrderedGroups:
         """Cut every group at the changes of ``by``, which must never decrease along the order."""
-        return cls(rows.withColumn(_PART, _part(keys, by)), keys, order)
+        return cls(keys, order, cut=rows.withColumn(_PART, F.struct(*keys, by.alias("_slice"))))
 
     @classmethod
     def balanced(
@@ -58,104 +68,83 @@ class OrderedGroups:
         order: Sequence[Column | str],
         max_group_rows: int = MAX_GROUP_ROWS,
     ) -> OrderedGroups:
-        """Drop repeated rows, and cut the groups at sampled rows if any group is too large.
+        """Drop repeated rows, and cut only the groups that are too large, into equal ranges.
 
-        This counts the groups at once. When all are small, one shuffle serves both the removal
-        of repeats and every window.
+        This counts the groups at once. For the small ones, a single shuffle then serves both the
+        removal of repeats and every window. The ranges of the large ones come from a sample, so
+        they are written out, and every reader sees the same cuts.
         """
-        sizes = rows.groupBy(*keys).count()
-        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-        if not total or largest <= max_group_rows:
-            return cls(rows.repartition(*keys).distinct(), keys, order)
-        cut_chance = min(0.5, 4 / max_group_rows, _MAX_CUTS / (2 * total))
-        numbered = _number_slices(rows, keys, F.struct(*order), cut_chance)
-        sliced = numbered.withColumn(_PART, _part(keys, F.col("_slice"))).drop("_slice")
-        return cls(sliced, keys, order, few_slices=True)
+        large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows)
+        hot = checkpoint(large.orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS))
+        hot_rows = hot.agg(F.sum("count")).first()[0]
+        if not hot_rows:
+            return cls(keys, order, whole=rows.repartition(*keys).distinct())
+
+        slices = min(math.ceil(2 * hot_rows / max_group_rows), _MAX_SLICES)
+        ranges = (
+            join_groups(rows, F.broadcast(hot), keys, "semi")
+            .distinct()
+            .repartitionByRange(slices, *keys, *order)
+        )
+        return cls(
+            keys,
+            order,
+            whole=join_groups(rows, F.broadcast(hot), keys, "anti").repartition(*keys).distinct(),
+            cut=scratch_table(cls.sliced(ranges, keys, order, by=F.spark_partition_id()).cut),
+            few_slices=True,
+        )
 
     def with_previous(self, **values: Column) -> OrderedGroups:
         """Add each value as it last was non-null among the group's earlier rows."""
-        place = F.struct(*self.order)
-        return self._scan(
-            values,
-            within=lambda value, rows: F.last(value, True).over(rows.rowsBetween(*_BEFORE)),
-            summary=lambda value: F.max_by(value, F.when(value.isNotNull(), place)),
-            across=lambda value, slices: F.last(value, True).over(slices.rowsBetween(*_BEFORE)),
-            combine=F.coalesce,
-        )
+
+        def latest(value: Column) -> Column:
+            return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+
+        return self._add(values, _Scan(lambda v: F.last(v, True), -1, latest, -1, F.coalesce))
 
     def with_running_totals(self, **values: Column) -> OrderedGroups:
         """Add each value's sum over the group's rows up to this one. Values can't be null."""
-        return self._scan(
-            values,
-            within=lambda value, rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
-            summary=F.sum,
-            across=lambda value, slices: F.sum(value).over(slices.rowsBetween(*_BEFORE)),
-            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
-        )
+
+        def added(own: Column, carried: Column) -> Column:
+            return own + F.coalesce(carried, F.lit(0))
+
+        return self._add(values, _Scan(F.sum, Window.currentRow, F.sum, -1, added))
 
     def with_totals(self, **values: Column) -> OrderedGroups:
         """Add each value's sum over the whole group."""
-        return self._scan(
-            values,
-            within=lambda value, rows: F.sum(value).over(rows.rowsBetween(*_ALL)),
-            summary=F.sum,
-            across=lambda value, slices: F.sum(value).over(slices.rowsBetween(*_ALL)),
-            combine=lambda own, carried: F.coalesce(carried, own),
-        )
+        end = Window.unboundedFollowing
+        return self._add(values, _Scan(F.sum, end, F.sum, end, lambda own, carried: carried))
 
     def to_frame(self) -> DataFrame:
         """The rows with the added columns."""
-        return self.rows.drop(_PART)
-
-    def _scan(
-        self,
-        values: Mapping[str, Column],
-        within: Callable[[Column, WindowSpec], Column],
-        summary: Callable[[Column], Column],
-        across: Callable[[Column, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> OrderedGroups:
-        """Combine a window within each slice with a window across the slices' summaries."""
-        if _PART not in self.rows.columns:
-            group = Window.partitionBy(*self.keys).orderBy(*self.order)
-            added = {name: within(value, group) for name, value in values.items()}
-            return replace(self, rows=self.rows.withColumns(added))
+        return union_all(rows.drop(_PART) for rows in (self.whole, self.cut) if rows is not None)
+
+    def _add(self, values: Mapping[str, Column], scan: _Scan) -> OrderedGroups:
+        return replace(
+            self,
+            whole=None if self.whole is None else self._scan_whole(values, scan),
+            cut=None if self.cut is None else self._scan_cut(values, scan),
+        )
 
-        slices = Window.partitionBy(f"{_PART}.group").orderBy(f"{_PART}.slice")
+    def _scan_whole(self, values: Mapping[str, Column], scan: _Scan) -> DataFrame:
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        rows = group.rowsBetween(Window.unboundedPreceding, scan.last_row)
+        return self.whole.withColumns({n: scan.aggregate(v).over(rows) for n, v in values.items()})
+
+    def _scan_cut(self, values: Mapping[str, Column], scan: _Scan) -> DataFrame:
+        group = Window.partitionBy(*(f"{_PART}.{key}" for key in self.keys))
+        slices = group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, scan.last_slice)
         carried = (
-            self.rows.where(F.isnotnull(f"{_PART}.slice"))
-            .groupBy(_PART)
-            .agg(*(summary(value).alias(name) for name, value in values.items()))
-            .select(_PART, *(across(F.col(name), slices).alias(f"_{name}") for name in values))
+            self.cut.groupBy(_PART)
+            .agg(*(scan.summary(value).alias(name) for name, value in values.items()))
+            .select(_PART, *(scan.aggregate(F.col(n)).over(slices).alias(f"_{n}") for n in values))
         )
-        joined = self.rows.join(F.broadcast(carried) if self.few_slices else carried, _PART, "left")
+        joined = self.cut.join(F.broadcast(carried) if self.few_slices else carried, _PART)
+
         own_slice = Window.partitionBy(_PART).orderBy(*self.order)
+        rows = own_slice.rowsBetween(Window.unboundedPreceding, scan.last_row)
         added = {
-            name: combine(within(value, own_slice), F.col(f"_{name}"))
+            name: scan.combine(scan.aggregate(value).over(rows), F.col(f"_{name}"))
             for name, value in values.items()
         }
-        return replace(self, rows=joined.withColumns(added).drop(*(f"_{name}" for name in values)))
-
-
-def _part(keys: Sequence[str], slice_id: Column) -> Column:
-    return F.struct(F.struct(*keys).alias("group"), slice_id.alias("slice"))
-
-
-def _number_slices(
-    rows: DataFrame, keys: Sequence[str], place: Column, cut_chance: float
-) -> DataFrame:
-    """The distinct rows with ``_slice``: the cuts up to the row, null in a group without cuts.
-
-    There are at most ``_MAX_CUTS`` cuts in all, which bounds both their broadcast and that of the
-    slice summaries. The checkpoint fixes the sample, so that every reader sees the same cuts.
-    """
-    sample = rows.select(*keys, place.alias("_cut")).sample(cut_chance, seed=0).limit(_MAX_CUTS)
-    cuts = checkpoint(sample.groupBy(*keys).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")))
-    numbered = join_groups(rows.distinct(), F.broadcast(cuts), keys, "left")
-    numbered = numbered.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
-    # A binary search in the sorted cuts, one bit of the slice number at a time.
-    for bit in reversed(range(_CUT_BITS)):
-        further = F.col("_slice") + 2**bit
-        reached = F.try_element_at("_cuts", further) <= place
-        numbered = numbered.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return numbered.drop("_cuts")
+        return joined.withColumns(added).drop(*(f"_{name}" for name in values))

@@ -43,7 +43,9 @@ def correlations(readings: DataFrame) -> DataFrame:
     values = F.array(*(F.array(*pair) for pair in pairs))
     a, b = F.col("values")[0], F.col("values")[1]
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    coefficient = F.greatest(F.least(F.corr(a, b), F.lit(1.0)), F.lit(-1.0))
+    # Spark's own ``corr`` raises on a constant measure in ANSI mode.
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    coefficient = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
     measured = (
         distinct_readings(readings)
         .select(F.posexplode(values).alias("pair", "values"))
