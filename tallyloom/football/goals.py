@@ -31,16 +31,17 @@ def goal_timeline(events: DataFrame) -> DataFrame:
     return goal_events(events).distinct()
 
 
-def goal_plus_minus(goals: DataFrame, sheets: DataFrame) -> DataFrame:
+def goal_plus_minus(goals: DataFrame, sheets: DataFrame, *sheet_fields: str) -> DataFrame:
     """One credit per goal and player on the pitch: 1 for the scoring team, -1 for the other.
 
-    The credit is null when either team's name is unknown.
+    The credit is null when either team's name is unknown. Further ``sheet_fields`` are copied.
     """
     moments = goals.select("event_id", "match_id", "scoring_team", "goal_minute")
     scored = F.col("player_team") == F.col("scoring_team")
     return players_on_pitch(moments, sheets, "goal_minute").select(
         *("event_id", "player_id", "match_id", "season", "player_team", "goal_minute"),
         F.when(scored, 1).when(~scored, -1).alias("plus_minus"),
+        *sheet_fields,
     )
 
 

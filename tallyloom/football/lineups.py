@@ -62,8 +62,8 @@ def substitutions(sheets: DataFrame) -> DataFrame:
 
 
 def rosters(sheets: DataFrame) -> DataFrame:
-    """One row per match with the flat roster columns."""
-    return sheets.select("match_id", *LEAGUE, *(c.alias(n) for n, c in sheet.roster().items()))
+    """The sheets with flat roster columns in place of the two nested structs."""
+    return sheets.withColumns(sheet.roster()).drop("home_team_data", "away_team_data")
 
 
 def player_minutes(sheets: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -90,15 +90,13 @@ def player_minutes(sheets: DataFrame, lengths: DataFrame) -> DataFrame:
 def players_on_pitch(moments: DataFrame, sheets: DataFrame, minute: str) -> DataFrame:
     """Pair each moment of a match with the players who were on in that ``minute``.
 
-    Adds the sheet's ``season``, ``player_id`` and ``player_team``. A substitution takes effect at
-    the start of its minute, and a player who is never taken off stays on indefinitely.
+    Adds the sheet's fields, ``player_id`` and ``player_team``. A substitution takes effect at the
+    start of its minute, and a player who is never taken off stays on indefinitely.
     """
     now, off = F.col(minute), F.col("off_minute")
-    return (
-        _per_player(moments.join(rosters(sheets), "match_id"), F.concat("starters", "entrants"))
-        .where((F.col("start_minute") <= now) & (off.isNull() | (now < off)))
-        .select(*moments.columns, "season", "player_id", "player_team")
-    )
+    with_roster = moments.join(rosters(sheets), "match_id")
+    fielded = _per_player(with_roster, F.concat("starters", "entrants"))
+    return fielded.where((F.col("start_minute") <= now) & (off.isNull() | (now < off)))
 
 
 def season_minutes(minutes: DataFrame, players: DataFrame, season: str) -> DataFrame:
@@ -164,7 +162,8 @@ def player_pair_minutes(minutes: DataFrame) -> DataFrame:
     pairs = squads.select("*", F.posexplode("squad").alias("place", "a")).select(
         "season", "team", "a", F.explode(later_mates).alias("b")
     )
-    shared = F.least("a.end_minute", "b.end_minute") - F.greatest("a.start_minute", "b.start_minute")
+    both_on = F.greatest("a.start_minute", "b.start_minute")
+    shared = F.least("a.end_minute", "b.end_minute") - both_on
     return (
         pairs.where(shared > 0)
         .groupBy("season", "team", *(F.col(f"{p}.player_id").alias(f"player_{p}") for p in "ab"))

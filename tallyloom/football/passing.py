@@ -111,6 +111,7 @@ def pass_zone_flows(events: DataFrame) -> DataFrame:
 def _zone(position: str) -> Column:
     width = event.PITCH_SIZE / ZONE_BANDS
     x_band, y_band = (
-        F.least(F.floor(F.col(f"{position}.{axis}") / width), F.lit(ZONE_BANDS - 1)) for axis in "xy"
+        F.least(F.floor(F.col(f"{position}.{axis}") / width), F.lit(ZONE_BANDS - 1))
+        for axis in "xy"
     )
     return (ZONE_BANDS * x_band + y_band).cast("int")

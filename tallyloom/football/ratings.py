@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.football.goals import goal_plus_minus
 from tallyloom.football.results import by_side, goal_difference
 from tallyloom.functions import sheets as sheet
 from tallyloom.operators.components import connected_components
@@ -15,7 +16,8 @@ from tallyloom.sources.scratch import checkpoint, scratch_table
 
 
 def adjusted_plus_minus(
-    credits: DataFrame,
+    goals: DataFrame,
+    sheets: DataFrame,
     penalty: float = 50.0,
     tolerance: float = 1e-4,
     max_task_terms: int = MAX_TASK_TERMS,
@@ -23,19 +25,21 @@ def adjusted_plus_minus(
     """Plus-minus corrected for team-mates and opponents, by one ridge regression per season.
 
     The ratings of the scoring side's players, less those of the conceding side's, should come as
-    close to 1 as the penalty allows for every goal.
+    close to 1 as the penalty allows for every goal. The sheets tell which goals belong to the same
+    division, along which a large season is torn into blocks.
     """
     keys = ["season", "player_id"]
-    known = credits.where(F.isnotnull("plus_minus"))
-    known = scratch_table(known.select(*keys, "event_id", "plus_minus"))
+    credits = goal_plus_minus(goals, sheets, "round_id").where(F.isnotnull("plus_minus"))
+    known = scratch_table(credits.select(*keys, "round_id", "event_id", "plus_minus"))
     terms = known.select(
         "season",
+        "round_id",
         F.col("event_id").alias("observation"),
         F.lit(1).alias("target"),
         F.col("player_id").alias("feature"),
         F.col("plus_minus").alias("value"),
     )
-    ratings = fit_ridge(terms, ["season"], penalty, tolerance, max_task_terms)
+    ratings = fit_ridge(terms, ["season"], penalty, tolerance, ["round_id"], max_task_terms)
     totals = known.groupBy(*keys).agg(
         F.count("*").alias("goals_on_pitch"), F.sum("plus_minus").alias("plus_minus")
     )
@@ -65,7 +69,8 @@ def team_strength_ratings(
         F.col("team").alias("feature"),
         F.when(F.col("venue") == "home", 1).otherwise(-1).alias("value"),
     )
-    ratings = fit_ridge(terms, ["component"], 2.0, tolerance, max_task_terms).select(
+    fitted = fit_ridge(terms, ["component"], 2.0, tolerance, max_task_terms=max_task_terms)
+    ratings = fitted.select(
         F.col("feature").alias("team"), (0.5 + F.col("coefficient")).alias("rating")
     )
     records = (

@@ -56,7 +56,7 @@ def pass_tallies(events: DataFrame) -> DataFrame:
 
 
 def match_tallies(events: DataFrame) -> DataFrame:
-    """Scores and pass counts from one scan; stands in for ``match_results`` and ``pass_tallies``."""
+    """The columns of both ``match_results`` and ``pass_tallies``, from one scan."""
     return count_events(events, MATCH, **goal_conditions(), **pass_conditions())
 
 

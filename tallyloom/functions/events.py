@@ -79,8 +79,10 @@ def match_minute() -> Column:
     Added time of the first half stays in minute 44, ahead of any change made at half-time.
     """
     minute = F.floor(F.col("event_time") / 60)
-    in_first_half = F.when(F.col("event_period") == FIRST_HALF, F.least(minute, F.lit(HALF_MINUTES - 1)))
-    return F.when(is_on_clock(), in_first_half.otherwise(F.try_add(minute, F.lit(HALF_MINUTES))))
+    first = F.least(minute, F.lit(HALF_MINUTES - 1))
+    second = F.try_add(minute, F.lit(HALF_MINUTES))
+    by_half = F.when(F.col("event_period") == FIRST_HALF, first).otherwise(second)
+    return F.when(is_on_clock(), by_half)
 
 
 def is_inside_pitch(position: str) -> Column:

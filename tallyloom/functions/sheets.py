@@ -24,17 +24,17 @@ def listed(side: str, field: str) -> Column:
     return F.coalesce(f"{side}_team_data.{field}", F.array())
 
 
+def squad(side: str) -> Column:
+    """The ids in a side's lineup and on its bench."""
+    return F.concat(listed(side, "lineup"), listed(side, "bench"))
+
+
 def slots(*sides: str) -> list[str]:
     """Paths of the substitution structs of the given sides."""
     numbers = range(1, SUBSTITUTION_SLOTS + 1)
     return [f"{side}_team_data.substitution{number}" for side in sides for number in numbers]
 
 
-def substituted(side: str, field: str) -> Column:
-    """The ``player_in`` or ``player_out`` id of each of a side's slots; null for an unused one."""
-    return F.array(*(f"{slot}.{field}" for slot in slots(side)))
-
-
 def roster() -> dict[str, Column]:
     """A sheet as flat columns. Lists of ids may hold repeats and nulls.
 
@@ -86,5 +86,5 @@ def last_change(minute: Column) -> Column:
 
 
 def _named(side: str) -> Column:
-    squad = (listed(side, field) for field in ("lineup", "bench"))
-    return F.concat(*squad, substituted(side, "player_in"), substituted(side, "player_out"))
+    changed = (f"{slot}.{way}" for slot in slots(side) for way in ("player_in", "player_out"))
+    return F.concat(squad(side), F.array(*changed))

@@ -48,7 +48,7 @@ class Case:
         return None if self.is_regression or self.label is not None else RINGS.get(self.target)
 
 
-def forest_case(target: str, feature_set: str, max_depth: int = 6, seed: int = SEED) -> Case:
+def forest_case(target: str, feature_set: str, max_depth: int = 5, seed: int = SEED) -> Case:
     """A random forest of 20 trees on one of the standard feature sets."""
     forest = RandomForestClassifier(numTrees=20, maxDepth=max_depth, seed=seed)
     return Case(target, feature_set, FEATURE_SETS[feature_set], forest)

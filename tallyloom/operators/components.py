@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     while True:
         roots = scratch_table(_roots_per_batch(edges, seed=len(levels)))
-        leaders = roots.groupBy("node").agg(F.min("root").alias("leader"), F.max("root").alias("last"))
+        leaders = roots.groupBy("node").agg(
+            F.min("root").alias("leader"), F.max("root").alias("last")
+        )
         levels.append(leaders.drop("last"))
         disputed = leaders.where(F.col("leader") != F.col("last"))
         if disputed.isEmpty():

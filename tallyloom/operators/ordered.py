@@ -19,9 +19,7 @@ from tallyloom.operators.joins import join_groups, union_all
 from tallyloom.sources.scratch import checkpoint, scratch_table
 
 MAX_GROUP_ROWS = 100_000
-# Only this many groups are cut, the largest. Any other holds less than this fraction of all rows.
-_MAX_HOT_GROUPS = 100_000
-_MAX_SLICES = 100_000
+_SLICES_PER_TASK = 4
 _PART = "_part"
 
 
@@ -68,19 +66,23 @@ class OrderedGroups:
         order: Sequence[Column | str],
         max_group_rows: int = MAX_GROUP_ROWS,
     ) -> OrderedGroups:
-        """Drop repeated rows, and cut only the groups that are too large, into equal ranges.
+        """Drop repeated rows, and cut only the hot groups, into equal ranges.
 
-        This counts the groups at once. For the small ones, a single shuffle then serves both the
-        removal of repeats and every window. The ranges of the large ones come from a sample, so
-        they are written out, and every reader sees the same cuts.
+        A group is hot if it exceeds both ``max_group_rows`` and one task's even share of a
+        shuffle. The number of shuffle partitions thus bounds the hot groups and their slices,
+        which are broadcast. Finding them takes a counting pass at once.
+
+        For the other groups a single shuffle serves the removal of repeats and every window.
         """
-        large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows)
-        hot = checkpoint(large.orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS))
-        hot_rows = hot.agg(F.sum("count")).first()[0]
-        if not hot_rows:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = rows.groupBy(*keys).count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        if not total or largest <= (limit := max(max_group_rows, total / tasks)):
             return cls(keys, order, whole=rows.repartition(*keys).distinct())
 
-        slices = min(math.ceil(2 * hot_rows / max_group_rows), _MAX_SLICES)
+        hot = checkpoint(sizes.where(F.col("count") > limit))
+        slices = math.ceil(_SLICES_PER_TASK * total / limit)
+        # The ranges come from a sample. They are written out so that all readers see the same cuts.
         ranges = (
             join_groups(rows, F.broadcast(hot), keys, "semi")
             .distinct()

@@ -1,15 +1,22 @@
 """Sparse ridge regression whose coefficients are a table, not a vector.
 
 MLlib keeps a model's coefficients on one machine. Ratings have a coefficient per player or team,
-so they grow with the data; here they stay distributed and are found by conjugate gradients.
+so they grow with the data; here they stay distributed.
+
+A problem that is too large for a task is torn into blocks of observations, as in Farhat and Roux's
+tearing and interconnecting method. Each block is solved exactly on its own. Conjugate gradients
+then pull the blocks' copies of each shared feature together, which takes a handful of passes when
+blocks share little, as leagues that are linked only by transfers do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +26,9 @@ from tallyloom.sources.scratch import scratch_table
 
 send_with_tasks(__name__)
 
-MAX_TASK_TERMS = 2_000_000
+MAX_TASK_TERMS = 1_000_000
 MAX_ITERATIONS = 10_000
+_BLOCK_PRECISION = 1e-13
 
 
 class NotConverged(RuntimeError):
@@ -32,123 +40,133 @@ def fit_ridge(
     keys: Sequence[str],
     penalty: float,
     tolerance: float,
+    nearby: Sequence[str] = (),
     max_task_terms: int = MAX_TASK_TERMS,
 ) -> DataFrame:
     """Give every ``feature`` of every problem its ``coefficient``, to within ``tolerance``.
 
-    ``terms`` lists the non-zero entries of the design matrices: the problem's ``keys``, a
-    whole-number ``observation`` that is unique across problems, the observation's ``target``,
-    and a ``feature`` with its ``value``. The coefficients minimise the sum of squared errors plus
+    ``terms`` lists the non-zero entries of the design matrices: the problem's ``keys``, an
+    ``observation`` with its ``target``, and a ``feature`` with its ``value``. It is read several
+    times, so it should be cheap to read. The coefficients minimise the sum of squared errors plus
     ``penalty`` times their own sum of squares.
 
-    Problems of up to ``max_task_terms`` terms converge inside one task each. Larger ones are
-    iterated with joins. ``terms`` is read several times, so it should be cheap to read.
+    Observations that agree on the ``nearby`` columns are kept in one block if they fit. That
+    affects the speed and not the result.
     """
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, not {penalty}")
     numbers = [F.col(name).cast("double") for name in ("target", "value")]
-    terms = terms.select(*keys, "observation", "feature", *numbers)
+    terms = terms.select(*keys, *nearby, "observation", "feature", *numbers)
     small, large = split_by_group_size(terms, keys, max_task_terms)
-    # No eigenvalue is below the penalty, so a residual this small bounds the coefficients' error.
-    residual_limit = (tolerance * penalty) ** 2
-
-    def solve_problem(problem: pa.Table) -> pa.Table:
-        features, coefficients = _solve_in_memory(problem, penalty, residual_limit)
-        labels = {key: pa.repeat(problem[key][0], len(features)) for key in keys}
-        return pa.table({**labels, "feature": features, "coefficient": coefficients})
 
-    schema = terms.select(*keys, "feature").schema.add("coefficient", "double")
-    solved = small.groupBy(*keys).applyInArrow(solve_problem, schema.toNullable())
+    schema = terms.select(*keys, "feature").schema.add("coefficient", "double").toNullable()
+    solved = small.groupBy(*keys).applyInArrow(lambda part: _fit_whole(part, keys, penalty), schema)
     if large is None:
         return solved
-    return solved.unionByName(_solve_with_joins(large, keys, penalty, residual_limit))
 
+    # Cached in this layout, the terms are never shuffled again; only the coefficients move.
+    blocks = _tear(large, keys, nearby, max_task_terms).persist()
+    try:
+        return solved.unionByName(_fit_blocks(blocks, keys, penalty, tolerance))
+    finally:
+        blocks.unpersist()
 
-def _solve_in_memory(
-    problem: pa.Table, penalty: float, residual_limit: float
-) -> tuple[pa.Array, np.ndarray]:
-    features = problem["feature"].combine_chunks().dictionary_encode()
-    column = features.indices.to_numpy()
-    row = problem["observation"].combine_chunks().dictionary_encode().indices.to_numpy()
-    value = problem["value"].to_numpy()
 
-    direction = residual = np.bincount(column, value * problem["target"].to_numpy())
-    coefficients = np.zeros_like(residual)
-    for _ in range(MAX_ITERATIONS):
-        size = np.sum(residual**2)
-        if size <= residual_limit:
-            return features.dictionary, coefficients
-        fitted = np.bincount(row, value * direction[column])
-        effect = np.bincount(column, value * fitted[row]) + penalty * direction
-        step = size / np.sum(direction * effect)
-        coefficients += step * direction
-        residual = residual - step * effect
-        direction = residual + np.sum(residual**2) / size * direction
-    raise NotConverged(f"No solution after {MAX_ITERATIONS} iterations")
-
-
-def _solve_with_joins(
-    terms: DataFrame, keys: Sequence[str], penalty: float, residual_limit: float
-) -> DataFrame:
-    """Conjugate gradients as arranged by Chronopoulos and Gear: one table and one sum a step.
-
-    Dividing by the diagonal keeps a feature that occurs in most observations from slowing it down.
-    """
-    features, matrix = _number_features(terms, [*keys, "feature"], penalty)
-    zeros = [F.lit(0.0).alias(name) for name in ("coefficient", "direction", "effect")]
-    state = features.select("id", "diagonal", "residual", *zeros)
-    residual, guess = F.col("residual"), F.col("guess")
-    last_size = last_step = float("inf")
-    for _ in range(MAX_ITERATIONS):
-        state = state.withColumn("guess", residual / F.col("diagonal"))
-        state = scratch_table(state.join(_normal_product(matrix, state, penalty), "id"))
-        remaining, size, curvature = state.agg(
-            F.sum(residual * residual), F.sum(residual * guess), F.sum(F.col("product") * guess)
-        ).first()
-        if remaining <= residual_limit:
-            return features.join(state, "id").select(*keys, "feature", "coefficient")
-        momentum = size / last_size
-        step = size / (curvature - momentum * size / last_step)
-        direction = guess + momentum * F.col("direction")
-        effect = F.col("product") + momentum * F.col("effect")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "effect": effect,
-                "coefficient": F.col("coefficient") + step * direction,
-                "residual": residual - step * effect,
-            }
-        ).drop("product")
-        last_size, last_step = size, step
-    raise NotConverged(f"No solution after {MAX_ITERATIONS} iterations")
-
-
-def _number_features(
-    terms: DataFrame, feature_key: Sequence[str], penalty: float
-) -> tuple[DataFrame, DataFrame]:
-    """Replace each feature's key by a number, so that the iterations shuffle narrow rows."""
-    value = F.col("value")
-    totals = terms.groupBy(*feature_key).agg(
-        (F.sum(value * value) + penalty).alias("diagonal"),
-        F.sum(value * F.col("target")).alias("residual"),
-    )
-    features = scratch_table(totals.withColumn("id", F.monotonically_increasing_id()))
-    matrix = join_groups(terms, features, feature_key).select("observation", "id", "value")
-    return features, scratch_table(matrix)
-
-
-def _normal_product(matrix: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
-    """The column ``guess`` multiplied by X'X + penalty * I, without forming X'X."""
-    guesses = state.select("id", "guess")
-    fitted = (
-        matrix.join(guesses, "id")
-        .groupBy("observation")
-        .agg(F.sum(F.col("value") * F.col("guess")).alias("fitted"))
-    )
+def _tear(terms: DataFrame, keys: Sequence[str], nearby: Sequence[str], limit: int) -> DataFrame:
+    """Add ``block``: one for each neighbourhood, or several for one that exceeds the limit."""
+    area = [*keys, *nearby]
+    sizes = terms.groupBy(*area).agg(F.ceil(F.count("*") / limit).alias("pieces"))
+    piece = F.pmod(F.xxhash64("observation"), F.col("pieces"))
     return (
-        matrix.join(fitted, "observation")
-        .select("id", (F.col("value") * F.col("fitted")).alias("product"))
-        .unionByName(guesses.select("id", (penalty * F.col("guess")).alias("product")))
-        .groupBy("id")
-        .agg(F.sum("product").alias("product"))
+        join_groups(terms, sizes.hint("shuffle_hash"), area)
+        .withColumn("block", F.xxhash64(*nearby, piece))
+        .drop("pieces", *nearby)
+        .repartition(*keys, "block")
+        .sortWithinPartitions(*keys, "block")
     )
+
+
+def _fit_blocks(
+    blocks: DataFrame, keys: Sequence[str], penalty: float, tolerance: float
+) -> DataFrame:
+    """Iterate on a table with one row per block and feature until all copies of a feature agree."""
+    feature, block = [*keys, "feature"], [*keys, "block"]
+    share, own, gap, pull = map(F.col, ("share", "own", "gap", "pull"))
+
+    def in_blocks(kernel: Callable[..., pa.Table], copies: DataFrame, *added: str) -> DataFrame:
+        schema = copies.select("*", *(F.lit(0.0).alias(name) for name in added)).schema
+        paired = blocks.groupBy(*block).cogroup(copies.groupBy(*block))
+        results = paired.applyInArrow(lambda a, b: kernel(a, b, penalty), schema.toNullable())
+        return scratch_table(results)
+
+    copies = blocks.select(*block, "feature").distinct()
+    shares = copies.groupBy(*feature).agg((1 / F.count("*")).alias("share"))
+    copies = scratch_table(join_groups(copies, shares, feature).withColumn("pull", F.lit(0.0)))
+    copies = in_blocks(_fit_block, copies, "own", "stiffness")
+
+    last_size = math.inf
+    for _ in range(MAX_ITERATIONS):
+        means = copies.where(share < 1).groupBy(*feature).agg(F.avg(own).alias("mean"))
+        compared = join_groups(copies, means, feature, "left").select(
+            *copies.columns, F.coalesce(own - F.col("mean"), F.lit(0.0)).alias("gap")
+        )
+        sums = (F.sum(weight * gap * gap) for weight in (share, F.col("stiffness")))
+        size, excess = compared.where(share < 1).agg(*sums).first()
+        # The excess bounds the duality gap, and with it the squared error of the means.
+        if not size or excess <= penalty * tolerance**2:
+            return copies.groupBy(*feature).agg(F.avg(own).alias("coefficient"))
+        pulled = compared.withColumn("pull", share * gap + size / last_size * pull).drop("gap")
+        moved = in_blocks(_give_way, pulled, "give")
+        step = size / moved.agg(F.sum(pull * F.col("give"))).first()[0]
+        copies, last_size = moved.withColumn("own", own - step * F.col("give")).drop("give"), size
+    raise NotConverged(f"The blocks still disagree after {MAX_ITERATIONS} iterations")
+
+
+class _Equations:
+    """The normal equations of some terms, held in memory within a task."""
+
+    def __init__(self, terms: pa.Table, features: pa.Array, penalties: np.ndarray | float):
+        self.row = terms["observation"].combine_chunks().dictionary_encode().indices.to_numpy()
+        self.column = pc.index_in(terms["feature"], features).to_numpy()
+        self.value = terms["value"].to_numpy()
+        self.penalties = penalties
+        self.targets = np.bincount(self.column, self.value * terms["target"].to_numpy())
+
+    def product(self, vector: np.ndarray, value: np.ndarray) -> np.ndarray:
+        fitted = np.bincount(self.row, value * vector[self.column])
+        return np.bincount(self.column, value * fitted[self.row]) + self.penalties * vector
+
+    def solve(self, right_side: np.ndarray) -> np.ndarray:
+        solution, direction, residual = np.zeros_like(right_side), right_side, right_side
+        good_enough = _BLOCK_PRECISION**2 * np.sum(right_side**2)
+        for _ in range(MAX_ITERATIONS):
+            size = np.sum(residual**2)
+            if size <= good_enough:
+                return solution
+            effect = self.product(direction, self.value)
+            step = size / np.sum(direction * effect)
+            solution, residual = solution + step * direction, residual - step * effect
+            direction = residual + np.sum(residual**2) / size * direction
+        raise NotConverged(f"A block has no solution after {MAX_ITERATIONS} iterations")
+
+
+def _fit_whole(terms: pa.Table, keys: Sequence[str], penalty: float) -> pa.Table:
+    features = terms["feature"].unique()
+    equations = _Equations(terms, features, penalty)
+    labels = {key: pa.repeat(terms[key][0], len(features)) for key in keys}
+    coefficients = equations.solve(equations.targets)
+    return pa.table({**labels, "feature": features, "coefficient": coefficients})
+
+
+def _fit_block(terms: pa.Table, copies: pa.Table, penalty: float) -> pa.Table:
+    """Add the block's ``own`` solution, and a bound on what moving each coefficient costs."""
+    equations = _Equations(terms, copies["feature"], penalty * copies["share"].to_numpy())
+    stiffness = equations.product(np.ones(len(copies)), np.abs(equations.value))
+    solved = copies.append_column("own", [equations.solve(equations.targets)])
+    return solved.append_column("stiffness", [stiffness])
+
+
+def _give_way(terms: pa.Table, copies: pa.Table, penalty: float) -> pa.Table:
+    """Add how far each of the block's coefficients would ``give`` under the pull."""
+    equations = _Equations(terms, copies["feature"], penalty * copies["share"].to_numpy())
+    return copies.append_column("give", [equations.solve(copies["pull"].to_numpy())])

@@ -65,7 +65,8 @@ FROM ({TEAM_MATCHES})
 
 HIGHEST_SCORING_MATCHES = f"""
 SELECT row_number() OVER (
-           ORDER BY home_goals + away_goals DESC, match_id, competition, season, home_team, away_team
+           ORDER BY home_goals + away_goals DESC,
+                    match_id, competition, season, home_team, away_team
        )::INTEGER AS pos, *
 FROM ({MATCH_RESULTS})
 QUALIFY pos <= 10

@@ -120,7 +120,8 @@ GROUP BY ALL
 
 PASS_NETWORK = f"""
 WITH followed AS (
-    SELECT *, lead(event_team) OVER half AS next_team, lead(event_player_id) OVER half AS receiver_id
+    SELECT *, lead(event_team) OVER half AS next_team,
+           lead(event_player_id) OVER half AS receiver_id
     FROM ({TIMED_EVENTS})
     WINDOW half AS (PARTITION BY match_id, event_period ORDER BY event_time, event_id)
 )

@@ -89,7 +89,8 @@ def top_scorers(spark: SparkSession, data_dir: str, places: int = 3) -> DataFram
 
 def adjusted_plus_minus(spark: SparkSession, data_dir: str, penalty: float = 50.0) -> DataFrame:
     """Plus-minus corrected for the team-mates and opponents who shared the pitch."""
-    return ratings.adjusted_plus_minus(goal_plus_minus(spark, data_dir), penalty)
+    sheets = read_sheets(spark, data_dir)
+    return ratings.adjusted_plus_minus(goal_timeline(spark, data_dir), sheets, penalty)
 
 
 def club_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,11 +54,11 @@ def goals_after_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goals for and against a team from each of its timed substitutions on."""
     keys = ["match_id", "side", "team", "slot", "sub_minute"]
     changes = substitutions(spark, data_dir).where(F.isnotnull("sub_minute"))
-    goals = goal_timeline(spark, data_dir).groupBy("match_id", "scoring_team", "goal_minute").count()
+    minutes = goal_timeline(spark, data_dir).groupBy("match_id", "scoring_team", "goal_minute")
     later = F.when(F.col("goal_minute") >= F.col("sub_minute"), F.col("count"))
     own = F.col("scoring_team") == F.col("team")
     return (
-        changes.join(goals, "match_id", "left")
+        changes.join(minutes.count(), "match_id", "left")
         .groupBy(*keys)
         .agg(
             sum_or_zero(F.when(own, later)).alias("goals_for"),

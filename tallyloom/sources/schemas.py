@@ -52,6 +52,7 @@ SCHEMAS = {
         match_id=_LONG,
         competition=_TEXT,
         season=_TEXT,
+        round_id=_LONG,
         game_week=_INT,
         match_date=T.DateType(),
         match_status=_TEXT,

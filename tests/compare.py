@@ -36,7 +36,7 @@ def run_sql(sql, data_dir):
 def assert_matches_sql(result, sql, data_dir, ordered=False):
     """Check names, types and rows."""
     expected = run_sql(sql, data_dir)
-    columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+    columns = list(zip(expected.columns, (_SPARK_TYPES[str(kind)] for kind in expected.types)))
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result.collect(), expected.fetchall(), ordered)
 

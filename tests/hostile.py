@@ -105,8 +105,9 @@ def _sheet(dice, match):
     def team_data(team, pool):
         ids = [dice.mostly(known, [None, 0, 1, 31], 0.03) for known in dice.sample(pool, 15)]
         minutes = [0, 30, 44, 45, 46, 80, 95, -1]
+        pools = (ids[10:], ids[:13], minutes)
         changes = [
-            dice.maybe([dice.maybe(dice.choice(c), 0.1) for c in (ids[10:], ids[:13], minutes)], 0.3)
+            dice.maybe([dice.maybe(dice.choice(pool), 0.1) for pool in pools], 0.3)
             for _ in range(3)
         ]
         name = dice.mostly(team, [None, "Ajo"], 0.05)
@@ -116,6 +117,7 @@ def _sheet(dice, match):
         "match_id": match["match_id"],
         "competition": dice.maybe(match["competition"]),
         "season": dice.maybe(match["season"]),
+        "round_id": dice.maybe(match["match_id"] % 2),
         "game_week": dice.maybe(dice.randint(-1, 5)),
         "match_date": dice.maybe(_day(dice.randint(0, 9))),
         "match_status": dice.mostly("Played", ["played", "Postponed", None]),
@@ -136,6 +138,7 @@ def _player(dice, player_id):
 
 def _sales_lines(dice):
     def line():
+        figures = ["0.1", "0.005", '"2"']
         odd_figures = ["", "N/A", "0,42", "0.42m", "1e3", ".5", "5.", "+1", " 1", "NaN", "-0.25"]
         odd_dates = ["", "TBA", "2009-02-30", "2009-2-3", "31.12.2009", "2009", "2009-01-01 "]
         date = f"{dice.choice([2005, 2006, 2010, 2015, 2016])}-{dice.choice(['01-01', '12-31'])}"
@@ -145,22 +148,20 @@ def _sales_lines(dice):
             dice.choice(["Action", "Sports", ""]),
             dice.choice(["Acme", "ACME", "Acme ", '"A | B"', "", "Zed", "Éa", "Yon"]),
             dice.mostly(date, odd_dates, 0.2),
-            *(dice.mostly(dice.choice(["0.1", "0.005", '"2"']), odd_figures, 0.4) for _ in range(5)),
+            *(dice.mostly(dice.choice(figures), odd_figures, 0.4) for _ in range(5)),
         ]
         return "|".join(dice.mostly(fields, [fields[:7], fields[:9], [*fields, ""]]))
 
     lines = [line() for _ in range(400)]
-    odd_years = ["a|b|c|Up|1990-01-01|1||||", "a|b|c|Down|1990-01-01|-1||||", "||| |1991-01-01|||||"]
+    odd_years = ["a|||Up|1990-01-01|1||||", "a|||Down|1990-01-01|-1||||", "||| |1991-01-01|||||"]
     return [HEADER, *lines, "", " ", HEADER, "|" * 9, "|" * 30_000, *odd_years, *lines[:20]]
 
 
 def _bitmap(dice, number):
     blue, yellow, black = b"\xff\0\0\xff", b"\0\xff\xff\xff", b"\0\0\0\xff"
     planned = [blue * 6 + yellow * 4 + black * 2, blue * 8 + yellow * 4, bytes(48), black * 12]
-    shades = [
-        bytes([*dice.choices([0, 84, 85, 169, 170, 255], k=3), dice.choice([0, 127, 128, 255, 255])])
-        for _ in range(6)
-    ]
+    edges, alphas = [0, 84, 85, 169, 170, 255], [0, 127, 128, 255, 255]
+    shades = [bytes([*dice.choices(edges, k=3), dice.choice(alphas)]) for _ in range(6)]
     data = planned[number] if number < len(planned) else b"".join(dice.choices(shades, k=12))
     return {"origin": f"{_image_key(number)}.png", "n_channels": 4, "pixel_data": data}
 
@@ -174,8 +175,8 @@ def _irregular_bitmaps(dice):
     return [
         {"origin": "elsewhere/none.png", "n_channels": 4, "pixel_data": None},
         *(
-            {"origin": f"a.b/{n}/k8.png", "n_channels": channels, "pixel_data": dice.randbytes(size)}
-            for n, (channels, size) in enumerate(shapes)
+            {"origin": f"a.b/{n}/k8.png", "n_channels": depth, "pixel_data": dice.randbytes(size)}
+            for n, (depth, size) in enumerate(shapes)
         ),
     ]
 
@@ -211,7 +212,10 @@ def _readings(dice):
     }
 
     def measures(odd_chance):
-        return {m: dice.mostly(dice.randint(-9, 9) * 500.5, NOT_FINITE, odd_chance) for m in MEASURES}
+        return {
+            name: dice.mostly(dice.randint(-9, 9) * 500.5, NOT_FINITE, odd_chance)
+            for name in MEASURES
+        }
 
     rows = [
         reading(time, site, **measures(odd_chance))

@@ -40,8 +40,9 @@ def goal(event_id, **fields):
 
 def side(team, lineup, bench=(), changes=()):
     """One team's part of a sheet; ``changes`` holds (player in, player out, minute)."""
+    fields = ("player_in", "player_out", "sub_minute")
     slots = {
-        f"substitution{number}": change and dict(zip(("player_in", "player_out", "sub_minute"), change))
+        f"substitution{number}": change and dict(zip(fields, change))
         for number, change in enumerate(changes, 1)
     }
     return {"team": team, "lineup": lineup, "bench": bench, **slots}

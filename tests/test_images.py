@@ -78,15 +78,15 @@ def test_png_files_decode_exactly_and_broken_ones_are_listed(spark, tmp_path, fo
 @pytest.mark.parametrize("tables", ["sample_dir", "hostile_dir"])
 def test_png_queries_agree_with_sql_on_the_same_pixels(spark, request, tmp_path, tables):
     source = request.getfixturevalue(tables)
-    by_name = {
+    named = {
         row["origin"].rpartition("/")[2]: row["pixel_data"]
         for row in pq.read_table(f"{source}/image_bitmaps.parquet").to_pylist()
         if row["n_channels"] == 4 and row["pixel_data"] and len(row["pixel_data"]) % 4 == 0
     }
     data_dir = write_tables(
         tmp_path,
-        image_bitmaps=[{"origin": n, "n_channels": 4, "pixel_data": d} for n, d in by_name.items()],
-        image_files=[{"file_name": n, "file_bytes": png(d, len(d) // 4)} for n, d in by_name.items()],
+        image_bitmaps=[{"origin": n, "n_channels": 4, "pixel_data": d} for n, d in named.items()],
+        image_files=[{"file_name": n, "file_bytes": png(d, len(d) // 4)} for n, d in named.items()],
         image_meta_lines=pq.read_table(f"{source}/image_meta_lines.parquet").to_pylist(),
     )
     report = images.image_color_report(spark, data_dir)

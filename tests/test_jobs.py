@@ -69,7 +69,8 @@ def test_loading_events_twice_stores_each_once_and_unchanged(spark, tmp_path):
         counts = loads.load_events(frame(spark, "match_events", [good, good, bad]), str(tmp_path))
         found = counts.drop("competition", "season").collect()
         assert_same_rows(found, [("valid", 1, 1), ("bad_period", 1, 0)])
-    stored, rejected = (Store(spark, f"{tmp_path}/{name}").read() for name in ("events", "quarantine"))
+    stored = Store(spark, f"{tmp_path}/events").read()
+    rejected = Store(spark, f"{tmp_path}/quarantine").read()
     assert stored.collect() == frame(spark, "match_events", [good]).collect()
     assert rejected.select("event_id", "load_status").collect() == [(2, "bad_period")]
     assert all("/by_competition=League~" in path for path in stored.inputFiles())
@@ -89,7 +90,8 @@ def test_unusable_metadata_lines_are_quarantined_but_empty_ones_are_not(spark, t
 
 def test_publishing_one_season_leaves_the_others_alone(spark, tmp_path):
     def events(**fields):
-        rows = [goal(n, match_id=n, season=s, **fields) for n, s in enumerate(["2016", "2017", None])]
+        seasons = enumerate(["2016", "2017", None])
+        rows = [goal(number, match_id=number, season=name, **fields) for number, name in seasons]
         return frame(spark, "match_events", rows)
 
     before = publish.publish_league_tables(events(), str(tmp_path)).inputFiles()

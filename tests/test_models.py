@@ -63,7 +63,7 @@ def test_the_split_is_even_across_sites_months_and_hours(spark, sample_dir, clea
 
 def test_the_split_depends_only_on_seed_and_key(spark):
     def held_out(rows, seed):
-        return {row.id for row in rows.where(is_held_out(["id"], seed=seed)).collect() if row.id < 200}
+        return set(rows.where(is_held_out(["id"], seed=seed)).where("id < 200").collect())
 
     assert held_out(spark.range(200), 1) == held_out(spark.range(900).repartition(5), 1)
     assert held_out(spark.range(200), 1) != held_out(spark.range(200), 2)
@@ -71,7 +71,10 @@ def test_the_split_depends_only_on_seed_and_key(spark):
 
 @pytest.mark.parametrize(
     "query, target, classes, ring, lift",
-    [(models.ml_classify_month, "month", 13, 12, 1.4), (models.ml_classify_hour, "hour", 24, 24, 2)],
+    [
+        (models.ml_classify_month, "month", 13, 12, 1.4),
+        (models.ml_classify_hour, "hour", 24, 24, 2),
+    ],
 )
 def test_forests_beat_the_commonest_label(
     spark, sample_dir, clean, study, query, target, classes, ring, lift

@@ -24,7 +24,7 @@ from tests.compare import assert_same_rows
 def test_count_once_counts_distinct_ids_of_any_size_and_sign(spark):
     dice = random.Random(3)
     ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1, *dice.choices(range(500), k=900)]
-    rows = [(row_id, [None, "a", "b"][row_id % 3], [True, False, None][row_id % 7 % 3]) for row_id in ids]
+    rows = [(n, [None, "a", "b"][n % 3], [True, False, None][n % 7 % 3]) for n in ids]
     log = spark.createDataFrame(rows, "id long, key string, flag boolean")
     counts = count_once(log, "id", ["key"], {"all": F.lit(True), "flagged": F.col("flag")})
     everything = Counter(key for _, key, _ in set(rows))
@@ -62,20 +62,19 @@ def test_rankings_break_ties_by_name(spark):
     assert top_rows(rows, order, 2).select("pos", "name").collect() == [(1, "c"), (2, "a")]
 
 
-@pytest.mark.parametrize("layout", ["whole groups", "sampled cuts", "tiny slices", "given slices"])
+@pytest.mark.parametrize("layout", ["whole groups", "sampled cuts", "given slices", "row by row"])
 def test_ordered_groups_agree_with_a_loop_wherever_they_are_cut(spark, layout):
     dice = random.Random(5)
     times = [None, math.nan, -1.0, 7.0, 7.0, 7.0, 7.0, 9.5]
-    rows = [
-        (dice.choice([None, "hot", "hot", f"cold {n % 40}"]), dice.choice(times), n, dice.randint(0, 9))
-        for n in range(1500)
-    ]
-    table = spark.createDataFrame(rows + rows[:1] * 700, "key string, time double, id int, value int")
+    keys = [dice.choice([None, "hot", "hot", f"cold {n % 40}"]) for n in range(1500)]
+    rows = [(key, dice.choice(times), n, dice.randint(0, 9)) for n, key in enumerate(keys)]
+    table = spark.createDataFrame(rows + rows[:1] * 700, ["key", "time", "id", "value"])
     order = [*nulls_last("time"), "id"]
-    if layout == "given slices":
-        groups = OrderedGroups.sliced(table.distinct(), ["key"], order, by=F.struct(*order[:2]))
+    if layout in ("given slices", "row by row"):
+        by = F.struct(*(order if layout == "row by row" else order[:2]))
+        groups = OrderedGroups.sliced(table.distinct(), ["key"], order, by)
     else:
-        limit = {"whole groups": 10_000, "sampled cuts": 200, "tiny slices": 1}[layout]
+        limit = {"whole groups": 10_000, "sampled cuts": 200}[layout]
         groups = OrderedGroups.balanced(table, ["key"], order, limit)
     value = F.col("value")
     found = (
@@ -151,7 +150,7 @@ def test_ridge_matches_the_normal_equations(spark, max_task_terms):
         "key string, observation long, target double, feature string, value double",
     )
     fitted = fit_ridge(terms, ["key"], 3.0, 1e-10, max_task_terms=max_task_terms)
-    expected = [(key, *c) for key, problem in problems.items() for c in brute_force.ridge(problem, 3)]
+    expected = [(key, *c) for key in problems for c in brute_force.ridge(problems[key], 3)]
     assert_same_rows(fitted.collect(), expected)
 
 

@@ -112,7 +112,8 @@ def test_spark_can_split_the_hot_key_of_a_join(spark, sample_dir, configure, pla
     elif join == "events":
         result = audits.events_off_pitch(events, sheets)
     else:
-        origins = events.select(F.format_string("%d/%d.png", "event_id", "match_id").alias("origin"))
+        path = F.format_string("%d/%d.png", "event_id", "match_id")
+        origins = events.select(path.alias("origin"))
         lines = sheets.select(F.format_string('{"image_key":"%d"}', "match_id").alias("line_text"))
         result = metadata.describe(origins, metadata.image_descriptions(lines))
     result.collect()

@@ -86,9 +86,10 @@ def test_streamed_predictions_are_those_of_the_saved_model(spark, small_dir, tmp
     for _ in range(2):
         streamed = streams.stream_month_scoring(spark, small_dir, str(tmp_path))
     readings = read_readings(spark, small_dir)
-    model = RandomForestClassificationModel.load(sensors.ensure_month_model(readings, str(tmp_path)))
+    saved = sensors.ensure_month_model(readings, str(tmp_path))
     assert len(list(tmp_path.glob("models/forest-*"))) == 1
-    expected = cases.apply_model(cases.with_features(dated_readings(readings), WEATHER), model).select(
+    usable = cases.with_features(dated_readings(readings), WEATHER)
+    expected = cases.apply_model(usable, RandomForestClassificationModel.load(saved)).select(
         *READING,
         "month",
         F.col("day").isin(5, 10, 15, 20, 25, 30),
