@@ -141,7 +141,9 @@ class OrderedGroups:
             .agg(*(scan.summary(value).alias(name) for name, value in values.items()))
             .select(_PART, *(scan.aggregate(F.col(n)).over(slices).alias(f"_{n}") for n in values))
         )
-        joined = self.cut.join(F.broadcast(carried) if self.few_slices else carried, _PART)
+        # Unless the summaries are known to be few, their join shares the window's shuffle.
+        strategy = "broadcast" if self.few_slices else "shuffle_hash"
+        joined = self.cut.join(carried.hint(strategy), _PART)
 
         own_slice = Window.partitionBy(_PART).orderBy(*self.order)
         rows = own_slice.rowsBetween(Window.unboundedPreceding, scan.last_row)

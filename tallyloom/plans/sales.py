@@ -9,7 +9,7 @@ from tallyloom.jobs.loads import load_sales
 from tallyloom.operators.ranking import rank_in_group, top_per_group
 from tallyloom.plans.defaults import SALES_YEARS
 from tallyloom.sales import publishers
-from tallyloom.sales.parsing import EXACT_FIGURE, FIELDS, FIGURES, line_kind, parse_sales
+from tallyloom.sales.parsing import EXACT_FIGURE, FIELDS, FIGURES, HEADER, line_kind, parse_sales
 from tallyloom.sales.publishers import in_millions, leading_publisher, released_between
 from tallyloom.sources.lines import SALES, read_lines, read_text_files, text_folder
 from tallyloom.sources.scratch import scratch_folder
@@ -17,9 +17,12 @@ from tallyloom.sources.scratch import scratch_folder
 Years = tuple[int, int]
 
 
-def sales_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, header: str = HEADER
+) -> DataFrame:
     """Load the sales files into a typed table and set malformed lines aside."""
-    return load_sales(_sales_files(spark, data_dir), output_dir or scratch_folder(spark, "sales"))
+    output_dir = output_dir or scratch_folder(spark, "sales")
+    return load_sales(_sales_files(spark, data_dir), output_dir, header)
 
 
 def sales_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +32,10 @@ def sales_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_publisher_report(
-    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS, header: str = HEADER
 ) -> DataFrame:
     """A period's leading North American publisher, its missing figures and its sales by year."""
-    sales = released_between(parse_sales(_sales_files(spark, data_dir)), *years)
+    sales = released_between(parse_sales(_sales_files(spark, data_dir), header=header), *years)
     return leading_publisher(sales).select("*", F.inline("years")).drop("years")
 
 

@@ -13,48 +13,48 @@ FIELDS = (*TEXT_FIELDS, "release_date", *FIGURES)
 HEADER = "|".join(FIELDS)
 EXACT_FIGURE = "decimal(38,18)"
 
-_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
 _OPTIONS = {"sep": "|", "quote": '"', "escape": '"'}
 # A field is quoted from end to end, or has no separator and doesn't begin with a quote.
 _FIELD = r'(?:(?:"[^"]*+")++|(?!")[^|]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:\|{_FIELD}){{{len(FIELDS) - 1}}}\z"
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def line_kind() -> Column:
+def line_kind(header: str = HEADER) -> Column:
     """Whether ``line_text`` is ``empty``, a ``header``, a ``release`` or ``malformed``."""
     line = F.col("line_text")
+    well_formed = rf"\A{_FIELD}(?:\|{_FIELD}){{{header.count('|')}}}\z"
     return (
         F.when(line == "", "empty")
-        .when(line == HEADER, "header")
-        .when(line.rlike(_WELL_FORMED), "release")
+        .when(line == header, "header")
+        .when(line.rlike(well_formed), "release")
         .otherwise("malformed")
     )
 
 
-def parse_sales(lines: DataFrame, figure_type: str = EXACT_FIGURE) -> DataFrame:
-    """One release per well-formed line that is no header.
+def parse_sales(
+    lines: DataFrame, figure_type: str = EXACT_FIGURE, header: str = HEADER
+) -> DataFrame:
+    """One release per well-formed line, with a column for each field of the ``header``.
 
     Fields are read as text and converted strictly, so that ``N/A``, ``1e3`` or an impossible
     date becomes a null and its line stays. Figures are decimals by default, for exact sums.
     """
-    fields = (
-        lines.where(line_kind() == "release")
-        .select(evaluated_once(F.from_csv("line_text", _SCHEMA, _OPTIONS)).alias("fields"))
+    names = header.split("|")
+    schema = ", ".join(f"`{name}` string" for name in names)
+    typed = {name: _strictly(name, _PLAIN_NUMBER, figure_type) for name in FIGURES if name in names}
+    return (
+        lines.where(line_kind(header) == "release")
+        .select(evaluated_once(F.from_csv("line_text", schema, _OPTIONS)).alias("fields"))
         .select("fields.*")
-    )
-    return fields.select(
-        *TEXT_FIELDS,
-        _strictly("release_date", _ISO_DATE, "date"),
-        *(_strictly(name, _PLAIN_NUMBER, figure_type) for name in FIGURES),
+        .withColumns({"release_date": _strictly("release_date", _ISO_DATE, "date"), **typed})
     )
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines that don't hold exactly ten fields."""
-    return lines.where(line_kind() == "malformed")
+def malformed_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
+    """The non-empty lines that don't hold exactly as many fields as the header."""
+    return lines.where(line_kind(header) == "malformed")
 
 
 def _strictly(name: str, pattern: str, data_type: str) -> Column:
-    return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(data_type)).alias(name)
+    return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(data_type))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.schemas import conform
+from tallyloom.sources.spelling import respell
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,9 +13,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Rows from any source with a table's declared names and types, or a ``SchemaError``."""
+    return conform(respell(rows, table), table)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the declared tables, or raise ``SchemaError``."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), table)
+    return as_declared(spark.read.parquet(table_path(data_dir, table)), table)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tallyloom.sources import filesystem
 from tallyloom.sources.png import PngFolder
 from tallyloom.sources.schemas import SCHEMAS
-from tallyloom.sources.tables import read_table, table_path
+from tallyloom.sources.tables import as_declared, table_path
 
 MAX_TABLE_BATCH_BYTES = 2**38
 MAX_IMAGE_BATCH_BYTES = 2**30
@@ -36,15 +35,19 @@ def table_feed(
     A table that is a folder is followed in place, so files that land there later are picked up.
     A table that is a single file is replayed: it is split into deliveries in ``replay_dir``.
     """
-    stored = read_table(spark, data_dir, table).select(*columns)
     path = table_path(data_dir, table)
+    stored = spark.read.parquet(path)
+    checked = as_declared(stored, table)
+    schema = SCHEMAS[table]
     if not filesystem.is_folder(spark, path):
-        path = replay_dir
-        rows_per_file = max(1, math.ceil(stored.count() / batches))
-        stored.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(path)
-    reader = spark.readStream.schema(T.StructType([SCHEMAS[table][name] for name in columns]))
+        path, rows_per_file = replay_dir, max(1, math.ceil(stored.count() / batches))
+        writer = checked.select(*columns).write.option("maxRecordsPerFile", rows_per_file)
+        writer.mode("append").parquet(path)
+    elif checked is not stored:
+        schema = stored.schema
     batch_bytes = _batch_bytes(filesystem.measure(spark, path), batches, MAX_TABLE_BATCH_BYTES)
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return as_declared(stream, table).select(*columns)
 
 
 def _batch_bytes(backlog: filesystem.Size, batches: int, limit: int) -> int:

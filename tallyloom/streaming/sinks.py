@@ -6,6 +6,7 @@ and is held in RocksDB on the executors' disks unless the session asks for somet
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ _STREAM_SETTINGS = {
     # Without this limit, looking up a batch's files takes one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -79,11 +81,12 @@ def _start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{table_path}.progress").trigger(**trigger)
     # A query copies the session's settings when it starts, so the session gets its own back.
-    missing = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in missing:
-            spark.conf.set(key, _STREAM_SETTINGS[key])
-        return writer.start()
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+    with _STARTING:
+        missing = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in missing:
+                spark.conf.set(key, _STREAM_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

@@ -1,17 +1,39 @@
 """Every query that SQL can state gives the same columns, types and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyloom.plans.catalog import all_queries
-from tests.compare import assert_matches_sql, sql_of
+from tests.compare import assert_matches_sql, run_sql, sql_of
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "hostile_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "hostile_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The outcome of every comparison on one set of tables. They run side by side to save time."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(query):
+        sql = sql_of(query)
+        ordered = sql.strip().splitlines()[-1].startswith("ORDER BY")
+        assert_matches_sql(query(spark, data_dir), sql, data_dir, ordered)
+
+    wanted = {test.callspec.params["name"] for test in request.session.items if _is_ours(test)}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, STATED[name]) for name in wanted}
+
+
+def _is_ours(test):
+    return "comparisons" in test.fixturenames
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    sql = sql_of(STATED[name])
-    ordered = sql.strip().splitlines()[-1].startswith("ORDER BY")
-    assert_matches_sql(STATED[name](spark, data_dir), sql, data_dir, ordered)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()
+
+
+def test_no_comparison_is_between_empty_results_only(sample_dir, hostile_dir):
+    for name, query in STATED.items():
+        assert any(run_sql(sql_of(query), d).fetchall() for d in (hostile_dir, sample_dir)), name
