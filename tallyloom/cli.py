@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallyloom.plans.catalog import all_queries
@@ -16,7 +17,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that the arguments name, and show or save its result."""
     options = vars(_parser().parse_args(arguments))
     query, master, save, rows = map(options.pop, ("query", "master", "save", "rows"))
-    result = query(build_session(master), **options)
+    try:
+        result = query(build_session(master), **options)
+    except (ValueError, AnalysisException) as problem:
+        raise SystemExit(f"tallyloom: {problem}") from problem
     if save:
         result.write.parquet(save)
     else:

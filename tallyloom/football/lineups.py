@@ -95,7 +95,7 @@ def players_on_pitch(moments: DataFrame, sheets: DataFrame, minute: str) -> Data
     """
     now, off = F.col(minute), F.col("off_minute")
     with_roster = moments.join(rosters(sheets), "match_id")
-    fielded = _per_player(with_roster, F.concat("starters", "entrants"))
+    fielded = _per_player(with_roster, F.col("fielded"))
     return fielded.where((F.col("start_minute") <= now) & (off.isNull() | (now < off)))
 
 

@@ -38,22 +38,26 @@ def slots(*sides: str) -> list[str]:
 def roster() -> dict[str, Column]:
     """A sheet as flat columns. Lists of ids may hold repeats and nulls.
 
-    ``entrants``, ``leavers`` and ``change_minutes`` run in parallel over both sides' timed
-    substitutions, earliest first.
+    Over both sides' timed substitutions, ``entrants`` and ``entry_minutes`` run in parallel from
+    the earliest on, and ``leavers`` and ``exit_minutes`` from the latest back.
     """
     changes = (
         F.struct(*(f"{slot}.{field}" for field in ("sub_minute", "player_in", "player_out")))
         for slot in slots(*SIDES)
     )
     timed = F.sort_array(F.filter(F.array(*changes), lambda c: c["sub_minute"].isNotNull()))
+    starters = F.concat(*(listed(side, "lineup") for side in SIDES))
+    minutes = timed["sub_minute"].cast("array<long>")
     return {
         "teams": F.array(*map(team_name, SIDES)),
         "home_ids": _named("home"),
         "away_ids": _named("away"),
-        "starters": F.concat(*(listed(side, "lineup") for side in SIDES)),
+        "starters": starters,
+        "fielded": F.array_union(starters, timed["player_in"]),
         "entrants": timed["player_in"],
-        "leavers": timed["player_out"],
-        "change_minutes": timed["sub_minute"].cast("array<long>"),
+        "entry_minutes": minutes,
+        "leavers": F.reverse(timed["player_out"]),
+        "exit_minutes": F.reverse(minutes),
     }
 
 
@@ -69,19 +73,18 @@ def team_of(player_id: Column) -> Column:
 
 def start_minute(player_id: Column) -> Column:
     """When, by the roster, the player first came on: 0 for starters, null if they never did."""
-    first_entry = F.get("change_minutes", F.array_position("entrants", player_id) - 1)
+    first_entry = F.get("entry_minutes", F.array_position("entrants", player_id) - 1)
     return F.least(F.when(F.array_contains("starters", player_id), 0), first_entry)
 
 
 def off_minute(player_id: Column) -> Column:
     """When, by the roster, the player was last taken off; null if they never were."""
-    from_the_end = F.array_position(F.reverse("leavers"), player_id)
-    return F.get("change_minutes", F.size("leavers") - from_the_end)
+    return F.get("exit_minutes", F.array_position("leavers", player_id) - 1)
 
 
 def last_change(minute: Column) -> Column:
     """The minute of the roster's latest kick-off or substitution; nobody has come or gone since."""
-    changes = F.array_append("change_minutes", F.lit(0).cast("long"))
+    changes = F.array_append("entry_minutes", F.lit(0).cast("long"))
     return F.array_max(F.filter(changes, lambda change: change <= minute))
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom.functions.holdout import SEED, is_held_out
-from tallyloom.functions.numeric import all_finite, is_finite
+from tallyloom.functions.numeric import all_finite, is_finite, sum_or_zero
 from tallyloom.operators.layout import fixed_layout
-from tallyloom.sensors.readings import FEATURE_SETS, READING, ZONE, dated_readings
+from tallyloom.sensors.readings import FEATURE_SETS, READING, ZONE, count_readings, dated_readings
 
 # The calendar fields that wrap around, with their values. Each value is its own class number.
 RINGS = {"month": range(1, 13), "hour": range(24), "weekday": range(7)}
@@ -57,7 +57,8 @@ def forest_case(target: str, feature_set: str, max_depth: int = 5, seed: int = S
 def training_table(readings: DataFrame, zone: str = ZONE, seed: int = SEED) -> DataFrame:
     """Each reading once, with calendar fields and ``is_test``, stored for any number of fits."""
     marked = dated_readings(readings, zone).withColumn("is_test", is_held_out(READING, seed=seed))
-    return fixed_layout(marked, READING, readings.count())
+    per_site = count_readings(readings, [], {"readings": F.lit(True)})
+    return fixed_layout(marked, READING, per_site.agg(sum_or_zero("readings")).first()[0])
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import finite_or_null, ring_distance, sum_or_zero
 from tallyloom.models.cases import RINGS
 from tallyloom.operators.joins import union_all
-from tallyloom.sensors.readings import ZONE, dated_readings
+from tallyloom.sensors.readings import READING, ZONE, count_readings, with_calendar
+from tallyloom.sources.scratch import checkpoint
 
 # For each target of the baseline, the measure that it is guessed from and the width of a bin.
 BASELINE_BINS = {"month": ("temperature", 2), "hour": ("power_tenants", 2000)}
@@ -65,12 +66,12 @@ def baseline_predictions(readings: DataFrame, zone: str = ZONE) -> DataFrame:
         )
         for target, (measure, width) in BASELINE_BINS.items()
     )
+    binned = with_calendar(readings, zone).select(*READING, F.inline(F.array(*guesses)))
+    cell = ["target", "bin", "label"]
     counts = (
-        dated_readings(readings, zone)
-        .select(F.inline(F.array(*guesses)))
-        .where(F.isnotnull("bin"))
-        .groupBy("target", "bin", "label")
-        .agg(F.count("*").alias("readings"))
+        count_readings(binned.where(F.isnotnull("bin")), cell, {"readings": F.lit(True)})
+        .groupBy(*cell)
+        .agg(F.sum("readings").alias("readings"))
     )
     same_bin = Window.partitionBy("target", "bin")
     by_label = F.map_from_entries(F.collect_list(F.struct("label", "readings")).over(same_bin))
@@ -86,7 +87,7 @@ def baseline_predictions(readings: DataFrame, zone: str = ZONE) -> DataFrame:
 
 def baseline_scores(readings: DataFrame, zone: str = ZONE) -> DataFrame:
     """The cyclic scores of the baseline, one row per target: the bar for a trained model."""
-    predictions = baseline_predictions(readings, zone)
+    predictions = checkpoint(baseline_predictions(readings, zone))
 
     def score(target: str) -> DataFrame:
         own = predictions.where(F.col("target") == target)

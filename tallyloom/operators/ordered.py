@@ -40,7 +40,7 @@ def nulls_last(name: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``, which is ascending and has no ties.
+    """Rows grouped by ``keys`` and sorted by ``order``, ascending; tied rows must be alike.
 
     Start from ``sliced`` or ``balanced``, chain the ``with_`` methods and end with ``to_frame``.
     """

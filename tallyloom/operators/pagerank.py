@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tallyloom.operators.joins import join_groups, split_by_group_size
-from tallyloom.operators.tasks import send_with_tasks
+from tallyloom.operators.tasks import send_with_tasks, solve_per_group
 from tallyloom.sources.scratch import checkpoint, scratch_table
 
 send_with_tasks(__name__)
@@ -39,14 +41,13 @@ def pagerank(
         raise ValueError(f"The damping must lie strictly between 0 and 1, not {damping}")
     edges = checkpoint(edges.select(*keys, "source", "target", "weight"))
     small, large = split_by_group_size(edges, keys, max_task_edges)
-
-    def rank_graph(graph: pa.Table) -> pa.Table:
-        nodes, scores = _rank_in_memory(graph, damping, tolerance)
-        labels = {key: pa.repeat(graph[key][0], len(nodes)) for key in keys}
-        return pa.table({**labels, "node": nodes, "score": scores})
-
-    schema = edges.select(*keys, F.col("source").alias("node")).schema.add("score", "double")
-    scores = small.groupBy(*keys).applyInArrow(rank_graph, schema.toNullable())
+    scores = solve_per_group(
+        small,
+        keys,
+        partial(_rank_in_memory, damping=damping, tolerance=tolerance),
+        node=edges.schema["source"].dataType,
+        score=DoubleType(),
+    )
     if large is None:
         return scores
     return scores.unionByName(_rank_with_joins(large, keys, damping, tolerance))
@@ -57,9 +58,7 @@ def _iterations(damping: float, tolerance: float) -> range:
     return range(math.ceil(math.log(tolerance) / math.log(damping)))
 
 
-def _rank_in_memory(
-    graph: pa.Table, damping: float, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _rank_in_memory(graph: pa.Table, damping: float, tolerance: float) -> dict[str, np.ndarray]:
     ends = np.concatenate([graph["source"].to_numpy(), graph["target"].to_numpy()])
     nodes, places = np.unique(ends, return_inverse=True)
     source, target = np.split(places, 2)
@@ -68,7 +67,7 @@ def _rank_in_memory(
     mass = np.ones(len(nodes))
     for _ in _iterations(damping, tolerance):
         mass = 1 - damping + np.bincount(target, share * mass[source], len(nodes))
-    return nodes, mass / mass.sum()
+    return {"node": nodes, "score": mass / mass.sum()}
 
 
 def _rank_with_joins(

@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tallyloom.operators.joins import join_groups, split_by_group_size
-from tallyloom.operators.tasks import send_with_tasks
+from tallyloom.operators.tasks import send_with_tasks, solve_per_group
 from tallyloom.sources.scratch import scratch_table
 
 send_with_tasks(__name__)
@@ -58,9 +60,13 @@ def fit_ridge(
     numbers = [F.col(name).cast("double") for name in ("target", "value")]
     terms = terms.select(*keys, *nearby, "observation", "feature", *numbers)
     small, large = split_by_group_size(terms, keys, max_task_terms)
-
-    schema = terms.select(*keys, "feature").schema.add("coefficient", "double").toNullable()
-    solved = small.groupBy(*keys).applyInArrow(lambda part: _fit_whole(part, keys, penalty), schema)
+    solved = solve_per_group(
+        small,
+        keys,
+        partial(_fit_whole, penalty=penalty),
+        feature=terms.schema["feature"].dataType,
+        coefficient=DoubleType(),
+    )
     if large is None:
         return solved
 
@@ -89,7 +95,11 @@ def _tear(terms: DataFrame, keys: Sequence[str], nearby: Sequence[str], limit: i
 def _fit_blocks(
     blocks: DataFrame, keys: Sequence[str], penalty: float, tolerance: float
 ) -> DataFrame:
-    """Iterate on a table with one row per block and feature until all copies of a feature agree."""
+    """Iterate on a table with one row per block and feature until all copies of a feature agree.
+
+    A copy bears an equal ``share`` of its feature's penalty. Its ``gap`` is how far its ``own``
+    value is from the mean of the copies, and its ``pull`` is the search direction.
+    """
     feature, block = [*keys, "feature"], [*keys, "block"]
     share, own, gap, pull = map(F.col, ("share", "own", "gap", "pull"))
 
@@ -133,10 +143,12 @@ class _Equations:
         self.targets = np.bincount(self.column, self.value * terms["target"].to_numpy())
 
     def product(self, vector: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """(X'X + penalties) times the vector, where X holds ``value`` at the terms' places."""
         fitted = np.bincount(self.row, value * vector[self.column])
         return np.bincount(self.column, value * fitted[self.row]) + self.penalties * vector
 
     def solve(self, right_side: np.ndarray) -> np.ndarray:
+        """The vector whose product is ``right_side``, by conjugate gradients."""
         solution, direction, residual = np.zeros_like(right_side), right_side, right_side
         good_enough = _BLOCK_PRECISION**2 * np.sum(right_side**2)
         for _ in range(MAX_ITERATIONS):
@@ -150,12 +162,10 @@ class _Equations:
         raise NotConverged(f"A block has no solution after {MAX_ITERATIONS} iterations")
 
 
-def _fit_whole(terms: pa.Table, keys: Sequence[str], penalty: float) -> pa.Table:
+def _fit_whole(terms: pa.Table, penalty: float) -> dict[str, pa.Array | np.ndarray]:
     features = terms["feature"].unique()
     equations = _Equations(terms, features, penalty)
-    labels = {key: pa.repeat(terms[key][0], len(features)) for key in keys}
-    coefficients = equations.solve(equations.targets)
-    return pa.table({**labels, "feature": features, "coefficient": coefficients})
+    return {"feature": features, "coefficient": equations.solve(equations.targets)}
 
 
 def _fit_block(terms: pa.Table, copies: pa.Table, penalty: float) -> pa.Table:

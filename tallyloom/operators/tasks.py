@@ -1,12 +1,41 @@
-"""Getting Python helpers to the executors."""
+"""Running NumPy and Arrow helpers on the executors."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def send_with_tasks(module_name: str) -> None:
     """Have Spark ship the module's functions whole, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def solve_per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    solve: Callable[[pa.Table], Mapping[str, Any]],
+    **outputs: T.DataType,
+) -> DataFrame:
+    """Run ``solve`` on each group in memory, and label the ``outputs`` that it gives with the keys.
+
+    The caller must have checked that every group fits into a task.
+    """
+    fields = [T.StructField(key, rows.schema[key].dataType) for key in keys]
+    schema = T.StructType(fields + [T.StructField(*output) for output in outputs.items()])
+    arrow_schema = to_arrow_schema(schema)
+
+    def labelled(group: pa.Table) -> pa.Table:
+        columns = solve(group)
+        length = len(next(iter(columns.values())))
+        labels = {key: pa.repeat(group[key][0], length) for key in keys}
+        return pa.table({**labels, **columns}).cast(arrow_schema)
+
+    return rows.groupBy(*keys).applyInArrow(labelled, schema)

@@ -11,27 +11,23 @@ from tallyloom.sensors.readings import (
     FEATURE_SETS,
     MEASURES,
     READING,
+    READING_SECONDS,
     ZONE,
-    dated_readings,
+    count_readings,
     distinct_readings,
+    with_calendar,
 )
 
-READING_SECONDS = 60
 _DAY_SECONDS = 86_400
 
 
 def missing_profile(readings: DataFrame, zone: str = ZONE) -> DataFrame:
     """Per site and local month, the readings that lack each measure and each feature set."""
     subjects = {measure: (measure,) for measure in MEASURES} | FEATURE_SETS
-    months = (
-        dated_readings(readings, zone)
-        .groupBy("site_id", F.year("local_time").alias("year"), "month")
-        .agg(
-            F.count("*").alias("readings"),
-            *(F.count_if(~all_finite(needs)).alias(name) for name, needs in subjects.items()),
-        )
-        .withColumn("year_month", F.format_string("%04d-%02d", "year", "month"))
-    )
+    missing = {name: ~all_finite(needs) for name, needs in subjects.items()}
+    dated = with_calendar(readings, zone).withColumn("year", F.year("local_time"))
+    months = count_readings(dated, ["year", "month"], {"readings": F.lit(True), **missing})
+    months = months.withColumn("year_month", F.format_string("%04d-%02d", "year", "month"))
     per_subject = months.unpivot(
         ["site_id", "year_month", "readings"], list(subjects), "subject", "missing"
     )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.localtime import local_time
 from tallyloom.functions.numeric import all_finite
+from tallyloom.operators.counting import count_once
 from tallyloom.operators.repeats import drop_repeats
 
 ZONE = "Europe/Helsinki"
 READING = ("site_id", "unix_time")
+READING_SECONDS = 60
 
 WEATHER = ("temperature", "humidity", "wind_speed")
 POWER = ("power_tenants", "power_maintenance", "power_solar_panels")
@@ -23,14 +27,30 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return drop_repeats(readings, READING)
 
 
-def dated_readings(readings: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Each reading once, with ``local_time`` and its month, day, hour and weekday (Monday is 0)."""
+def with_calendar(readings: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Add ``local_time`` and its ``month``, ``day``, ``hour`` and ``weekday`` (Monday is 0)."""
     parts = {"month": F.month, "day": F.dayofmonth, "hour": F.hour, "weekday": F.weekday}
-    return (
-        distinct_readings(readings)
-        .withColumn("local_time", local_time("unix_time", zone))
-        .withColumns({name: part("local_time") for name, part in parts.items()})
-    )
+    timed = readings.withColumn("local_time", local_time("unix_time", zone))
+    return timed.withColumns({name: part("local_time") for name, part in parts.items()})
+
+
+def dated_readings(readings: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Each reading once, with its local calendar fields."""
+    return with_calendar(distinct_readings(readings), zone)
+
+
+def count_readings(
+    readings: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column]
+) -> DataFrame:
+    """Per site and group, how many readings meet each condition. Repeated ones count once.
+
+    A reading's id is its minute, with any odd seconds in the high bits. An hour of readings then
+    fits into one bitmap, and the readings themselves aren't shuffled.
+    """
+    seconds = F.pmod("unix_time", READING_SECONDS)
+    minute = F.call_function("div", F.col("unix_time") - seconds, F.lit(READING_SECONDS))
+    numbered = readings.withColumn("reading_id", minute + F.shiftleft(seconds, 56))
+    return count_once(numbered, "reading_id", ["site_id", *keys], conditions)
 
 
 def feature_rows(readings: DataFrame, zone: str = ZONE) -> DataFrame:

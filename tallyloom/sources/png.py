@@ -44,10 +44,14 @@ class PngFolder:
         files = filesystem.measure(self.spark, self.path).files
         return self._flatten(images, tasks=files // _FILES_PER_TASK)
 
-    def stream(self, batch_bytes: int) -> DataFrame:
-        """The same rows as a stream that picks up new files."""
+    def stream(self, **options: str) -> DataFrame:
+        """The same rows as a stream that picks up new files, with further file source options.
+
+        Unpacked files are known by name alone, since unpacking again may sort them differently.
+        """
         reader = self.spark.readStream.format("image").schema(ImageSchema.imageSchema)
-        return self._flatten(reader.load(self.path, maxBytesPerTrigger=batch_bytes, **_OPTIONS))
+        reader = reader.options(fileNameOnly=self.escaped, **options)
+        return self._flatten(reader.load(self.path, **_OPTIONS))
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of every file. Spark's file sources would skip the empty ones."""

@@ -1,4 +1,7 @@
-"""Reading the input tables as streams."""
+"""Reading the inputs as streams.
+
+What has already arrived is taken in about ``batches`` batches, or in more if it is very large.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +9,35 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyloom.sources import filesystem
 from tallyloom.sources.png import PngFolder
 from tallyloom.sources.schemas import SCHEMAS
-from tallyloom.sources.tables import as_declared, table_path
+from tallyloom.sources.tables import as_declared, read_table, table_path
 
 MAX_TABLE_BATCH_BYTES = 2**38
 MAX_IMAGE_BATCH_BYTES = 2**30
+# Spark would silently skip a file that is stamped over a week earlier than the newest one.
+_ANY_FILE_AGE = "36500d"
+
+
+def image_feed(folder: PngFolder, batches: int = 1) -> DataFrame:
+    """Stream a folder's decodable files."""
+    return folder.stream(**_intake(folder.spark, folder.path, batches, MAX_IMAGE_BATCH_BYTES))
 
 
-def image_feed(folder: PngFolder, batches: int) -> DataFrame:
-    """Stream a folder's decodable files, getting through those that are there in ``batches``."""
-    backlog = filesystem.measure(folder.spark, folder.path)
-    return folder.stream(_batch_bytes(backlog, batches, MAX_IMAGE_BATCH_BYTES))
+def folder_feed(spark: SparkSession, folder: str, table: str, batches: int = 1) -> DataFrame:
+    """Stream the Parquet files that land in a folder, under the table's declared schema.
+
+    Files that are there already get checked first, and may have another accepted layout.
+    """
+    schema = SCHEMAS[table]
+    if filesystem.list_names(spark, folder):
+        stored = spark.read.parquet(folder)
+        if as_declared(stored, table) is not stored:
+            schema = stored.schema
+    return as_declared(_parquet_stream(spark, folder, schema, batches), table)
 
 
 def table_feed(
@@ -30,26 +48,29 @@ def table_feed(
     batches: int,
     replay_dir: str,
 ) -> DataFrame:
-    """Stream these columns of a table under its declared schema, in about ``batches`` batches.
+    """Stream these columns of a data folder's table.
 
     A table that is a folder is followed in place, so files that land there later are picked up.
     A table that is a single file is replayed: it is split into deliveries in ``replay_dir``.
     """
     path = table_path(data_dir, table)
-    stored = spark.read.parquet(path)
-    checked = as_declared(stored, table)
-    schema = SCHEMAS[table]
-    if not filesystem.is_folder(spark, path):
-        path, rows_per_file = replay_dir, max(1, math.ceil(stored.count() / batches))
-        writer = checked.select(*columns).write.option("maxRecordsPerFile", rows_per_file)
-        writer.mode("append").parquet(path)
-    elif checked is not stored:
-        schema = stored.schema
-    batch_bytes = _batch_bytes(filesystem.measure(spark, path), batches, MAX_TABLE_BATCH_BYTES)
-    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
-    return as_declared(stream, table).select(*columns)
-
-
-def _batch_bytes(backlog: filesystem.Size, batches: int, limit: int) -> int:
-    """An equal share of the backlog, with a little slack because batches take whole files."""
-    return min(int(1.1 * backlog.bytes / batches) + 1, limit)
+    if filesystem.is_folder(spark, path):
+        return folder_feed(spark, path, table, batches).select(*columns)
+    rows = read_table(spark, data_dir, table).select(*columns)
+    rows_per_file = max(1, math.ceil(rows.count() / batches))
+    rows.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(replay_dir)
+    return _parquet_stream(spark, replay_dir, SCHEMAS[table], batches).select(*columns)
+
+
+def _parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType, batches: int
+) -> DataFrame:
+    options = _intake(spark, folder, batches, MAX_TABLE_BATCH_BYTES)
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
+
+
+def _intake(spark: SparkSession, folder: str, batches: int, max_bytes: int) -> dict[str, str]:
+    """File source options. A batch gets a little more than its share, as it takes whole files."""
+    backlog = filesystem.measure(spark, folder).bytes
+    share = math.ceil(1.1 * backlog / batches) if backlog and batches > 1 else max_bytes
+    return {"maxBytesPerTrigger": str(min(share, max_bytes)), "maxFileAge": _ANY_FILE_AGE}

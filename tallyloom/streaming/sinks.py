@@ -7,7 +7,8 @@ and is held in RocksDB on the executors' disks unless the session asks for somet
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom.sources.store import Store
 
-_STREAM_SETTINGS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Without this limit, looking up a batch's files takes one task per file.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -80,13 +80,27 @@ def _start(
     """Run a batch ``every`` so often, such as ``"1 minute"``, or else catch up and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{table_path}.progress").trigger(**trigger)
-    # A query copies the session's settings when it starts, so the session gets its own back.
-    with _STARTING:
-        missing = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in missing:
-                spark.conf.set(key, _STREAM_SETTINGS[key])
-            return writer.start()
-        finally:
-            for key in missing:
+    with _STARTING, _stream_settings(spark):
+        return writer.start()
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Change the session just while a query starts, which is when it copies the settings."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    changes = {key: _STATE_SETTINGS[key] for key in unset}
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never merged, and on one machine more than its cores only cost time.
+        changes[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
+    before = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

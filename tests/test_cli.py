@@ -20,3 +20,8 @@ def test_a_query_takes_its_parameters_as_options(spark, tmp_path, capsys):
     assert "Rovers" in capsys.readouterr().out
     main([*arguments, "--save", f"{tmp_path}/table"])
     assert spark.read.parquet(f"{tmp_path}/table").count() == 2
+
+
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="match_events.parquet"):
+        main(["match_results", str(tmp_path)])

@@ -66,7 +66,7 @@ def test_a_league_table_reads_only_its_league_and_columns(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["league_table", "sensor_gaps", "event_tag_counts", "ml_cyclic_metrics"]
+    "name", ["league_table", "sensor_gaps", "event_tag_counts", "approx_active_players"]
 )
 def test_plans_with_two_branches_share_one_scan(spark, sample_dir, plan_of, name):
     result = all_queries()[name](spark, sample_dir)
@@ -118,3 +118,8 @@ def test_spark_can_split_the_hot_key_of_a_join(spark, sample_dir, configure, pla
         result = metadata.describe(origins, metadata.image_descriptions(lines))
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize("name", ["best_teams", "standings_by_game_week", "ml_cyclic_metrics"])
+def test_plans_with_many_branches_start_from_a_checkpoint(plan_of, name):
+    assert "FileScan" not in plan_of(name)

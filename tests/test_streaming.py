@@ -1,5 +1,7 @@
 """Streams that are stopped and resumed while late and repeated rows keep arriving."""
 
+import os
+import time
 import uuid
 
 import pyarrow.parquet as pq
@@ -19,15 +21,23 @@ from tests.compare import assert_same_rows
 from tests.faults import crashing_commit
 from tests.rows import arrow_table, event, goal, png, reading, sheet, side, write_tables
 
+YEAR = 365 * 86_400
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Drop rows into a table's folder, then resume a stream until it has caught up."""
+    """Drop rows into a table's folder, then resume a stream until it has caught up.
+
+    Each file is stamped a year before the previous one, like a file that was held up on its way.
+    """
 
     def run(query, table, *rows):
         folder = tmp_path / "data" / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+        path = folder / f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(arrow_table(table, rows), path)
+        stamp = time.time() - len(list(folder.iterdir())) * YEAR
+        os.utime(path, (stamp, stamp))
         return query(spark, f"{tmp_path}/data", f"{tmp_path}/out")
 
     return run
@@ -64,12 +74,11 @@ def test_plus_minus_resumes_without_crediting_a_goal_twice(deliver, tmp_path):
 
 
 def test_a_reading_that_is_a_year_late_revises_its_hour(deliver):
-    year = 365 * 86_400
-    deliver(streams.stream_sensor_hourly, "sensor_readings", reading(0), reading(year))
+    deliver(streams.stream_sensor_hourly, "sensor_readings", reading(0), reading(YEAR))
     late = [reading(0), reading(60, temperature=3.0, humidity=None)]
     hours = deliver(streams.stream_sensor_hourly, "sensor_readings", *late)
     found = hours.select("hour_start", "readings", "complete_readings", "mean_temperature")
-    assert_same_rows(found.collect(), [(0, 2, 1, 2.0), (year, 1, 1, 1.0)])
+    assert_same_rows(found.collect(), [(0, 2, 1, 2.0), (YEAR, 1, 1, 1.0)])
 
 
 def test_each_png_is_appended_once_and_broken_ones_stop_nothing(spark, tmp_path):
@@ -116,7 +125,7 @@ def test_a_backlog_is_taken_in_several_batches(spark, sample_dir, tmp_path):
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     (tmp_path / "images").mkdir()
-    feed = feeds.image_feed(png_folder(spark, str(tmp_path)), 1)
+    feed = feeds.image_feed(png_folder(spark, str(tmp_path)))
     live = keep_color_histograms(feed, f"{tmp_path}/out", every="100 milliseconds")
     try:
         (tmp_path / "draft").write_bytes(png(bytes(4), 1))
