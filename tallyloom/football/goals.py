@@ -31,44 +31,65 @@ def goal_timeline(events: DataFrame) -> DataFrame:
     return goal_events(events).distinct()
 
 
-def goal_plus_minus(goals: DataFrame, sheets: DataFrame, *sheet_fields: str) -> DataFrame:
-    """One credit per goal and player on the pitch: 1 for the scoring team, -1 for the other.
+def goals_per_minute(timeline: DataFrame) -> DataFrame:
+    """The number of ``goals`` of each team in each minute of a match, under their first event id.
 
-    The credit is null when either team's name is unknown. Further ``sheet_fields`` are copied.
+    The same players get the credit for all of them, so however many goals a match has, only a
+    few rows of it need to meet its sheet.
+    """
+    return timeline.groupBy("match_id", "scoring_team", "goal_minute").agg(
+        F.min("event_id").alias("event_id"), F.count("*").alias("goals")
+    )
+
+
+def credit_players(goals: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Each row of goals once per player on the pitch, with the player's ``plus_minus``.
+
+    That is 1 for the scoring team, -1 for the other, and null when either team's name is unknown.
     """
-    moments = goals.select("event_id", "match_id", "scoring_team", "goal_minute")
     scored = F.col("player_team") == F.col("scoring_team")
-    return players_on_pitch(moments, sheets, "goal_minute").select(
-        *("event_id", "player_id", "match_id", "season", "player_team", "goal_minute"),
-        F.when(scored, 1).when(~scored, -1).alias("plus_minus"),
-        *sheet_fields,
+    on_pitch = players_on_pitch(goals.drop(*LEAGUE), sheets, "goal_minute")
+    return on_pitch.withColumn("plus_minus", F.when(scored, 1).when(~scored, -1))
+
+
+def goal_plus_minus(timeline: DataFrame, sheets: DataFrame) -> DataFrame:
+    """One credit per goal and player on the pitch."""
+    return credit_players(timeline, sheets).select(
+        "event_id", "player_id", "match_id", "season", "player_team", "goal_minute", "plus_minus"
     )
 
 
-def season_plus_minus(credits: DataFrame) -> DataFrame:
-    """Each player's goals for, goals against and their difference in every season."""
-    credit = F.col("plus_minus")
+def season_plus_minus(timeline: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Each player's goals for, goals against and their difference in every season.
+
+    A stream can be aggregated only once, so its goals meet the sheets one by one.
+    """
+    one_by_one = timeline.withColumn("goals", F.lit(1))
+    counted = one_by_one if timeline.isStreaming else goals_per_minute(timeline)
+    credit, goals = F.col("plus_minus"), F.col("goals")
     return (
-        credits.where(credit.isNotNull())
+        credit_players(counted, sheets)
+        .where(credit.isNotNull())
         .groupBy("season", "player_id")
         .agg(
-            F.count_if(credit > 0).alias("goals_for"),
-            F.count_if(credit < 0).alias("goals_against"),
-            F.sum(credit).alias("plus_minus"),
+            sum_or_zero(F.when(credit > 0, goals)).alias("goals_for"),
+            sum_or_zero(F.when(credit < 0, goals)).alias("goals_against"),
+            F.sum(credit * goals).alias("plus_minus"),
         )
     )
 
 
 def top_plus_minus(
-    credits: DataFrame, players: DataFrame, season: str, threshold: int = 65
+    balances: DataFrame, players: DataFrame, season: str, threshold: int = 65
 ) -> DataFrame:
     """The registered players whose plus-minus in a season is above ``threshold``."""
-    totals = season_plus_minus(credits.where(F.col("season") == season))
-    leaders = with_player_details(totals.where(F.col("plus_minus") > threshold), players, "inner")
-    return leaders.select("player_id", "player", "birth_area", "player_role", "plus_minus")
+    leaders = balances.where((F.col("season") == season) & (F.col("plus_minus") > threshold))
+    return with_player_details(leaders, players, "inner").select(
+        "player_id", "player", "birth_area", "player_role", "plus_minus"
+    )
 
 
-def player_season_stats(minutes: DataFrame, credits: DataFrame, players: DataFrame) -> DataFrame:
+def player_season_stats(minutes: DataFrame, balances: DataFrame, players: DataFrame) -> DataFrame:
     """One line per player and season: sheets, appearances, minutes and plus-minus."""
     keys = ["season", "player_id"]
     time_played = minutes.groupBy(*keys).agg(
@@ -76,7 +97,7 @@ def player_season_stats(minutes: DataFrame, credits: DataFrame, players: DataFra
         F.count("start_minute").alias("appearances"),
         sum_or_zero("minutes").alias("minutes"),
     )
-    totals = join_groups(time_played, season_plus_minus(credits), keys, "left")
+    totals = join_groups(time_played, balances, keys, "left")
     balance = F.coalesce("plus_minus", F.lit(0))
     return with_player_details(totals, players, "left").select(
         *keys,

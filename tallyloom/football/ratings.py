@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.football.goals import goal_plus_minus
+from tallyloom.football.goals import credit_players, goals_per_minute
 from tallyloom.football.results import by_side, goal_difference
 from tallyloom.functions import sheets as sheet
 from tallyloom.operators.components import connected_components
@@ -16,7 +16,7 @@ from tallyloom.sources.scratch import checkpoint, scratch_table
 
 
 def adjusted_plus_minus(
-    goals: DataFrame,
+    timeline: DataFrame,
     sheets: DataFrame,
     penalty: float = 50.0,
     tolerance: float = 1e-4,
@@ -29,19 +29,21 @@ def adjusted_plus_minus(
     division, along which a large season is torn into blocks.
     """
     keys = ["season", "player_id"]
-    credits = goal_plus_minus(goals, sheets, "round_id").where(F.isnotnull("plus_minus"))
-    known = scratch_table(credits.select(*keys, "round_id", "event_id", "plus_minus"))
+    credit, goals = F.col("plus_minus"), F.col("goals")
+    credits = credit_players(goals_per_minute(timeline), sheets).where(credit.isNotNull())
+    known = scratch_table(credits.select(*keys, "round_id", "event_id", goals, credit))
+    # Scaling an observation by the root of its goals makes its squared error count once for each.
     terms = known.select(
         "season",
         "round_id",
         F.col("event_id").alias("observation"),
-        F.lit(1).alias("target"),
+        F.sqrt(goals).alias("target"),
         F.col("player_id").alias("feature"),
-        F.col("plus_minus").alias("value"),
+        (credit * F.sqrt(goals)).alias("value"),
     )
     ratings = fit_ridge(terms, ["season"], penalty, tolerance, ["round_id"], max_task_terms)
     totals = known.groupBy(*keys).agg(
-        F.count("*").alias("goals_on_pitch"), F.sum("plus_minus").alias("plus_minus")
+        F.sum(goals).alias("goals_on_pitch"), F.sum(credit * goals).alias("plus_minus")
     )
     named = ratings.withColumnsRenamed({"feature": "player_id", "coefficient": "rating"})
     return join_groups(totals, named, keys)
@@ -64,12 +66,13 @@ def team_strength_ratings(
     pooled = join_groups(matches, pools.withColumnRenamed("node", "home_team"), ["home_team"])
     terms = by_side(checkpoint(pooled)).select(
         "component",
+        "competition",
         "observation",
         (F.signum(F.col("home_goals") - F.col("away_goals")) / 2).alias("target"),
         F.col("team").alias("feature"),
         F.when(F.col("venue") == "home", 1).otherwise(-1).alias("value"),
     )
-    fitted = fit_ridge(terms, ["component"], 2.0, tolerance, max_task_terms=max_task_terms)
+    fitted = fit_ridge(terms, ["component"], 2.0, tolerance, ["competition"], max_task_terms)
     ratings = fitted.select(
         F.col("feature").alias("team"), (0.5 + F.col("coefficient")).alias("rating")
     )

@@ -21,7 +21,9 @@ def signed_text(number: Column) -> Column:
 
 def file_stem(path: Column | str) -> Column:
     """The last part of a path, without its last dot and what follows."""
-    return F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*\z", "")
+    name = F.substring_index(path, "/", -1)
+    stem_length = F.length(name) - F.length(F.substring_index(name, ".", -1)) - 1
+    return F.when(name.contains("."), F.left(name, stem_length)).otherwise(name)
 
 
 def folder_name(value: Column) -> Column:
@@ -31,7 +33,7 @@ def folder_name(value: Column) -> Column:
     null, empty, very long and differently cased texts all stay apart.
     """
     text = value.cast("string")
-    readable = F.regexp_replace(F.substring(text, 1, 40), "[^A-Za-z0-9]+", "_")
+    readable = F.translate(F.substring(F.url_encode(text), 1, 40), "+*%", "___")
     return (
         F.when(text.isNull(), "~null")
         .when(text.rlike(r"\A[a-z0-9-]{1,40}\z"), text)

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.football.goals import goal_plus_minus, goal_timeline, top_plus_minus
+from tallyloom.football.goals import goal_timeline, season_plus_minus, top_plus_minus
 from tallyloom.football.lineups import match_lengths, most_minutes_by_role, player_minutes
 from tallyloom.football.passing import match_passes, team_pass_ratio, worst_passing_teams
 from tallyloom.football.results import MATCH, match_tallies
@@ -77,7 +77,7 @@ def _stages(
         _TALLIES: lambda: match_tallies(events),
         "player_minutes": lambda: player_minutes(sheets, match_lengths(events)),
         "top_plus_minus": lambda: top_plus_minus(
-            goal_plus_minus(goal_timeline(events), sheets), players, season
+            season_plus_minus(goal_timeline(events), sheets), players, season
         ),
     }
     from_matches = {

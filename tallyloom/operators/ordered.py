@@ -98,9 +98,12 @@ class OrderedGroups:
 
     def with_previous(self, **values: Column) -> OrderedGroups:
         """Add each value as it last was non-null among the group's earlier rows."""
+        order = [F.col(key) if isinstance(key, str) else key for key in self.order]
+        # A bare number lets Spark aggregate by hashing, where a struct makes it sort.
+        place = order[0] if len(order) == 1 else F.struct(*order)
 
         def latest(value: Column) -> Column:
-            return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+            return F.max_by(value, F.when(value.isNotNull(), place))
 
         return self._add(values, _Scan(lambda v: F.last(v, True), -1, latest, -1, F.coalesce))
 

@@ -60,8 +60,7 @@ def goal_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plus_minus_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's goals for and against per season, with the balance written as ``+5``."""
-    totals = goals.season_plus_minus(goal_plus_minus(spark, data_dir))
-    return totals.withColumn("plus_minus", signed_text(F.col("plus_minus")))
+    return _balances(spark, data_dir).withColumn("plus_minus", signed_text(F.col("plus_minus")))
 
 
 def top_plus_minus(
@@ -69,7 +68,7 @@ def top_plus_minus(
 ) -> DataFrame:
     """Everyone whose plus-minus in a season is above a threshold."""
     players = read_players(spark, data_dir)
-    return goals.top_plus_minus(goal_plus_minus(spark, data_dir), players, season, threshold)
+    return goals.top_plus_minus(_balances(spark, data_dir), players, season, threshold)
 
 
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     events, sheets = read_events(spark, data_dir), read_sheets(spark, data_dir)
     return goals.player_season_stats(
         lineups.player_minutes(sheets, lineups.match_lengths(events)),
-        goals.goal_plus_minus(goals.goal_timeline(events), sheets),
+        goals.season_plus_minus(goals.goal_timeline(events), sheets),
         read_players(spark, data_dir),
     )
 
@@ -106,3 +105,7 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def shot_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shot's chance of becoming a goal, learnt from where shots are taken."""
     return shots.goal_probabilities(read_events(spark, data_dir))
+
+
+def _balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return goals.season_plus_minus(goal_timeline(spark, data_dir), read_sheets(spark, data_dir))

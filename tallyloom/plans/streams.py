@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sensors.readings import MEASURES, READING
+from tallyloom.session import temporary_settings
 from tallyloom.sources.png import png_folder
 from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.tables import read_readings, read_sheets
@@ -15,6 +16,7 @@ from tallyloom.streaming import football, images, sensors
 from tallyloom.streaming.feeds import image_feed, table_feed
 
 BATCHES = 3
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_match_scores(
@@ -70,7 +72,10 @@ def stream_image_colors(
     """The pixels per colour of PNG files as they arrive in a folder."""
     output_dir = output_dir or scratch_folder(spark, "stream")
     folder = png_folder(spark, data_dir, unpack_to=f"{output_dir}/replay/images")
-    return images.keep_color_histograms(image_feed(folder, batches), output_dir).finish()
+    # Left to itself, Spark starts a task for every file just to look it up.
+    listing_tasks = str(max(2 * spark.sparkContext.defaultParallelism, 16))
+    with temporary_settings(spark, {_LISTING_TASKS: listing_tasks}):
+        return images.keep_color_histograms(image_feed(folder, batches), output_dir).finish()
 
 
 def _event_feed(spark: SparkSession, data_dir: str, output_dir: str, batches: int) -> DataFrame:

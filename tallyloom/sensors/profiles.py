@@ -40,15 +40,18 @@ def monthly_quantiles(readings: DataFrame, zone: str = ZONE, accuracy: int = 200
 def correlations(readings: DataFrame) -> DataFrame:
     """Pearson's coefficient for every two measures, over the readings that have both."""
     pairs = list(combinations(sorted(MEASURES), 2))
-    values = F.array(*(F.array(*pair) for pair in pairs))
-    a, b = F.col("values")[0], F.col("values")[1]
+    points = (
+        F.struct(F.lit(number).alias("pair"), F.col(first).alias("a"), F.col(second).alias("b"))
+        for number, (first, second) in enumerate(pairs)
+    )
+    a, b = F.col("a"), F.col("b")
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     # Spark's own ``corr`` raises on a constant measure in ANSI mode.
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     coefficient = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
     measured = (
         distinct_readings(readings)
-        .select(F.posexplode(values).alias("pair", "values"))
+        .select(F.inline(F.array(*points)))
         .where(all_finite([a, b]))
         .groupBy("pair")
         .agg(F.count("*").alias("readings"), F.when(both_vary, coefficient).alias("correlation"))

@@ -13,7 +13,7 @@ from tallyloom.sources.schemas import SCHEMAS
 
 # Per table, the short names that exports use for declared columns and nested fields.
 SHORT_NAMES = {
-    "match_events": {"event": "event_type"},
+    "match_events": {"event": "event_type", "en_position": "end_position"},
     "match_sheets": {"date": "match_date", "status": "match_status", "minute": "sub_minute"},
     "players": {"role": "player_role"},
     "sensor_readings": {"time": "unix_time"},

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.football.goals import goal_events, goal_plus_minus, season_plus_minus
+from tallyloom.football.goals import goal_events, season_plus_minus
 from tallyloom.football.results import LEAGUE, MATCH, goal_conditions, pass_conditions
 from tallyloom.football.standings import season_standings, with_positions
 from tallyloom.operators.repeats import drop_repeats
@@ -57,9 +57,9 @@ def keep_plus_minus(
 
     A goal is credited by the sheets as they are when it first arrives.
     """
-    credits = goal_plus_minus(drop_repeats(goal_events(events), ["event_id"]), sheets)
+    balances = season_plus_minus(drop_repeats(goal_events(events), ["event_id"]), sheets)
     table = Store(events.sparkSession, f"{output_dir}/plus_minus", "season")
-    return upsert_stream(season_plus_minus(credits), table, ["season", "player_id"], every)
+    return upsert_stream(balances, table, ["season", "player_id"], every)
 
 
 def _count_per_match(events: DataFrame, conditions: dict[str, Column]) -> DataFrame:

@@ -7,13 +7,13 @@ and is held in RocksDB on the executors' disks unless the session asks for somet
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyloom.session import temporary_settings
 from tallyloom.sources.store import Store
 
 _STATE_SETTINGS = {
@@ -80,27 +80,16 @@ def _start(
     """Run a batch ``every`` so often, such as ``"1 minute"``, or else catch up and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{table_path}.progress").trigger(**trigger)
-    with _STARTING, _stream_settings(spark):
+    # A query copies the session's settings when it starts, so the session can have its own back.
+    with _STARTING, temporary_settings(spark, _stream_settings(spark)):
         return writer.start()
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Change the session just while a query starts, which is when it copies the settings."""
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
     unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    changes = {key: _STATE_SETTINGS[key] for key in unset}
-    context = spark.sparkContext
-    if context.master.startswith("local"):
+    settings = {key: _STATE_SETTINGS[key] for key in unset}
+    if spark.sparkContext.master.startswith("local"):
         # State partitions are never merged, and on one machine more than its cores only cost time.
-        changes[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
-    before = {key: spark.conf.get(key, None) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        cores = spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
+    return settings

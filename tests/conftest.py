@@ -1,11 +1,12 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from tallyloom.session import build_session
+from tallyloom.session import build_session, temporary_settings
 from tallyloom.sources.schemas import SCHEMAS
 from tests.hostile import write_hostile_tables
 from tests.rows import write_tables
@@ -56,16 +57,5 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
