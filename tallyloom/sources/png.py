@@ -28,6 +28,9 @@ send_with_tasks(__name__)
 _OPTIONS = {"dropInvalid": True, "recursiveFileLookup": True}
 # Left to itself, Spark starts a task for every 32 files however small they are.
 _FILES_PER_TASK = 2000
+_LONGEST_NAME = 255
+# The characters that mean something in a path, a glob pattern or percent-encoding.
+_PATH_SYNTAX = "/:\\*?[]{}%+"
 
 
 @dataclass(frozen=True)
@@ -110,8 +113,10 @@ def _storage(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _escape(name: str) -> str:
-    """A name that every file system accepts and that Spark doesn't take for a hidden file's."""
+    """A name that file systems accept and that Spark doesn't take for a hidden file's."""
     escaped = quote(name, safe="")
+    if len(escaped) > _LONGEST_NAME:
+        escaped = "".join(quote(char, safe="") if char in _PATH_SYNTAX else char for char in name)
     return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith(("_", ".")) else escaped
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.images import pixels, questions
 from tallyloom.images.clusters import palette_clusters
 from tallyloom.plans import images, images_sql, streams
+from tallyloom.sources.png import unpack_files
 from tallyloom.sources.store import Store
 from tallyloom.sources.tables import read_bitmaps
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -140,3 +141,10 @@ def test_fewer_profiles_than_families(spark):
     found = palette_clusters(pixels.color_counts(few)).collect()
     assert_same_rows(found, [("red", 0, 0.0), ("redder", 0, 0.0)])
     assert palette_clusters(pixels.color_counts(bitmaps(spark))).isEmpty()
+
+
+def test_long_names_in_other_scripts_survive_unpacking(spark, tmp_path):
+    name = "значок " * 17 + ".png"
+    files = frame(spark, "image_files", [{"file_name": name, "file_bytes": png(RGBA, 3)}])
+    folder = unpack_files(files, str(tmp_path))
+    assert folder.read().first().file_name == folder.file_names().first().file_name == name
