@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that the arguments name, and show or save its result."""
     options = vars(_parser().parse_args(arguments))
     query, master, save, rows = map(options.pop, ("query", "master", "save", "rows"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
     try:
         result = query(build_session(master), **options)
     except (ValueError, AnalysisException) as problem:

@@ -62,8 +62,9 @@ def substitutions(sheets: DataFrame) -> DataFrame:
 
 
 def rosters(sheets: DataFrame) -> DataFrame:
-    """The sheets with flat roster columns in place of the two nested structs."""
-    return sheets.withColumns(sheet.roster()).drop("home_team_data", "away_team_data")
+    """One row per match, with its league, its division and the flat roster columns."""
+    columns = (column.alias(name) for name, column in sheet.roster().items())
+    return sheets.select("match_id", *LEAGUE, "round_id", *columns)
 
 
 def player_minutes(sheets: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def player_minutes(sheets: DataFrame, lengths: DataFrame) -> DataFrame:
     start, off = F.col("start_minute"), F.col("off_minute")
     end = F.coalesce(off, F.when(start.isNotNull(), F.col("match_length")))
     timed_rosters = rosters(sheets).join(lengths, "match_id", "left")
-    return _per_player(timed_rosters, F.concat("home_ids", "away_ids")).select(
+    return _per_player(timed_rosters, F.array_union("home_ids", "away_ids")).select(
         "match_id",
         "player_id",
         *LEAGUE,
@@ -90,7 +91,7 @@ def player_minutes(sheets: DataFrame, lengths: DataFrame) -> DataFrame:
 def players_on_pitch(moments: DataFrame, sheets: DataFrame, minute: str) -> DataFrame:
     """Pair each moment of a match with the players who were on in that ``minute``.
 
-    Adds the sheet's fields, ``player_id`` and ``player_team``. A substitution takes effect at the
+    Adds the sheet's roster, ``player_id`` and ``player_team``. A substitution takes effect at the
     start of its minute, and a player who is never taken off stays on indefinitely.
     """
     now, off = F.col(minute), F.col("off_minute")
@@ -172,10 +173,10 @@ def player_pair_minutes(minutes: DataFrame) -> DataFrame:
 
 
 def _per_player(with_roster: DataFrame, ids: Column) -> DataFrame:
-    """Expand rows that carry a roster to one row per player in ``ids``, with team and times."""
+    """Expand rows that carry a roster to one per player in the set ``ids``, with team and times."""
     player_id = F.col("player_id")
     return (
-        with_roster.withColumn("player_id", F.explode(F.array_distinct(ids)))
+        with_roster.withColumn("player_id", F.explode(ids))
         .where(player_id.isNotNull())
         .withColumns(
             {

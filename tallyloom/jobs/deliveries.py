@@ -7,6 +7,8 @@ once however often and in whichever deliveries it arrives.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tallyloom.operators.counting import WORD, bit_totals, id_bitmaps
 from tallyloom.sources.scratch import checkpoint
 from tallyloom.sources.store import Store
 
+_log = logging.getLogger(__name__)
+
 _COUNTS = ("events", "home_goals", "away_goals")
 
 
@@ -26,6 +30,7 @@ def merge_delivery(events: DataFrame, delivery: str, output_dir: str) -> None:
     spark = events.sparkSession
     ledger, results = _ledger(spark, output_dir), _results(spark, output_dir)
     if delivery in results.labels():
+        _log.info("Skipping the delivery %r, which is already merged", delivery)
         return
     if delivery not in ledger.labels():
         conditions = {"events": F.lit(True), **goal_conditions()}

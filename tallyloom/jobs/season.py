@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tallyloom.sources import filesystem
 from tallyloom.sources.store import Store
 from tallyloom.sources.tables import read_table, table_path
 
+_log = logging.getLogger(__name__)
+
 INPUTS = ("match_events", "match_sheets", "players")
 # The result tables, each with the column that its control total sums.
 CONTROL_COLUMNS = {
@@ -56,7 +59,9 @@ def run_season(
     def write_unless_current(step: tuple[str, Callable[[], DataFrame]]) -> None:
         name, build = step
         table = Store(spark, f"{output_dir}/{name}")
-        if label not in table.labels():
+        if label in table.labels():
+            _log.info("Keeping %s, which is up to date", table.path)
+        else:
             table.write(build(), label)
 
     for stage in _stages(*inputs, written, competition, season):

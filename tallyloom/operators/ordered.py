@@ -7,6 +7,7 @@ slices' contribution forward. The result is the same wherever the cuts fall.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import join_groups, union_all
 from tallyloom.sources.scratch import checkpoint, scratch_table
 
+_log = logging.getLogger(__name__)
+
 MAX_GROUP_ROWS = 100_000
 _SLICES_PER_TASK = 4
 _PART = "_part"
@@ -80,6 +83,7 @@ class OrderedGroups:
         if not total or largest <= (limit := max(max_group_rows, total / tasks)):
             return cls(keys, order, whole=rows.repartition(*keys).distinct())
 
+        _log.info("Cutting hot groups; the largest has %d of %d rows", largest, total)
         hot = checkpoint(sizes.where(F.col("count") > limit))
         slices = math.ceil(_SLICES_PER_TASK * total / limit)
         # The ranges come from a sample. They are written out so that all readers see the same cuts.

@@ -11,6 +11,7 @@ blocks share little, as leagues that are linked only by transfers do.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -27,6 +28,7 @@ from tallyloom.operators.tasks import send_with_tasks, solve_per_group
 from tallyloom.sources.scratch import scratch_table
 
 send_with_tasks(__name__)
+_log = logging.getLogger(__name__)
 
 MAX_TASK_TERMS = 1_000_000
 MAX_ITERATIONS = 10_000
@@ -122,6 +124,7 @@ def _fit_blocks(
         )
         sums = (F.sum(weight * gap * gap) for weight in (share, F.col("stiffness")))
         size, excess = compared.where(share < 1).agg(*sums).first()
+        _log.info("Blocks disagree by %s", size)
         # The excess bounds the duality gap, and with it the squared error of the means.
         if not size or excess <= penalty * tolerance**2:
             return copies.groupBy(*feature).agg(F.avg(own).alias("coefficient"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from collections.abc import Mapping
+
+from pyspark.ml.evaluation import Evaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import ring_distance
+from tallyloom.functions.numeric import ring_distance, sum_or_zero
 from tallyloom.models import cases, metrics, regression
 from tallyloom.sensors.readings import FEATURE_SETS, READING, distinct_readings
 from tallyloom.sources.scratch import checkpoint
@@ -43,13 +45,9 @@ def forest_accuracy(
     tested = _tested(spark, data_dir, cases.forest_case(target, feature_set))
     confusion = checkpoint(tested.groupBy("label", "prediction").count())
     scores = {"accuracy": "accuracy", "precision": "weightedPrecision", "f1": "f1"}
-
-    def evaluate(metric: str) -> float:
-        evaluator = MulticlassClassificationEvaluator(metricName=metric, weightCol="count")
-        return evaluator.evaluate(confusion)
-
-    size = confusion.agg(F.sum("count").alias("test_rows"))
-    return size.withColumns({name: F.lit(evaluate(metric)) for name, metric in scores.items()})
+    evaluator = MulticlassClassificationEvaluator(weightCol="count")
+    size = confusion.agg(sum_or_zero("count").alias("test_rows"))
+    return size.withColumns(_evaluate(evaluator, confusion, scores))
 
 
 def forest_hits_by_class(
@@ -93,13 +91,22 @@ def forest_confidence_by_class(
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power regression's mean absolute and root mean squared error by MLlib's evaluator."""
     tested = _tested(spark, data_dir, regression.power_case())
-    errors = {
-        name: F.lit(RegressionEvaluator(metricName=name).evaluate(tested))
-        for name in ("mae", "rmse")
-    }
+    errors = _evaluate(RegressionEvaluator(), tested, {"mae": "mae", "rmse": "rmse"})
     return tested.agg(F.count("*").alias("test_rows")).withColumns(errors)
 
 
 def _tested(spark: SparkSession, data_dir: str, case: cases.Case) -> DataFrame:
     table = cases.training_table(read_readings(spark, data_dir))
     return cases.fit_and_predict(table, case).where("is_test")
+
+
+def _evaluate(
+    evaluator: Evaluator, tested: DataFrame, metric_names: Mapping[str, str]
+) -> dict[str, Column]:
+    """The evaluator's metrics as constant columns; null if nothing was predicted."""
+    if tested.where(F.isnotnull("prediction")).isEmpty():
+        return dict.fromkeys(metric_names, F.lit(None).cast("double"))
+    return {
+        name: F.lit(evaluator.evaluate(tested, {evaluator.getParam("metricName"): metric}))
+        for name, metric in metric_names.items()
+    }

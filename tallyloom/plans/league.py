@@ -9,8 +9,9 @@ from tallyloom.football import passing, ratings, results, sequences, standings
 from tallyloom.jobs import deliveries, publish
 from tallyloom.jobs.season import run_season
 from tallyloom.plans.defaults import COMPETITION, SEASON
+from tallyloom.sources import filesystem
 from tallyloom.sources.scratch import checkpoint, scratch_folder
-from tallyloom.sources.tables import read_events, read_sheets
+from tallyloom.sources.tables import read_events, read_sheets, table_path
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +124,9 @@ def match_results_upsert(
     output_dir = output_dir or scratch_folder(spark, "results")
     events = read_events(spark, data_dir)
     early = (F.col("delivery_date") < F.lit(cutoff).cast("date")).eqNullSafe(True)
-    deliveries.merge_delivery(events.where(early), f"before {cutoff}", output_dir)
-    deliveries.merge_delivery(events.where(~early), f"from {cutoff}", output_dir)
+    version = filesystem.fingerprint(spark, table_path(data_dir, "match_events"))
+    deliveries.merge_delivery(events.where(early), f"before {cutoff} ({version})", output_dir)
+    deliveries.merge_delivery(events.where(~early), f"from {cutoff} ({version})", output_dir)
     return deliveries.stored_results(spark, output_dir)
 
 

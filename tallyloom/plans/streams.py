@@ -61,7 +61,11 @@ def stream_month_scoring(
 ) -> DataFrame:
     """Each streamed reading's month, as told by a classifier that was saved and loaded again."""
     output_dir = output_dir or scratch_folder(spark, "stream")
-    model_path = sensors.ensure_month_model(read_readings(spark, data_dir), output_dir)
+    history = read_readings(spark, data_dir)
+    model_path = sensors.ensure_month_model(history, output_dir)
+    if model_path is None:
+        # Nothing to learn from yet. Nothing is stored either, so a later run scores these rows.
+        return sensors.month_predictions(history, None)
     readings = _reading_feed(spark, data_dir, output_dir, batches)
     return sensors.score_months(readings, model_path, output_dir).finish()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ def keep_hourly_figures(
     return upsert_stream(hourly_figures(readings), table, ["site_id", "hour_start"], every)
 
 
-def ensure_month_model(readings: DataFrame, output_dir: str, zone: str = ZONE) -> str:
-    """The path of a saved forest that tells the month from the weather.
+def ensure_month_model(readings: DataFrame, output_dir: str, zone: str = ZONE) -> str | None:
+    """The path of a saved forest that tells the month from the weather, if one can be trained.
 
     The first call trains it on all days but every fifth. Later calls find it, so a resumed stream
     scores with the model that it began with.
@@ -43,7 +44,7 @@ def ensure_month_model(readings: DataFrame, output_dir: str, zone: str = ZONE) -
         training_days = cases.training_table(readings, zone).where(~_is_test_day())
         model = cases.fit(cases.examples(training_days, case), case)
         if model is None:
-            raise ValueError("There are no complete weather readings to learn from")
+            return None
         name = f"forest-{uuid.uuid4().hex}"
         model.save(f"{folder}/{name}")
         filesystem.create_text(spark, pointer, name)
@@ -59,15 +60,20 @@ def score_months(
 ) -> LiveTable:
     """Append the saved model's month for each new reading to the table ``predictions``."""
     model = RandomForestClassificationModel.load(model_path)
+    predictions = month_predictions(readings, model, zone)
+    return append_stream(predictions, f"{output_dir}/predictions", every)
+
+
+def month_predictions(readings: DataFrame, model: Model | None, zone: str = ZONE) -> DataFrame:
+    """The likeliest month and its probability for each distinct reading that has its weather."""
     usable = cases.with_features(dated_readings(readings, zone), WEATHER)
-    predictions = cases.apply_model(usable, model).select(
+    return cases.apply_model(usable, model).select(
         *READING,
         F.col("month").alias("label"),
         _is_test_day().alias("is_test"),
         F.col("prediction").cast("int"),
         F.array_max("probability").alias("confidence"),
     )
-    return append_stream(predictions, f"{output_dir}/predictions", every)
 
 
 def _is_test_day() -> Column:

@@ -121,3 +121,10 @@ def test_deliveries_count_each_event_once_despite_overlaps_and_crashes(spark, tm
     for name, rows in [("second", second), ("second", second), ("first", first)]:
         merge(name, *rows)
         assert stored() == [(1, 2, 2, "updated"), (2, 1, 1, "unchanged"), (3, 1, 0, "inserted")]
+
+
+def test_merging_again_picks_up_events_that_were_added_to_the_log(spark, tmp_path):
+    for goals in (1, 2):
+        data_dir = write_tables(tmp_path / "data", match_events=map(goal, range(goals)))
+        stored = league.match_results_upsert(spark, data_dir, f"{tmp_path}/out")
+    assert stored.select("home_goals", "last_change").collect() == [(2, "updated")]

@@ -220,3 +220,5 @@ def test_models_without_readings(spark, empty_dir):
         assert query(spark, empty_dir).isEmpty()
     study = models.ml_experiments(spark, empty_dir).collect()
     assert {row[2:] for row in study} == {(0, 0, 0, *[None] * 6)}
+    assert diagnostics.forest_accuracy(spark, empty_dir).collect() == [(0, None, None, None)]
+    assert diagnostics.regression_errors(spark, empty_dir).collect() == [(0, None, None)]

@@ -51,6 +51,17 @@ def test_any_partition_value_survives_and_can_be_replaced_alone(spark, tmp_path)
     assert_same_rows(Store(spark, str(tmp_path)).read().collect(), expected)
 
 
+def test_reading_by_value_opens_only_that_folder(spark, tmp_path):
+    rows = pairs(spark, ("A b", 1), ("A b", 2), (None, 1))
+    Store(spark, str(tmp_path), "part", "value").write(rows)
+    table = Store(spark, str(tmp_path))
+    assert table.read(part=None).collect() == [(None, 1)]
+    assert len(table.read(part="A b", value="2").inputFiles()) == 1
+    assert table.read(part="absent").isEmpty()
+    with pytest.raises(ValueError, match="not stored by season"):
+        table.read(season="2017-2018")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Store(spark, str(tmp_path))
     table.write(pairs(spark, ("a", 1)), "first")

@@ -134,3 +134,8 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         assert live.read().collect() == [("new.png", "None", 1)]
     finally:
         live.query.stop()
+
+
+def test_scoring_stores_nothing_until_a_model_can_be_trained(spark, empty_dir, tmp_path):
+    assert streams.stream_month_scoring(spark, empty_dir, str(tmp_path)).isEmpty()
+    assert not any(tmp_path.iterdir())
