@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.stage.maxConsecutiveAttempts": "10",
             "spark.ui.showConsoleProgress": "false",
             # Far from both UTC and the sensors' zone, to show up any reliance on the setting.
             "spark.sql.session.timeZone": "America/Los_Angeles",

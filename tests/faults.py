@@ -1,5 +1,8 @@
-"""Making a job die at its most awkward moment."""
+"""Making jobs and tasks die at awkward moments."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from unittest import mock
 
 from tallyloom.sources import filesystem
@@ -19,3 +22,29 @@ def crashing_commit(table):
         create_text(spark, path, text)
 
     return mock.patch.object(filesystem, "create_text", create_or_crash)
+
+
+@contextmanager
+def losing_work(spark, times=3, pause=0.5):
+    """A context in which all running tasks and all shuffle output are lost a few times.
+
+    That is what the loss of an executor does, and the nearest that a local session comes to it.
+    """
+    context, finished = spark.sparkContext._jsc.sc(), threading.Event()
+
+    def strike():
+        for _ in range(times):
+            if finished.wait(pause):
+                return
+            context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+            next_task = context.taskScheduler().nextTaskId()
+            for task in range(next_task - context.defaultParallelism(), next_task):
+                context.killTaskAttempt(task, False, "lost on purpose")
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            finished.set()
+        striking.result()
