@@ -15,6 +15,12 @@ class Size(NamedTuple):
     bytes: int
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The URI that Spark means by ``path``, for code in tasks that opens files itself."""
+    files, target = _locate(spark, path)
+    return files.makeQualified(target).toUri().toASCIIString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     files, target = _locate(spark, path)
