@@ -32,9 +32,9 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def id_order(tie_break: str) -> Column:
-    """A value that sorts by ``doc_id``, nulls last, and then by another column."""
-    return F.struct(F.isnull("doc_id").alias("missing"), "doc_id", tie_break)
+def id_order(*tie_breaks: str) -> Column:
+    """A value that sorts by ``doc_id``, nulls last, and then by other columns."""
+    return F.struct(F.isnull("doc_id").alias("missing"), "doc_id", *tie_breaks)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` over bounded batches, for a task that yields the columns of ``schema``."""
     bound_batches(rows.sparkSession)
-    fields = T.DataType.fromDDL(schema)
+    fields = T.DataType.fromDDL(schema).toNullable()
     arrow_schema = to_arrow_schema(fields)
 
     def typed(batches: Batches) -> Batches:

@@ -8,12 +8,14 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import warc
+from tallyloom.llm import bpe, kneser_ney, perplexity, warc
 from tallyloom.llm.corpus import stored
 from tallyloom.llm.exact_dedup import duplicate_groups
 from tallyloom.llm.mixing import Mix, mix_report
+from tallyloom.llm.near_dedup import near_duplicate_groups
 from tallyloom.llm.repetition import repetition_report
 from tallyloom.llm.secret_scan import PATTERN_KINDS, find_secrets
+from tallyloom.llm.substring_dedup import remove_repeats
 from tallyloom.llm.token_counts import count_tokens
 from tallyloom.llm.vocabulary import load_vocabulary
 from tallyloom.sources.scratch import scratch_folder
@@ -59,6 +61,24 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode each document: its token count, and digests of the ids and of the text."""
+    vocabulary = load_vocabulary(tokenizer)
+    return bpe.checksums(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """What each document loses when every passage that occurs twice is removed."""
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_documents(spark, data_dir), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def warc_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:
@@ -72,6 +92,32 @@ def warc_round_trip(
     )
 
 
+def perplexity_quality(
+    spark: SparkSession, data_dir: str, max_trusted_docs: int = 10_000, quantile: float = 0.9
+) -> DataFrame:
+    """Each document's perplexity, and whether that is within its language's ``quantile``.
+
+    The model learns from the documents whose labels all say ``quality`` 1: at most
+    ``max_trusted_docs`` of them, picked by a hash of their id. Scores and quantiles cover all.
+    """
+    docs = read_documents(spark, data_dir)
+    trusted = (
+        spark.read.parquet(table_path(data_dir, "labels"))
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"))
+        .where(F.col("quality") == 1)
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(max_trusted_docs)
+    )
+    texts = docs.join(F.broadcast(trusted), "doc_id", "semi").select("text").distinct()
+    return perplexity.keep_fluent(perplexity.score(docs, kneser_ney.train(stored(texts))), quantile)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts linked by 75% of their five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150%, with sources weighing 5, 2, 1 in turn, takes of each text."""
     return mix_report(read_documents(spark, data_dir), TRAINING_MIX).drop("shards")
