@@ -11,71 +11,52 @@ from tallyloom.functions import sheets as sheet
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import join_groups
 from tallyloom.operators.pagerank import MAX_TASK_EDGES, pagerank
-from tallyloom.operators.ridge import MAX_TASK_TERMS, fit_ridge
-from tallyloom.sources.scratch import checkpoint, scratch_table
+from tallyloom.operators.ridge import fit_ridge
+from tallyloom.sources.scratch import scratch_table
 
 
 def adjusted_plus_minus(
-    timeline: DataFrame,
-    sheets: DataFrame,
-    penalty: float = 50.0,
-    tolerance: float = 1e-4,
-    max_task_terms: int = MAX_TASK_TERMS,
+    timeline: DataFrame, sheets: DataFrame, penalty: float = 50.0, tolerance: float = 1e-4
 ) -> DataFrame:
-    """Plus-minus corrected for team-mates and opponents, by one ridge regression per season.
+    """Plus-minus corrected for team-mates and opponents, by ridge regression within each season.
 
     The ratings of the scoring side's players, less those of the conceding side's, should come as
-    close to 1 as the penalty allows for every goal. The sheets tell which goals belong to the same
-    division, along which a large season is torn into blocks.
+    close to 1 as the penalty allows for every goal.
     """
     keys = ["season", "player_id"]
     credit, goals = F.col("plus_minus"), F.col("goals")
     credits = credit_players(goals_per_minute(timeline), sheets).where(credit.isNotNull())
-    known = scratch_table(credits.select(*keys, "round_id", "event_id", goals, credit))
+    known = scratch_table(credits.select(*keys, "event_id", goals, credit))
     # Scaling an observation by the root of its goals makes its squared error count once for each.
     terms = known.select(
-        "season",
-        "round_id",
+        *keys,
         F.col("event_id").alias("observation"),
         F.sqrt(goals).alias("target"),
-        F.col("player_id").alias("feature"),
         (credit * F.sqrt(goals)).alias("value"),
     )
-    ratings = fit_ridge(terms, ["season"], penalty, tolerance, ["round_id"], max_task_terms)
+    ratings = fit_ridge(terms, keys, penalty, tolerance).withColumnRenamed("coefficient", "rating")
     totals = known.groupBy(*keys).agg(
         F.sum(goals).alias("goals_on_pitch"), F.sum(credit * goals).alias("plus_minus")
     )
-    named = ratings.withColumnsRenamed({"feature": "player_id", "coefficient": "rating"})
-    return join_groups(totals, named, keys)
+    return join_groups(totals, ratings, keys)
 
 
-def team_strength_ratings(
-    results: DataFrame, tolerance: float = 1e-10, max_task_terms: int = MAX_TASK_TERMS
-) -> DataFrame:
+def team_strength_ratings(results: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Colley's ratings over all matches between two different named teams.
 
     Colley's equations are those of a ridge regression with penalty 2, around a rating of one
-    half, in which a win says that the winner is half a point better. Teams that no chain of
-    matches connects don't affect each other, so each connected pool is solved on its own.
+    half, in which a win says that the winner is half a point better.
     """
     meetings = results.where(F.col("home_team") != F.col("away_team"))
-    matches = checkpoint(meetings.withColumn("observation", F.monotonically_increasing_id()))
-    pools = connected_components(
-        matches.select(F.col("home_team").alias("source"), F.col("away_team").alias("target"))
-    )
-    pooled = join_groups(matches, pools.withColumnRenamed("node", "home_team"), ["home_team"])
-    terms = by_side(checkpoint(pooled)).select(
-        "component",
-        "competition",
+    matches = scratch_table(meetings.withColumn("observation", F.monotonically_increasing_id()))
+    terms = by_side(matches).select(
+        "team",
         "observation",
         (F.signum(F.col("home_goals") - F.col("away_goals")) / 2).alias("target"),
-        F.col("team").alias("feature"),
         F.when(F.col("venue") == "home", 1).otherwise(-1).alias("value"),
     )
-    fitted = fit_ridge(terms, ["component"], 2.0, tolerance, ["competition"], max_task_terms)
-    ratings = fitted.select(
-        F.col("feature").alias("team"), (0.5 + F.col("coefficient")).alias("rating")
-    )
+    fitted = fit_ridge(terms, ["team"], 2.0, tolerance)
+    ratings = fitted.select("team", (0.5 + F.col("coefficient")).alias("rating"))
     records = (
         by_side(matches)
         .groupBy("team")

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.football.passing import mean_pass_ratio
-from tallyloom.football.results import LEAGUE, by_side, goal_difference
+from tallyloom.football.results import LEAGUE, MATCH, by_side, goal_difference
+from tallyloom.functions.numeric import sum_or_zero
 from tallyloom.functions.text import signed_text
-from tallyloom.operators.joins import join_groups
-from tallyloom.operators.ordered import OrderedGroups
+from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.operators.ordered import OrderedGroups, nulls_last
 from tallyloom.operators.ranking import rank_in_group, top_per_group
 from tallyloom.sources.scratch import checkpoint
 
@@ -46,49 +47,45 @@ def season_summary(standings: DataFrame, threshold: int = 70) -> DataFrame:
 
 def with_positions(standings: DataFrame, table: Sequence[str] = LEAGUE) -> DataFrame:
     """Add ``pos``: the place in each table by points, goal difference, goals scored, then name."""
-    figures = [F.col("points"), goal_difference(), F.col("goals_scored")]
-    return rank_in_group(standings, table, figures, "team")
+    return rank_in_group(standings, table, _ranking_figures(), "team")
 
 
-def league_tables(standings: DataFrame) -> DataFrame:
+def league_tables(standings: DataFrame, table: Sequence[str] = LEAGUE) -> DataFrame:
     """The standings ranked and laid out like a printed league table."""
-    return with_positions(standings).select(
-        *LEAGUE,
-        "pos",
-        "team",
-        F.col("games").alias("pld"),
-        F.col("wins").alias("w"),
-        F.col("draws").alias("d"),
-        F.col("losses").alias("l"),
-        F.col("goals_scored").alias("gf"),
-        F.col("goals_conceded").alias("ga"),
-        signed_text(goal_difference()).alias("gd"),
-        F.col("points").alias("pts"),
-    )
+    return with_positions(standings, table).select(*LEAGUE, "pos", "team", *_table_columns())
 
 
 def league_table(standings: DataFrame, competition: str, season: str) -> DataFrame:
     """The table of one competition and season, from the top down."""
     chosen = (F.col("competition") == competition) & (F.col("season") == season)
-    return league_tables(standings.where(chosen)).orderBy("pos")
+    return league_tables(standings.where(chosen), table=())
 
 
 def best_teams(
     standings: DataFrame, pass_ratios: DataFrame, season: str, count: int = 2
 ) -> DataFrame:
-    """The teams with the most points per game in each competition of a season, best first."""
-    average = F.col("pts") / F.col("pld")
-    order = [average.desc(), "pos"]
-    in_season = F.col("season") == season
-    tables = league_tables(standings.where(in_season))
-    best = top_per_group(tables, ["competition"], order, count, name="place")
+    """The teams with the most points per game in each competition of a season, best first.
+
+    A team's position is the number of teams that aren't behind it, so no league is sorted.
+    """
+    average, in_season = F.col("points") / F.col("games"), F.col("season") == season
+    standing = F.struct(*(-figure for figure in _ranking_figures()), *nulls_last("team"))
+    teams = standings.where(in_season).withColumn("standing", standing)
+    best = top_per_group(teams, ["competition"], [average.desc(), "standing"], count, name="place")
+    rivals = teams.select("competition", F.col("standing").alias("rival"))
+    placed = (
+        join_groups(best, rivals, ["competition"])
+        .groupBy(*standings.columns)
+        .agg(F.count_if(F.col("rival") <= F.col("standing")).cast("int").alias("pos"))
+    )
     return (
-        join_groups(best, pass_ratios.where(in_season), [*LEAGUE, "team"], "left")
-        .orderBy(*order, F.asc_nulls_last("competition"))
+        join_groups(placed, pass_ratios.where(in_season), [*LEAGUE, "team"], "left")
+        .orderBy(average.desc(), "pos", F.asc_nulls_last("competition"))
         .select(
             "team",
             F.col("competition").alias("league"),
-            *("pos", "pld", "w", "d", "l", "gf", "ga", "gd", "pts"),
+            "pos",
+            *_table_columns(),
             F.round(average, 2).alias("avg_points"),
             F.col("pass_success_ratio").alias("pass_ratio"),
         )
@@ -107,18 +104,25 @@ def home_away_splits(tallies: DataFrame) -> DataFrame:
 
 
 def standings_by_game_week(results: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Every league table after each of its game weeks, idle teams included."""
+    """Every league table after each of its game weeks, idle teams included.
+
+    A team gets its league's weeks as one list, which is expanded only once the teams are spread
+    over the tasks.
+    """
     team, table = [*LEAGUE, "team"], [*LEAGUE, "game_week"]
     played = by_side(_with_sheet_field(results, sheets, "game_week"))
     weekly = checkpoint(played.groupBy(*table, "team").agg(*_record()))
-    lines = join_groups(weekly.select(*team).distinct(), weekly.select(*table).distinct(), LEAGUE)
+    weeks = weekly.groupBy(*LEAGUE).agg(F.collect_set("game_week").alias("weeks"))
+    blank_lines = join_groups(weekly.select(*team).distinct(), weeks, LEAGUE)
 
     so_far = Window.partitionBy(*team).orderBy("game_week")
-    totals = join_groups(lines, weekly, [*table, "team"], "left").withColumns(
-        {
-            name: F.coalesce(F.sum(name).over(so_far), F.lit(0))
-            for name in ("games", "points", "goals_scored", "goals_conceded")
-        }
+    summed = ("games", "points", "goals_scored", "goals_conceded")
+    totals = (
+        union_all([blank_lines, weekly.withColumn("weeks", F.array("game_week")).drop("game_week")])
+        .repartition(*team)
+        .withColumn("game_week", F.explode("weeks"))
+        .groupBy(*team, "game_week")
+        .agg(*(F.sum(sum_or_zero(name)).over(so_far).alias(name) for name in summed))
     )
     difference = goal_difference().alias("goal_difference")
     return with_positions(totals, table).select(
@@ -133,14 +137,14 @@ def team_streaks(results: DataFrame, sheets: DataFrame) -> DataFrame:
     """
     margin = F.col("margin")
     continues = {"winning": margin > 0, "unbeaten": margin >= 0, "winless": margin <= 0}
-    played = (
+    played = checkpoint(
         by_side(_with_sheet_field(results, sheets, "match_date"))
         .where(F.isnotnull("team"))
-        .select("team", "match_date", "match_id", goal_difference().alias("margin"))
+        .select("team", "match_date", *MATCH, "venue", goal_difference().alias("margin"))
     )
-    numbered = OrderedGroups.sliced(
-        played, ["team"], ["match_date", "match_id", "margin"], by=F.col("match_date")
-    ).with_running_totals(**{kind: (~goes_on).cast("int") for kind, goes_on in continues.items()})
+    order = ["match_date", "match_id", "margin", *MATCH[1:], "venue"]
+    breaks = {kind: (~goes_on).cast("int") for kind, goes_on in continues.items()}
+    numbered = OrderedGroups.balanced(played, ["team"], order).with_running_totals(**breaks)
 
     memberships = (
         F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("run"), goes_on.alias("in_run"))
@@ -162,6 +166,23 @@ def team_streaks(results: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
+def _ranking_figures() -> list[Column]:
+    return [F.col("points"), goal_difference(), F.col("goals_scored")]
+
+
+def _table_columns() -> list[Column]:
+    return [
+        F.col("games").alias("pld"),
+        F.col("wins").alias("w"),
+        F.col("draws").alias("d"),
+        F.col("losses").alias("l"),
+        F.col("goals_scored").alias("gf"),
+        F.col("goals_conceded").alias("ga"),
+        signed_text(goal_difference()).alias("gd"),
+        F.col("points").alias("pts"),
+    ]
+
+
 def _record(win: int = WIN_POINTS, draw: int = DRAW_POINTS) -> list[Column]:
     margin = goal_difference()
     return [

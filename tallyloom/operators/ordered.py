@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import checkpoint, scratch_table
 
 _log = logging.getLogger(__name__)
@@ -77,7 +78,7 @@ class OrderedGroups:
 
         For the other groups a single shuffle serves the removal of repeats and every window.
         """
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(rows.sparkSession)
         sizes = rows.groupBy(*keys).count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         if not total or largest <= (limit := max(max_group_rows, total / tasks)):
@@ -148,9 +149,7 @@ class OrderedGroups:
             .agg(*(scan.summary(value).alias(name) for name, value in values.items()))
             .select(_PART, *(scan.aggregate(F.col(n)).over(slices).alias(f"_{n}") for n in values))
         )
-        # Unless the summaries are known to be few, their join shares the window's shuffle.
-        strategy = "broadcast" if self.few_slices else "shuffle_hash"
-        joined = self.cut.join(carried.hint(strategy), _PART)
+        joined = self.cut.join(F.broadcast(carried) if self.few_slices else carried, _PART)
 
         own_slice = Window.partitionBy(_PART).orderBy(*self.order)
         rows = own_slice.rowsBetween(Window.unboundedPreceding, scan.last_row)

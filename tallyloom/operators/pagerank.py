@@ -19,6 +19,7 @@ from tallyloom.sources.scratch import checkpoint, scratch_table
 send_with_tasks(__name__)
 
 MAX_TASK_EDGES = 1_000_000
+_STEPS_PER_TABLE = 12
 
 
 def pagerank(
@@ -35,7 +36,7 @@ def pagerank(
     That only scales all scores alike, so the iteration leaves it out and normalises at the end.
 
     Graphs of up to ``max_task_edges`` edges converge inside one task each, in a single pass over
-    the data. Larger ones are iterated with joins.
+    the data. Larger ones take the same steps as joins, a dozen to a job.
     """
     if not 0 < damping < 1:
         raise ValueError(f"The damping must lie strictly between 0 and 1, not {damping}")
@@ -80,18 +81,23 @@ def _rank_with_joins(
     links = scratch_table(join_groups(outgoing, sent, node_key).select(*node_key, "target", share))
 
     nodes = links.select(*keys, F.explode(F.array("node", "target")).alias("node")).distinct()
+    nodes = scratch_table(nodes)
+    restarts = nodes.withColumn("gain", F.lit(1 - damping))
+
+    def step(state: DataFrame) -> DataFrame:
+        gain = F.col("share") * F.col("mass")
+        handed_on = join_groups(links, state, node_key).select(*keys, "target", gain)
+        return restarts.union(handed_on).groupBy(*node_key).agg(F.sum("gain").alias("mass"))
+
+    # A step reads its state once, so the steps between two stored states form one linear plan.
     state = nodes.withColumn("mass", F.lit(1.0))
-    for _ in _iterations(damping, tolerance):
-        handed_on = join_groups(links, state, node_key).select(
-            *keys, F.col("target").alias("node"), (F.col("share") * F.col("mass")).alias("gain")
-        )
-        kept = state.select(*node_key, F.lit(1 - damping).alias("gain"), "mass")
-        state = scratch_table(
-            kept.unionByName(handed_on, allowMissingColumns=True)
-            .groupBy(*node_key)
-            .agg(F.sum("gain").alias("mass"), F.max("mass").alias("before"))
-        )
-        if state.where(F.abs(F.col("before") / F.col("mass") - 1) > tolerance).isEmpty():
+    for _ in _iterations(damping, tolerance)[::_STEPS_PER_TABLE]:
+        before = state.withColumnRenamed("mass", "before")
+        for _ in range(_STEPS_PER_TABLE):
+            state = step(state)
+        state = scratch_table(state)
+        moving = F.abs(F.col("before") / F.col("mass") - 1) > tolerance
+        if join_groups(state, before, node_key).where(moving).isEmpty():
             break
 
     totals = state.groupBy(*keys).agg(F.sum("mass").alias("total"))

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.ordered import OrderedGroups, nulls_last
+from tallyloom.operators.joins import join_groups
+from tallyloom.sources.scratch import checkpoint
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -31,15 +32,32 @@ def top_per_group(
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows in ``order``, numbered from 1 in the column ``pos``.
+
+    The rows are cut into equal ranges of the whole order, so ties on its leading keys spread over
+    tasks. Each range numbers itself, and its offset is broadcast: one row per shuffle partition.
+    The ranges come from a sample, and are stored so that both readers see the same cuts.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "pos": F.monotonically_increasing_id()}
+    ranges = checkpoint(ranges.withColumns(places))
+    so_far = F.sum(F.count("*")).over(Window.orderBy("_range"))
+    offsets = ranges.groupBy("_range").agg((so_far - F.max("pos")).alias("_offset"))
+    numbered = ranges.join(F.broadcast(offsets), "_range")
+    return numbered.withColumn("pos", F.col("pos") + F.col("_offset")).drop("_range", "_offset")
+
+
 def rank_in_group(
     rows: DataFrame, keys: Sequence[str], figures: Sequence[Column], name: str
 ) -> DataFrame:
     """Number all rows of each group as ``pos``: highest ``figures`` first, ties by column ``name``.
 
-    Only rows that are level on every figure are sorted together. The figures can't be null.
+    Without keys, the rows come in that order.
     """
-    descending = [-figure for figure in figures]
-    order = [*descending, *nulls_last(name)]
-    groups = OrderedGroups.sliced(rows, keys, order, by=F.struct(*descending))
-    ranked = groups.with_running_totals(pos=F.lit(1)).to_frame()
-    return ranked.withColumn("pos", F.col("pos").cast("int"))
+    ranked = number_rows(rows, [*keys, *map(F.desc, figures), F.asc_nulls_last(name)])
+    position = F.col("pos")
+    if keys:
+        starts = ranked.groupBy(*keys).agg((F.min("pos") - 1).alias("_before"))
+        ranked, position = join_groups(ranked, starts, keys), position - F.col("_before")
+    return ranked.withColumn("pos", position.cast("int")).drop("_before")

@@ -1,38 +1,22 @@
 """Sparse ridge regression whose coefficients are a table, not a vector.
 
 MLlib keeps a model's coefficients on one machine. Ratings have a coefficient per player or team,
-so they grow with the data; here they stay distributed.
-
-A problem that is too large for a task is torn into blocks of observations, as in Farhat and Roux's
-tearing and interconnecting method. Each block is solved exactly on its own. Conjugate gradients
-then pull the blocks' copies of each shared feature together, which takes a handful of passes when
-blocks share little, as leagues that are linked only by transfers do.
+so they grow with the data. Here they stay distributed at every size: each step of conjugate
+gradients is a join and two aggregations, and only two sums per step leave the executors.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from tallyloom.operators.joins import join_groups, split_by_group_size
-from tallyloom.operators.tasks import send_with_tasks, solve_per_group
+from tallyloom.operators.joins import union_all
 from tallyloom.sources.scratch import scratch_table
 
-send_with_tasks(__name__)
-_log = logging.getLogger(__name__)
-
-MAX_TASK_TERMS = 1_000_000
-MAX_ITERATIONS = 10_000
-_BLOCK_PRECISION = 1e-13
+_VECTORS = ("coefficient", "residual", "direction", "effect")
 
 
 class NotConverged(RuntimeError):
@@ -40,146 +24,48 @@ class NotConverged(RuntimeError):
 
 
 def fit_ridge(
-    terms: DataFrame,
-    keys: Sequence[str],
-    penalty: float,
-    tolerance: float,
-    nearby: Sequence[str] = (),
-    max_task_terms: int = MAX_TASK_TERMS,
+    terms: DataFrame, keys: Sequence[str], penalty: float, tolerance: float, max_steps: int = 10_000
 ) -> DataFrame:
-    """Give every ``feature`` of every problem its ``coefficient``, to within ``tolerance``.
+    """Give every feature its ``coefficient``, to within ``tolerance``.
 
-    ``terms`` lists the non-zero entries of the design matrices: the problem's ``keys``, an
-    ``observation`` with its ``target``, and a ``feature`` with its ``value``. It is read several
-    times, so it should be cheap to read. The coefficients minimise the sum of squared errors plus
-    ``penalty`` times their own sum of squares.
-
-    Observations that agree on the ``nearby`` columns are kept in one block if they fit. That
-    affects the speed and not the result.
+    ``terms`` lists the non-zero entries of the design matrix: an ``observation`` with its
+    ``target``, and the ``keys`` of a feature with its ``value``. An observation has few terms, a
+    feature any number. They are read once per step, so they should be stored. The coefficients
+    minimise the sum of squared errors plus ``penalty`` times their own sum of squares.
     """
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, not {penalty}")
-    numbers = [F.col(name).cast("double") for name in ("target", "value")]
-    terms = terms.select(*keys, *nearby, "observation", "feature", *numbers)
-    small, large = split_by_group_size(terms, keys, max_task_terms)
-    solved = solve_per_group(
-        small,
-        keys,
-        partial(_fit_whole, penalty=penalty),
-        feature=terms.schema["feature"].dataType,
-        coefficient=DoubleType(),
-    )
-    if large is None:
-        return solved
-
-    # Cached in this layout, the terms are never shuffled again; only the coefficients move.
-    blocks = _tear(large, keys, nearby, max_task_terms).persist()
-    try:
-        return solved.unionByName(_fit_blocks(blocks, keys, penalty, tolerance))
-    finally:
-        blocks.unpersist()
+    value = F.col("value").cast("double")
+    terms = terms.select(F.struct(*keys).alias("feature"), "observation", "target", value)
+    coefficient, residual, direction, effect = map(F.col, _VECTORS)
+    state = terms.groupBy("feature").agg(F.sum(value * F.col("target")).alias("residual"))
+    state = state.withColumns(dict.fromkeys(("coefficient", "direction", "effect"), F.lit(0.0)))
+
+    # Chronopoulos and Gear's ordering of the method, in which a step needs only one pass.
+    last_size, step = math.inf, 1.0
+    for _ in range(max_steps):
+        state = scratch_table(_with_product(state, terms, penalty))
+        sums = F.sum(residual * residual), F.sum(residual * F.col("product"))
+        size, curvature = state.agg(*sums).first()
+        if not size or math.sqrt(size) <= penalty * tolerance:
+            return state.select("feature.*", coefficient)
+        turn, last_size = size / last_size, size
+        step = size / (curvature - turn * size / step)
+        state = state.withColumns(
+            {"direction": residual + turn * direction, "effect": F.col("product") + turn * effect}
+        ).withColumns(
+            {"coefficient": coefficient + step * direction, "residual": residual - step * effect}
+        )
+    raise NotConverged(f"No solution after {max_steps} steps")
 
 
-def _tear(terms: DataFrame, keys: Sequence[str], nearby: Sequence[str], limit: int) -> DataFrame:
-    """Add ``block``: one for each neighbourhood, or several for one that exceeds the limit."""
-    area = [*keys, *nearby]
-    sizes = terms.groupBy(*area).agg(F.ceil(F.count("*") / limit).alias("pieces"))
-    piece = F.pmod(F.xxhash64("observation"), F.col("pieces"))
+def _with_product(state: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
+    """The state with the ``product`` of X'X + penalty and its residual."""
+    value, residual = F.col("value"), F.col("residual")
+    fitted = F.sum(value * residual).over(Window.partitionBy("observation"))
+    shares = terms.join(state, "feature").select("feature", (value * fitted).alias("product"))
     return (
-        join_groups(terms, sizes.hint("shuffle_hash"), area)
-        .withColumn("block", F.xxhash64(*nearby, piece))
-        .drop("pieces", *nearby)
-        .repartition(*keys, "block")
-        .sortWithinPartitions(*keys, "block")
+        union_all([state.withColumn("product", penalty * residual), shares])
+        .groupBy("feature")
+        .agg(*(F.sum(name).alias(name) for name in (*_VECTORS, "product")))
     )
-
-
-def _fit_blocks(
-    blocks: DataFrame, keys: Sequence[str], penalty: float, tolerance: float
-) -> DataFrame:
-    """Iterate on a table with one row per block and feature until all copies of a feature agree.
-
-    A copy bears an equal ``share`` of its feature's penalty. Its ``gap`` is how far its ``own``
-    value is from the mean of the copies, and its ``pull`` is the search direction.
-    """
-    feature, block = [*keys, "feature"], [*keys, "block"]
-    share, own, gap, pull = map(F.col, ("share", "own", "gap", "pull"))
-
-    def in_blocks(kernel: Callable[..., pa.Table], copies: DataFrame, *added: str) -> DataFrame:
-        schema = copies.select("*", *(F.lit(0.0).alias(name) for name in added)).schema
-        paired = blocks.groupBy(*block).cogroup(copies.groupBy(*block))
-        results = paired.applyInArrow(lambda a, b: kernel(a, b, penalty), schema.toNullable())
-        return scratch_table(results)
-
-    copies = blocks.select(*block, "feature").distinct()
-    shares = copies.groupBy(*feature).agg((1 / F.count("*")).alias("share"))
-    copies = scratch_table(join_groups(copies, shares, feature).withColumn("pull", F.lit(0.0)))
-    copies = in_blocks(_fit_block, copies, "own", "stiffness")
-
-    last_size = math.inf
-    for _ in range(MAX_ITERATIONS):
-        means = copies.where(share < 1).groupBy(*feature).agg(F.avg(own).alias("mean"))
-        compared = join_groups(copies, means, feature, "left").select(
-            *copies.columns, F.coalesce(own - F.col("mean"), F.lit(0.0)).alias("gap")
-        )
-        sums = (F.sum(weight * gap * gap) for weight in (share, F.col("stiffness")))
-        size, excess = compared.where(share < 1).agg(*sums).first()
-        _log.info("Blocks disagree by %s", size)
-        # The excess bounds the duality gap, and with it the squared error of the means.
-        if not size or excess <= penalty * tolerance**2:
-            return copies.groupBy(*feature).agg(F.avg(own).alias("coefficient"))
-        pulled = compared.withColumn("pull", share * gap + size / last_size * pull).drop("gap")
-        moved = in_blocks(_give_way, pulled, "give")
-        step = size / moved.agg(F.sum(pull * F.col("give"))).first()[0]
-        copies, last_size = moved.withColumn("own", own - step * F.col("give")).drop("give"), size
-    raise NotConverged(f"The blocks still disagree after {MAX_ITERATIONS} iterations")
-
-
-class _Equations:
-    """The normal equations of some terms, held in memory within a task."""
-
-    def __init__(self, terms: pa.Table, features: pa.Array, penalties: np.ndarray | float):
-        self.row = terms["observation"].combine_chunks().dictionary_encode().indices.to_numpy()
-        self.column = pc.index_in(terms["feature"], features).to_numpy()
-        self.value = terms["value"].to_numpy()
-        self.penalties = penalties
-        self.targets = np.bincount(self.column, self.value * terms["target"].to_numpy())
-
-    def product(self, vector: np.ndarray, value: np.ndarray) -> np.ndarray:
-        """(X'X + penalties) times the vector, where X holds ``value`` at the terms' places."""
-        fitted = np.bincount(self.row, value * vector[self.column])
-        return np.bincount(self.column, value * fitted[self.row]) + self.penalties * vector
-
-    def solve(self, right_side: np.ndarray) -> np.ndarray:
-        """The vector whose product is ``right_side``, by conjugate gradients."""
-        solution, direction, residual = np.zeros_like(right_side), right_side, right_side
-        good_enough = _BLOCK_PRECISION**2 * np.sum(right_side**2)
-        for _ in range(MAX_ITERATIONS):
-            size = np.sum(residual**2)
-            if size <= good_enough:
-                return solution
-            effect = self.product(direction, self.value)
-            step = size / np.sum(direction * effect)
-            solution, residual = solution + step * direction, residual - step * effect
-            direction = residual + np.sum(residual**2) / size * direction
-        raise NotConverged(f"A block has no solution after {MAX_ITERATIONS} iterations")
-
-
-def _fit_whole(terms: pa.Table, penalty: float) -> dict[str, pa.Array | np.ndarray]:
-    features = terms["feature"].unique()
-    equations = _Equations(terms, features, penalty)
-    return {"feature": features, "coefficient": equations.solve(equations.targets)}
-
-
-def _fit_block(terms: pa.Table, copies: pa.Table, penalty: float) -> pa.Table:
-    """Add the block's ``own`` solution, and a bound on what moving each coefficient costs."""
-    equations = _Equations(terms, copies["feature"], penalty * copies["share"].to_numpy())
-    stiffness = equations.product(np.ones(len(copies)), np.abs(equations.value))
-    solved = copies.append_column("own", [equations.solve(equations.targets)])
-    return solved.append_column("stiffness", [stiffness])
-
-
-def _give_way(terms: pa.Table, copies: pa.Table, penalty: float) -> pa.Table:
-    """Add how far each of the block's coefficients would ``give`` under the pull."""
-    equations = _Equations(terms, copies["feature"], penalty * copies["share"].to_numpy())
-    return copies.append_column("give", [equations.solve(copies["pull"].to_numpy())])

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import groupby
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tallyloom.operators.ordered import OrderedGroups, nulls_last
 from tallyloom.operators.pagerank import pagerank
 from tallyloom.operators.ranking import rank_in_group, top_per_group, top_rows
 from tallyloom.operators.ridge import fit_ridge
+from tallyloom.sources.scratch import scratch_table
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -62,6 +64,15 @@ def test_rankings_break_ties_by_name(spark):
     assert top_rows(rows, order, 2).select("pos", "name").collect() == [(1, "c"), (2, "a")]
 
 
+def test_a_large_group_that_is_all_tied_is_ranked_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(40_000).withColumn("key", F.col("id") >= 39_990)
+    ranked = rank_in_group(rows, ["key"], [F.col("id") * 0], "id")
+    in_order = ranked.where(F.col("pos") == F.col("id") % 39_990 + 1)
+    per_task = Counter(in_order.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 40_000 and max(per_task.values()) < 10_000
+
+
 @pytest.mark.parametrize("layout", ["whole groups", "sampled cuts", "given slices", "row by row"])
 def test_ordered_groups_agree_with_a_loop_wherever_they_are_cut(spark, layout):
     dice = random.Random(5)
@@ -130,13 +141,14 @@ def test_pagerank_with_dangling_nodes_and_a_null_key(spark, max_task_edges):
         [(key, *edge) for key, graph in graphs.items() for edge in graph],
         "key string, source long, target long, weight long",
     )
-    scores = pagerank(edges, ["key"], max_task_edges=max_task_edges)
+    with mock.patch("tallyloom.operators.pagerank.scratch_table", wraps=scratch_table) as stored:
+        scores = pagerank(edges, ["key"], max_task_edges=max_task_edges)
+    assert stored.call_count <= 14
     expected = [(key, *s) for key, graph in graphs.items() for s in brute_force.pagerank(graph)]
     assert_same_rows(scores.collect(), expected)
 
 
-@pytest.mark.parametrize("max_task_terms", [1000, 60])
-def test_ridge_matches_the_normal_equations(spark, max_task_terms):
+def test_ridge_matches_the_normal_equations(spark):
     dice = random.Random(4)
     problems = defaultdict(list)
     for observation in range(70):
@@ -149,7 +161,7 @@ def test_ridge_matches_the_normal_equations(spark, max_task_terms):
         [(key, *term) for key, problem in problems.items() for term in problem],
         "key string, observation long, target double, feature string, value double",
     )
-    fitted = fit_ridge(terms, ["key"], 3.0, 1e-10, max_task_terms=max_task_terms)
+    fitted = fit_ridge(terms, ["key", "feature"], 3.0, 1e-10)
     expected = [(key, *c) for key in problems for c in brute_force.ridge(problems[key], 3)]
     assert_same_rows(fitted.collect(), expected)
 

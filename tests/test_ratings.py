@@ -4,9 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallyloom.football.ratings import adjusted_plus_minus
 from tallyloom.plans import league, league_sql, passes, passes_sql, players, players_sql
-from tallyloom.sources.tables import read_sheets
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 
@@ -33,16 +31,6 @@ def test_adjusted_plus_minus_is_the_ridge_solution(spark, data_dir):
     assert_same_rows([row[:4] for row in found], [(s, p, f + a, b) for s, p, f, a, b in totals])
 
 
-def test_tearing_a_season_into_divisions_gives_the_same_ratings(spark, sample_dir):
-    goals, sheets = players.goal_timeline(spark, sample_dir), read_sheets(spark, sample_dir)
-    whole, torn = (
-        {row[:2]: row.rating for row in adjusted_plus_minus(goals, sheets, **limit).collect()}
-        for limit in ({}, {"max_task_terms": 25_000})
-    )
-    assert torn == pytest.approx(whole, abs=1e-4)
-    assert torn != pytest.approx(whole, abs=1e-12)
-
-
 def test_team_ratings_satisfy_colleys_equations(spark, data_dir):
     found = {row.team: row for row in league.team_strength_ratings(spark, data_dir).collect()}
     meetings = f"SELECT team, opponent, scored - conceded FROM ({league_sql.TEAM_MATCHES})"
