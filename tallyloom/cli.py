@@ -56,3 +56,5 @@ def _add_parameters(command: argparse.ArgumentParser, query: Callable[..., DataF
             command.add_argument(flag, type=kind, nargs="+", default=default, help=f"{default}")
         elif parameter.annotation == "str | None":
             command.add_argument(flag)
+        elif parameter.annotation.startswith("Sequence["):
+            command.add_argument(flag, nargs="+")

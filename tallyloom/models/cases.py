@@ -16,11 +16,14 @@ from pyspark.sql import types as T
 
 from tallyloom.functions.holdout import SEED, is_held_out
 from tallyloom.functions.numeric import all_finite, is_finite, sum_or_zero
-from tallyloom.operators.layout import fixed_layout
-from tallyloom.sensors.readings import FEATURE_SETS, READING, ZONE, count_readings, dated_readings
+from tallyloom.operators.layout import ROWS_PER_PARTITION, fixed_layout
+from tallyloom.sensors.readings import FEATURE_SETS, READING, ZONE, count_readings, with_calendar
 
 # The calendar fields that wrap around, with their values. Each value is its own class number.
 RINGS = {"month": range(1, 13), "hour": range(24), "weekday": range(7)}
+MAX_DEPTH = 5
+NUM_TREES = 20
+MAX_CLASSES = 1000
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,11 @@ class Case:
     estimator: Estimator
     label: Column | None = None
 
+    @property
+    def outcome(self) -> Column:
+        """What is predicted, as it stands in the table."""
+        return F.col(self.target) if self.label is None else self.label
+
     @property
     def is_regression(self) -> bool:
         """Whether the target is a quantity and not a class."""
@@ -48,17 +56,30 @@ class Case:
         return None if self.is_regression or self.label is not None else RINGS.get(self.target)
 
 
-def forest_case(target: str, feature_set: str, max_depth: int = 5, seed: int = SEED) -> Case:
-    """A random forest of 20 trees on one of the standard feature sets."""
-    forest = RandomForestClassifier(numTrees=20, maxDepth=max_depth, seed=seed)
-    return Case(target, feature_set, FEATURE_SETS[feature_set], forest)
-
-
-def training_table(readings: DataFrame, zone: str = ZONE, seed: int = SEED) -> DataFrame:
+def forest_case(
+    target: str,
+    feature_set: str,
+    max_depth: int = MAX_DEPTH,
+    num_trees: int = NUM_TREES,
+    seed: int = SEED,
+) -> Case:
+    """A random forest on a standard feature set, or on columns joined by ``+``."""
+    forest = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=seed)
+    features = FEATURE_SETS.get(feature_set) or feature_set.split("+")
+    return Case(target, feature_set, features, forest)
+
+
+def training_table(
+    readings: DataFrame,
+    zone: str = ZONE,
+    seed: int = SEED,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
     """Each reading once, with calendar fields and ``is_test``, stored for any number of fits."""
-    marked = dated_readings(readings, zone).withColumn("is_test", is_held_out(READING, seed=seed))
+    marked = with_calendar(readings, zone).withColumn("is_test", is_held_out(READING, seed=seed))
     per_site = count_readings(readings, [], {"readings": F.lit(True)})
-    return fixed_layout(marked, READING, per_site.agg(sum_or_zero("readings")).first()[0])
+    distinct_rows = per_site.agg(sum_or_zero("readings")).first()[0]
+    return fixed_layout(marked, READING, distinct_rows, rows_per_partition)
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -67,21 +88,26 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return assembler.transform(rows.where(all_finite(features)))
 
 
-def examples(table: DataFrame, case: Case) -> DataFrame:
-    """The rows that the case can use, with ``features`` and a numeric ``label``.
+def is_usable(table: DataFrame, case: Case) -> Column:
+    """Whether a row has the case's features and label. No other column decides that."""
+    fractional = isinstance(table.select(case.outcome).schema[0].dataType, T.FractionalType)
+    labelled = is_finite(case.outcome) if fractional else case.outcome.isNotNull()
+    return all_finite(case.features) & labelled
 
-    Only the case's own columns decide whether a row is dropped.
-    """
+
+def examples(table: DataFrame, case: Case) -> DataFrame:
+    """The rows that the case can use, with ``features`` and a numeric ``label``."""
     label = F.col("label")
-    rows = with_features(table, case.features)
-    rows = rows.withColumn("label", F.col(case.target) if case.label is None else case.label)
+    rows = with_features(table.where(is_usable(table, case)), case.features)
+    rows = rows.withColumn("label", case.outcome)
     kind = rows.schema["label"].dataType
-    rows = rows.where(is_finite(label) if isinstance(kind, T.FractionalType) else label.isNotNull())
     if case.is_regression:
         return rows
     if case.ring is None and kind != T.BooleanType():
         indexer = StringIndexer(inputCol="name", outputCol="label", stringOrderType="alphabetAsc")
         rows = rows.withColumn("name", label.cast("string")).drop("label")
+        if rows.select("name").distinct().limit(MAX_CLASSES + 1).count() > MAX_CLASSES:
+            raise ValueError(f"{case.target} has over {MAX_CLASSES} classes; use a regressor")
         return indexer.fit(rows).transform(rows)
     # Declaring the classes gives each a probability, even one that the training rows lack.
     classes = {"type": "nominal", "num_vals": case.ring.stop if case.ring else 2}

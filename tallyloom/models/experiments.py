@@ -9,21 +9,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.holdout import SEED
-from tallyloom.models.cases import Case, fit_and_predict, forest_case
+from tallyloom.models.cases import (
+    Case,
+    apply_model,
+    examples,
+    fit_and_predict,
+    forest_case,
+    is_usable,
+)
 from tallyloom.models.metrics import cyclic_scores
 from tallyloom.models.regression import mean_absolute_error, power_case
 from tallyloom.operators.joins import union_all
 from tallyloom.sensors.readings import FEATURE_SETS, POWER, READING, WEATHER
-from tallyloom.session import run_concurrently
+from tallyloom.session import Item, run_concurrently
 
 _SATURDAY = 5
 _CLASS_SCORES = ("accuracy", "pct_correct", "pct_within_1", "pct_within_2", "mean_true_probability")
 
 
-def standard_cases() -> list[Case]:
+def standard_cases(**forest: int) -> list[Case]:
     """Forests for month and hour on each feature set, and the regression of tenants' power."""
-    forests = [forest_case(target, name) for target in ("month", "hour") for name in FEATURE_SETS]
-    return [*forests, power_case()]
+    names = [f"{target}:{name}" for target in ("month", "hour") for name in FEATURE_SETS]
+    return [*as_cases(names, **forest), power_case()]
+
+
+def as_cases(cases: Sequence[Case | str], **forest: int) -> list[Case]:
+    """Texts such as ``month:weather`` or ``weekday:humidity+hour`` become forests; cases stay."""
+
+    def parsed(text: str) -> Case:
+        target, _, features = text.partition(":")
+        if not features:
+            raise ValueError(f"Write a case as TARGET:FEATURES, not {text!r}")
+        return forest_case(target, features, **forest)
+
+    return [parsed(case) if isinstance(case, str) else case for case in cases]
 
 
 def weekend_case() -> Case:
@@ -46,14 +65,19 @@ def further_cases() -> list[Case]:
 def run_experiments(table: DataFrame, cases: Sequence[Case]) -> DataFrame:
     """Train every case and score it on its test rows; one row per case.
 
-    Scores that don't apply to a case are null.
+    Scores that don't apply to a case are null. One pass counts the rows of all cases.
     """
-
-    def run(case: Case) -> DataFrame:
-        predictions = fit_and_predict(table, case)
-        usable, held_out = predictions.agg(F.count("*"), F.count_if("is_test")).first()
+    usable_by_case = [is_usable(table, case) for case in cases]
+    tallies = (F.array(F.count_if(u), F.count_if(u & F.col("is_test"))) for u in usable_by_case)
+    counts = table.agg(F.count("*"), *tallies).first()[1:]
+
+    def run(counted: tuple[Case, list[int]]) -> DataFrame:
+        case, (usable, held_out) = counted
+        rows = examples(table, case)
+        training_rows = rows.where(~F.col("is_test"))
+        model = case.estimator.copy().fit(training_rows) if usable > held_out else None
         sizes = {"usable_rows": usable, "train_rows": usable - held_out, "test_rows": held_out}
-        tested, absent = predictions.where("is_test"), F.lit(None).cast("double")
+        tested, absent = apply_model(rows.where("is_test"), model), F.lit(None).cast("double")
         if case.is_regression:
             scores = tested.agg(mean_absolute_error().alias("mae"))
             scores = scores.withColumns(dict.fromkeys(_CLASS_SCORES, absent))
@@ -68,10 +92,10 @@ def run_experiments(table: DataFrame, cases: Sequence[Case]) -> DataFrame:
             "mae",
         )
 
-    return _union_over(table, run, cases)
+    return _union_over(table, run, list(zip(cases, counts)))
 
 
-def classify_by_feature_set(table: DataFrame, target: str) -> DataFrame:
+def classify_by_feature_set(table: DataFrame, target: str, **forest: int) -> DataFrame:
     """One forest per feature set, and its class probabilities for every usable reading."""
 
     def run(case: Case) -> DataFrame:
@@ -84,7 +108,7 @@ def classify_by_feature_set(table: DataFrame, target: str) -> DataFrame:
             "probability",
         )
 
-    return _union_over(table, run, [forest_case(target, name) for name in FEATURE_SETS])
+    return _union_over(table, run, [forest_case(target, name, **forest) for name in FEATURE_SETS])
 
 
 def classify_weekend(table: DataFrame) -> DataFrame:
@@ -100,7 +124,7 @@ def classify_weekend(table: DataFrame) -> DataFrame:
 
 
 def _union_over(
-    table: DataFrame, run: Callable[[Case], DataFrame], cases: Sequence[Case]
+    table: DataFrame, run: Callable[[Item], DataFrame], cases: Sequence[Item]
 ) -> DataFrame:
     if not cases:
         raise ValueError("Give at least one case")

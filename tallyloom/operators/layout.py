@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyloom.sources.scratch import checkpoint
 
-_SMALL_PARTITION_ROWS = 25_000
-_LARGE_PARTITION_ROWS = 1_000_000
-_SMALL_PARTITIONS = 16
+ROWS_PER_PARTITION = 50_000
 
 
-def fixed_layout(rows: DataFrame, unique_key: Sequence[str], row_count: int) -> DataFrame:
-    """Checkpoint ``rows`` in partitions and an order that depend on their keys and number alone.
+def fixed_layout(
+    rows: DataFrame,
+    key: Sequence[str],
+    distinct_rows: int,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
+    """Checkpoint one row per key, in partitions and an order that depend on the keys alone.
 
     MLlib draws its random numbers per partition and row, so a seed makes a model repeatable only
-    if the layout is too. The checkpoint also lets training carry on after an executor is lost.
+    if the layout is too; ``rows_per_partition`` is as much a part of the model as the seed. One
+    shuffle serves the layout and the removal of repeats. The checkpoint lets training carry on
+    after an executor is lost.
     """
-    while_small = min(math.ceil(row_count / _SMALL_PARTITION_ROWS), _SMALL_PARTITIONS)
-    partitions = max(1, while_small, math.ceil(row_count / _LARGE_PARTITION_ROWS))
-    return checkpoint(rows.repartition(partitions, *unique_key).sortWithinPartitions(*unique_key))
+    spread = rows.repartition(distinct_rows // rows_per_partition + 1, *key)
+    return checkpoint(spread.dropDuplicates(list(key)).sortWithinPartitions(*key))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.holdout import SEED, TEST_SHARE, is_held_out
 from tallyloom.models import experiments, forests, metrics, regression
-from tallyloom.models.cases import Case, training_table
+from tallyloom.models.cases import MAX_DEPTH, NUM_TREES, Case, training_table
+from tallyloom.operators.layout import ROWS_PER_PARTITION
 from tallyloom.sensors.readings import READING, ZONE, distinct_readings, feature_rows
 from tallyloom.sources.tables import read_readings
 
@@ -28,14 +29,34 @@ def ml_split(
     return readings.select(*READING, subset.alias("subset"))
 
 
-def ml_classify_month(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
+def ml_classify_month(
+    spark: SparkSession,
+    data_dir: str,
+    zone: str = ZONE,
+    max_depth: int = MAX_DEPTH,
+    num_trees: int = NUM_TREES,
+    seed: int = SEED,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
     """Each reading's month as predicted from weather, power or all measures."""
-    return experiments.classify_by_feature_set(_table(spark, data_dir, zone), "month")
-
-
-def ml_classify_hour(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
+    forest = {"max_depth": max_depth, "num_trees": num_trees, "seed": seed}
+    table = training_table(read_readings(spark, data_dir), zone, seed, rows_per_partition)
+    return experiments.classify_by_feature_set(table, "month", **forest)
+
+
+def ml_classify_hour(
+    spark: SparkSession,
+    data_dir: str,
+    zone: str = ZONE,
+    max_depth: int = MAX_DEPTH,
+    num_trees: int = NUM_TREES,
+    seed: int = SEED,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
     """Each reading's hour of day as predicted from weather, power or all measures."""
-    return experiments.classify_by_feature_set(_table(spark, data_dir, zone), "hour")
+    forest = {"max_depth": max_depth, "num_trees": num_trees, "seed": seed}
+    table = training_table(read_readings(spark, data_dir), zone, seed, rows_per_partition)
+    return experiments.classify_by_feature_set(table, "hour", **forest)
 
 
 def ml_classify_weekend(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
@@ -54,18 +75,31 @@ def ml_regress_by_site(spark: SparkSession, data_dir: str, zone: str = ZONE) ->
 
 
 def ml_experiments(
-    spark: SparkSession, data_dir: str, cases: Sequence[Case] | None = None, zone: str = ZONE
+    spark: SparkSession,
+    data_dir: str,
+    cases: Sequence[Case | str] | None = None,
+    zone: str = ZONE,
+    max_depth: int = MAX_DEPTH,
+    num_trees: int = NUM_TREES,
+    seed: int = SEED,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
-    """The whole study: six forests and one regression, with one row of test scores each."""
-    cases = experiments.standard_cases() if cases is None else cases
-    return experiments.run_experiments(_table(spark, data_dir, zone), cases).drop("estimator")
+    """The whole study: six forests and one regression, with one row of test scores each.
+
+    Other cases can be named as TARGET:FEATURES, such as month:weather or weekday:humidity+hour.
+    """
+    forest = {"max_depth": max_depth, "num_trees": num_trees, "seed": seed}
+    table = training_table(read_readings(spark, data_dir), zone, seed, rows_per_partition)
+    cases = experiments.standard_cases(**forest) if cases is None else cases
+    scores = experiments.run_experiments(table, experiments.as_cases(cases, **forest))
+    return scores.drop("estimator")
 
 
 def ml_custom_experiments(
-    spark: SparkSession, data_dir: str, cases: Sequence[Case] | None = None, zone: str = ZONE
+    spark: SparkSession, data_dir: str, cases: Sequence[Case | str] | None = None, zone: str = ZONE
 ) -> DataFrame:
     """Test scores of cases with any inputs, target and estimator; three examples by default."""
-    cases = experiments.further_cases() if cases is None else cases
+    cases = experiments.further_cases() if cases is None else experiments.as_cases(cases)
     return experiments.run_experiments(_table(spark, data_dir, zone), cases)
 
 

@@ -25,3 +25,10 @@ def test_a_query_takes_its_parameters_as_options(spark, tmp_path, capsys):
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="match_events.parquet"):
         main(["match_results", str(tmp_path)])
+
+
+def test_a_custom_forest_runs_from_the_command_line(spark, small_dir, tmp_path):
+    options = ["--cases", "weekday:humidity+hour", "--num-trees", "2", "--max-depth", "1"]
+    main(["ml_experiments", small_dir, *options, "--seed", "7", "--save", f"{tmp_path}/scores"])
+    (scores,) = spark.read.parquet(f"{tmp_path}/scores").collect()
+    assert scores[:2] == ("weekday", "humidity+hour") and scores.pct_within_2 >= scores.pct_correct

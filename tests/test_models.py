@@ -215,6 +215,23 @@ def test_diagnostics_agree_with_the_study(spark, sample_dir, study):
         assert overall == pytest.approx(scores[name], abs=slack)
 
 
+def test_precision_and_f1_are_the_class_weighted_means(spark, small_dir):
+    table = cases.training_table(read_readings(spark, small_dir))
+    tested = cases.fit_and_predict(table, cases.forest_case("month", "all")).where("is_test")
+    label, prediction = np.array(tested.select("label", "prediction").collect()).T
+    same = label[:, None] == label
+    hits, guesses = (same & (label == prediction)).sum(1), (label[:, None] == prediction).sum(1)
+    precision, f1 = np.mean(hits / np.maximum(guesses, 1)), np.mean(2 * hits / (guesses + same.sum(1)))
+    assert diagnostics.forest_accuracy(spark, small_dir).first()[2:] == pytest.approx((precision, f1))
+
+
+def test_regression_errors_are_those_of_the_test_predictions(spark, small_dir):
+    tested = models.ml_regress(spark, small_dir).where("is_test").toPandas()
+    errors = tested.prediction - tested.power_tenants
+    expected = len(errors), errors.abs().mean(), math.sqrt((errors**2).mean())
+    assert tuple(diagnostics.regression_errors(spark, small_dir).first()) == pytest.approx(expected)
+
+
 def test_models_without_readings(spark, empty_dir):
     for query in (models.ml_classify_hour, models.ml_regress, models.ml_regress_by_site):
         assert query(spark, empty_dir).isEmpty()
