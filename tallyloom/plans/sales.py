@@ -9,7 +9,7 @@ from tallyloom.jobs.loads import load_sales
 from tallyloom.operators.ranking import rank_in_group, top_per_group
 from tallyloom.plans.defaults import SALES_YEARS
 from tallyloom.sales import publishers
-from tallyloom.sales.parsing import EXACT_FIGURE, FIELDS, FIGURES, HEADER, line_kind, parse_sales
+from tallyloom.sales.parsing import EXACT_FIGURE, FIGURES, HEADER, line_kind, parse_sales
 from tallyloom.sales.publishers import in_millions, leading_publisher, released_between
 from tallyloom.sources.lines import SALES, read_lines, read_text_files, text_folder
 from tallyloom.sources.scratch import scratch_folder
@@ -25,9 +25,9 @@ def sales_csv_load(
     return load_sales(_sales_files(spark, data_dir), output_dir, header)
 
 
-def sales_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_line_counts(spark: SparkSession, data_dir: str, header: str = HEADER) -> DataFrame:
     """How many lines of the sales files are releases, headers, empty or malformed."""
-    kinds = _sales_files(spark, data_dir).groupBy(line_kind().alias("kind"))
+    kinds = _sales_files(spark, data_dir).groupBy(line_kind(header).alias("kind"))
     return kinds.agg(F.count("*").alias("lines"))
 
 
@@ -40,81 +40,89 @@ def sales_publisher_report(
 
 
 def sales_top_publisher(
-    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS, header: str = HEADER
 ) -> DataFrame:
     """The publisher whose releases of a period sold most in North America."""
-    return _leader(spark, data_dir, years).select("publisher", "total_na_sales")
+    return _leader(spark, data_dir, years, header).select("publisher", "total_na_sales")
 
 
 def sales_missing_count(
-    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS, header: str = HEADER
 ) -> DataFrame:
     """How many of the leading publisher's releases have no North American figure."""
-    return _leader(spark, data_dir, years).select("publisher", "missing_titles")
+    return _leader(spark, data_dir, years, header).select("publisher", "missing_titles")
 
 
-def sales_by_year(spark: SparkSession, data_dir: str, years: Years = SALES_YEARS) -> DataFrame:
+def sales_by_year(
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS, header: str = HEADER
+) -> DataFrame:
     """The leading publisher's North American and global sales by release year."""
-    return _leader(spark, data_dir, years).select(F.inline("years"))
+    return _leader(spark, data_dir, years, header).select(F.inline("years"))
 
 
-def period_releases(spark: SparkSession, data_dir: str, years: Years = SALES_YEARS) -> DataFrame:
+def period_releases(
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS, header: str = HEADER
+) -> DataFrame:
     """The releases from the first to the last of the given years."""
-    return released_between(_releases(spark, data_dir, "double"), *years)
+    return released_between(_releases(spark, data_dir, header, "double"), *years)
 
 
 def leading_publisher_releases(
-    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS
+    spark: SparkSession, data_dir: str, years: Years = SALES_YEARS, header: str = HEADER
 ) -> DataFrame:
     """The releases behind the leading publisher's figures."""
-    one_leader = F.broadcast(_leader(spark, data_dir, years).select("publisher"))
-    releases = period_releases(spark, data_dir, years)
-    return releases.join(one_leader, "publisher", "semi").select(*FIELDS)
+    one_leader = F.broadcast(_leader(spark, data_dir, years, header).select("publisher"))
+    releases = period_releases(spark, data_dir, years, header)
+    return releases.join(one_leader, "publisher", "semi").select(releases.columns)
 
 
-def releases_without_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def releases_without_figures(spark: SparkSession, data_dir: str, header: str = HEADER) -> DataFrame:
     """The releases that have a global figure but none for North America."""
-    releases = _releases(spark, data_dir, "double")
+    releases = _releases(spark, data_dir, header, "double")
     return releases.where(F.isnull("na_sales") & F.isnotnull("total_sales"))
 
 
-def publisher_year_ranking(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def publisher_year_ranking(
+    spark: SparkSession, data_dir: str, count: int = 5, header: str = HEADER
+) -> DataFrame:
     """The leading North American publishers of every release year, with their market share."""
-    return publishers.publisher_year_ranking(_releases(spark, data_dir), count)
+    return publishers.publisher_year_ranking(_releases(spark, data_dir, header), count)
 
 
-def publishers_by_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def publishers_by_releases(spark: SparkSession, data_dir: str, header: str = HEADER) -> DataFrame:
     """All publishers, numbered from the one with the most releases."""
-    known = _releases(spark, data_dir).where(F.isnotnull("publisher"))
+    known = _releases(spark, data_dir, header).where(F.isnotnull("publisher"))
     totals = known.groupBy("publisher").agg(F.count("*").alias("releases"))
     ranked = rank_in_group(totals, [], [F.col("releases")], "publisher")
     return ranked.select("pos", "publisher", "releases")
 
 
-def genre_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_sales(spark: SparkSession, data_dir: str, header: str = HEADER) -> DataFrame:
     """Each genre's sales by region; null where no release has a figure."""
     totals = (F.sum(name).cast("double").alias(name) for name in FIGURES)
-    return _releases(spark, data_dir).groupBy("genre").agg(*totals)
+    return _releases(spark, data_dir, header).groupBy("genre").agg(*totals)
 
 
-def genre_bestsellers(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def genre_bestsellers(
+    spark: SparkSession, data_dir: str, count: int = 3, header: str = HEADER
+) -> DataFrame:
     """The best-selling titles of each genre, over all their platforms."""
-    known = _releases(spark, data_dir).dropna(subset=["title", "total_sales"])
+    known = _releases(spark, data_dir, header).dropna(subset=["title", "total_sales"])
     titles = known.groupBy("genre", "title").agg(F.sum("total_sales").alias("total_sales"))
     best = top_per_group(titles, ["genre"], [F.desc("total_sales"), "title"], count)
     return best.select("genre", "pos", "title", in_millions("total_sales"))
 
 
-def market_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_by_year(spark: SparkSession, data_dir: str, header: str = HEADER) -> DataFrame:
     """All publishers' sales by release year and region, to two decimals."""
-    years = _releases(spark, data_dir).groupBy(F.year("release_date").alias("release_year"))
+    years = _releases(spark, data_dir, header).groupBy(F.year("release_date").alias("release_year"))
     totals = years.agg(*(F.sum(name).alias(name) for name in FIGURES))
     return totals.select("release_year", *map(in_millions, FIGURES))
 
 
-def releases_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def releases_per_month(spark: SparkSession, data_dir: str, header: str = HEADER) -> DataFrame:
     """How many games came out in each calendar month; undated ones form a row of nulls."""
-    months = _releases(spark, data_dir).groupBy(
+    months = _releases(spark, data_dir, header).groupBy(
         F.year("release_date").alias("release_year"), F.month("release_date").alias("release_month")
     )
     return months.agg(F.count("*").alias("releases"))
@@ -124,9 +132,11 @@ def _sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_files(spark, text_folder(spark, data_dir, SALES))
 
 
-def _releases(spark: SparkSession, data_dir: str, figure_type: str = EXACT_FIGURE) -> DataFrame:
-    return parse_sales(read_lines(spark, data_dir, SALES), figure_type)
+def _releases(
+    spark: SparkSession, data_dir: str, header: str, figure_type: str = EXACT_FIGURE
+) -> DataFrame:
+    return parse_sales(read_lines(spark, data_dir, SALES), figure_type, header)
 
 
-def _leader(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
-    return leading_publisher(released_between(_releases(spark, data_dir), *years))
+def _leader(spark: SparkSession, data_dir: str, years: Years, header: str) -> DataFrame:
+    return leading_publisher(released_between(_releases(spark, data_dir, header), *years))

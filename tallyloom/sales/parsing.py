@@ -17,16 +17,25 @@ _OPTIONS = {"sep": "|", "quote": '"', "escape": '"'}
 # A field is quoted from end to end, or has no separator and doesn't begin with a quote.
 _FIELD = r'(?:(?:"[^"]*+")++|(?!")[^|]*+)'
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_EXACT_NUMBER = r"\A-?0*[0-9]{1,20}(\.[0-9]{1,18}0*)?\z"
+_ANY_HEADER = r'\A(?=(.*\|)?"?publisher"?(\||\z))(.*\|)?"?release_date"?(\||\z)'
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def line_kind(header: str = HEADER) -> Column:
-    """Whether ``line_text`` is ``empty``, a ``header``, a ``release`` or ``malformed``."""
+    """Whether ``line_text`` is ``empty``, a ``header``, a ``release`` or ``malformed``.
+
+    A line that names the key columns but differs from ``header`` stops the job, since its file
+    would be misread.
+    """
     line = F.col("line_text")
     well_formed = rf"\A{_FIELD}(?:\|{_FIELD}){{{header.count('|')}}}\z"
+    names_columns = line.contains("release_date") & line.rlike(_ANY_HEADER)
+    complaint = F.format_string("A sales file has the header %s; pass that as `header`", line)
     return (
         F.when(line == "", "empty")
         .when(line == header, "header")
+        .when(names_columns, F.raise_error(complaint))
         .when(line.rlike(well_formed), "release")
         .otherwise("malformed")
     )
@@ -38,11 +47,12 @@ def parse_sales(
     """One release per well-formed line, with a column for each field of the ``header``.
 
     Fields are read as text and converted strictly, so that ``N/A``, ``1e3`` or an impossible
-    date becomes a null and its line stays. Figures are decimals by default, for exact sums.
+    date becomes a null and its line stays. Figures are decimals by default, for exact sums; one
+    with more digits than a decimal holds is an error, and never taken for missing.
     """
     names = header.split("|")
     schema = ", ".join(f"`{name}` string" for name in names)
-    typed = {name: _strictly(name, _PLAIN_NUMBER, figure_type) for name in FIGURES if name in names}
+    typed = {name: _figure(name, figure_type) for name in FIGURES if name in names}
     return (
         lines.where(line_kind(header) == "release")
         .select(evaluated_once(F.from_csv("line_text", schema, _OPTIONS)).alias("fields"))
@@ -56,5 +66,15 @@ def malformed_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     return lines.where(line_kind(header) == "malformed")
 
 
+def _figure(name: str, figure_type: str) -> Column:
+    text = F.col(name)
+    if figure_type != EXACT_FIGURE:
+        return _strictly(name, _PLAIN_NUMBER, figure_type)
+    complaint = f"{name} %s can't be summed exactly: over 20 digits before the point or 18 after it"
+    return F.when(text.rlike(_EXACT_NUMBER), text.cast(figure_type)).when(
+        text.rlike(_PLAIN_NUMBER), F.raise_error(F.format_string(complaint, text))
+    )
+
+
 def _strictly(name: str, pattern: str, data_type: str) -> Column:
     return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(data_type))
