@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.football.lineups import players_on_pitch
+from tallyloom.football.lineups import last_second, match_length, player_minutes, players_on_pitch
 from tallyloom.football.register import with_player_details
 from tallyloom.football.results import LEAGUE, count_events
 from tallyloom.functions import events as event
@@ -15,12 +15,11 @@ from tallyloom.operators.joins import join_groups
 
 def goal_events(events: DataFrame) -> DataFrame:
     """The rows that score, repeats included, with their team and minute on the match clock."""
-    for_home = event.is_home_goal()
-    return events.where(for_home.isNotNull()).select(
+    return events.where(event.is_home_goal().isNotNull()).select(
         "event_id",
         "match_id",
         *LEAGUE,
-        F.when(for_home, F.col("home_team")).otherwise(F.col("away_team")).alias("scoring_team"),
+        _scoring_team(),
         event.is_own_goal().alias("own_goal"),
         event.match_minute().alias("goal_minute"),
     )
@@ -60,15 +59,10 @@ def goal_plus_minus(timeline: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def season_plus_minus(timeline: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Each player's goals for, goals against and their difference in every season.
-
-    A stream can be aggregated only once, so its goals meet the sheets one by one.
-    """
-    one_by_one = timeline.withColumn("goals", F.lit(1))
-    counted = one_by_one if timeline.isStreaming else goals_per_minute(timeline)
+    """Each player's goals for, goals against and their difference in every season."""
     credit, goals = F.col("plus_minus"), F.col("goals")
     return (
-        credit_players(counted, sheets)
+        credit_players(goals_per_minute(timeline), sheets)
         .where(credit.isNotNull())
         .groupBy("season", "player_id")
         .agg(
@@ -89,16 +83,41 @@ def top_plus_minus(
     )
 
 
-def player_season_stats(minutes: DataFrame, balances: DataFrame, players: DataFrame) -> DataFrame:
+def match_courses(events: DataFrame) -> DataFrame:
+    """Each match's length, and its ``scoring``: a list of the goals per team and minute."""
+    goal = F.struct("event_id", _scoring_team(), event.match_minute().alias("goal_minute"))
+    entry = F.when(F.col("goals") > 0, F.struct("scoring_team", "goal_minute", "goals"))
+    return (
+        events.groupBy("match_id", F.when(event.is_home_goal().isNotNull(), goal).alias("goal"))
+        .agg(last_second().alias("last"))
+        .groupBy("match_id", "goal.scoring_team", "goal.goal_minute")
+        .agg(F.max("last").alias("last"), F.count("goal").alias("goals"))
+        .groupBy("match_id")
+        .agg(match_length(F.max("last")), F.collect_list(entry).alias("scoring"))
+    )
+
+
+def player_season_stats(events: DataFrame, sheets: DataFrame, players: DataFrame) -> DataFrame:
     """One line per player and season: sheets, appearances, minutes and plus-minus."""
-    keys = ["season", "player_id"]
-    time_played = minutes.groupBy(*keys).agg(
-        F.count("*").alias("listed"),
-        F.count("start_minute").alias("appearances"),
-        sum_or_zero("minutes").alias("minutes"),
+
+    def credit(total: Column, scored: Column) -> Column:
+        still_on = ~F.col("went_off") | (scored.goal_minute < F.col("end_minute"))
+        on_pitch = (F.col("start_minute") <= scored.goal_minute) & still_on
+        own = scored.scoring_team == F.col("player_team")
+        sign = F.when(on_pitch & own, 1).when(on_pitch & ~own, -1).otherwise(0)
+        return total + sign * scored.goals
+
+    keys, balance = ["season", "player_id"], F.col("plus_minus")
+    totals = (
+        player_minutes(sheets, match_courses(events))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("listed"),
+            F.count("start_minute").alias("appearances"),
+            sum_or_zero("minutes").alias("minutes"),
+            sum_or_zero(F.aggregate("scoring", F.lit(0).cast("long"), credit)).alias("plus_minus"),
+        )
     )
-    totals = join_groups(time_played, balances, keys, "left")
-    balance = F.coalesce("plus_minus", F.lit(0))
     return with_player_details(totals, players, "left").select(
         *keys,
         *("player", "player_role", "listed", "appearances", "minutes"),
@@ -128,3 +147,8 @@ def top_scorers(events: DataFrame, players: DataFrame, places: int) -> DataFrame
     return with_player_details(leaders, players, "left").select(
         *LEAGUE, "player_id", "player", "goals", "place"
     )
+
+
+def _scoring_team() -> Column:
+    team = F.when(event.is_home_goal(), F.col("home_team")).otherwise(F.col("away_team"))
+    return team.alias("scoring_team")

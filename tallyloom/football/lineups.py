@@ -19,10 +19,18 @@ from tallyloom.operators.ranking import top_per_group
 
 def match_lengths(events: DataFrame) -> DataFrame:
     """Each match's minutes: 45, plus every minute begun by its last second-half event."""
-    in_second_half = F.col("event_period") == event.SECOND_HALF
-    last_second = F.coalesce(F.max(F.when(in_second_half, finite_or_null("event_time"))), F.lit(0))
-    length = F.try_add(F.ceil(last_second / 60), F.lit(event.HALF_MINUTES))
-    return events.groupBy("match_id").agg(length.alias("match_length"))
+    return events.groupBy("match_id").agg(match_length(last_second()))
+
+
+def last_second() -> Column:
+    """Aggregate: the time of the last second-half event, if there is one."""
+    return F.max(F.when(F.col("event_period") == event.SECOND_HALF, finite_or_null("event_time")))
+
+
+def match_length(last_second: Column) -> Column:
+    """The minutes of a match whose second half was logged up to this time."""
+    minutes = F.ceil(F.zeroifnull(last_second) / 60)
+    return F.try_add(minutes, F.lit(event.HALF_MINUTES)).alias("match_length")
 
 
 def roster_entries(sheets: DataFrame) -> DataFrame:
@@ -62,16 +70,16 @@ def substitutions(sheets: DataFrame) -> DataFrame:
 
 
 def rosters(sheets: DataFrame) -> DataFrame:
-    """One row per match, with its league, its division and the flat roster columns."""
+    """One row per match, with its league and the flat roster columns."""
     columns = (column.alias(name) for name, column in sheet.roster().items())
-    return sheets.select("match_id", *LEAGUE, "round_id", *columns)
+    return sheets.select("match_id", *LEAGUE, *columns)
 
 
 def player_minutes(sheets: DataFrame, lengths: DataFrame) -> DataFrame:
     """When each named player came on and went off in each match, and the minutes between.
 
     Unused reserves get 0 minutes. Those who stayed on end at the match's length, which is
-    unknown for a match without events.
+    unknown for a match without events. Further columns of ``lengths`` are carried along.
     """
     start, off = F.col("start_minute"), F.col("off_minute")
     end = F.coalesce(off, F.when(start.isNotNull(), F.col("match_length")))
@@ -85,6 +93,7 @@ def player_minutes(sheets: DataFrame, lengths: DataFrame) -> DataFrame:
         end.alias("end_minute"),
         off.isNotNull().alias("went_off"),
         F.when(start.isNull(), 0).otherwise(end - start).alias("minutes"),
+        *lengths.drop("match_id", "match_length").columns,
     )
 
 

@@ -13,6 +13,11 @@ from tallyloom.operators.counting import count_once
 
 LEAGUE = ("competition", "season")
 MATCH = ("match_id", *LEAGUE, "home_team", "away_team")
+# What scores, passing figures and plus-minus need of the event log.
+EVENT_COLUMNS = (
+    *MATCH,
+    *("event_id", "event_type", "event_team", "event_period", "event_time", "tags"),
+)
 
 # The match column behind each column of a side's own view of the match.
 _SIDE_VIEW = {

@@ -4,32 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.functions.text import evaluated_once, file_stem
-from tallyloom.operators.joins import join_groups
+from tallyloom.operators.joins import join_groups, prefilter
 from tallyloom.operators.ordered import nulls_last
 
-RECORD_SCHEMA = "struct<image_key: string, annotation: string, group: string>"
+KEY_MEMBER = "image_key"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of line"
 
 
-def metadata_records(lines: DataFrame) -> DataFrame:
-    """The key, annotation and group of every line that is one JSON object with an image key."""
-    return _parse(lines).where("usable").select("image_key", "annotation", "image_group")
+def metadata_records(lines: DataFrame, key_member: str = KEY_MEMBER) -> DataFrame:
+    """The key, annotation and group of every line that is one JSON object with ``key_member``."""
+    return _parse(lines, key_member).where("usable").select("image_key", "annotation", "image_group")
 
 
-def unusable_lines(lines: DataFrame) -> DataFrame:
+def unusable_lines(lines: DataFrame, key_member: str = KEY_MEMBER) -> DataFrame:
     """The non-empty lines that give no record."""
-    return _parse(lines.where(F.col("line_text") != "")).where(~F.col("usable")).select("line_text")
+    parsed = _parse(lines.where(F.col("line_text") != ""), key_member)
+    return parsed.where(~F.col("usable")).select("line_text")
 
 
-def image_descriptions(lines: DataFrame) -> DataFrame:
+def image_descriptions(lines: DataFrame, key_member: str = KEY_MEMBER) -> DataFrame:
     """One record per image key: of several, the first by annotation and then by group."""
     candidate = F.struct(*nulls_last("annotation"), *nulls_last("image_group"))
     return (
-        metadata_records(lines)
+        metadata_records(lines, key_member)
         .groupBy("image_key")
         .agg(F.min(candidate).alias("chosen"), F.count("*").alias("line_count"))
         .select("image_key", "chosen.annotation", "chosen.image_group", "line_count")
@@ -42,20 +43,30 @@ def describe(images: DataFrame, descriptions: DataFrame) -> DataFrame:
     return join_groups(keyed, descriptions.drop("line_count"), ["image_key"])
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def likely_described(images: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """The described images and hardly any others, without a shuffle of their pixels."""
+    keyed = images.withColumn("image_key", file_stem("origin"))
+    return prefilter(keyed, descriptions, "image_key").drop("image_key")
+
+
+def _parse(lines: DataFrame, key_member: str) -> DataFrame:
     """Each line with its fields and whether it is ``usable``.
 
     Spark stops reading after a line's first JSON value. The line is therefore parsed as the first
-    element of a list, whose end mark only comes second if nothing else came between.
+    element of a list, whose end mark only comes second if nothing else came between. The mark is
+    the line's own hash, which the line can't contain.
     """
-    listed = F.concat(F.lit("["), "line_text", F.lit(f',{{"image_key":"{_END_MARK}"}}]'))
-    parsed = F.from_json(listed, f"array<{RECORD_SCHEMA}>", _STRICT_JSON)
+    mark = F.xxhash64("line_text").cast("string")
+    listed = F.concat(F.lit("["), "line_text", F.lit(',{"group":"'), mark, F.lit('"}]'))
+    members = dict.fromkeys([key_member, "annotation", "group"])
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in members]))
+    parsed = F.from_json(listed, schema, _STRICT_JSON)
     record, follower = F.get("values", 0), F.get("values", 1)
-    usable = record["image_key"].isNotNull() & follower["image_key"].eqNullSafe(_END_MARK)
+    usable = record[key_member].isNotNull() & follower["group"].eqNullSafe(mark)
     return lines.select("line_text", evaluated_once(parsed).alias("values")).select(
         "line_text",
         usable.alias("usable"),
-        record["image_key"].alias("image_key"),
+        record[key_member].alias("image_key"),
         record["annotation"].alias("annotation"),
         record["group"].alias("image_group"),
     )

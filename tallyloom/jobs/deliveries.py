@@ -22,32 +22,38 @@ _log = logging.getLogger(__name__)
 _COUNTS = ("events", "home_goals", "away_goals")
 
 
-def merge_delivery(events: DataFrame, delivery: str, output_dir: str) -> None:
-    """Merge the events of the delivery with this name into the stored results.
+def merge_delivery(events: DataFrame, number: int, output_dir: str, version: str = "") -> None:
+    """Merge the events of the delivery with this number into the stored results.
 
-    A delivery that is already merged is skipped; an interrupted merge carries on where it stopped.
+    A ``version`` of it that is already merged is skipped, and an interrupted merge carries on where
+    it stopped. Of a new version, only the events that the delivery didn't have yet are merged.
     """
-    spark = events.sparkSession
+    spark, label = events.sparkSession, f"{number}:{version}"
     ledger, results = _ledger(spark, output_dir), _results(spark, output_dir)
-    if delivery in results.labels():
-        _log.info("Skipping the delivery %r, which is already merged", delivery)
+    if label in results.labels():
+        _log.info("Skipping the delivery %d, which is already merged", number)
         return
-    if delivery not in ledger.labels():
+    if label not in (entries := ledger.labels()):
         conditions = {"events": F.lit(True), **goal_conditions()}
         bitmaps = id_bitmaps(events, "event_id", MATCH, conditions)
-        ledger.append(bitmaps.withColumn("delivery_no", F.lit(len(ledger.labels()))), delivery)
-
-    delivered = ledger.read().where(F.col("delivery_no") == ledger.labels().index(delivery))
+        bitmaps = bitmaps.withColumn("delivery_no", F.lit(number))
+        if number in map(_delivery_number, entries):
+            bitmaps = bitmaps.subtract(ledger.read().drop("entry_no"))
+        ledger.append(bitmaps.withColumn("entry_no", F.lit(len(entries))), label)
+
+    merged = results.labels()
+    pending = [place for place, entry in enumerate(ledger.labels()) if entry not in merged]
+    delivered = ledger.read().where(F.col("entry_no").isin(pending))
     history = ledger.read_partitions_of(delivered.select("season").distinct())
     touched = history.join(delivered.select("match_id").distinct(), "match_id", "semi")
-    results.upsert(checkpoint(_totals(touched)), MATCH, delivery)
+    results.upsert(checkpoint(_totals(touched)), MATCH, label)
 
 
 def stored_results(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The stored matches, with what the last merged delivery did to each as ``last_change``."""
+    """The stored matches, with what the latest delivery did to each as ``last_change``."""
     results = _results(spark, output_dir)
     stored = results.read()
-    latest = _ledger(spark, output_dir).labels().index(results.labels()[-1])
+    latest = max(map(_delivery_number, results.labels()))
     last_change = (
         F.when(F.col("first_delivery") == latest, "inserted")
         .when(F.col("last_delivery") == latest, "updated")
@@ -56,6 +62,10 @@ def stored_results(spark: SparkSession, output_dir: str) -> DataFrame:
     return stored.select(*MATCH, *_COUNTS, last_change.alias("last_change"))
 
 
+def _delivery_number(label: str) -> int:
+    return int(label.partition(":")[0])
+
+
 def _ledger(spark: SparkSession, output_dir: str) -> Store:
     return Store(spark, f"{output_dir}/ledger", "season")
 

@@ -15,10 +15,13 @@ def publish_league_tables(
 ) -> DataFrame:
     """Publish the tables of one season, or of all those in ``events``, and return all published.
 
-    The files of seasons that were published earlier and aren't among these stay as they are.
+    A named season without events is withdrawn. The files of all other seasons stay as they are.
     """
+    spark, named = events.sparkSession, None
     if season is not None:
         events = events.where(F.col("season") == season)
-    published = Store(events.sparkSession, f"{output_dir}/league_tables", "season")
-    published.replace_partitions(league_tables(season_standings(match_results(events))))
+        named = spark.range(1).select(F.lit(season).alias("season"))
+    published = Store(spark, f"{output_dir}/league_tables", "season")
+    tables = league_tables(season_standings(match_results(events)))
+    published.replace_partitions(tables, scope=named)
     return published.read()

@@ -12,18 +12,24 @@ from pyspark.sql import functions as F
 from tallyloom.football.goals import goal_timeline, season_plus_minus, top_plus_minus
 from tallyloom.football.lineups import match_lengths, most_minutes_by_role, player_minutes
 from tallyloom.football.passing import match_passes, team_pass_ratio, worst_passing_teams
-from tallyloom.football.results import MATCH, match_tallies
+from tallyloom.football.results import EVENT_COLUMNS, LEAGUE, MATCH, match_tallies
 from tallyloom.football.standings import best_teams, league_table, season_standings
 from tallyloom.functions.numeric import sum_or_zero
 from tallyloom.operators.joins import union_all
 from tallyloom.session import run_concurrently
 from tallyloom.sources import filesystem
+from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.store import Store
 from tallyloom.sources.tables import read_table, table_path
 
 _log = logging.getLogger(__name__)
 
-INPUTS = ("match_events", "match_sheets", "players")
+# The input tables, each with the columns that the run uses.
+INPUTS = {
+    "match_events": EVENT_COLUMNS,
+    "match_sheets": ("match_id", *LEAGUE, "home_team_data", "away_team_data"),
+    "players": SCHEMAS["players"].names,
+}
 # The result tables, each with the column that its control total sums.
 CONTROL_COLUMNS = {
     "match_results": "home_goals",
@@ -49,7 +55,7 @@ def run_season(
     Each table records the parameters and the state of the inputs that it was built from. A rerun
     keeps the tables for which those are unchanged and builds the rest.
     """
-    inputs = [read_table(spark, data_dir, name) for name in INPUTS]
+    inputs = [read_table(spark, data_dir, name, columns) for name, columns in INPUTS.items()]
     paths = [table_path(data_dir, name) for name in INPUTS]
     label = json.dumps([competition, season, {p: filesystem.fingerprint(spark, p) for p in paths}])
 

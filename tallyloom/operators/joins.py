@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY = "_join_key"
+_FILTER_SLOTS = 1 << 22
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +31,17 @@ def join_groups(
     return rows.withColumn(_KEY, key).join(keyed_groups, _KEY, how).drop(_KEY)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may occur in ``wanted``, found without shuffling them.
+
+    Keys are hashed into four million slots, which bounds the broadcast whatever is wanted. A few
+    other rows get through, so an exact join must follow.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_FILTER_SLOTS))
+    slots = wanted.select(slot.alias(_KEY)).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col(_KEY), "semi")
+
+
 def split_by_group_size(
     rows: DataFrame, keys: Sequence[str], max_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:

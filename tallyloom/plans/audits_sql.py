@@ -3,6 +3,7 @@
 from tallyloom.plans.players_sql import (
     DISTINCT_EVENTS,
     GOAL_PLUS_MINUS,
+    GOAL_TIMELINE,
     MENTIONS,
     PLAYER_MINUTES,
     SHEET_SIDES,
@@ -130,7 +131,11 @@ WHERE goal AND (event_team = home_team OR event_team = away_team) IS NOT TRUE
 
 GOAL_HEADCOUNTS = f"""
 SELECT players_on_pitch, count(*) AS goals
-FROM (SELECT count(*) AS players_on_pitch FROM ({GOAL_PLUS_MINUS}) GROUP BY event_id)
+FROM (
+    SELECT count(player_id) AS players_on_pitch
+    FROM ({GOAL_TIMELINE}) LEFT JOIN ({GOAL_PLUS_MINUS}) USING (event_id)
+    GROUP BY event_id
+)
 GROUP BY players_on_pitch
 """
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import file_stem
 from tallyloom.images import clusters, metadata, pixels, questions
+from tallyloom.images.metadata import KEY_MEMBER
 from tallyloom.jobs.loads import load_image_metadata, load_images
 from tallyloom.sources.lines import IMAGE_METADATA, read_lines, read_text_files, text_folder
 from tallyloom.sources.png import png_folder
-from tallyloom.sources.scratch import scratch_folder
+from tallyloom.sources.scratch import checkpoint, scratch_folder
 from tallyloom.sources.tables import read_bitmaps, read_table
 
 
@@ -24,11 +25,11 @@ def image_folder_load(
 
 
 def image_metadata_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, key_member: str = KEY_MEMBER
 ) -> DataFrame:
     """Load the JSON Lines metadata into one record per image and set unusable lines aside."""
     output_dir = output_dir or scratch_folder(spark, "metadata")
-    return load_image_metadata(_metadata_files(spark, data_dir), output_dir)
+    return load_image_metadata(_metadata_files(spark, data_dir), output_dir, key_member)
 
 
 def image_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,9 @@ def image_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return formats.agg(F.count("*").alias("files"))
 
 
-def metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_records(spark: SparkSession, data_dir: str, key_member: str = KEY_MEMBER) -> DataFrame:
     """Every usable line of the metadata files, repeated and conflicting ones included."""
-    return metadata.metadata_records(_metadata_files(spark, data_dir))
+    return metadata.metadata_records(_metadata_files(spark, data_dir), key_member)
 
 
 def image_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +57,12 @@ def image_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.union(listing("image_bitmaps", "origin", "pixel_data"))
 
 
-def image_color_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_color_report(
+    spark: SparkSession, data_dir: str, key_member: str = KEY_MEMBER
+) -> DataFrame:
     """The answers to all five colour questions, from the PNG files and their metadata."""
     images = png_folder(spark, data_dir).read().withColumnRenamed("file_name", "origin")
-    return questions.color_report(_describe(images, _metadata_files(spark, data_dir)))
+    return questions.color_report(_describe(images, _metadata_files(spark, data_dir), key_member))
 
 
 def image_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,35 +75,49 @@ def image_color_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return pixels.color_histogram(pixels.color_counts(read_bitmaps(spark, data_dir)))
 
 
-def image_metadata_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_metadata_join(
+    spark: SparkSession, data_dir: str, key_member: str = KEY_MEMBER
+) -> DataFrame:
     """Each described image's pixels per colour, with its annotation and group."""
-    described = _describe(read_bitmaps(spark, data_dir), _metadata_files(spark, data_dir))
+    described = _describe(read_bitmaps(spark, data_dir), _metadata_files(spark, data_dir), key_member)
     histogram = pixels.color_histogram(described)
     return histogram.select("origin", "color", "pixels", "image_key", "annotation", "image_group")
 
 
-def images_most_colored(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
+def images_most_colored(
+    spark: SparkSession, data_dir: str, count: int = 4, key_member: str = KEY_MEMBER
+) -> DataFrame:
     """The images with the most coloured, non-transparent pixels."""
-    return questions.most_colored(_described_bitmaps(spark, data_dir), count)
+    return questions.most_colored(_described_bitmaps(spark, data_dir, key_member), count)
 
 
-def images_lowest_color_ratio(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def images_lowest_color_ratio(
+    spark: SparkSession, data_dir: str, count: int = 5, key_member: str = KEY_MEMBER
+) -> DataFrame:
     """The images with the lowest ratio of coloured to transparent pixels."""
-    return questions.lowest_color_ratio(_described_bitmaps(spark, data_dir), count)
+    return questions.lowest_color_ratio(_described_bitmaps(spark, data_dir, key_member), count)
 
 
 def image_top_colors(
-    spark: SparkSession, data_dir: str, annotation: str = questions.FLAG_ANNOTATION, count: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    annotation: str = questions.FLAG_ANNOTATION,
+    count: int = 3,
+    key_member: str = KEY_MEMBER,
 ) -> DataFrame:
     """The commonest colours of the images with an annotation, in percent of coloured pixels."""
-    return questions.top_colors(_described_bitmaps(spark, data_dir), annotation, count)
+    images = _chosen_bitmaps(spark, data_dir, key_member, F.col("annotation") == annotation)
+    return questions.top_colors(images, annotation, count)
 
 
 def image_signature_count(
-    spark: SparkSession, data_dir: str, colors: Sequence[str] = questions.SIGNATURE
+    spark: SparkSession,
+    data_dir: str,
+    colors: Sequence[str] = questions.SIGNATURE,
+    key_member: str = KEY_MEMBER,
 ) -> DataFrame:
     """How many images have these as their commonest colours, in this order."""
-    return questions.signature_count(_described_bitmaps(spark, data_dir), colors)
+    return questions.signature_count(_described_bitmaps(spark, data_dir, key_member), colors)
 
 
 def images_top_by_color(
@@ -109,14 +126,18 @@ def images_top_by_color(
     color: str = "Red",
     group: str = "activities",
     count: int = 5,
+    key_member: str = KEY_MEMBER,
 ) -> DataFrame:
     """The images of a group with the most pixels of one colour."""
-    return questions.top_by_color(_described_bitmaps(spark, data_dir), color, group, count)
+    images = _chosen_bitmaps(spark, data_dir, key_member, F.col("image_group") == group)
+    return questions.top_by_color(images, color, group, count)
 
 
-def group_color_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_color_profile(
+    spark: SparkSession, data_dir: str, key_member: str = KEY_MEMBER
+) -> DataFrame:
     """Each image group's palette: pixels and share per colour, and the images that it leads."""
-    return questions.group_color_profile(_described_bitmaps(spark, data_dir))
+    return questions.group_color_profile(_described_bitmaps(spark, data_dir, key_member))
 
 
 def approx_frequent_pixels(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
@@ -133,9 +154,21 @@ def _metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_files(spark, text_folder(spark, data_dir, IMAGE_METADATA))
 
 
-def _describe(images: DataFrame, lines: DataFrame) -> DataFrame:
-    return metadata.describe(pixels.color_counts(images), metadata.image_descriptions(lines))
+def _describe(images: DataFrame, lines: DataFrame, key_member: str) -> DataFrame:
+    descriptions = metadata.image_descriptions(lines, key_member)
+    return metadata.describe(pixels.color_counts(images), descriptions)
 
 
-def _described_bitmaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _describe(read_bitmaps(spark, data_dir), read_lines(spark, data_dir, IMAGE_METADATA))
+def _described_bitmaps(spark: SparkSession, data_dir: str, key_member: str) -> DataFrame:
+    lines = read_lines(spark, data_dir, IMAGE_METADATA)
+    return _describe(read_bitmaps(spark, data_dir), lines, key_member)
+
+
+def _chosen_bitmaps(
+    spark: SparkSession, data_dir: str, key_member: str, condition: Column
+) -> DataFrame:
+    """The described counts of the images whose description meets a condition."""
+    lines = read_lines(spark, data_dir, IMAGE_METADATA)
+    chosen = checkpoint(metadata.image_descriptions(lines, key_member).where(condition))
+    bitmaps = metadata.likely_described(read_bitmaps(spark, data_dir), chosen)
+    return metadata.describe(pixels.color_counts(bitmaps), chosen)

@@ -125,8 +125,8 @@ def match_results_upsert(
     events = read_events(spark, data_dir)
     early = (F.col("delivery_date") < F.lit(cutoff).cast("date")).eqNullSafe(True)
     version = filesystem.fingerprint(spark, table_path(data_dir, "match_events"))
-    deliveries.merge_delivery(events.where(early), f"before {cutoff} ({version})", output_dir)
-    deliveries.merge_delivery(events.where(~early), f"from {cutoff} ({version})", output_dir)
+    deliveries.merge_delivery(events.where(early), 1, output_dir, f"{cutoff} {version}")
+    deliveries.merge_delivery(events.where(~early), 2, output_dir, f"{cutoff} {version}")
     return deliveries.stored_results(spark, output_dir)
 
 

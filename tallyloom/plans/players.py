@@ -74,11 +74,7 @@ def top_plus_minus(
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per player and season with appearances, minutes and plus-minus."""
     events, sheets = read_events(spark, data_dir), read_sheets(spark, data_dir)
-    return goals.player_season_stats(
-        lineups.player_minutes(sheets, lineups.match_lengths(events)),
-        goals.season_plus_minus(goals.goal_timeline(events), sheets),
-        read_players(spark, data_dir),
-    )
+    return goals.player_season_stats(events, sheets, read_players(spark, data_dir))
 
 
 def top_scorers(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:

@@ -7,25 +7,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.football.results import EVENT_COLUMNS
 from tallyloom.sensors.readings import MEASURES, READING
-from tallyloom.session import temporary_settings
-from tallyloom.sources.png import png_folder
+from tallyloom.sources.png import few_listing_tasks, png_folder
 from tallyloom.sources.scratch import scratch_folder
+from tallyloom.sources.store import Store
 from tallyloom.sources.tables import read_readings, read_sheets
 from tallyloom.streaming import football, images, sensors
 from tallyloom.streaming.feeds import image_feed, table_feed
+from tallyloom.streaming.sinks import BUCKETS
 
 BATCHES = 3
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_match_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """A scoreboard of goals and passes per match, from late, repeated and unordered events."""
     output_dir = output_dir or scratch_folder(spark, "stream")
     events = _event_feed(spark, data_dir, output_dir, batches)
-    return football.keep_scoreboard(events, output_dir).finish()
+    return football.keep_scoreboard(events, output_dir, buckets=buckets).finish()
 
 
 def stream_season_standings(
@@ -38,22 +43,30 @@ def stream_season_standings(
 
 
 def stream_player_plus_minus(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Players' season plus-minus as goals stream in, against the stored match sheets."""
     output_dir = output_dir or scratch_folder(spark, "stream")
     sheets = read_sheets(spark, data_dir)
     events = _event_feed(spark, data_dir, output_dir, batches)
-    return football.keep_plus_minus(events, sheets, output_dir).finish()
+    return football.keep_plus_minus(events, sheets, output_dir, buckets=buckets).finish()
 
 
 def stream_sensor_hourly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Hourly figures per site that are revised when late readings arrive."""
     output_dir = output_dir or scratch_folder(spark, "stream")
     readings = _reading_feed(spark, data_dir, output_dir, batches)
-    return sensors.keep_hourly_figures(readings, output_dir).finish()
+    return sensors.keep_hourly_figures(readings, output_dir, buckets=buckets).finish()
 
 
 def stream_month_scoring(
@@ -73,18 +86,20 @@ def stream_month_scoring(
 def stream_image_colors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """The pixels per colour of PNG files as they arrive in a folder."""
+    """The pixels per colour of PNG files as they arrive in a folder.
+
+    Files with hidden names count as still arriving, and are listed in the table ``skipped``.
+    """
     output_dir = output_dir or scratch_folder(spark, "stream")
     folder = png_folder(spark, data_dir, unpack_to=f"{output_dir}/replay/images")
-    # Left to itself, Spark starts a task for every file just to look it up.
-    listing_tasks = str(max(2 * spark.sparkContext.defaultParallelism, 16))
-    with temporary_settings(spark, {_LISTING_TASKS: listing_tasks}):
+    Store(spark, f"{output_dir}/skipped").write(folder.in_transit())
+    with few_listing_tasks(spark):
         return images.keep_color_histograms(image_feed(folder, batches), output_dir).finish()
 
 
 def _event_feed(spark: SparkSession, data_dir: str, output_dir: str, batches: int) -> DataFrame:
     replay_dir = f"{output_dir}/replay/events"
-    return table_feed(spark, data_dir, "match_events", football.EVENT_COLUMNS, batches, replay_dir)
+    return table_feed(spark, data_dir, "match_events", EVENT_COLUMNS, batches, replay_dir)
 
 
 def _reading_feed(spark: SparkSession, data_dir: str, output_dir: str, batches: int) -> DataFrame:

@@ -5,7 +5,13 @@ from __future__ import annotations
 import uuid
 from typing import Any, NamedTuple
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tallyloom.operators.tasks import send_with_tasks
+
+send_with_tasks(__name__)
 
 
 class Size(NamedTuple):
@@ -21,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(target).toUri().toASCIIString()
 
 
+def storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """Within a task: the file system of a ``qualified`` URI, and the path on it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     files, target = _locate(spark, path)
@@ -50,10 +61,10 @@ def measure(spark: SparkSession, path: str) -> Size:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or folder is rewritten or gains files."""
-    files, target = _locate(spark, path)
-    size, modified = measure(spark, path), files.getFileStatus(target).getModificationTime()
-    return f"{size.files} files, {size.bytes} bytes, modified {modified}"
+    """A digest of the path, length and time of every data file at or below ``path``."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

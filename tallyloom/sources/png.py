@@ -1,90 +1,131 @@
 """Folders of PNG files, decoded by Spark's image source.
 
 A data folder holds the files either in ``images/`` or packed into the table ``image_files``.
+
+The image source keeps the list of all that it reads in one process, and passes over or stumbles on
+some names. So the executors do the listing, the source gets a bounded number of files at a time,
+and a file with an awkward name is decoded from a copy.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import quote, urlsplit
+from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.ml.image import ImageSchema
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.tasks import send_with_tasks
-from tallyloom.sources import filesystem
+from tallyloom.session import temporary_settings
+from tallyloom.sources import filesystem, listing
 from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.tables import read_table
 
-send_with_tasks(__name__)
+FILES_PER_READ = 100_000
 
 _OPTIONS = {"dropInvalid": True, "recursiveFileLookup": True}
 # Left to itself, Spark starts a task for every 32 files however small they are.
-_FILES_PER_TASK = 2000
-_LONGEST_NAME = 255
-# The characters that mean something in a path, a glob pattern or percent-encoding.
-_PATH_SYNTAX = "/:\\*?[]{}%+"
+_FILES_PER_TASK = 500
+# Paths that Spark takes for hidden, and characters that it takes for a pattern or a scheme.
+_HIDDEN = r"(\A|/)[_.]|\._COPYING_\z"
+_PATH_SYNTAX = r"[:\\*?\[\]{}]"
 
 
 @dataclass(frozen=True)
 class PngFolder:
-    """The files below ``path``. If ``escaped``, their names on disk are percent-encoded."""
+    """The files below ``path``."""
 
     spark: SparkSession
     path: str
-    escaped: bool = False
 
-    def read(self) -> DataFrame:
-        """One row per file that decodes: its name, size, channels, mode and pixel bytes."""
-        images = self.spark.read.format("image").load(self.path, **_OPTIONS)
-        files = filesystem.measure(self.spark, self.path).files
-        return self._flatten(images, tasks=files // _FILES_PER_TASK)
+    def files(self) -> DataFrame:
+        """The ``file_name`` and relative ``file_path`` of every file, whatever it holds."""
+        return self._paths.select(_file_name(F.col("file_path")), "file_path")
 
-    def stream(self, **options: str) -> DataFrame:
-        """The same rows as a stream that picks up new files, with further file source options.
+    def read(self, files_per_read: int = FILES_PER_READ) -> DataFrame:
+        """One row per file that decodes: its name, size, channels, mode, pixel bytes and path."""
+        awkward = F.col("file_path").rlike(f"{_HIDDEN}|{_PATH_SYNTAX}")
+        in_place = self._paths.where(~awkward).hint("rebalance").toLocalIterator()
+        sources = ((f"{self.path}/{row.file_path}", 1) for row in in_place)
+        others = listing.read_files(self._paths.where(awkward), self.path)
+        copies = unpack_files(others, scratch_folder(self.spark, "images"))
+        return self._decode(sources, files_per_read).union(copies.read(files_per_read))
 
-        Unpacked files are known by name alone, since unpacking again may sort them differently.
-        """
+    def stream(self, **options: str) -> DataFrame:
+        """The same rows as a stream that picks up new files, with further file source options."""
         reader = self.spark.readStream.format("image").schema(ImageSchema.imageSchema)
-        reader = reader.options(fileNameOnly=self.escaped, **options)
-        return self._flatten(reader.load(self.path, **_OPTIONS))
-
-    def file_names(self) -> DataFrame:
-        """The ``file_name`` of every file. Spark's file sources would skip the empty ones."""
-        schema = "path string, is_folder boolean"
-        root = self.spark.range(1, numPartitions=1).select(
-            F.lit(self.path).alias("path"), F.lit(True).alias("is_folder")
-        )
-        entries = (
-            root.mapInArrow(partial(_open_folders, recursive=False), schema)
-            .repartition(self.spark.sparkContext.defaultParallelism)
-            .mapInArrow(partial(_open_folders, recursive=True), schema)
-        )
-        name = self._true_name(F.substring_index("path", "/", -1))
-        return entries.where(~F.col("is_folder")).select(name)
+        return self._flatten(reader.load(self.path, **_OPTIONS, **options))
+
+    def in_transit(self) -> DataFrame:
+        """The files that a stream leaves alone, as hidden names mark uploads under way."""
+        return self.files().where(F.col("file_path").rlike(_HIDDEN))
+
+    @cached_property
+    def _paths(self) -> DataFrame:
+        return listing.list_files(self.spark, self.path)
+
+    def _file_path(self, origin: Column) -> Column:
+        top = unquote(urlsplit(filesystem.qualified(self.spark, self.path)).path)
+        in_uri = F.replace(F.regexp_replace(origin, "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+        return F.substr(F.url_decode(in_uri), F.lit(len(top) + 2))
+
+    def _decode(self, sources: Iterable[tuple[str, int]], files_per_read: int) -> DataFrame:
+        """Decode paths that hold so many files each. Every read but the last is stored at once."""
+        stored, paths, files = None, [], 0
+        for path, count in sources:
+            if paths and files + count > files_per_read:
+                stored = stored or scratch_folder(self.spark, "decoded")
+                self._load(paths, files).write.mode("append").parquet(stored)
+                paths, files = [], 0
+            paths.append(path)
+            files += count
+        last = self._load(paths, files)
+        return last.union(self.spark.read.schema(last.schema).parquet(stored)) if stored else last
+
+    def _load(self, paths: list[str], files: int) -> DataFrame:
+        reader = self.spark.read.format("image").schema(ImageSchema.imageSchema)
+        with few_listing_tasks(self.spark):
+            return self._flatten(reader.load(paths, **_OPTIONS), tasks=files // _FILES_PER_TASK)
 
     def _flatten(self, images: DataFrame, tasks: int = 1) -> DataFrame:
-        tasks = max(tasks, self.spark.sparkContext.defaultParallelism)
-        in_uri = F.substring_index("image.origin", "/", -1)
-        on_disk = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
-        return images.coalesce(tasks).select(
-            self._true_name(on_disk),
+        file_path = self._file_path(F.col("image.origin"))
+        return images.coalesce(max(tasks, self.spark.sparkContext.defaultParallelism)).select(
+            _file_name(file_path),
             "image.height",
             "image.width",
             F.col("image.nChannels").alias("n_channels"),
             F.col("image.mode").alias("pixel_mode"),
             F.col("image.data").alias("pixel_data"),
+            file_path.alias("file_path"),
         )
 
-    def _true_name(self, on_disk: Column) -> Column:
-        return (F.url_decode(on_disk) if self.escaped else on_disk).alias("file_name")
+
+@dataclass(frozen=True)
+class _UnpackedFolder(PngFolder):
+    """The stand-ins of the ``packed`` files, in ``parts`` of known size."""
+
+    packed: DataFrame
+    parts: Sequence[tuple[str, int]]
+
+    def read(self, files_per_read: int = FILES_PER_READ) -> DataFrame:
+        return self._decode(self.parts, files_per_read)
+
+    def stream(self, **options: str) -> DataFrame:
+        # Unpacking again may put a file into another part.
+        return super().stream(fileNameOnly="true", **options)
+
+    def in_transit(self) -> DataFrame:
+        return self.files().limit(0)
+
+    @property
+    def _paths(self) -> DataFrame:
+        return self.packed
+
+    def _file_path(self, origin: Column) -> Column:
+        return listing.path_behind(origin)
 
 
 def png_folder(spark: SparkSession, data_dir: str, unpack_to: str | None = None) -> PngFolder:
@@ -92,60 +133,22 @@ def png_folder(spark: SparkSession, data_dir: str, unpack_to: str | None = None)
     if filesystem.is_folder(spark, f"{data_dir}/images"):
         return PngFolder(spark, f"{data_dir}/images")
     files = read_table(spark, data_dir, "image_files")
-    return unpack_files(files, unpack_to or scratch_folder(spark, "images"))
+    packed = files.select(F.col("file_name").alias("file_path"), "file_bytes")
+    return unpack_files(packed, unpack_to or scratch_folder(spark, "images"))
 
 
-def unpack_files(files: DataFrame, path: str) -> PngFolder:
-    """Have the executors write each ``file_name`` and ``file_bytes`` as a file below ``path``."""
-    filesystem.make_folder(files.sparkSession, path)
-    written = files.select("file_name", "file_bytes").mapInArrow(
-        partial(_write_files, path=path), "files long"
+def unpack_files(packed: DataFrame, path: str) -> PngFolder:
+    """Have the executors write each ``file_path`` and ``file_bytes`` as a file below ``path``."""
+    return _UnpackedFolder(packed.sparkSession, path, packed, listing.write_stand_ins(packed, path))
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """A context in which Spark doesn't start a task for every file just to look it up."""
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    return temporary_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     )
-    written.write.format("noop").mode("append").save()
-    return PngFolder(files.sparkSession, path, escaped=True)
-
-
-def _storage(uri: str) -> tuple[fs.FileSystem, str]:
-    parts = urlsplit(uri, allow_fragments=False)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), parts.path
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _escape(name: str) -> str:
-    """A name that file systems accept and that Spark doesn't take for a hidden file's."""
-    escaped = quote(name, safe="")
-    if len(escaped) > _LONGEST_NAME:
-        escaped = "".join(quote(char, safe="") if char in _PATH_SYNTAX else char for char in name)
-    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith(("_", ".")) else escaped
-
-
-def _write_files(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """Write a partition's files. Each appears whole, so a retried task can skip what it finds."""
-    storage, folder = _storage(f"{path}/part-{TaskContext.get().partitionId():05d}")
-    storage.create_dir(folder)
-    present = {entry.base_name for entry in storage.get_file_info(fs.FileSelector(folder))}
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    for batch in batches:
-        for name, content in zip(map(_escape, batch["file_name"].to_pylist()), batch["file_bytes"]):
-            if name not in present:
-                with storage.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                storage.move(draft, f"{folder}/{name}")
-        yield pa.record_batch({"files": [batch.num_rows]})
-
-
-def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by its visible entries."""
-    for batch in batches:
-        found = []
-        for entry in batch.to_pylist():
-            if not entry["is_folder"]:
-                found.append(entry)
-                continue
-            storage, folder = _storage(entry["path"].rstrip("/"))
-            for child in storage.get_file_info(fs.FileSelector(folder, recursive=recursive)):
-                below = child.path[len(folder) :]
-                if "/_" not in below and "/." not in below:
-                    found.append({"path": entry["path"] + below, "is_folder": not child.is_file})
-        yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+
+def _file_name(file_path: Column) -> Column:
+    return F.substring_index(file_path, "/", -1).alias("file_name")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -87,12 +87,14 @@ _NARROWER = {
 }
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, required: Collection[str] = ()) -> DataFrame:
     """Check ``rows`` against the table's declared schema and widen narrower numbers to it.
 
-    Further columns are kept. Raises a ``SchemaError`` that names every problem at once.
+    Raises a ``SchemaError`` that names every problem at once. Further columns are kept. Declared
+    ones may be absent unless ``required``; Spark then refuses just the queries that use them.
     """
-    declared = SCHEMAS[table]
+    wanted_names = {*rows.columns, *required}
+    declared = T.StructType([field for field in SCHEMAS[table] if field.name in wanted_names])
     problems = list(_problems(rows.schema, declared, table))
     if problems:
         raise SchemaError("; ".join(problems))

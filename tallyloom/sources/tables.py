@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.schemas import conform
@@ -13,14 +15,19 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def as_declared(rows: DataFrame, table: str) -> DataFrame:
+def as_declared(rows: DataFrame, table: str, required: Collection[str] = ()) -> DataFrame:
     """Rows from any source with a table's declared names and types, or a ``SchemaError``."""
-    return conform(respell(rows, table), table)
+    return conform(respell(rows, table), table, required)
+
 
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, required: Collection[str] = ()
+) -> DataFrame:
+    """Read one of the declared tables, or raise ``SchemaError``.
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of the declared tables, or raise ``SchemaError``."""
-    return as_declared(spark.read.parquet(table_path(data_dir, table)), table)
+    A job that writes names the columns ``required``, so as to fail before its first write.
+    """
+    return as_declared(spark.read.parquet(table_path(data_dir, table)), table, required)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

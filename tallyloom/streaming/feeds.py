@@ -32,12 +32,8 @@ def folder_feed(spark: SparkSession, folder: str, table: str, batches: int = 1)
 
     Files that are there already get checked first, and may have another accepted layout.
     """
-    schema = SCHEMAS[table]
-    if filesystem.list_names(spark, folder):
-        stored = spark.read.parquet(folder)
-        if as_declared(stored, table) is not stored:
-            schema = stored.schema
-    return as_declared(_parquet_stream(spark, folder, schema, batches), table)
+    schema = spark.read.parquet(folder).schema if filesystem.list_names(spark, folder) else None
+    return as_declared(_parquet_stream(spark, folder, schema or SCHEMAS[table], batches), table)
 
 
 def table_feed(
@@ -52,14 +48,20 @@ def table_feed(
 
     A table that is a folder is followed in place, so files that land there later are picked up.
     A table that is a single file is replayed: it is split into deliveries in ``replay_dir``.
+    That happens once, and if the file changes, only the rows that are new are added.
     """
     path = table_path(data_dir, table)
     if filesystem.is_folder(spark, path):
         return folder_feed(spark, path, table, batches).select(*columns)
     rows = read_table(spark, data_dir, table).select(*columns)
-    rows_per_file = max(1, math.ceil(rows.count() / batches))
-    rows.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(replay_dir)
-    return _parquet_stream(spark, replay_dir, SCHEMAS[table], batches).select(*columns)
+    replayed, version = f"{replay_dir}.versions", filesystem.fingerprint(spark, path)
+    if version not in filesystem.list_names(spark, replayed):
+        rows_per_file = max(1, math.ceil(rows.count() / batches))
+        if filesystem.list_names(spark, replay_dir):
+            rows = rows.subtract(spark.read.schema(rows.schema).parquet(replay_dir))
+        rows.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(replay_dir)
+        filesystem.create_text(spark, f"{replayed}/{version}", path)
+    return _parquet_stream(spark, replay_dir, rows.schema, batches)
 
 
 def _parquet_stream(

@@ -10,18 +10,19 @@ from tallyloom.football.results import LEAGUE, MATCH, goal_conditions, pass_cond
 from tallyloom.football.standings import season_standings, with_positions
 from tallyloom.operators.repeats import drop_repeats
 from tallyloom.sources.store import Store
-from tallyloom.streaming.sinks import LiveTable, upsert_stream
+from tallyloom.streaming.sinks import BUCKETS, LiveTable, bucketed, sum_stream, upsert_stream
 
-EVENT_COLUMNS = (
-    *MATCH,
-    *("event_id", "event_type", "event_team", "event_period", "event_time", "tags"),
-)
+# Team-mates tend to have neighbouring ids, so this many low bits don't choose a player's bucket.
+_SQUAD_BITS = 6
 
 
-def keep_scoreboard(events: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
-    """Keep each match's goals and passes in the table ``scoreboard``."""
+def keep_scoreboard(
+    events: DataFrame, output_dir: str, every: str | None = None, buckets: int = BUCKETS
+) -> LiveTable:
+    """Keep each match's goals and passes in the table ``scoreboard``, by season and bucket."""
     passes = {name: pass_conditions()[name] for name in ("home_passes", "away_passes")}
-    table = Store(events.sparkSession, f"{output_dir}/scoreboard", "season")
+    by_match = bucketed("match_id", buckets)
+    table = Store(events.sparkSession, f"{output_dir}/scoreboard", "season", **by_match)
     return upsert_stream(_count_per_match(events, goal_conditions() | passes), table, MATCH, every)
 
 
@@ -29,12 +30,12 @@ def keep_standings(events: DataFrame, output_dir: str, every: str | None = None)
     """Keep ranked standings in the table ``standings``, and the scores behind them in ``scores``.
 
     A late goal can turn a win into a draw, so points can't simply be added up. After each batch
-    the seasons that it touched are totalled again from their current scores.
+    the leagues that it touched are totalled again from their current scores.
     """
     spark = events.sparkSession
     live_scores = _count_per_match(events, goal_conditions())
-    scores = Store(spark, f"{output_dir}/scores", "season")
-    standings = Store(spark, f"{output_dir}/standings", "season")
+    scores = Store(spark, f"{output_dir}/scores", "season", "competition")
+    standings = Store(spark, f"{output_dir}/standings", "season", "competition")
 
     def ranked(results: DataFrame) -> DataFrame:
         totals = season_standings(results)
@@ -51,15 +52,26 @@ def keep_standings(events: DataFrame, output_dir: str, every: str | None = None)
 
 
 def keep_plus_minus(
-    events: DataFrame, sheets: DataFrame, output_dir: str, every: str | None = None
+    events: DataFrame,
+    sheets: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
-    """Keep each player's season plus-minus in the table ``plus_minus``.
+    """Keep each player's season plus-minus in the table ``plus_minus``, by season and bucket.
 
-    A goal is credited by the sheets as they are when it first arrives.
+    A goal is credited by the sheets as they are when it first arrives. A batch's goals are summed
+    per match and minute before they meet the sheets, of which only their range of ids is read.
     """
-    balances = season_plus_minus(drop_repeats(goal_events(events), ["event_id"]), sheets)
-    table = Store(events.sparkSession, f"{output_dir}/plus_minus", "season")
-    return upsert_stream(balances, table, ["season", "player_id"], every)
+
+    def balances(goals: DataFrame) -> DataFrame:
+        first, last = goals.agg(F.min("match_id"), F.max("match_id")).first()
+        return season_plus_minus(goals, sheets.where(F.col("match_id").between(first, last)))
+
+    new_goals = drop_repeats(goal_events(events), ["event_id"])
+    by_squad = bucketed(F.shiftright("player_id", _SQUAD_BITS), buckets)
+    table = Store(events.sparkSession, f"{output_dir}/plus_minus", "season", **by_squad)
+    return sum_stream(new_goals, balances, table, ["season", "player_id"], every)
 
 
 def _count_per_match(events: DataFrame, conditions: dict[str, Column]) -> DataFrame:

@@ -7,15 +7,19 @@ and is held in RocksDB on the executors' disks unless the session asks for somet
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom.session import temporary_settings
 from tallyloom.sources.store import Store
 
+BUCKETS = 8
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,6 +44,14 @@ class LiveTable:
         return self.read()
 
 
+def bucketed(key: Column | str, buckets: int) -> dict[str, Column]:
+    """A level of folders for a ``Store``, by which a changed row rewrites only its own bucket.
+
+    The number is part of the folders' name, so a table refuses to be resumed with another.
+    """
+    return {f"bucket_of_{buckets}": F.pmod(F.xxhash64(key), F.lit(buckets))}
+
+
 def upsert_stream(
     aggregate: DataFrame,
     table: Store,
@@ -54,19 +66,44 @@ def upsert_stream(
     """
 
     def store_changes(changes: DataFrame, _batch_id: int) -> None:
-        changes.persist()
-        try:
+        with _cached(changes):
             table.upsert(changes, keys)
             if after_batch:
                 after_batch(changes)
-        finally:
-            changes.unpersist()
 
     table.create(aggregate.schema)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store_changes)
     return LiveTable(_start(aggregate.sparkSession, writer, table.path, every), table.read)
 
 
+def sum_stream(
+    rows: DataFrame,
+    total: Callable[[DataFrame], DataFrame],
+    table: Store,
+    keys: Sequence[str],
+    every: str | None = None,
+) -> LiveTable:
+    """Add the ``total`` of each batch, a batch query, to the sums that ``table`` keeps per key.
+
+    Each batch makes one version of the table, which shows whether a replayed batch is in it.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with _cached(batch):
+            # Even a batch that is skipped must be read, or the stream's state would lack it.
+            batch.count()
+            if table.version() > batch_id + 1:
+                return
+            with _cached(total(batch)) as gains:
+                both = table.read_partitions_of(gains).unionByName(gains)
+                sums = (F.sum(name).alias(name) for name in gains.drop(*keys).columns)
+                table.replace_partitions(both.groupBy(*keys).agg(*sums))
+
+    table.create(total(rows.sparkSession.createDataFrame([], rows.schema).limit(0)).schema)
+    writer = rows.writeStream.foreachBatch(add)
+    return LiveTable(_start(rows.sparkSession, writer, table.path, every), table.read)
+
+
 def append_stream(rows: DataFrame, path: str, every: str | None = None) -> LiveTable:
     """Append a stream to a Parquet table; Spark's file sink makes each batch visible once."""
     spark = rows.sparkSession
@@ -74,6 +111,14 @@ def append_stream(rows: DataFrame, path: str, every: str | None = None) -> LiveT
     return LiveTable(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, table_path: str, every: str | None
 ) -> StreamingQuery:
@@ -86,10 +131,9 @@ def _start(
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    settings = {key: _STATE_SETTINGS[key] for key in unset}
+    """Defaults for what the session leaves unset."""
+    defaults = dict(_STATE_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never merged, and on one machine more than its cores only cost time.
-        cores = spark.sparkContext.defaultParallelism
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
-    return settings
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.stage.maxConsecutiveAttempts": "10",
@@ -32,15 +33,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples():
+    """The folder that holds the sets of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
     """The medium-sized set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def small_dir(samples):
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.images import pixels, questions
 from tallyloom.images.clusters import palette_clusters
 from tallyloom.plans import images, images_sql, streams
-from tallyloom.sources.png import unpack_files
+from tallyloom.sources import filesystem
+from tallyloom.sources.png import png_folder
 from tallyloom.sources.store import Store
 from tallyloom.sources.tables import read_bitmaps
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -47,6 +48,27 @@ def test_byte_order_and_the_edges_of_alpha_and_of_the_levels(spark):
     assert dict(pixels.color_histogram(counts).select("origin", "color").collect()) == named
 
 
+def test_every_cell_of_the_palette(spark):
+    # For each name, the levels of red, green and blue that have it.
+    cells = {
+        "Black": "000",
+        "Blue": "001 002 012 022 122",
+        "Green": "010 011 020 021 110 120 121",
+        "Red": "100 200",
+        "Purple": "101 102 112 202",
+        "Gray": "111",
+        "Pink": "201 212",
+        "Orange": "210 211",
+        "Yellow": "220 221",
+        "White": "222",
+    }
+    as_hex = str.maketrans({"0": "20", "1": "80", "2": "E0"})
+    named = {cell: name for name, own in cells.items() for cell in own.split()}
+    table = bitmaps(spark, **{cell: cell[::-1].translate(as_hex) + "FF" for cell in named})
+    found = pixels.color_histogram(pixels.color_counts(table)).select("origin", "color")
+    assert len(named) == 27 and dict(found.collect()) == named
+
+
 def test_an_unknown_colour_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown colour 'Teal'"):
         questions.top_by_color(spark.range(1), "Teal")
@@ -70,7 +92,7 @@ def test_png_files_decode_exactly_and_broken_ones_are_listed(spark, tmp_path, fo
         "grey.png": (1, 24, 1, 0, RGBA),
         "no end marker.png": (6, 1, 4, 24, RGBA),
     }
-    broken = Store(spark, f"{tmp_path}/out/quarantine").read().collect()
+    broken = Store(spark, f"{tmp_path}/out/quarantine").read().select("file_name").collect()
     assert_same_rows(broken, [("cut.png",), ("empty.png",), ("text.png",)])
     formats = images.image_formats(spark, str(data_dir)).collect()
     assert_same_rows(formats, [(2, 3, 4, 2), (4, 2, 3, 1), (1, 24, 1, 1), (6, 1, 4, 1)])
@@ -143,8 +165,41 @@ def test_fewer_profiles_than_families(spark):
     assert palette_clusters(pixels.color_counts(bitmaps(spark))).isEmpty()
 
 
-def test_long_names_in_other_scripts_survive_unpacking(spark, tmp_path):
-    name = "значок " * 17 + ".png"
-    files = frame(spark, "image_files", [{"file_name": name, "file_bytes": png(RGBA, 3)}])
-    folder = unpack_files(files, str(tmp_path))
-    assert folder.read().first().file_name == folder.file_names().first().file_name == name
+def png_files(folder, form, files):
+    if form == "table":
+        rows = [{"file_name": name, "file_bytes": content} for name, content in files.items()]
+        return write_tables(folder, image_files=rows)
+    for name, content in files.items():
+        (folder / "images" / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "images" / name).write_bytes(content)
+    return str(folder)
+
+
+@pytest.mark.parametrize("form", ["folder", "table"])
+def test_any_legal_name_is_decoded_however_few_files_a_read_takes(spark, tmp_path, form):
+    names = ["a+" * 100, "значок " * 17, "_a", ".b", "c:d", "[e]*", "%41", "plain", "_metadata"]
+    files = {f"{name}.png": png(RGBA, 3) for name in names}
+    folder = png_folder(spark, png_files(tmp_path / "ä b", form, files))
+    for found in (folder.files(), folder.read(files_per_read=2)):
+        assert sorted(row.file_name for row in found.collect()) == sorted(files)
+
+
+def test_a_broken_file_is_quarantined_even_if_a_namesake_decodes(spark, tmp_path):
+    files = {"x/dup.png": png(RGBA, 3), "y/dup.png": b"?", "_z/dup.png": png(RGBA, 2)}
+    data_dir = png_files(tmp_path, "folder", files)
+    decoded = images.image_folder_load(spark, data_dir, f"{tmp_path}/out")
+    assert sorted(decoded.select("file_name", "width").collect()) == [("dup.png", 2), ("dup.png", 3)]
+    assert Store(spark, f"{tmp_path}/out/quarantine").read().collect() == [("y/dup.png", "dup.png")]
+    streams.stream_image_colors(spark, data_dir, f"{tmp_path}/out")
+    assert Store(spark, f"{tmp_path}/out/skipped").read().collect() == [("dup.png", "_z/dup.png")]
+
+
+def test_a_path_without_a_scheme_follows_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.icons.link./out", tmp_path.as_uri())
+    before = hadoop.get("fs.defaultFS")
+    try:
+        hadoop.set("fs.defaultFS", "viewfs://icons")
+        assert filesystem.qualified(spark, "/out/a b") == "viewfs://icons/out/a%20b"
+    finally:
+        hadoop.set("fs.defaultFS", before)

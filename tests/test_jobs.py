@@ -1,5 +1,6 @@
 """The writing jobs: what they store, and that stopping or repeating them does no harm."""
 
+import datetime
 from contextlib import contextmanager
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tallyloom.sources.schemas import SchemaError
 from tallyloom.sources.store import Store
 from tests.compare import assert_matches_sql, assert_same_rows, sql_of
 from tests.faults import Crash, crashing_commit
-from tests.rows import event, frame, goal, write_tables
+from tests.rows import arrow_table, event, frame, goal, write_tables
 
 
 def data_folders(table_path):
@@ -45,12 +46,16 @@ def test_a_stopped_season_run_resumes_without_redoing_tables(spark, small_dir, t
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_a_season_run_notices_changed_input(spark, tmp_path):
-    for goals in (1, 2):
-        events = [goal(number) for number in range(goals)]
-        data_dir = write_tables(tmp_path / "data", match_events=events, match_sheets=[], players=[])
+def test_a_season_run_notices_a_part_file_corrected_at_the_same_size(spark, tmp_path):
+    data_dir, sizes = write_tables(tmp_path / "data", match_sheets=[], players=[]), set()
+    part = tmp_path / "data" / "match_events.parquet" / "part-0.parquet"
+    part.parent.mkdir()
+    for scorer, home_goals in [("A", 1), ("B", 0)]:
+        pq.write_table(arrow_table("match_events", [goal(1, event_team=scorer)]), part)
+        sizes.add(part.stat().st_size)
         totals = league.football_season_run(spark, data_dir, f"{tmp_path}/out").collect()
-        assert ("match_results", 1, goals) in totals
+        assert ("match_results", 1, home_goals) in totals
+    assert len(sizes) == 1
 
 
 def test_a_season_run_checks_all_inputs_before_it_writes(spark, tmp_path):
@@ -104,8 +109,8 @@ def test_publishing_one_season_leaves_the_others_alone(spark, tmp_path):
 
 @pytest.mark.parametrize("crash", [None, "ledger", "results"])
 def test_deliveries_count_each_event_once_despite_overlaps_and_crashes(spark, tmp_path, crash):
-    def merge(name, *rows):
-        deliveries.merge_delivery(frame(spark, "match_events", rows), name, str(tmp_path))
+    def merge(number, *rows):
+        deliveries.merge_delivery(frame(spark, "match_events", rows), number, str(tmp_path))
 
     def stored():
         table = deliveries.stored_results(spark, str(tmp_path))
@@ -113,18 +118,48 @@ def test_deliveries_count_each_event_once_despite_overlaps_and_crashes(spark, tm
 
     first = [goal(1), goal(2, match_id=2, season="earlier")]
     second = [goal(1), goal(3), event(4, match_id=3, season=None)]
-    merge("first", *first)
+    merge(1, *first)
     if crash:
         with crash_at(crash):
-            merge("second", *second)
+            merge(2, *second)
         assert stored() == [(1, 1, 1, "inserted"), (2, 1, 1, "inserted")]
-    for name, rows in [("second", second), ("second", second), ("first", first)]:
-        merge(name, *rows)
+    for number, rows in [(2, second), (2, second), (1, first)]:
+        merge(number, *rows)
         assert stored() == [(1, 2, 2, "updated"), (2, 1, 1, "unchanged"), (3, 1, 0, "inserted")]
 
 
-def test_merging_again_picks_up_events_that_were_added_to_the_log(spark, tmp_path):
-    for goals in (1, 2):
-        data_dir = write_tables(tmp_path / "data", match_events=map(goal, range(goals)))
+def test_merging_again_adds_only_new_events_and_keeps_what_each_delivery_did(spark, tmp_path):
+    def merge(*rows):
+        data_dir = write_tables(tmp_path / "data", match_events=rows)
         stored = league.match_results_upsert(spark, data_dir, f"{tmp_path}/out")
-    assert stored.select("home_goals", "last_change").collect() == [(2, "updated")]
+        found = stored.select("match_id", "home_goals", "last_change").collect()
+        return sorted(found), set(stored.inputFiles())
+
+    early = goal(1, season="earlier", delivery_date=datetime.date(2017, 1, 1))
+    first, files = merge(early, goal(2, match_id=2))
+    assert first == [(1, 1, "unchanged"), (2, 1, "inserted")]
+    assert merge(early, goal(2, match_id=2)) == (first, files)
+    grown, later_files = merge(early, goal(2, match_id=2), goal(3, match_id=2))
+    assert grown == [(1, 1, "unchanged"), (2, 2, "inserted")]
+    assert all("/by_season=2017-2018/" in path for path in files ^ later_files)
+
+
+def test_a_season_that_has_lost_its_events_is_withdrawn(spark, tmp_path):
+    rows = [goal(1, season="2016"), goal(2, match_id=2, season="2017")]
+    publish.publish_league_tables(frame(spark, "match_events", rows), str(tmp_path))
+    remaining = frame(spark, "match_events", rows[:1])
+    published = publish.publish_league_tables(remaining, str(tmp_path), season="2017")
+    assert published.select("season").collect() == [("2016",)] * 2
+
+
+def test_loading_events_reads_the_log_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    log = frame(spark, "match_events", [event(1), event(1), event(2, event_period="ET")])
+    loads.load_events(log.mapInArrow(counted, log.schema), str(tmp_path)).collect()
+    assert reads.value == 3

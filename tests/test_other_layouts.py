@@ -1,12 +1,16 @@
 """Exports with other column names, narrower types or another header."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from tallyloom.plans import league, players, sales, sensors, streams
+from tallyloom.football.results import MATCH
+from tallyloom.plans import images, league, players, sales, sensors, streams
+from tallyloom.sales.parsing import FIELDS
 from tallyloom.sensors.readings import MEASURES
 from tallyloom.sources.schemas import SchemaError
 from tallyloom.sources.tables import as_declared
-from tests.rows import frame, reading
+from tests.rows import arrow_table, frame, goal, reading, write_tables
 
 POSITION = "struct<x: int, y: int>"
 EVENTS = f"""
@@ -53,7 +57,7 @@ def test_the_readings_of_a_single_building(spark, tmp_path):
 def test_a_table_in_the_declared_layout_gets_nothing_filled_in(spark):
     readings = frame(spark, "sensor_readings", [reading(0)]).drop("site_id")
     with pytest.raises(SchemaError, match="site_id is missing"):
-        as_declared(readings, "sensor_readings")
+        as_declared(readings, "sensor_readings", required=["site_id"])
 
 
 def test_sales_files_with_another_header(spark, tmp_path):
@@ -62,3 +66,45 @@ def test_sales_files_with_another_header(spark, tmp_path):
     (tmp_path / "game_sales" / "all.csv").write_text(f"{header}\n2.5|Acme|9|1.5|2010-05-01\n")
     report = sales.sales_publisher_report(spark, str(tmp_path), header=header)
     assert report.collect() == [("Acme", 1.5, 0, 2010, 1.5, 2.5)]
+
+
+def sales_lines(folder, *lines):
+    return write_tables(folder, game_sales_lines=[{"line_text": line} for line in lines])
+
+
+def test_reordered_sales_columns_are_refused_until_their_header_is_given(spark, tmp_path):
+    header = "|".join(reversed(FIELDS))
+    data_dir = sales_lines(tmp_path, header, "9|4|2|1|2|2010-05-01|Acme|Sports|Box|Quest")
+    with pytest.raises(SparkRuntimeException, match="has the header total_sales"):
+        sales.sales_top_publisher(spark, data_dir).collect()
+    assert sales.sales_top_publisher(spark, data_dir, header=header).collect() == [("Acme", 2.0)]
+
+
+@pytest.mark.parametrize("figure", ["1" + "0" * 20, "0." + "0" * 18 + "1"])
+def test_a_figure_too_long_for_exact_sums_is_never_taken_for_missing(spark, tmp_path, figure):
+    data_dir = sales_lines(tmp_path, f"Quest|Box|Sports|Acme|2010-05-01|{figure}||||")
+    with pytest.raises(SparkRuntimeException, match="can't be summed exactly"):
+        sales.sales_top_publisher(spark, data_dir).collect()
+    assert sales.period_releases(spark, data_dir).first().na_sales == float(figure)
+
+
+def test_a_query_needs_only_the_columns_that_it_uses(spark, tmp_path):
+    log = arrow_table("match_events", [goal(1)]).select(["event_id", *MATCH, "event_team", "tags"])
+    pq.write_table(log, tmp_path / "match_events.parquet")
+    table = league.league_table(spark, str(tmp_path), "League")
+    assert table.select("pos", "team", "pts").collect() == [(1, "A", 3), (2, "B", 0)]
+    with pytest.raises(AnalysisException, match="event_period"):
+        players.match_lengths(spark, str(tmp_path))
+
+
+def test_metadata_with_another_key_member_and_forged_line_ends(spark, tmp_path):
+    # Made-up metadata; all but the first line are unusable on purpose.
+    lines = [
+        '{"hex.code": "a", "annotation": "sun"}',
+        '{"image_key": "b"}',
+        '{"hex.code": "c"},{"hex.code": "end of line"}',
+        '{"hex.code": "d"},{"group": "0"}]',
+    ]
+    data_dir = write_tables(tmp_path, image_meta_lines=[{"line_text": line} for line in lines])
+    records = images.metadata_records(spark, data_dir, key_member="hex.code")
+    assert records.collect() == [("a", "sun", None)]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the queries fare on a cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallyloom.football import audits, goals, sequences
 from tallyloom.images import metadata
 from tallyloom.plans import league_sql, passes_sql
 from tallyloom.plans.catalog import all_queries
+from tallyloom.sources.scratch import checkpoint
 from tallyloom.sources.tables import read_events, read_sheets
 from tests.compare import assert_matches_sql
 
@@ -57,21 +59,43 @@ def test_inputs_are_scanned_once_and_stay_in_the_jvm(plan_of, name, scans, shuff
     assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas|SinglePartition", plan)
 
 
-def test_a_league_table_reads_only_its_league_and_columns(plan_of):
-    scans = [line for line in plan_of("league_table").splitlines() if "FileScan" in line]
-    for scan in scans:
-        assert "EqualTo(competition,English Premier League)" in scan
-        assert "EqualTo(season,2017-2018)" in scan
-        assert "position" not in scan and "event_time" not in scan
+@pytest.fixture
+def executed_plan(spark, sample_dir, plan_of):
+    """All that a query ran, the steps before its rankings' checkpoints included."""
 
+    def run(name):
+        with mock.patch("tallyloom.operators.ranking.checkpoint", wraps=checkpoint) as stored:
+            result = all_queries()[name](spark, sample_dir)
+        result.collect()
+        steps = [*(call.args[0] for call in stored.call_args_list), result]
+        return "".join(plan_of(step).split("== Initial Plan ==")[0] for step in steps)
 
-@pytest.mark.parametrize(
-    "name", ["league_table", "sensor_gaps", "event_tag_counts", "approx_active_players"]
-)
-def test_plans_with_two_branches_share_one_scan(spark, sample_dir, plan_of, name):
-    result = all_queries()[name](spark, sample_dir)
-    result.collect()
-    assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
+    return run
+
+
+def test_a_league_table_reads_its_league_once_and_shuffles_little(executed_plan):
+    plan = executed_plan("league_table")
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line)
+    assert "EqualTo(competition,English Premier League)" in scan
+    assert "EqualTo(season,2017-2018)" in scan
+    assert "position" not in scan and "event_time" not in scan
+    assert len(re.findall(r"\bExchange ", plan)) <= 6
+
+
+def test_season_stats_scan_each_of_their_three_tables_once(plan_of):
+    assert plan_of("player_season_stats").count("FileScan") == 3
+
+
+@pytest.mark.parametrize("name", ["image_top_colors", "images_top_by_color"])
+def test_images_are_chosen_before_their_pixels_are_counted(plan_of, name):
+    below_counting = plan_of(name).partition("MapInArrow")[2].partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin .*LeftSemi", below_counting)
+    assert "Exchange" not in below_counting
+
+
+@pytest.mark.parametrize("name", ["sensor_gaps", "event_tag_counts", "approx_active_players"])
+def test_plans_with_two_branches_share_one_scan(executed_plan, name):
+    assert executed_plan(name).count("FileScan") == 1
 
 
 @pytest.mark.parametrize("name", ["worst_passing_teams", "most_minutes_by_role"])

@@ -24,7 +24,7 @@ def test_a_schema_error_names_every_problem(spark):
         {"tags": F.array(F.lit(1)), "end_position": F.col("end_position").dropFields("y")}
     )
     with pytest.raises(SchemaError) as raised:
-        conform(events, "match_events")
+        conform(events, "match_events", required=["season"])
     assert str(raised.value).split("; ") == [
         "match_events.season is missing",
         "match_events.tags[] is int, not string",
@@ -90,6 +90,12 @@ def test_upsert_matches_null_keys_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(table.read().collect(), kept + changes.collect())
 
 
+def test_a_table_refuses_another_layout_of_folders(spark, tmp_path):
+    Store(spark, str(tmp_path), "part").write(pairs(spark, ("a", 1)))
+    with pytest.raises(ValueError, match="stored in other folders"):
+        Store(spark, str(tmp_path), "value").upsert(pairs(spark, ("a", 1)), ["value"])
+
+
 def test_a_table_that_was_never_committed_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, str(tmp_path)).read()

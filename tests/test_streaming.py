@@ -3,6 +3,7 @@
 import os
 import time
 import uuid
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,15 +11,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
+from tallyloom.football.results import EVENT_COLUMNS
 from tallyloom.models import cases
 from tallyloom.plans import streams
 from tallyloom.sensors.readings import READING, WEATHER, dated_readings
 from tallyloom.sources.png import png_folder
+from tallyloom.sources.store import Store
 from tallyloom.sources.tables import read_readings
 from tallyloom.streaming import feeds, football, sensors
 from tallyloom.streaming.images import keep_color_histograms
 from tests.compare import assert_same_rows
-from tests.faults import crashing_commit
+from tests.faults import Crash, crashing_commit
 from tests.rows import arrow_table, event, goal, png, reading, sheet, side, write_tables
 
 YEAR = 365 * 86_400
@@ -73,6 +76,46 @@ def test_plus_minus_resumes_without_crediting_a_goal_twice(deliver, tmp_path):
     assert_same_rows(totals.drop("season").collect(), [(1, 2, 1, 1), (2, 1, 2, -1)])
 
 
+@pytest.mark.parametrize(
+    "query",
+    [streams.stream_match_scores, streams.stream_season_standings, streams.stream_player_plus_minus],
+)
+def test_one_late_goal_rewrites_one_folder(deliver, tmp_path, query):
+    matches = range(12)
+    sheets = [sheet(n, side("A", [64 * n]), side("B", [64 * n + 1])) for n in matches]
+    write_tables(tmp_path / "data", match_sheets=sheets)
+    goals = [goal(n, match_id=n, competition=f"league-{n % 3}") for n in matches]
+    before = set(deliver(query, "match_events", *goals).inputFiles())
+    after = set(deliver(query, "match_events", {**goals[5], "event_id": 99}).inputFiles())
+    assert len(before) > 2 and len(before - after) == len(after - before) == 1
+
+
+def test_a_batch_that_was_stored_just_before_a_crash_is_not_added_again(deliver, tmp_path):
+    write_tables(tmp_path / "data", match_sheets=[sheet(1, side("A", [1]), side("B", [2]))])
+    store = Store.replace_partitions
+
+    def store_and_crash(*arguments):
+        store(*arguments)
+        raise Crash
+
+    with mock.patch.object(Store, "replace_partitions", store_and_crash):
+        with pytest.raises(StreamingQueryException):
+            deliver(streams.stream_player_plus_minus, "match_events", goal(1))
+    totals = deliver(streams.stream_player_plus_minus, "match_events", goal(1), goal(2))
+    assert sorted(totals.select("player_id", "plus_minus").collect()) == [(1, 2), (2, -2)]
+
+
+def test_a_single_file_is_replayed_once_and_later_only_its_new_rows(spark, tmp_path):
+    def replayed():
+        feeds.table_feed(spark, str(tmp_path), "match_events", ["event_id"], 2, f"{tmp_path}/replay")
+        return sorted(spark.read.parquet(f"{tmp_path}/replay").collect())
+
+    write_tables(tmp_path, match_events=[goal(1), goal(2)])
+    assert replayed() == replayed() == [(1,), (2,)]
+    write_tables(tmp_path, match_events=[goal(1), goal(2), goal(3)])
+    assert replayed() == [(1,), (2,), (3,)]
+
+
 def test_a_reading_that_is_a_year_late_revises_its_hour(deliver):
     deliver(streams.stream_sensor_hourly, "sensor_readings", reading(0), reading(YEAR))
     late = [reading(0), reading(60, temperature=3.0, humidity=None)]
@@ -113,7 +156,7 @@ def test_streamed_predictions_are_those_of_the_saved_model(spark, small_dir, tmp
 def test_a_backlog_is_taken_in_several_batches(spark, sample_dir, tmp_path):
     settings = spark.conf.getAll
     events = feeds.table_feed(
-        spark, sample_dir, "match_events", football.EVENT_COLUMNS, 3, f"{tmp_path}/replay"
+        spark, sample_dir, "match_events", EVENT_COLUMNS, 3, f"{tmp_path}/replay"
     )
     files = feeds.image_feed(png_folder(spark, sample_dir), 3)
     for keep, feed in [(football.keep_scoreboard, events), (keep_color_histograms, files)]:
