@@ -13,12 +13,12 @@ from tallyloom.functions.numeric import sum_or_zero
 from tallyloom.operators.joins import join_groups
 
 
-def goal_events(events: DataFrame) -> DataFrame:
+def goal_events(events: DataFrame, *carried: str) -> DataFrame:
     """The rows that score, repeats included, with their team and minute on the match clock."""
     return events.where(event.is_home_goal().isNotNull()).select(
         "event_id",
         "match_id",
-        *LEAGUE,
+        *carried,
         _scoring_team(),
         event.is_own_goal().alias("own_goal"),
         event.match_minute().alias("goal_minute"),
@@ -27,7 +27,7 @@ def goal_events(events: DataFrame) -> DataFrame:
 
 def goal_timeline(events: DataFrame) -> DataFrame:
     """Every goal once, with the team that it counts for and its minute."""
-    return goal_events(events).distinct()
+    return goal_events(events, *LEAGUE).distinct()
 
 
 def goals_per_minute(timeline: DataFrame) -> DataFrame:

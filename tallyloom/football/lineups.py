@@ -51,7 +51,7 @@ def roster_entries(sheets: DataFrame) -> DataFrame:
 
 
 def substitutions(sheets: DataFrame) -> DataFrame:
-    """One row per substitution slot that names a player."""
+    """One row per substitution slot that isn't entirely empty."""
     slots = (
         F.struct(
             F.lit(side).alias("side"),
@@ -65,7 +65,7 @@ def substitutions(sheets: DataFrame) -> DataFrame:
     return (
         sheets.select("match_id", F.inline(F.array(*slots)))
         .select("match_id", "side", "team", "slot", "change.*")
-        .dropna(how="all", subset=["player_in", "player_out"])
+        .dropna(how="all", subset=["player_in", "player_out", "sub_minute"])
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.holdout import SEED
+from tallyloom.functions.numeric import ring_distance
 from tallyloom.models.cases import (
     Case,
     apply_model,
@@ -23,14 +24,15 @@ from tallyloom.operators.joins import union_all
 from tallyloom.sensors.readings import FEATURE_SETS, POWER, READING, WEATHER
 from tallyloom.session import Item, run_concurrently
 
+STANDARD_FORESTS = tuple(f"{ring}:{name}" for ring in ("month", "hour") for name in FEATURE_SETS)
+
 _SATURDAY = 5
 _CLASS_SCORES = ("accuracy", "pct_correct", "pct_within_1", "pct_within_2", "mean_true_probability")
 
 
 def standard_cases(**forest: int) -> list[Case]:
     """Forests for month and hour on each feature set, and the regression of tenants' power."""
-    names = [f"{target}:{name}" for target in ("month", "hour") for name in FEATURE_SETS]
-    return [*as_cases(names, **forest), power_case()]
+    return [*as_cases(STANDARD_FORESTS, **forest), power_case()]
 
 
 def as_cases(cases: Sequence[Case | str], **forest: int) -> list[Case]:
@@ -95,6 +97,30 @@ def run_experiments(table: DataFrame, cases: Sequence[Case]) -> DataFrame:
     return _union_over(table, run, list(zip(cases, counts)))
 
 
+def near_misses(table: DataFrame, cases: Sequence[Case]) -> DataFrame:
+    """For every case and every distance on its ring, the test predictions at most that far off."""
+
+    def run(case: Case) -> DataFrame:
+        if case.ring is None:
+            raise ValueError(f"{case.target} doesn't wrap around, so it has no distances")
+        steps_off = ring_distance(F.col("label"), F.col("prediction"), len(case.ring))
+        distances = range(len(case.ring) // 2 + 1)
+        within = (F.count_if(F.col("is_test") & (steps_off <= steps)) for steps in distances)
+        counts = fit_and_predict(table, case).agg(
+            F.count("*").alias("usable_rows"),
+            F.count_if("is_test").alias("test_rows"),
+            F.array(*within).alias("within"),
+        )
+        return counts.select("*", F.posexplode("within").alias("distance", "within_rows")).select(
+            F.lit(case.target).alias("target"),
+            F.lit(case.feature_set).alias("feature_set"),
+            *("distance", "usable_rows", "test_rows", "within_rows"),
+            F.round(100 * F.try_divide("within_rows", "test_rows"), 2).alias("pct_within"),
+        )
+
+    return _union_over(table, run, cases)
+
+
 def classify_by_feature_set(table: DataFrame, target: str, **forest: int) -> DataFrame:
     """One forest per feature set, and its class probabilities for every usable reading."""
 

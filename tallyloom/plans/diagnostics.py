@@ -59,18 +59,6 @@ def forest_hits_by_class(
     return tested.groupBy("label").agg(F.count("*").alias("test_rows"), hits)
 
 
-def forest_near_misses(
-    spark: SparkSession, data_dir: str, target: str = "month", feature_set: str = "all"
-) -> DataFrame:
-    """For each number of steps on the ring, the percentage of predictions at most that far off."""
-    tested = _tested(spark, data_dir, cases.forest_case(target, feature_set))
-    size = len(cases.RINGS[target])
-    steps_off = ring_distance(F.col("label"), F.col("prediction"), size)
-    curve = F.array(*(metrics.percent(steps_off <= steps) for steps in range(size // 2 + 1)))
-    points = F.posexplode("curve").alias("steps", "pct_within")
-    return tested.agg(curve.alias("curve")).select(points)
-
-
 def forest_true_probabilities(
     spark: SparkSession, data_dir: str, target: str = "month", feature_set: str = "all"
 ) -> DataFrame:

@@ -103,6 +103,22 @@ def ml_custom_experiments(
     return experiments.run_experiments(_table(spark, data_dir, zone), cases)
 
 
+def forest_near_misses(
+    spark: SparkSession,
+    data_dir: str,
+    cases: Sequence[Case | str] = experiments.STANDARD_FORESTS,
+    zone: str = ZONE,
+    max_depth: int = MAX_DEPTH,
+    num_trees: int = NUM_TREES,
+    seed: int = SEED,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
+    """For each forest and each distance on the ring, the test predictions at most that far off."""
+    forest = {"max_depth": max_depth, "num_trees": num_trees, "seed": seed}
+    table = training_table(read_readings(spark, data_dir), zone, seed, rows_per_partition)
+    return experiments.near_misses(table, experiments.as_cases(cases, **forest))
+
+
 def ml_cyclic_metrics(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """Hits and near misses of guessing month and hour from a single binned measure."""
     return metrics.baseline_scores(read_readings(spark, data_dir), zone)

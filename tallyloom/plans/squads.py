@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.football import lineups
-from tallyloom.functions.numeric import sum_or_zero
-from tallyloom.operators.joins import union_all
-from tallyloom.plans.players import goal_timeline, roster_entries
-from tallyloom.sources.tables import read_sheets
+from tallyloom.football import incidents, lineups
+from tallyloom.plans.players import roster_entries
+from tallyloom.sources.tables import read_events, read_sheets
 
 
 def substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every substitution as a row; unused slots are left out."""
-    return lineups.substitutions(read_sheets(spark, data_dir))
+    """Every substitution as a row; slots that name no player are left out."""
+    slots = lineups.substitutions(read_sheets(spark, data_dir))
+    return slots.dropna(how="all", subset=["player_in", "player_out"])
 
 
 def pitch_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,37 +33,14 @@ def pitch_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goals and substitutions of every match in one list."""
-    goals = goal_timeline(spark, data_dir).select(
-        "match_id",
-        F.col("goal_minute").alias("minute"),
-        F.when(F.col("own_goal"), "own_goal").otherwise("goal").alias("incident"),
-        F.col("scoring_team").alias("team"),
-        "event_id",
-    )
-    changes = substitutions(spark, data_dir).select(
-        *("match_id", "team", "player_in", "player_out"),
-        F.col("sub_minute").alias("minute"),
-        F.lit("substitution").alias("incident"),
-    )
-    return union_all([goals, changes])
+    """The goals and substitutions of every match in one ordered timeline."""
+    return incidents.match_incidents(read_events(spark, data_dir), read_sheets(spark, data_dir))
 
 
 def goals_after_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goals for and against a team from each of its timed substitutions on."""
-    keys = ["match_id", "side", "team", "slot", "sub_minute"]
-    changes = substitutions(spark, data_dir).where(F.isnotnull("sub_minute"))
-    minutes = goal_timeline(spark, data_dir).groupBy("match_id", "scoring_team", "goal_minute")
-    later = F.when(F.col("goal_minute") >= F.col("sub_minute"), F.col("count"))
-    own = F.col("scoring_team") == F.col("team")
-    return (
-        changes.join(minutes.count(), "match_id", "left")
-        .groupBy(*keys)
-        .agg(
-            sum_or_zero(F.when(own, later)).alias("goals_for"),
-            sum_or_zero(F.when(~own, later)).alias("goals_against"),
-        )
-    )
+    """The goals for and against a team from each of its substitutions to the end of the match."""
+    events, sheets = read_events(spark, data_dir), read_sheets(spark, data_dir)
+    return incidents.goals_after_substitutions(events, sheets)
 
 
 def selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """The queries of ``squads`` in plain DuckDB SQL."""
 
-from tallyloom.plans.players_sql import GOAL_TIMELINE, ROSTER_ENTRIES, SHEET_SIDES
+from tallyloom.plans.players_sql import DISTINCT_EVENTS, GOAL_TIMELINE, ROSTER_ENTRIES, SHEET_SIDES
 
-SUBSTITUTIONS = f"""
+USED_SLOTS = f"""
 SELECT match_id, side, team, slot, change.player_in, change.player_out, change.sub_minute
 FROM (SELECT *, unnest([1, 2, 3]) AS slot, unnest(slots) AS change FROM ({SHEET_SIDES}))
-WHERE coalesce(change.player_in, change.player_out) IS NOT NULL
+WHERE coalesce(change.player_in, change.player_out, change.sub_minute) IS NOT NULL
 """
 
+SUBSTITUTIONS = f"SELECT * FROM ({USED_SLOTS}) WHERE coalesce(player_in, player_out) IS NOT NULL"
+
 PITCH_ENTRIES = f"""
 SELECT match_id, player_team AS team, player_id, 0 AS minute, NULL AS replaced_id
 FROM ({ROSTER_ENTRIES})
@@ -19,22 +21,35 @@ WHERE player_in IS NOT NULL
 """
 
 MATCH_INCIDENTS = f"""
-SELECT match_id, goal_minute AS minute, if(own_goal, 'own_goal', 'goal') AS incident,
-       scoring_team AS team, event_id, NULL AS player_in, NULL AS player_out
-FROM ({GOAL_TIMELINE})
-UNION ALL
-SELECT match_id, sub_minute, 'substitution', team, NULL, player_in, player_out
-FROM ({SUBSTITUTIONS})
+SELECT match_id,
+       row_number() OVER (
+           PARTITION BY match_id
+           ORDER BY match_minute NULLS LAST, side DESC NULLS LAST, slot,
+                    event_period NULLS LAST, event_time NULLS LAST, event_id
+       )::INTEGER AS incident_no,
+       incident, match_minute, team, player_id, player_out, side, slot, event_id
+FROM (
+    SELECT g.match_id, goal_minute AS match_minute, if(g.own_goal, 'own_goal', 'goal') AS incident,
+           scoring_team AS team, event_player_id AS player_id, event_id, event_period, event_time
+    FROM ({GOAL_TIMELINE}) g JOIN ({DISTINCT_EVENTS}) USING (event_id)
+    UNION ALL BY NAME
+    SELECT *, sub_minute AS match_minute, 'substitution' AS incident, player_in AS player_id
+    FROM ({USED_SLOTS})
+)
 """
 
 GOALS_AFTER_SUBSTITUTIONS = f"""
-SELECT s.match_id, side, team, slot, sub_minute,
-       count(*) FILTER (scoring_team = team) AS goals_for,
-       count(*) FILTER (scoring_team <> team) AS goals_against
-FROM ({SUBSTITUTIONS}) s
-LEFT JOIN ({GOAL_TIMELINE}) g ON g.match_id = s.match_id AND goal_minute >= sub_minute
-WHERE sub_minute IS NOT NULL
-GROUP BY ALL
+SELECT * EXCLUDE (own, other),
+       if(team IS NULL OR sub_minute IS NULL, NULL, own) AS goals_for,
+       if(team IS NULL OR sub_minute IS NULL, NULL, other) AS goals_against
+FROM (
+    SELECT s.*,
+           count(*) FILTER (scoring_team = team) AS own,
+           count(*) FILTER (scoring_team <> team) AS other
+    FROM ({USED_SLOTS}) s
+    LEFT JOIN ({GOAL_TIMELINE}) g ON g.match_id = s.match_id AND goal_minute >= sub_minute
+    GROUP BY ALL
+)
 """
 
 SELECTION_COUNTS = f"""

@@ -206,8 +206,6 @@ def test_diagnostics_agree_with_the_study(spark, sample_dir, study):
     scores = study["month", "all"]
     evaluated = diagnostics.forest_accuracy(spark, sample_dir).first()
     assert evaluated[:2] == (scores.test_rows, pytest.approx(scores.accuracy))
-    curve = dict(diagnostics.forest_near_misses(spark, sample_dir).collect())
-    assert (curve[0], curve[1], curve[2], curve[6]) == (*scores[6:9], 100)
     hits = diagnostics.forest_hits_by_class(spark, sample_dir).toPandas()
     classes = hits.merge(diagnostics.forest_confidence_by_class(spark, sample_dir).toPandas())
     for name, slack in [("pct_correct", 0.01), ("mean_true_probability", 1e-9)]:
@@ -215,14 +213,24 @@ def test_diagnostics_agree_with_the_study(spark, sample_dir, study):
         assert overall == pytest.approx(scores[name], abs=slack)
 
 
+def test_near_misses_extend_the_study_to_every_distance(spark, sample_dir, study):
+    curves = models.forest_near_misses(spark, sample_dir).toPandas().sort_values("distance")
+    assert len(curves) == 60
+    for case, curve in curves.groupby(["target", "feature_set"]):
+        assert curve.pct_within[:3].tolist() == pytest.approx(study[case][6:9], abs=0.011)
+        assert curve.within_rows.is_monotonic_increasing
+        assert curve.within_rows.max() == curve.test_rows.min() == study[case].test_rows
+
+
 def test_precision_and_f1_are_the_class_weighted_means(spark, small_dir):
     table = cases.training_table(read_readings(spark, small_dir))
     tested = cases.fit_and_predict(table, cases.forest_case("month", "all")).where("is_test")
     label, prediction = np.array(tested.select("label", "prediction").collect()).T
     same = label[:, None] == label
     hits, guesses = (same & (label == prediction)).sum(1), (label[:, None] == prediction).sum(1)
-    precision, f1 = np.mean(hits / np.maximum(guesses, 1)), np.mean(2 * hits / (guesses + same.sum(1)))
-    assert diagnostics.forest_accuracy(spark, small_dir).first()[2:] == pytest.approx((precision, f1))
+    scores = diagnostics.forest_accuracy(spark, small_dir).first()
+    assert scores.precision == pytest.approx(np.mean(hits / np.maximum(guesses, 1)))
+    assert scores.f1 == pytest.approx(np.mean(2 * hits / (guesses + same.sum(1))))
 
 
 def test_regression_errors_are_those_of_the_test_predictions(spark, small_dir):
