@@ -6,17 +6,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from tallyloom.plans.catalog import all_queries
+from tallyloom.plans.catalog import TOPICS, all_queries
 from tallyloom.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, topics: Sequence[ModuleType] = TOPICS) -> None:
     """Run the query that the arguments name, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(topics).parse_args(arguments))
     query, master, save, rows = map(options.pop, ("query", "master", "save", "rows"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
@@ -30,12 +31,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(topics: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyloom", description="Run a query on a data folder.")
     commands = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
-    for name, query in all_queries().items():
+    for name, query in all_queries(topics).items():
         about = inspect.getdoc(query)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder with the input tables")
         _add_parameters(command, query)

@@ -17,7 +17,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def metadata_records(lines: DataFrame, key_member: str = KEY_MEMBER) -> DataFrame:
     """The key, annotation and group of every line that is one JSON object with ``key_member``."""
-    return _parse(lines, key_member).where("usable").select("image_key", "annotation", "image_group")
+    usable = _parse(lines, key_member).where("usable")
+    return usable.select("image_key", "annotation", "image_group")
 
 
 def unusable_lines(lines: DataFrame, key_member: str = KEY_MEMBER) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,11 +27,11 @@ _FOOTBALL = (league, matches, passes, players, squads, audits)
 TOPICS = (*_FOOTBALL, sales, images, sensors, models, diagnostics, streams)
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(topics: Sequence[ModuleType] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the topic modules, in the order in which they are written."""
     return {
         name: query
-        for topic in TOPICS
+        for topic in topics
         for name, query in vars(topic).items()
         if inspect.isfunction(query) and inspect.getmodule(query) is topic and name[0] != "_"
     }

@@ -79,8 +79,8 @@ def image_metadata_join(
     spark: SparkSession, data_dir: str, key_member: str = KEY_MEMBER
 ) -> DataFrame:
     """Each described image's pixels per colour, with its annotation and group."""
-    described = _describe(read_bitmaps(spark, data_dir), _metadata_files(spark, data_dir), key_member)
-    histogram = pixels.color_histogram(described)
+    lines = _metadata_files(spark, data_dir)
+    histogram = pixels.color_histogram(_describe(read_bitmaps(spark, data_dir), lines, key_member))
     return histogram.select("origin", "color", "pixels", "image_key", "annotation", "image_group")
 
 

@@ -69,8 +69,9 @@ class PngFolder:
 
     def _file_path(self, origin: Column) -> Column:
         top = unquote(urlsplit(filesystem.qualified(self.spark, self.path)).path)
-        in_uri = F.replace(F.regexp_replace(origin, "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
-        return F.substr(F.url_decode(in_uri), F.lit(len(top) + 2))
+        in_uri = F.regexp_replace(origin, "^[^/]*(//[^/]*)?", "")
+        on_disk = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
+        return F.substr(on_disk, F.lit(len(top) + 2))
 
     def _decode(self, sources: Iterable[tuple[str, int]], files_per_read: int) -> DataFrame:
         """Decode paths that hold so many files each. Every read but the last is stored at once."""

@@ -188,7 +188,7 @@ def test_a_broken_file_is_quarantined_even_if_a_namesake_decodes(spark, tmp_path
     files = {"x/dup.png": png(RGBA, 3), "y/dup.png": b"?", "_z/dup.png": png(RGBA, 2)}
     data_dir = png_files(tmp_path, "folder", files)
     decoded = images.image_folder_load(spark, data_dir, f"{tmp_path}/out")
-    assert sorted(decoded.select("file_name", "width").collect()) == [("dup.png", 2), ("dup.png", 3)]
+    assert sorted(row[:2] for row in decoded.collect()) == [("dup.png", 2), ("dup.png", 3)]
     assert Store(spark, f"{tmp_path}/out/quarantine").read().collect() == [("y/dup.png", "dup.png")]
     streams.stream_image_colors(spark, data_dir, f"{tmp_path}/out")
     assert Store(spark, f"{tmp_path}/out/skipped").read().collect() == [("dup.png", "_z/dup.png")]

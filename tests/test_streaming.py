@@ -76,12 +76,9 @@ def test_plus_minus_resumes_without_crediting_a_goal_twice(deliver, tmp_path):
     assert_same_rows(totals.drop("season").collect(), [(1, 2, 1, 1), (2, 1, 2, -1)])
 
 
-@pytest.mark.parametrize(
-    "query",
-    [streams.stream_match_scores, streams.stream_season_standings, streams.stream_player_plus_minus],
-)
-def test_one_late_goal_rewrites_one_folder(deliver, tmp_path, query):
-    matches = range(12)
+@pytest.mark.parametrize("table", ["match_scores", "season_standings", "player_plus_minus"])
+def test_one_late_goal_rewrites_one_folder(deliver, tmp_path, table):
+    query, matches = getattr(streams, f"stream_{table}"), range(12)
     sheets = [sheet(n, side("A", [64 * n]), side("B", [64 * n + 1])) for n in matches]
     write_tables(tmp_path / "data", match_sheets=sheets)
     goals = [goal(n, match_id=n, competition=f"league-{n % 3}") for n in matches]
@@ -106,9 +103,11 @@ def test_a_batch_that_was_stored_just_before_a_crash_is_not_added_again(deliver,
 
 
 def test_a_single_file_is_replayed_once_and_later_only_its_new_rows(spark, tmp_path):
+    replay_dir = f"{tmp_path}/replay"
+
     def replayed():
-        feeds.table_feed(spark, str(tmp_path), "match_events", ["event_id"], 2, f"{tmp_path}/replay")
-        return sorted(spark.read.parquet(f"{tmp_path}/replay").collect())
+        feeds.table_feed(spark, str(tmp_path), "match_events", ["event_id"], 2, replay_dir)
+        return sorted(spark.read.parquet(replay_dir).collect())
 
     write_tables(tmp_path, match_events=[goal(1), goal(2)])
     assert replayed() == replayed() == [(1,), (2,)]

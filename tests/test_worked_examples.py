@@ -184,7 +184,8 @@ EXPECTED = {
         (2010, 3, "Zed", 1, 0, 0.5, 0.125),
     ],
     "image_metadata_join": [
-        *(("flag.png", *own, "flag", "flag: Finland", "flags") for own in [("White", 3), ("Blue", 1)]),
+        ("flag.png", "White", 3, "flag", "flag: Finland", "flags"),
+        ("flag.png", "Blue", 1, "flag", "flag: Finland", "flags"),
         *(("ball.png", color, 2, "ball", "ball", "activities") for color in ("Red", "None")),
         *(
             ("kite.png", *own, "kite", "kite", "activities")
