@@ -31,7 +31,8 @@ class BloomFilter:
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key isn't. Nothing shuffles."""
         hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(key).alias("hash"))
-        probed = hashed.join(F.broadcast(self.blocks), _block() % self.size == F.col("slot"), "left")
+        own_block = _block() % self.size == F.col("slot")
+        probed = hashed.join(F.broadcast(self.blocks), own_block, "left")
         bits = (F.getbit(F.col(f"lane{lane}"), _bit(lane)) for lane in _LANES)
         present = reduce(Column.bitwiseAND, bits).eqNullSafe(1)
         return probed.where(present).select("row.*"), probed.where(~present).select("row.*")

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyloom.session import temporary_settings
 from tallyloom.sources.scratch import scratch_table
+from tallyloom.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -27,6 +28,11 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Any]
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's corpus: ``doc_id``, ``text``, ``lang``, ``source`` and any other columns."""
+    return spark.read.parquet(table_path(data_dir, "documents"))
+
+
 def whole_text() -> Column:
     """A document's text, with null as empty."""
     return F.coalesce(F.col("text"), F.lit(""))
@@ -37,6 +43,11 @@ def id_order(*tie_breaks: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("missing"), "doc_id", *tie_breaks)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``, which may use it many times or inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and free the shuffle files that made them.
 

@@ -28,12 +28,8 @@ def text_digest() -> Column:
 
 def duplicate_groups(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """Per document: ``keep_id``, ``group_size``, whether it is ``kept``, and ``text_sha256``."""
-    digest = F.col("text_sha256")
-    hashed = stored(
-        docs.select(
-            "doc_id", text_digest().alias("text_sha256"), F.monotonically_increasing_id().alias("row")
-        )
-    )
+    digest, row = F.col("text_sha256"), F.monotonically_increasing_id().alias("row")
+    hashed = stored(docs.select("doc_id", text_digest().alias("text_sha256"), row))
     suspects, unique = filter_of_repeats(hashed, digest, max_blocks).split(hashed, digest)
     groups = suspects.groupBy(digest).agg(
         F.min(id_order("row")).alias("keeper"), F.count("*").alias("group_size")

@@ -181,9 +181,8 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Two nodes have no more in common than what either holds from that shingle on, rarest first.
     ``reach`` is the size of the largest partner for which that would be enough.
     """
-    held = sets.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    held = sets.select("node", "component", size, shingle)
     bridges = held.groupBy("shingle").agg(F.count("*").alias("holders"), _in_several_components())
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     needed = threshold / (1 + threshold)
@@ -215,8 +214,8 @@ def _within_reach() -> Column:
 
 def _likeliest_partners(prefixes: DataFrame) -> DataFrame:
     """Each node with the holder that has the least text of its own, for each prefix shingle."""
-    slack = F.col("other_reach") / F.col("other_size")
-    best = _as_partners(prefixes).groupBy("shingle").agg(F.max_by(F.struct("*"), slack).alias("row"))
+    likeliest = F.max_by(F.struct("*"), F.col("other_reach") / F.col("other_size"))
+    best = _as_partners(prefixes).groupBy("shingle").agg(likeliest.alias("row"))
     pairs = prefixes.join(best.select("row.*"), "shingle").where(_within_reach())
     return pairs.select("node", "other").distinct()
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe, kneser_ney, perplexity, warc
-from tallyloom.llm.corpus import stored
+from tallyloom.llm.corpus import read_documents, stored
 from tallyloom.llm.exact_dedup import duplicate_groups
 from tallyloom.llm.mixing import Mix, mix_report
 from tallyloom.llm.near_dedup import near_duplicate_groups
@@ -29,11 +29,6 @@ def _rotating_weights(sources: Sequence[str | None]) -> list[int]:
 TRAINING_MIX = Mix(_rotating_weights, total_ratio=1.5, max_epochs=2)
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and any other columns."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
-
-
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 512
 ) -> DataFrame:

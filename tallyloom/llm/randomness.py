@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.llm.corpus import let
+
 # The alphabets of common key encodings in the order of their values, narrowest first.
 ENCODINGS = {
     "hex": digits + "abcdef",
@@ -32,11 +33,6 @@ _WORST_GRADE = 300
 _MEDIAN_GRADE = 3
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``, which may use it many times or inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def encoding_of(token: Column) -> Column:
     """The token's encoding: its ``name``, ``alphabet`` and what the runs test expects of it.
 

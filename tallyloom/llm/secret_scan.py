@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import stored, whole_text
-from tallyloom.llm.randomness import encoding_of, grade_limits, grade_of, let, stratum_of
+from tallyloom.llm.corpus import let, stored, whole_text
+from tallyloom.llm.randomness import encoding_of, grade_limits, grade_of, stratum_of
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")

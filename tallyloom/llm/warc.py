@@ -17,7 +17,7 @@ from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any
 
-import pyarrow.fs
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ from tallyloom.llm.warc_format import (
 )
 from tallyloom.operators.joins import join_groups, union_all
 from tallyloom.session import shuffle_partitions
-from tallyloom.sources.filesystem import make_folder, qualified
+from tallyloom.sources.filesystem import make_folder, qualified, storage
 
 Entry = dict[str, Any]
 
@@ -59,7 +59,7 @@ def write_archives(
     namespace = uuid.uuid4()
 
     def write(batches: Batches) -> Iterator[Columns]:
-        store, path = pyarrow.fs.FileSystem.from_uri(archives)
+        store, path = storage(archives)
         for first in batches:
             name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
             with store.open_output_stream(f"{path}/{name}", None, buffer_size=1 << 20) as file:
@@ -95,7 +95,7 @@ def read_records(
     archives = qualified(spark, f"{folder}/archives")
 
     def read(batches: Batches) -> Iterator[Columns]:
-        store, path = pyarrow.fs.FileSystem.from_uri(archives)
+        store, path = storage(archives)
         entries = chain.from_iterable(batch.to_pylist() for batch in batches)
         for name, wanted in groupby(entries, itemgetter("file")):
             with store.open_input_file(f"{path}/{name}") as file:
@@ -209,7 +209,7 @@ def _describe(fields: Entry, url: str | None) -> tuple:
     )
 
 
-def _read_range(file: pyarrow.NativeFile, entries: list[Entry]) -> Iterator[tuple]:
+def _read_range(file: pa.NativeFile, entries: list[Entry]) -> Iterator[tuple]:
     start = entries[0]["offset"]
     data = file.read_at(_end(entries[-1]) - start, start)
     for entry in entries:

@@ -34,7 +34,8 @@ def format_record(fields: Mapping[str, object], payload_bytes: int, payload: byt
         b"Content-Length: %d\r\n\r\n%b" % (payload_bytes, payload)
     )
     content = {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **content}.items() if value is not None]
+    header = {**fields, **content}
+    lines = [f"{name}: {value}" for name, value in header.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return gzip.compress(head + _BLANK_LINE + block + _BLANK_LINE, compresslevel=3, mtime=0)
 

@@ -64,7 +64,7 @@ class KneserNey:
                 self.counts[order][gram[1:]] += count if gram[1] == self.START else 1
         self.size = len({word for text in texts for word in words_of(text)}) + 2
         self.discounts = {
-            order: (0, *discounts(Counter(counts.values()))) for order, counts in self.counts.items()
+            order: (0, *discounts(Counter(own.values()))) for order, own in self.counts.items()
         }
         self.totals, self.freed = Counter(), defaultdict(float)
         for order, counts in self.counts.items():

@@ -35,10 +35,14 @@ def test_the_textbook_model_is_a_distribution():
 def test_perplexities_equal_the_textbook_however_the_model_is_sharded(spark):
     model = kneser_ney.train(documents(spark, numbered(TRUSTED)))
     textbook, docs = KneserNey(TRUSTED, kneser_ney.discounts), documents(spark, ROWS)
-    expected = [(row[0], row[2], len(words_of(row[1])), textbook.perplexity(row[1])) for row in ROWS]
+    expected = [
+        (doc_id, lang, len(words_of(text)), textbook.perplexity(text))
+        for doc_id, text, lang, _ in ROWS
+    ]
     whole, sharded = (perplexity.score(docs, model, size).collect() for size in (10**6, 700))
     assert_same_rows(whole, sharded)
-    for own, other in zip(sorted(map(tuple, whole), key=repr), sorted(expected, key=repr), strict=True):
+    found = sorted(map(tuple, whole), key=repr)
+    for own, other in zip(found, sorted(expected, key=repr), strict=True):
         assert own == (*other[:3], pytest.approx(other[3], rel=1e-5))
 
 
@@ -57,7 +61,7 @@ def test_each_language_has_its_own_threshold(spark):
         (12, "en", 0, 1.0),
         (13, "fr", 0, 1.0),
     ]
-    scores = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, perplexity double")
+    scores = spark.createDataFrame(rows, ["doc_id", "lang", "n_words", "perplexity"])
     judged = perplexity.keep_fluent(scores, 0.5).orderBy("doc_id").collect()
     assert [row.doc_id for row in judged if row.kept] == [1, 2, 5, 6, 9, 10, 11]
     assert [judged[at].threshold for at in (0, 4)] == pytest.approx([20, 6000], rel=0.001)

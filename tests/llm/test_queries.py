@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tallyloom.cli import main
 from tallyloom.llm import queries
 from tests.compare import assert_matches_sql, sql_of
+from tests.faults import losing_work
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, numbered, prose, surviving
 
 COLUMNS = {
@@ -108,3 +110,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert set(mixed) <= set(near) and max(mixed.values()) == 2
     decoded = bag(tables[-1].select("doc_id", "decoded_sha256"))
     assert decoded == bag((row[0], sha256(row[1])) for row in mixed.elements())
+
+
+@pytest.mark.parametrize("name", ["warc_round_trip", "bpe_round_trip", "source_mix"])
+def test_lost_work_is_redone_with_the_same_result(spark, small_dir, name):
+    query = getattr(queries, name)
+    undisturbed = bag(query(spark, small_dir))
+    with losing_work(spark):
+        assert bag(query(spark, small_dir)) == undisturbed
+
+
+def test_the_command_line_lists_the_queries(capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"], [queries])
+    listed = capsys.readouterr().out.split()
+    assert all(query.__name__ in listed for query in COLUMNS if query is not corpus_pipeline.run)

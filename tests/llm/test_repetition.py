@@ -53,8 +53,10 @@ def test_the_longest_repeat_from_each_position(symbols):
 
 def test_counts_and_verdicts_equal_brute_force(spark):
     docs, expected = documents(spark, ROWS), [expected_row(row[0], row[1] or "") for row in ROWS]
-    assert bag(repetition_report(docs).drop("n_maximal_repeats", "covered_fraction")) == bag(expected)
-    assert surviving(drop_repetitive(docs), docs) == bag(compress(ROWS, (row[7] for row in expected)))
+    report = repetition_report(docs).drop("n_maximal_repeats", "covered_fraction")
+    assert bag(report) == bag(expected)
+    kept = compress(ROWS, (row[7] for row in expected))
+    assert surviving(drop_repetitive(docs), docs) == bag(kept)
 
 
 def test_maximal_repeats_catch_what_fixed_windows_miss(spark):

@@ -11,11 +11,8 @@ from tallyloom.llm import randomness
 from tallyloom.llm.secret_scan import PATTERN_KINDS, find_secrets
 from tests.llm.corpora import ODD_ROWS, bag, documents, numbered
 
-RULES = [
-    (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    (r"AKIA[A-Z0-9]+", 0, 20),
-    (r"[0-9a-f]+", 0, 24),
-]
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = [(ASSIGN, 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24)]
 _FRAGMENTS = [
     *("token", "PassWord", "api_key", "APIKEY", "ſecret", "token=", "secret: "),
     *("=", ":", " ", "'", '"', "\n", "😀", "é", "abc", "AKIA", "TESTONLY", "0123456789ab"),
@@ -34,7 +31,8 @@ def pattern_spans(text):
 
 def test_pattern_spans_equal_pythons(spark):
     texts = ["".join(random.Random(seed).choices(_FRAGMENTS, k=200)) for seed in range(150)]
-    rows = ODD_ROWS + numbered([*texts, "AKIA" + "X" * 15, "AKIA" + "X" * 16, "token=abcdef " * 5000])
+    texts += ["AKIA" + "X" * 15, "AKIA" + "X" * 16, "token=abcdef " * 5000]
+    rows = ODD_ROWS + numbered(texts)
     found = [
         (row.doc_id, tuple(tuple(span) for span in row.secrets if span.kind != "random"))
         for row in find_secrets(documents(spark, rows)).collect()
@@ -62,13 +60,13 @@ def test_random_tokens_are_added_and_written_ones_are_not(spark):
 
 
 def test_the_three_tests_on_a_token_worked_by_hand(spark):
-    token = F.col("token")
+    token, encoding = F.col("token"), F.col("encoding")
     tests = (randomness.uniformity_p, randomness.runs_p, randomness.serial_p)
     tokens = spark.createDataFrame([("0123456789abcdef0123",)], "token string")
     tokens = tokens.withColumn("encoding", randomness.encoding_of(token))
-    uniform, runs, serial = tokens.select(*(test(token, F.col("encoding")) for test in tests)).first()
+    uniform, runs, serial = tokens.select(*(test(token, encoding) for test in tests)).first()
     # Chi-squared is 2.4 on 15 degrees of freedom. The class changes twice where 8.906 changes are
-    # expected, with variance 5.259. The lagged products add up to 329.25, with variance 19 * 21.25².
+    # expected, with variance 5.259. The lagged products sum to 329.25, with variance 19 * 21.25².
     assert uniform == pytest.approx(0.9999, abs=0.003)
     assert runs == pytest.approx(math.erfc(6.906 / math.sqrt(2 * 5.259)), rel=0.005)
     assert serial == pytest.approx(math.erfc(329.25 / 21.25 / math.sqrt(2 * 19)), rel=0.005)

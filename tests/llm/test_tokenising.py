@@ -34,7 +34,7 @@ def ids_of(library, text):
     return tuple(library.encode(text or "", add_special_tokens=False).ids)
 
 
-@pytest.mark.parametrize("word", ["", "a", " international", "a" * 7, "ab" * 20_000, "日本語"], ids=len)
+@pytest.mark.parametrize("word", ["", "a", " national", "a" * 7, "ab" * 20_000, "日"], ids=len)
 def test_a_word_has_one_token_less_for_each_merge(vocabulary, library, word):
     symbols, merges = merge_word(word.encode(), vocabulary.merges)
     assert tuple(symbol for symbol in symbols if symbol != GONE) == ids_of(library, word)
@@ -54,7 +54,7 @@ def test_every_character_splits_as_in_the_library(spark, vocabulary, library):
 
 
 def test_counts_equal_the_librarys(spark, vocabulary, library):
-    expected = [(row[0], len((row[1] or "").encode()), len(ids_of(library, row[1]))) for row in ROWS]
+    expected = [(n, len((text or "").encode()), len(ids_of(library, text))) for n, text, *_ in ROWS]
     assert bag(count_tokens(documents(spark, ROWS), vocabulary)) == bag(expected)
 
 

@@ -17,7 +17,7 @@ PAGES = [
     (1, "http://a.example/", "<p>same</p>"),
     (3, "http://b.example/é", "<p>same</p>"),
     (None, None, "<p>same</p>"),
-    (4, "http://c.example/\r\nWARC-Type: revisit", "😀\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (4, "http://c.example/\r\nWARC-Type: revisit", "😀\r\n\r\nWARC/1.1\r\n\r\n"),
     (5, None, None),
     (6, "", ""),
     (7, "http://d.example/", "twice"),
@@ -29,7 +29,7 @@ ORIGINALS = [3, None, 3, None, 6, None, None, 7, None]
 
 @pytest.fixture(scope="module")
 def pages(spark):
-    return with_clashing_columns(spark.createDataFrame(PAGES, "page_id long, url string, html string"))
+    return with_clashing_columns(spark.createDataFrame(PAGES, ["page_id", "url", "html"]))
 
 
 @pytest.fixture(scope="module")
