@@ -27,13 +27,17 @@ from tallyloom.operators.joins import join_groups
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _LONGEST_FREQUENT_WORD = 32
+_KEYS_PER_ROW = 8
 _HOLE = -1
 
 Lists = tuple[np.ndarray, np.ndarray]
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = 250_000, sample_docs: int = 20_000
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    frequent_words: int = 250_000,
+    sample_docs: int = 20_000,
 ) -> DataFrame:
     """Per document: its token ``ids``, with no special tokens added; none for a null text.
 
@@ -56,9 +60,7 @@ def encode(
     rare_ids = F.flatten(F.transform(in_order, lambda word: F.array_append(word.ids, _HOLE)))
     fillings = stored(rare.groupBy(*_DOCUMENT).agg(rare_ids.alias("rare")))
 
-    known = _spread(texts, words, "word", F.struct(*_DOCUMENT)).join(frequent, "word", "left")
-    hole = F.when(F.isnotnull("word"), F.lit([_HOLE]))
-    known = known.select("head", "position", F.coalesce("ids", hole, F.array()).alias("part"))
+    known = _look_up(texts, F.struct(*_DOCUMENT), words, frequent, missing=[_HOLE])
     with_holes = map_batches(known, _pack_documents, "doc_id long, text_hash long, packed binary")
     whole = join_groups(with_holes, fillings, _DOCUMENT, "left")
     whole = whole.select("doc_id", "packed", F.coalesce("rare", F.array()).alias("rare"))
@@ -73,11 +75,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     pieces = small_table(encoded.sparkSession, [*vocabulary.pieces.items()], "id int, piece binary")
     others = F.struct("*").withField("text", F.lit("")).dropFields("ids")
-    spelled = (
-        _spread(encoded, F.col("ids"), "id", others)
-        .join(pieces, "id", "left")
-        .select("head", "position", F.coalesce("piece", F.lit(b"")).alias("part"))
-    )
+    spelled = _look_up(encoded, others, F.col("ids"), pieces, missing=b"")
     schema = f"{spelled.select('head').schema.toDDL()}, text string"
     row = F.col("head").withField("text", F.col("text")).alias("row")
     return map_batches(spelled, _spell_documents, schema).select(row).select("row.*")
@@ -132,20 +130,39 @@ def _with_ids(words: DataFrame, vocabulary: Vocabulary, *carried: str) -> DataFr
     return map_batches(words, encode_words, schema)
 
 
-def _spread(rows: DataFrame, items: Column, name: str, head: Column) -> DataFrame:
-    """A row per item, and one for an empty list. Only a list's first row carries the ``head``."""
-    spread = rows.select(head.alias("head"), items.alias("items"))
-    spread = spread.select("head", F.posexplode_outer("items").alias("position", name))
-    position = F.zeroifnull("position")
-    return spread.select(
-        F.when(position == 0, F.col("head")).alias("head"), position.alias("position"), name
+def _look_up(
+    rows: DataFrame, head: Column, keys: Column, table: DataFrame, missing: bytes | list[int]
+) -> DataFrame:
+    """Join each element of the list ``keys`` with a broadcast table of keys and values.
+
+    A list becomes rows with a ``position`` and a ``part``, the values of eight keys end to end;
+    a row per key would cost more to hand to Python than to join. A list's first row, which even an
+    empty list has, carries its ``head``.
+    """
+    keys_of_row, lanes = F.col("keys"), range(_KEYS_PER_ROW)
+    last = F.greatest(F.size(keys_of_row) - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last, F.lit(_KEYS_PER_ROW))
+    spread = (
+        rows.select(head.alias("head"), keys.alias("keys"))
+        .select("*", F.posexplode(starts).alias("position", "start"))
+        .select(
+            F.when(F.col("position") == 0, F.col("head")).alias("head"),
+            "position",
+            *(F.get(keys_of_row, F.col("start") + lane).alias(f"key{lane}") for lane in lanes),
+        )
     )
+    values = []
+    for key, value in ((f"key{lane}", f"value{lane}") for lane in lanes):
+        spread = spread.join(table.toDF(key, value), key, "left")
+        absent = F.when(F.isnotnull(key), F.lit(missing)).otherwise(F.lit(missing[:0]))
+        values.append(F.coalesce(value, absent))
+    return spread.select("head", "position", F.concat(*values).alias("part"))
 
 
 def _gather(
     batches: Batches, read_parts: Callable[[pa.Array], Lists]
 ) -> Iterator[tuple[pa.StructArray, list[np.ndarray]]]:
-    """Undo ``_spread``: the heads of whole lists, and each list's parts joined in order.
+    """After ``_look_up``: the heads of whole lists, and each list's parts joined in order.
 
     A broadcast join leaves rows in their order, which saves a shuffle; the positions confirm it.
     """
