@@ -9,8 +9,9 @@ window of ``window`` bytes holds at least one whole phrase.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import xxhash
@@ -59,6 +60,18 @@ class Phrasing:
         last = np.searchsorted(cuts, cuts[:-1] + (self.window - self.context))
         return (np.minimum(last, len(cuts) - 1) - np.arange(len(last))).astype(np.int32)
 
+    def surroundings(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each phrase, the span of all windows in which it is the first whole one."""
+        return np.append(np.int32(0), cuts[:-2] + 1), cuts[:-1] + self.window
+
+    def echoes(self, text: bytes, cuts: np.ndarray, names: np.ndarray) -> np.ndarray:
+        """Whether each phrase has stood in the same surroundings twice before in this text."""
+        if len(set(names.tolist())) > len(names) - 2:
+            return np.zeros(len(names), bool)
+        spans = zip(*(bounds.tolist() for bounds in self.surroundings(cuts)))
+        seen = defaultdict(count)
+        return np.array([next(seen[text[start:end]]) >= 2 for start, end in spans])
+
 
 def unite(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The union of half-open spans as sorted bounds: start, end, start, end and so on."""

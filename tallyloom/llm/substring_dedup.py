@@ -4,7 +4,8 @@ A byte goes if a string of ``min_bytes`` bytes covers it that also starts anywhe
 document or another. All occurrences go, overlaps count, and no match crosses documents.
 
 1. Each distinct text is cut into phrases, the symbols of the suffix array (see ``phrases``).
-   A phrase that occurs only once ends every match, so it's left out of the sort.
+   A phrase that occurs only once ends every match, so it's left out of the sort. So are the
+   third and later turns of a text that keeps repeating itself; they go with the first two.
 2. The suffixes are sorted by the difference-cover algorithm (see ``difference_cover``).
 3. The prefixes of adjacent suffixes give the longest repeat from each phrase on. Those of
    ``min_bytes`` are removed.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import flatten
 from tallyloom.llm.bloom import filter_of_keys
-from tallyloom.llm.corpus import Batches, Columns, map_batches, stored, whole_text
+from tallyloom.llm.corpus import Batches, Columns, let, map_batches, stored, whole_text
 from tallyloom.llm.difference_cover import suffix_array
 from tallyloom.llm.phrases import Phrasing, unite
 from tallyloom.operators.joins import join_groups, union_all
@@ -34,18 +35,18 @@ from tallyloom.operators.joins import join_groups, union_all
 _RANKS_PER_BLOCK = 256
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, depth: int = 27) -> DataFrame:
     """Per document: ``n_bytes``, the maximal removed ``spans``, and the bytes that are ``kept``.
 
     Spans have a ``start`` and an exclusive ``end`` in UTF-8 bytes. They may cut a character, so
-    ``kept`` is binary.
+    ``kept`` is binary. Suffixes are sorted by their first ``depth`` phrases, where a window has
+    about five; the rare windows of more are left to step 4, so the result doesn't depend on it.
     """
     phrasing = Phrasing(min_bytes)
     data = whole_text().cast("binary")
     texts = docs.select("doc_id", data.alias("data"), F.unhex(F.sha2(data, 256)).alias("digest"))
 
-    strings = stored(_parse(texts, phrasing))
-    depth = strings.agg(F.max(F.array_max("widths"))).first()[0] or 1
+    strings = stored(_parse(texts, phrasing, depth))
     suffixes = suffix_array(stored(_shared_phrases(strings)), depth)
     repeats = stored(_repeats(strings, _common_prefixes(strings, suffixes), phrasing))
     removals = stored(_settle_edges(texts, repeats, min_bytes))
@@ -55,20 +56,32 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return _cut(union_all([untouched, suspects.join(removals, "digest", "left")]))
 
 
-def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """A numbered ``string`` of phrases for each distinct text that can hold a repeat."""
+def _parse(texts: DataFrame, phrasing: Phrasing, depth: int) -> DataFrame:
+    """A numbered ``string`` of phrases for each distinct text that can hold a repeat.
 
-    def parse(batches: Batches) -> Iterator[Columns]:
+    ``echoes`` bounds its later turns. Their phrases have the width 0, unless another's suffix
+    reaches them.
+    """
+
+    def parse(text: bytes) -> tuple:
+        cuts = phrasing.cuts(text)
+        names, widths = phrasing.names(text, cuts), np.minimum(phrasing.widths(cuts), depth)
+        echo, positions = phrasing.echoes(text, cuts, names), np.arange(len(names))
+        if not echo.any():
+            return len(text), cuts, names, widths, None
+        reached = np.maximum.accumulate(positions + widths * ~echo) > positions
+        echoes = unite(*(bounds[echo] for bounds in phrasing.surroundings(cuts)))
+        return len(text), cuts, names, widths * reached, echoes
+
+    def parse_all(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            data = batch["data"].to_pylist()
-            cuts = list(map(phrasing.cuts, data))
-            names, widths = map(phrasing.names, data, cuts), map(phrasing.widths, cuts)
-            yield batch["digest"], list(map(len, data)), cuts, list(names), list(widths)
+            yield batch["digest"], *zip(*map(parse, batch["data"].to_pylist()))
 
     parsed = map_batches(
         texts.where(F.length("data") >= phrasing.window).select("digest", "data"),
-        parse,
-        "digest binary, size int, cuts array<int>, names array<long>, widths array<int>",
+        parse_all,
+        "digest binary, size int, cuts array<int>, names array<long>, widths array<int>, "
+        "echoes array<int>",
     )
     same_for_copies = (F.first(name).alias(name) for name in parsed.columns[1:])
     return (
@@ -79,7 +92,8 @@ def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 
 
 def _shared_phrases(strings: DataFrame) -> DataFrame:
-    phrases = strings.select("string", F.posexplode("names").alias("position", "symbol"))
+    phrases = strings.select("string", "widths", F.posexplode("names").alias("position", "symbol"))
+    phrases = phrases.where(F.col("widths")[F.col("position")] > 0).drop("widths")
     shared = phrases.groupBy("symbol").count().where(F.col("count") > 1)
     return join_groups(phrases, shared, ["symbol"], "semi")
 
@@ -90,19 +104,19 @@ def _common_prefixes(strings: DataFrame, suffixes: DataFrame) -> DataFrame:
     The suffix array is read in blocks of ranks, each with the last suffix before it and the first
     after it.
     """
-    ranks = suffixes.groupBy("string").agg(F.collect_list(F.struct("position", "rank")).alias("own"))
     prefix = F.slice("names", F.col("position") + 1, F.col("widths")[F.col("position")])
     blocks = [F.expr(f"(rank + {step}) div {_RANKS_PER_BLOCK}") for step in (0, -1, 1)]
     in_order = Window.partitionBy("block").orderBy("rank")
     return (
-        ranks.join(strings, "string")
-        .select("string", "names", "widths", F.inline("own"))
+        _as_lists(suffixes, "position", "rank")
+        .join(strings, "string")
+        .select("string", "names", "widths", F.inline(F.arrays_zip("position", "rank")))
         .select("string", "position", "rank", prefix.alias("prefix"))
         .withColumn("block", F.explode(F.sequence(blocks[1], blocks[2])))
         .withColumn("above", F.lag("prefix").over(in_order))
         .withColumn("below", F.lead("prefix").over(in_order))
         .where(F.col("block") == blocks[0])
-        .select("string", "position", F.greatest(_common("above"), _common("below")).alias("common"))
+        .withColumn("common", F.greatest(_common("above"), _common("below")))
     )
 
 
@@ -120,25 +134,25 @@ def _repeats(strings: DataFrame, prefixes: DataFrame, phrasing: Phrasing) -> Dat
     window = phrasing.window
 
     def classify(size: int, copied: bool, *lists: np.ndarray) -> tuple[np.ndarray, ...]:
-        cuts, names, positions, common = lists
+        cuts, names, widths, echoes, positions, common = lists
         ends = np.append(cuts + phrasing.context, np.int32(size + 1))
         starts, matched = cuts[positions], ends[positions + common]
-        sure = matched - starts >= window
-        bounds = np.array([0, size], np.int32) if copied else unite(starts[sure], matched[sure])
-        low = np.where(positions > 0, cuts[positions - 1] + 1, 0)
-        high = np.minimum(starts, ends[positions + common + 1] - 1 - window)
+        sure, known = matched - starts >= window, [0, size] if copied else echoes
+        bounds = unite(np.append(known[::2], starts[sure]), np.append(known[1::2], matched[sure]))
+        furthest = np.where(common < widths[positions], ends[positions + common + 1] - 1, size)
+        low, high = phrasing.surroundings(cuts)[0][positions], np.minimum(starts, furthest - window)
         entered = np.searchsorted(bounds, low, "right")
         is_open = (entered % 2 == 0) | (np.searchsorted(bounds, high + window) != entered)
         return bounds, *(column[low <= high] for column in (names[positions], low, high, is_open))
 
     def classify_all(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            lists = _lists(batch, "cuts", "names", "position", "common")
+            lists = _lists(batch, "cuts", "names", "widths", "echoes", "position", "common")
             rows = map(classify, batch["size"].to_pylist(), batch["copied"].to_pylist(), *lists)
             yield batch["string"], batch["digest"], *zip(*rows)
 
     matches = _as_lists(prefixes, "position", "common")
-    affected = strings.drop("widths").join(matches, "string", "left")
+    affected = strings.join(matches, "string", "left")
     return map_batches(
         affected.where(F.col("copied") | F.isnotnull("position")),
         classify_all,
@@ -156,14 +170,16 @@ def _settle_edges(texts: DataFrame, repeats: DataFrame, window: int) -> DataFram
     checked = stored(_as_lists(in_doubt, "phrase", "low", "high", keys=("string", "digest")))
     lone = _as_lists(_lone_windows(texts, checked, window), "start")
 
-    def widen(bounds: np.ndarray, low: np.ndarray, high: np.ndarray, lone: np.ndarray) -> np.ndarray:
+    def widen(*lists: np.ndarray) -> np.ndarray:
+        bounds, low, high, lone = lists
         tested = np.concatenate([low[:0], *map(np.arange, low, high + 1)])
         starts = np.setdiff1d(tested, lone, assume_unique=True)
         return unite(np.append(bounds[::2], starts), np.append(bounds[1::2], starts + window))
 
     def widen_all(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield batch["digest"], list(map(widen, *_lists(batch, "bounds", "low", "high", "start")))
+            lists = _lists(batch, "bounds", "low", "high", "start")
+            yield batch["digest"], list(map(widen, *lists))
 
     evidence = (
         repeats.select("string", "digest", "bounds")
@@ -188,7 +204,7 @@ def _lone_windows(texts: DataFrame, checked: DataFrame, window: int) -> DataFram
         .hint("rebalance", "phrase")
         .withColumn("start", F.explode(F.sequence("low", "high")))
         .groupBy(F.col("phrase"), F.xxhash64(content))
-        .agg(F.count("*").alias("n"), F.min("string").alias("string"), F.min("start").alias("start"))
+        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("string", "start")))
         .where(F.col("n") == 1)
     )
 
@@ -196,12 +212,17 @@ def _lone_windows(texts: DataFrame, checked: DataFrame, window: int) -> DataFram
 def _cut(texts: DataFrame) -> DataFrame:
     bounds = F.coalesce("bounds", F.array())
     gaps = _paired(F.concat(F.array(F.lit(0)), bounds, F.array(F.length("data"))))
-    pieces = F.transform(gaps, lambda gap: F.substring("data", gap.start + 1, gap.end - gap.start))
+
+    def remainder(data: Column) -> Column:
+        pieces = F.transform(gaps, lambda gap: F.substr(data, gap.start + 1, gap.end - gap.start))
+        # Only strings can be joined; the casts leave the bytes as they are.
+        return F.array_join(pieces.cast("array<string>"), "").cast("binary")
+
     return texts.select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         _paired(bounds).alias("spans"),
-        F.aggregate(pieces, F.lit(b""), lambda kept, piece: F.concat(kept, piece)).alias("kept"),
+        let(F.col("data"), remainder).alias("kept"),
     )
 
 

@@ -1,7 +1,9 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
 import hashlib
+import re
 from collections import Counter
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ import pytest
 import corpus_pipeline
 from tallyloom.cli import main
 from tallyloom.llm import queries
+from tallyloom.sources.scratch import scratch_table
 from tests.compare import assert_matches_sql, sql_of
 from tests.faults import losing_work
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, numbered, prose, surviving
@@ -125,3 +128,12 @@ def test_the_command_line_lists_the_queries(capsys):
         main(["--help"], [queries])
     listed = capsys.readouterr().out.split()
     assert all(query.__name__ in listed for query in COLUMNS if query is not corpus_pipeline.run)
+
+
+@pytest.mark.parametrize("name", ["secret_spans", "exact_duplicates"])
+def test_native_operators_run_no_python(spark, small_dir, capsys, name):
+    with mock.patch("tallyloom.llm.corpus.scratch_table", wraps=scratch_table) as stored:
+        result = getattr(queries, name)(spark, small_dir)
+    for step in [*(call.args[0] for call in stored.call_args_list), result]:
+        step.explain()
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm import randomness
+from tallyloom.llm.corpus import let
 from tallyloom.llm.secret_scan import PATTERN_KINDS, find_secrets
 from tests.llm.corpora import ODD_ROWS, bag, documents, numbered
 
@@ -78,3 +79,19 @@ def test_a_stratum_full_of_written_tokens_gets_a_stricter_limit(spark):
     rows = [(name, grade) for name, grades in strata.items() for grade in grades]
     tokens = spark.createDataFrame(rows, "stratum string, grade int")
     assert randomness.grade_limits(tokens, 0.01, 0.05) == {"keys and a word": 50, "words": 15}
+
+
+def test_p_values_of_random_tokens_are_about_uniform(spark):
+    dice, token = random.Random(1), F.col("text")
+    cases = [("hex", 20), ("hex", 40), ("base32", 26), ("base62", 20), ("base64", 44)]
+    rows = [
+        (0, "".join(dice.choices(randomness.ENCODINGS[name], k=length)), None, f"{name} {length}")
+        for name, length in cases
+        for _ in range(1500)
+    ]
+    grade = let(randomness.encoding_of(token), lambda coded: randomness.grade_of(token, coded))
+    grades = documents(spark, rows).select("source", grade.alias("grade")).toPandas()
+    above_half = (grades.grade < 3).groupby(grades.source).mean()
+    below_one_percent = (grades.grade >= 20).groupby(grades.source).mean()
+    assert above_half.between(0.45, 0.57).all(), above_half
+    assert (below_one_percent < 0.025).all(), below_one_percent
