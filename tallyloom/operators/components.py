@@ -3,70 +3,76 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import join_groups
 from tallyloom.operators.tasks import send_with_tasks
 from tallyloom.sources.scratch import scratch_table
 
 send_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_batches: int = 50) -> DataFrame:
     """Label each ``node`` of the undirected ``(source, target)`` edges with its ``component``.
 
     The label is an arbitrary node of the component. Give a lone node an edge to itself.
 
-    Each level merges the nodes that are connected within one Arrow batch of edges under a root.
-    A node that got different roots in different batches links those roots, and these links are the
-    next level's graph. A task never holds more than a batch, whatever the size of a component or
-    the degree of a node, and even a long chain takes a logarithmic number of levels.
+    Each level merges the nodes that are connected within one chunk of edges, so many Arrow batches,
+    under a root: the node of the least hash. A node that got different roots in different chunks
+    links them to the least, and these links are the next level's graph. A task never holds more
+    than a chunk, whatever the size of a component or the degree of a node. A star takes two levels,
+    and a long chain a logarithmic number.
     """
     levels: list[DataFrame] = []
     while True:
-        roots = scratch_table(_roots_per_batch(edges, seed=len(levels)))
-        leaders = roots.groupBy("node").agg(
-            F.min("root").alias("leader"), F.max("root").alias("last")
+        roots = scratch_table(_roots_per_chunk(edges, chunk_batches))
+        leaders = scratch_table(
+            roots.groupBy("node").agg(
+                F.min_by("root", F.xxhash64("root")).alias("leader"),
+                (F.min("root") != F.max("root")).alias("disputed"),
+            )
         )
-        levels.append(leaders.drop("last"))
-        disputed = leaders.where(F.col("leader") != F.col("last"))
+        levels.append(leaders.drop("disputed"))
+        disputed = leaders.where("disputed")
         if disputed.isEmpty():
             break
         edges = (
-            join_groups(roots, disputed, ["node"])
+            roots.join(disputed, "node")
             .where(F.col("root") != F.col("leader"))
             .select(F.col("root").alias("source"), F.col("leader").alias("target"))
         )
 
     labels = levels.pop().withColumnRenamed("leader", "component")
     for level in reversed(levels):
-        led = join_groups(level, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        led = level.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = led.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
-def _roots_per_batch(edges: DataFrame, seed: int) -> DataFrame:
-    """Bring each node's edges together, in an order that differs by level, and merge batches."""
+def _roots_per_chunk(edges: DataFrame, chunk_batches: int) -> DataFrame:
+    """Bring each node's edges together, unless they are too many for a task, and merge chunks."""
     forward = F.struct("source", "target")
     backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     node_type = edges.schema["source"].dataType.simpleString()
+    merge = partial(_merge_chunks, chunk_batches=chunk_batches)
     return (
         edges.select(F.inline(F.array(forward, backward)))
-        .distinct()
         .hint("rebalance", "source")
-        .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
+        .withColumns({f"{end}_rank": F.xxhash64(end) for end in ("source", "target")})
         .sortWithinPartitions("source_rank")
-        .mapInPandas(_merge_batches, f"node {node_type}, root {node_type}")
+        .mapInPandas(merge, f"node {node_type}, root {node_type}")
     )
 
 
-def _merge_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within each batch, map every node to the lowest-ranked node that it is connected to."""
-    for edges in batches:
+def _merge_chunks(batches: Iterator[pd.DataFrame], chunk_batches: int) -> Iterator[pd.DataFrame]:
+    """Within each chunk, map every node to the lowest-ranked node that it is connected to."""
+    while chunk := list(islice(batches, chunk_batches)):
+        edges = pd.concat(chunk)
         ends = np.concatenate([edges["source"], edges["target"]])
         ranks = np.concatenate([edges["source_rank"], edges["target_rank"]])
         nodes = pd.Index(pd.unique(ends[np.argsort(ranks)]))

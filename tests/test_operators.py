@@ -123,7 +123,8 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, configure, batch_ro
     chain = random.Random(2).sample(range(300), 300)
     star = [(1000, leaf) for leaf in range(1001, 1100)]
     edges = [*zip(chain, chain[1:]), *star, *star, (-1, -1), (2**60, 2**60 + 1)]
-    labels = connected_components(spark.createDataFrame(edges, "source long, target long"))
+    graph = spark.createDataFrame(edges, "source long, target long")
+    labels = connected_components(graph, chunk_batches=1)
     members = defaultdict(list)
     for node, component in labels.collect():
         members[component].append(node)
