@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import offsets_of
+from tallyloom.llm.bloom import filter_of_repeats
 from tallyloom.llm.corpus import (
     WORD,
     Batches,
@@ -81,13 +82,15 @@ def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: a row per copy taken, with all columns, in one partition per shard.
 
-    Rows that agree in id, source and text stand in for each other.
+    Rows that agree in id, source and text stand in for each other. Only they are shuffled to pick
+    one; any other text moves once to meet its copies and once to their shards.
     """
-    _, copies, shards = _deal(docs, mix)
-    identity = ["lot", "doc_id"]
+    streams, copies, shards = _deal(docs, mix)
+    identity, lot = ["lot", "doc_id"], F.col("lot")
     originals = docs.select(_lot(mix.seed).alias("lot"), "doc_id", F.struct("*").alias("document"))
+    repeated, single = filter_of_repeats(streams, lot).split(originals, lot)
     return (
-        join_groups(copies, originals.dropDuplicates(identity), identity)
+        join_groups(copies, single.union(repeated.dropDuplicates(identity)), identity)
         .repartitionById(shards, "shard")
         .sortWithinPartitions("turn", "lot")
         .select("document.*")
