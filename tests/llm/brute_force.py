@@ -5,6 +5,9 @@ from collections import Counter, defaultdict
 from itertools import combinations, groupby
 from math import exp, log
 
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = [(ASSIGN, 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24)]
+
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -14,6 +17,17 @@ def by_id(row):
     return row[0] is None, row[0]
 
 
+def pattern_spans(text):
+    found = [
+        (match.start(), kind, match.end())
+        for kind, (pattern, group, shortest) in enumerate(RULES)
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= shortest
+    ]
+    kinds = "assign", "access", "hex"
+    return tuple((kinds[kind], start, end) for start, kind, end in sorted(found))
+
+
 def in_repeated_windows(sequences, width):
     """For each sequence, which items lie in a window that occurs twice among all sequences."""
     windows = [[own[at : at + width] for at in range(len(own) - width + 1)] for own in sequences]

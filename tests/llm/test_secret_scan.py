@@ -2,34 +2,22 @@
 
 import math
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm import randomness
 from tallyloom.llm.corpus import let
-from tallyloom.llm.secret_scan import PATTERN_KINDS, find_secrets
+from tallyloom.llm.secret_scan import find_secrets
+from tests.llm.brute_force import pattern_spans
 from tests.llm.corpora import ODD_ROWS, bag, documents, numbered
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = [(ASSIGN, 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24)]
 _FRAGMENTS = [
     *("token", "PassWord", "api_key", "APIKEY", "ſecret", "token=", "secret: "),
     *("=", ":", " ", "'", '"', "\n", "😀", "é", "abc", "AKIA", "TESTONLY", "0123456789ab"),
 ]
 
 
-def pattern_spans(text):
-    found = [
-        (match.start(), kind, match.end())
-        for kind, (pattern, group, shortest) in enumerate(RULES)
-        for match in re.finditer(pattern, text or "")
-        if len(match[group]) >= shortest
-    ]
-    return tuple((PATTERN_KINDS[kind], start, end) for start, kind, end in sorted(found))
-
-
 def test_pattern_spans_equal_pythons(spark):
     texts = ["".join(random.Random(seed).choices(_FRAGMENTS, k=200)) for seed in range(150)]
     texts += ["AKIA" + "X" * 15, "AKIA" + "X" * 16, "token=abcdef " * 5000]
