@@ -147,8 +147,7 @@ def _link(shared: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
             continue
         found = _confirm(pairs, sets, threshold)
         if not found.isEmpty():
-            links = links.union(found)
-            components = stored(connected_components(links))
+            components = stored(connected_components(found.union(components)))
     return components
 
 
