@@ -30,16 +30,22 @@ def fit_ridge(
 
     ``terms`` lists the non-zero entries of the design matrix: an ``observation`` with its
     ``target``, and the ``keys`` of a feature with its ``value``. An observation has few terms, a
-    feature any number. They are read once per step, so they should be stored. The coefficients
-    minimise the sum of squared errors plus ``penalty`` times their own sum of squares.
+    feature any number. The coefficients minimise the sum of squared errors plus ``penalty`` times
+    their own sum of squares. Features are numbered first, so the steps shuffle only numbers.
     """
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, not {penalty}")
     value = F.col("value").cast("double")
-    terms = terms.select(F.struct(*keys).alias("feature"), "observation", "target", value)
+    terms = terms.select(F.struct(*keys).alias("key"), "observation", "target", value)
+    features = scratch_table(
+        terms.groupBy("key")
+        .agg(F.sum(value * F.col("target")).alias("residual"))
+        .withColumn("feature", F.monotonically_increasing_id())
+    )
+    terms = scratch_table(terms.join(features, "key").select("feature", "observation", "value"))
     coefficient, residual, direction, effect = map(F.col, _VECTORS)
-    state = terms.groupBy("feature").agg(F.sum(value * F.col("target")).alias("residual"))
-    state = state.withColumns(dict.fromkeys(("coefficient", "direction", "effect"), F.lit(0.0)))
+    zeros = dict.fromkeys(("coefficient", "direction", "effect"), F.lit(0.0))
+    state = features.drop("key").withColumns(zeros)
 
     # Chronopoulos and Gear's ordering of the method, in which a step needs only one pass.
     last_size, step = math.inf, 1.0
@@ -48,7 +54,7 @@ def fit_ridge(
         sums = F.sum(residual * residual), F.sum(residual * F.col("product"))
         size, curvature = state.agg(*sums).first()
         if not size or math.sqrt(size) <= penalty * tolerance:
-            return state.select("feature.*", coefficient)
+            return state.join(features, "feature").select("key.*", coefficient)
         turn, last_size = size / last_size, size
         step = size / (curvature - turn * size / step)
         state = state.withColumns(
