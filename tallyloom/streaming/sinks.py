@@ -27,7 +27,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -132,8 +131,5 @@ def _start(
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Defaults for what the session leaves unset."""
-    defaults = dict(_STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never merged, and on one machine more than its cores only cost time.
-        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    unset = (key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None)
+    return {key: _STATE_SETTINGS[key] for key in unset}
