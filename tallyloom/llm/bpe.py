@@ -7,6 +7,9 @@ by position. The table has two parts, because a few words make up most of any co
   sample picks them; the choice changes the cost and never the ids.
 - The occurrences of all other words are sorted by word, merged with their encodings, and sent
   back to their documents.
+
+Every row is encoded whole, whatever its id, and a repeated row comes back as often as it went in.
+Encoding ignores other columns, and an empty table gives no rows.
 """
 
 from __future__ import annotations

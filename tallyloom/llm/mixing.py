@@ -7,7 +7,8 @@ shard then takes its own stretch of a permutation of every source's blocks, and
 
 Documents are taken whole, so a source misses its target by half a document at most. One without
 words is never taken. A null source is a source, and repeated rows are documents of their own. The
-result depends on the rows and the seed, not on their order or partitioning.
+result depends on the rows and the seed, not on their order or partitioning. A null id is an id like
+any other, further columns decide nothing, and an empty table gives an empty mix.
 """
 
 from __future__ import annotations

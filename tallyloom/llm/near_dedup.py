@@ -13,7 +13,9 @@ So the components are those of all candidate pairs, with no cap on buckets or pa
 group of near copies costs a few comparisons per member. Every link is confirmed on the full sets.
 
 A document without words, null included, is linked with nothing. Rows that repeat a ``doc_id`` are
-judged by their own texts. Exactly one row of each component is kept, even among repeated rows.
+judged by their own texts, however long. Exactly one row of each component is kept, even among
+repeated rows: that of the smallest id, a null id counting as largest. Other columns decide nothing,
+and an empty table gives no rows.
 """
 
 from __future__ import annotations

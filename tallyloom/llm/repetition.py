@@ -3,7 +3,11 @@
 Neighbours in a suffix array share the longest prefixes, so its longest-common-prefix intervals
 give the longest repeat that starts at each word. The maximal repeats are united into spans, and a
 document fails if they cover too much of it or one of them is too long. Each document is judged by
-itself where it is read, so nothing shuffles. A null or empty text has no words, and fails.
+itself where it is read, so nothing shuffles.
+
+A null or empty text has no words, and fails. A figure that equals its limit passes. Every row is
+judged on its whole text, whatever its id, so repeated rows fare alike. Other columns decide
+nothing, and an empty table gives no rows.
 """
 
 from __future__ import annotations

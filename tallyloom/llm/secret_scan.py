@@ -3,6 +3,9 @@
 Three kinds are found by pattern: an ``assign``-ment to a password, secret, token or API key, an
 ``access`` key id, and a long ``hex`` number. A fourth, ``random``, is any other long token that the
 tests of ``randomness`` can't tell from random. Texts are read once and never shuffled.
+
+Every row is scanned whole and reported, whatever its id; the tokens of a repeated row count again
+towards the limits. Other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -13,7 +13,9 @@ document or another. All occurrences go, overlaps count, and no match crosses do
    windows are compared with all others that begin with the same phrase, so the edges are right
    to the byte. Phrases and windows are compared by 64-bit hashes, at least two for any removal.
 
-A null text is empty. Repeated rows are occurrences of each other, so all of them lose their text.
+A null text is empty, and a text shorter than ``min_bytes`` stays whole. Repeated rows are
+occurrences of each other, so all of them lose their text. Every row is reported, whatever its id
+and length. Other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations

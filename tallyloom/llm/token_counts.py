@@ -1,4 +1,8 @@
-"""Counting BPE tokens without producing them."""
+"""Counting BPE tokens without producing them.
+
+Every row gets its own count, whatever its id and however long its text. Pairs of equal rank merge
+from the left. Other columns are ignored, and an empty table gives no rows.
+"""
 
 from __future__ import annotations
 

@@ -6,6 +6,10 @@ records in one byte range, so it costs what is selected and not what is stored.
 
 Every task attempt writes files under new names, and only the attempts that Spark commits reach
 the index. A lost executor can leave a file behind, but no reader is ever sent to it.
+
+A page of any length is one record. A null id is left out of the header, and a null URL is written
+as ``about:blank``; both read back as null. Other columns are ignored, and an empty table gives an
+empty index.
 """
 
 from __future__ import annotations
