@@ -1,8 +1,9 @@
 """Web archives that are read through their index.
 
 Writing gives gzipped WARC files and a Parquet index with each record's file, offset, length, URL
-and digest. Reading starts from any selection of index rows, sorts them, and fetches neighbouring
-records in one byte range, so it costs what is selected and not what is stored.
+and digest; archives from elsewhere get theirs in one scan. Reading starts from any selection of
+index rows, sorts them, and fetches neighbouring records in one byte range, so it costs what is
+selected and not what is stored.
 
 Every task attempt writes files under new names, and only the attempts that Spark commits reach
 the index. A lost executor can leave a file behind, but no reader is ever sent to it.
@@ -17,7 +18,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import chain, groupby
+from functools import partial
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 
@@ -31,11 +33,13 @@ from tallyloom.llm.warc_format import (
     base32,
     format_record,
     parse_record,
+    scan_records,
     target_uri,
 )
 from tallyloom.operators.joins import join_groups, union_all
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.filesystem import make_folder, qualified, storage
+from tallyloom.sources.listing import list_files
 
 Entry = dict[str, Any]
 
@@ -43,6 +47,8 @@ _RECORD = (
     "page_id long, url string, record_type string, record_id string, refers_to_record string, "
     "payload_digest string"
 )
+_ENTRY = f"{_RECORD}, file string, offset long, length long"
+_ENTRIES_PER_BATCH = 10_000
 
 
 def write_archives(
@@ -78,8 +84,33 @@ def write_archives(
                     if offset >= file_bytes:
                         break
 
-    schema = f"{_RECORD}, file string, offset long, length long"
-    map_batches(_records(pages, min_revisit_bytes), write, schema).write.parquet(f"{folder}/index")
+    map_batches(_records(pages, min_revisit_bytes), write, _ENTRY).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the index of the ``.warc.gz`` files that a crawler put below ``archives``.
+
+    Records of all types are listed. Each must be a gzip member of its own, as the standard advises.
+    A task streams a file at a time. A folder that already has an index is refused.
+    """
+    archives = qualified(spark, f"{folder}/archives")
+
+    def entries_of(name: str) -> Iterator[tuple]:
+        store, path = storage(archives)
+        with store.open_input_stream(f"{path}/{name}", None, buffer_size=1 << 20) as file:
+            for offset, length, fields in scan_records(iter(partial(file.read, 1 << 16), b"")):
+                yield *_describe(fields, fields.get("WARC-Target-URI")), name, offset, length
+
+    def scan(batches: Batches) -> Iterator[Columns]:
+        names = chain.from_iterable(batch["file_path"].to_pylist() for batch in batches)
+        entries = chain.from_iterable(map(entries_of, names))
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield zip(*some)
+
+    files = list_files(spark, f"{folder}/archives").where(F.col("file_path").endswith(".warc.gz"))
+    spread = files.repartition(shuffle_partitions(spark), "file_path")
+    map_batches(spread, scan, _ENTRY).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
@@ -209,7 +240,7 @@ def _describe(fields: Entry, url: str | None) -> tuple:
         fields["WARC-Type"],
         fields["WARC-Record-ID"],
         fields.get("WARC-Refers-To"),
-        fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None,
     )
 
 

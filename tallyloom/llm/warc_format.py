@@ -6,11 +6,13 @@ import base64
 import gzip
 import hashlib
 import re
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterable, Mapping
 from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP = 16 + zlib.MAX_WBITS
 _NOT_IN_URIS = re.compile(r"[^\x21-\x7E]+")
 
 
@@ -41,16 +43,42 @@ def format_record(fields: Mapping[str, object], payload_bytes: int, payload: byt
 
 
 def parse_record(member: bytes) -> tuple[dict[str, str], bytes | None]:
-    """A record's fields and its payload, None for a revisit. A damaged record raises an error."""
-    head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
+    """A record's fields and its payload, None for a revisit. A damaged record raises an error.
+
+    A payload digest in SHA-1 and base32 is verified, and one that is missing is filled in.
+    """
+    return _parse(gzip.decompress(member))
+
+
+def scan_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, int, dict[str, str]]]:
+    """The offset, length and fields of each record of a file that arrives in chunks."""
+    start, end, parts, inflater = 0, 0, [], zlib.decompressobj(_GZIP)
+    for chunk in chunks:
+        while chunk:
+            parts.append(inflater.decompress(chunk))
+            end += len(chunk) - len(inflater.unused_data)
+            chunk = inflater.unused_data
+            if inflater.eof:
+                yield start, end - start, _parse(b"".join(parts))[0]
+                start, parts, inflater = end, [], zlib.decompressobj(_GZIP)
+    if parts:
+        raise ValueError(f"The archive ends within the record at offset {start}")
+
+
+def _parse(record: bytes) -> tuple[dict[str, str], bytes | None]:
+    head, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = head.decode(errors="replace").split("\r\n")
     fields = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = int(fields.get("Content-Length", -1))
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
         raise ValueError(f"Not a whole WARC record: {head[:200]!r}")
     if fields["WARC-Type"] == "revisit":
         return fields, None
-    payload = rest[:length].partition(_BLANK_LINE)[2]
-    if fields["WARC-Payload-Digest"] != f"sha1:{base32(hashlib.sha1(payload).digest())}":
+    payload = rest[:length]
+    if fields.get("Content-Type", "").startswith("application/http"):
+        payload = payload.partition(_BLANK_LINE)[2]
+    digest = f"sha1:{base32(hashlib.sha1(payload).digest())}"
+    stated = fields.setdefault("WARC-Payload-Digest", digest)
+    if stated != digest and re.fullmatch("sha1:[A-Z2-7]+", stated):
         raise ValueError(f"The payload of {fields['WARC-Record-ID']} doesn't match its digest")
     return fields, payload

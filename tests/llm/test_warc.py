@@ -3,13 +3,14 @@
 import base64
 import gzip
 import hashlib
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tallyloom.llm import warc
-from tallyloom.llm.warc_format import format_record, parse_record
+from tallyloom.llm.warc_format import format_record, parse_record, scan_records
 from tests.llm.corpora import bag, prose, with_clashing_columns
 
 # The forged headers in two of the pages are made up for the test.
@@ -60,6 +61,27 @@ def test_the_index_tiles_the_files_with_gzip_members(spark, folder):
         assert all(gzip.decompress(member).startswith(b"WARC/1.1\r\n") for member in members)
 
 
+def test_scanning_gives_the_same_index_and_covers_foreign_records(spark, folder, tmp_path):
+    archives = shutil.copytree(f"{folder}/archives", tmp_path / "archives")
+    about = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <a>\r\nContent-Length: 6\r\n\r\n"
+    (archives / "other.warc.gz").write_bytes(gzip.compress(about + b"a\r\n\r\nb\r\n\r\n"))
+    (archives / "notes.txt").write_text("no archive")
+    index = warc.index_archives(spark, str(tmp_path))
+    own, foreign = (index.where(f"record_type {sign} 'warcinfo'") for sign in ("<>", "="))
+    assert bag(own.drop("url")) == bag(warc.read_index(spark, folder).drop("url"))
+    assert [row.payload for row in warc.read_records(foreign, str(tmp_path)).collect()] == [
+        b"a\r\n\r\nb"
+    ]
+
+
+def test_an_archive_that_is_cut_short_is_an_error():
+    record = format_record({"WARC-Type": "response"}, 4, b"text")
+    found = scan_records([record[:5], record[5:] + record, record])
+    assert [offset for offset, _, _ in found] == [0, len(record), 2 * len(record)]
+    with pytest.raises(ValueError, match="ends within"):
+        list(scan_records([record, record[:-1]]))
+
+
 def test_only_the_selected_records_are_read(spark, folder):
     selection = warc.read_index(spark, folder).where("url like 'http://b.%' or page_id = 6")
     found = warc.read_records(selection, folder, max_gap=0).select("page_id", "payload")
