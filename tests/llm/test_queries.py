@@ -92,6 +92,13 @@ def test_digests_worked_by_hand(spark, tmp_path):
     )
 
 
+def test_near_duplicates_keep_the_smallest_id_in_all_its_rows(spark, tmp_path):
+    rows = [*numbered(["a b", "A  b", None]), *numbered(["a b"])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.near_duplicates(spark, str(tmp_path)).select("doc_id", "component_id", "kept")
+    assert bag(found) == bag([(0, 0, True), (0, 0, True), (1, 0, False), (2, 2, True)])
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = numbered(prose(seed, 200) for seed in range(20))
     junk, copy, near_copy = numbered(
