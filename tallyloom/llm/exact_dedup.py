@@ -5,8 +5,8 @@ The first pass builds a filter of the hashes that may be repeated. In the second
 that hit the filter are shuffled and compared by SHA-256; the rest pass straight through.
 
 Null and empty texts are all equal. Of equal texts exactly one row stays: that with the smallest
-``doc_id``, a null id counting as largest. Of repeated rows, too, only one stays. Texts of any length
-are hashed whole, other columns decide nothing, and an empty table gives no rows.
+``doc_id``, a null id counting as largest. Of repeated rows, too, only one stays. Texts of any
+length are hashed whole, other columns decide nothing, and an empty table gives no rows.
 """
 
 from __future__ import annotations
