@@ -111,7 +111,7 @@ def perplexity_quality(
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts linked by 75% of their five-word shingles.
 
-    The verdict is on ids: every row under a group's smallest id is ``kept``, even a repeated one.
+    Every row under a group's smallest id is ``kept``, even a repeated one.
     """
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("kept", F.equal_null("doc_id", "component_id"))

@@ -32,14 +32,16 @@ def test_the_textbook_model_is_a_distribution():
         assert sum(model.probability((*context, word)) for word in words) == pytest.approx(1)
 
 
-def test_perplexities_equal_the_textbook_however_the_model_is_sharded(spark):
+def test_perplexities_equal_the_textbook_however_the_model_is_saved_or_sharded(spark, tmp_path):
     model = kneser_ney.train(documents(spark, numbered(TRUSTED)))
+    model.save(str(tmp_path))
     textbook, docs = KneserNey(TRUSTED, kneser_ney.discounts), documents(spark, ROWS)
     expected = [
         (doc_id, lang, len(words_of(text)), textbook.perplexity(text))
         for doc_id, text, lang, _ in ROWS
     ]
-    whole, sharded = (perplexity.score(docs, model, size).collect() for size in (10**6, 700))
+    whole = perplexity.score(docs, model, 10**6).collect()
+    sharded = perplexity.score(docs, kneser_ney.Model.load(spark, str(tmp_path)), 700).collect()
     assert_same_rows(whole, sharded)
     found = sorted(map(tuple, whole), key=repr)
     for own, other in zip(found, sorted(expected, key=repr), strict=True):
