@@ -52,13 +52,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Integers compressed for a shuffle. Bytes of equal weight go together, as most are zero."""
-    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T
+def pack(numbers: np.ndarray, width: int = 8) -> bytes:
+    """Integers of ``width`` bytes, compressed for a shuffle with bytes of equal weight together."""
+    planes = np.ascontiguousarray(numbers, f"<i{width}").view(np.uint8).reshape(-1, width).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes, width: int = 8) -> np.ndarray:
     """The integers that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.flatten().view("<i8")
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).ravel().view(f"<i{width}")

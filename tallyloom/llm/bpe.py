@@ -14,8 +14,8 @@ Encoding ignores other columns, and an empty table gives no rows.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import flatten, offsets_of, pack, unpack
 from tallyloom.llm.corpus import Batches, Columns, map_batches, small_table, stored, whole_text
-from tallyloom.llm.vocabulary import GONE, Vocabulary, merge_word, split_text
+from tallyloom.llm.vocabulary import Vocabulary, WordEncoder, split_text
 from tallyloom.operators.joins import join_groups
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _LONGEST_FREQUENT_WORD = 32
 _KEYS_PER_ROW = 8
+_ID_BYTES = 4
 _HOLE = -1
 
 Lists = tuple[np.ndarray, np.ndarray]
@@ -44,7 +45,8 @@ def encode(
 ) -> DataFrame:
     """Per document: its token ``ids``, with no special tokens added; none for a null text.
 
-    ``frequent_words`` bounds the broadcast part of the word table.
+    ``n_tokens`` counts them, and ``ids_sha256`` is their digest as decimal numbers joined by
+    commas. ``frequent_words`` bounds the broadcast part of the word table.
     """
     words = split_text(F.col("text"), list(vocabulary.specials))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -58,7 +60,8 @@ def encode(
         .hint("rebalance", "word")
         .sortWithinPartitions("word")
     )
-    rare = _with_ids(rare, vocabulary, *_DOCUMENT, "position")
+    # A task holds few words of any one document, so gathering them before the shuffle gains little.
+    rare = _with_ids(rare, vocabulary, *_DOCUMENT, "position").repartition(*_DOCUMENT)
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
     rare_ids = F.flatten(F.transform(in_order, lambda word: F.array_append(word.ids, _HOLE)))
     fillings = stored(rare.groupBy(*_DOCUMENT).agg(rare_ids.alias("rare")))
@@ -67,7 +70,8 @@ def encode(
     with_holes = map_batches(known, _pack_documents, "doc_id long, text_hash long, packed binary")
     whole = join_groups(with_holes, fillings, _DOCUMENT, "left")
     whole = whole.select("doc_id", "packed", F.coalesce("rare", F.array()).alias("rare"))
-    return map_batches(whole, _fill_holes, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>, n_tokens long, ids_sha256 string"
+    return map_batches(whole, _fill_holes, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -85,17 +89,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def checksums(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``ids`` by ``n_tokens`` and the SHA-256 of the ids and of the text they decode to.
-
-    The ids are hashed as decimal numbers joined by commas.
-    """
-    summed = encoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
-    )
-    return decode(summed, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    """Replace ``ids`` by ``decoded_sha256``, the digest of the text that they decode to."""
+    decoded = decode(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def _frequent_words(texts: DataFrame, words: Column, limit: int, sample_docs: int) -> DataFrame:
@@ -112,22 +108,20 @@ def _frequent_words(texts: DataFrame, words: Column, limit: int, sample_docs: in
 
 
 def _with_ids(words: DataFrame, vocabulary: Vocabulary, *carried: str) -> DataFrame:
-    """The ``carried`` columns and the ``ids`` of each ``word``. A run of a word is encoded once."""
+    """The ``carried`` columns and the ``ids`` of each ``word``.
+
+    A batch encodes each of its words once, and passes on only one of its equal rows.
+    """
     merges = words.sparkSession.sparkContext.broadcast(vocabulary.merges)
     specials = vocabulary.specials
 
     def encode_words(batches: Batches) -> Iterator[Columns]:
-        @lru_cache(maxsize=1)
-        def ids_of(word: str) -> list[int]:
-            if word in specials:
-                return [specials[word]]
-            return [kept for kept in merge_word(word.encode(), merges.value)[0] if kept != GONE]
-
+        encoder = WordEncoder(merges.value, specials)
         for batch in batches:
-            coded = batch["word"].dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            table = pa.array(list(map(ids_of, distinct)), pa.list_(pa.int32()))
-            yield *(batch[name] for name in carried), table.take(coded.indices)
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            coded = rows["word"].combine_chunks().dictionary_encode()
+            table = encoder.encode(coded.dictionary.cast(pa.binary()).to_pylist())
+            yield *(rows[name].combine_chunks() for name in carried), table.take(coded.indices)
 
     schema = f"{words.select(*carried).schema.toDDL()}, ids array<int>"
     return map_batches(words, encode_words, schema)
@@ -197,21 +191,27 @@ def _pack_documents(batches: Batches) -> Iterator[Columns]:
         return ids.to_numpy(), offsets
 
     for heads, lists in _gather(batches, read_ids):
-        yield *heads.flatten(), [pack(ids - _HOLE) for ids in lists]
+        yield *heads.flatten(), [pack(ids - _HOLE, _ID_BYTES) for ids in lists]
 
 
 def _fill_holes(batches: Batches) -> Iterator[Columns]:
     """Put the ids of each rare word, which end in a hole mark themselves, before its hole."""
     for batch in batches:
-        lists = [unpack(packed) for packed in batch["packed"].to_pylist()]
-        known = np.concatenate(lists).astype(np.int32) + _HOLE
+        lists = [unpack(packed, _ID_BYTES) for packed in batch["packed"].to_pylist()]
+        known = np.concatenate(lists) + _HOLE
         rare, rare_offsets = flatten(batch["rare"])
         rare = rare.to_numpy()
         word_of_rare = offsets_of(rare == _HOLE)[:-1]
         ids = np.insert(known, np.flatnonzero(known == _HOLE)[word_of_rare], rare)
         offsets = offsets_of([len(ids) for ids in lists]) + rare_offsets
         offsets -= np.searchsorted(np.flatnonzero(ids == _HOLE), offsets)
-        yield batch["doc_id"], pa.ListArray.from_arrays(offsets, ids[ids != _HOLE])
+        whole = pa.ListArray.from_arrays(offsets, ids[ids != _HOLE])
+        yield batch["doc_id"], whole, np.diff(offsets), _digests(whole)
+
+
+def _digests(ids: pa.ListArray) -> list[str]:
+    spelled = pc.binary_join(ids.cast(pa.list_(pa.string())), ",").cast(pa.binary())
+    return [hashlib.sha256(numbers).hexdigest() for numbers in spelled.to_pylist()]
 
 
 def _spell_documents(batches: Batches) -> Iterator[Columns]:

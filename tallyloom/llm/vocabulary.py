@@ -11,9 +11,14 @@ from heapq import heapify, heappop, heappush
 from pathlib import Path
 from string import punctuation
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyloom.llm.arrays import offsets_of, run_starts
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # The id of each byte, the rank of each mergeable pair of ids, and the id that each rank makes.
@@ -21,6 +26,7 @@ Merges = tuple[list[int], dict[int, int], list[int]]
 
 _ID_BITS = 20
 GONE = (1 << _ID_BITS) - 1
+_LONGEST_IN_STEP = 32
 
 # Letters and numbers added in Unicode 14 to 16, which Java 17 still takes for unassigned.
 _NEW_LETTERS = """
@@ -86,10 +92,10 @@ def split_text(text: Column, specials: Sequence[str]) -> Column:
     longest_first = sorted(specials, key=len, reverse=True)
     special = "|".join(map(re.escape, longest_first)) or "(?!)"
     words = (
-        f" ?{letter}++",
+        f" ?{letter}+",
         special,
         "'(?:s|t|re|ve|m|ll|d)",
-        f" ?{number}++",
+        f" ?{number}+",
         f" ?(?:(?!{special})[^{_SPACE}{letter}{number}])++",
         rf"{_SPACE}+(?={_SPACE}|{special}|\z)",
         _SPACE,
@@ -132,6 +138,42 @@ def merge_word(word: bytes, merges: Merges) -> tuple[list[int], int]:
     return symbols, merged
 
 
+class WordEncoder:
+    """Encodes many words at once: in each pass, every word merges its pair of the lowest rank."""
+
+    def __init__(self, merges: Merges, specials: dict[str, int]) -> None:
+        byte_ids, ranks, results = self.merges = merges
+        self.specials = {special.encode(): [number] for special, number in specials.items()}
+        self.byte_ids, self.results = np.array(byte_ids), np.array(results)
+        # A pair that doesn't merge gets index -1, and so the rank beyond all others.
+        self.pairs, self.ranks = pd.Index(list(ranks)), np.array([*ranks.values(), len(results)])
+
+    def encode(self, words: Sequence[bytes]) -> pa.ListArray:
+        """Each word's ids. A long word would take many passes, so it goes through the heap."""
+        words, done = list(words), []
+        for at, word in enumerate(words):
+            if len(word) > _LONGEST_IN_STEP or word in self.specials:
+                ids = np.array(self.specials.get(word) or merge_word(word, self.merges)[0])
+                done.append((np.full(len(ids), at)[ids != GONE], ids[ids != GONE]))
+                words[at] = b""
+        owners = np.repeat(np.arange(len(words)), list(map(len, words)))
+        symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        while len(symbols):
+            opens = run_starts(owners)
+            pairs = symbols << _ID_BITS | np.roll(np.where(opens, GONE, symbols), -1)
+            ranked = self.ranks[self.pairs.get_indexer(pairs)] << 32 | np.arange(len(pairs))
+            rank, at = np.divmod(np.minimum.reduceat(ranked, np.flatnonzero(opens)), 1 << 32)
+            merging = rank < len(self.results)
+            symbols[at[merging]] = self.results[rank[merging]]
+            going_on = merging[np.cumsum(opens) - 1]
+            done.append((owners[~going_on], symbols[~going_on]))
+            going_on[at[merging] + 1] = False
+            owners, symbols = owners[going_on], symbols[going_on]
+        owners, ids = map(np.concatenate, zip(*done))
+        offsets = offsets_of(np.bincount(owners, minlength=len(words)))
+        return pa.ListArray.from_arrays(offsets, ids[np.argsort(owners, stable=True)].astype("i4"))
+
+
 def _is_plain_byte_bpe(described: dict) -> bool:
     model, splitter = described["model"], described["pre_tokenizer"] or {}
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -8,7 +8,14 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm import bpe
 from tallyloom.llm.token_counts import count_tokens
-from tallyloom.llm.vocabulary import DEFAULT_FILE, GONE, load_vocabulary, merge_word, split_text
+from tallyloom.llm.vocabulary import (
+    DEFAULT_FILE,
+    GONE,
+    WordEncoder,
+    load_vocabulary,
+    merge_word,
+    split_text,
+)
 from tests.llm.corpora import ODD_ROWS, bag, documents, numbered
 
 _FRAGMENTS = [
@@ -41,6 +48,14 @@ def test_a_word_has_one_token_less_for_each_merge(vocabulary, library, word):
     assert len(word.encode()) - merges == len(ids_of(library, word))
 
 
+def test_words_merged_side_by_side_get_the_librarys_ids(vocabulary, library):
+    words = ["".join(random.Random(n).choices("aaethinö", k=n % 40)) for n in range(3000)]
+    words += ["<|endoftext|>", *("a" * length for length in range(40))]
+    encoder = WordEncoder(vocabulary.merges, vocabulary.specials)
+    found = encoder.encode([word.encode() for word in words]).to_pylist()
+    assert list(map(tuple, found)) == [ids_of(library, word) for word in words]
+
+
 def test_every_character_splits_as_in_the_library(spark, vocabulary, library):
     points = [point for point in range(0x32400) if not 0xD800 <= point < 0xE000]
     texts = [
@@ -67,7 +82,7 @@ def test_ids_equal_the_librarys_whatever_is_broadcast(spark, vocabulary, library
 
 def test_decoding_gives_the_text_back(spark, vocabulary):
     decoded = bpe.decode(bpe.encode(documents(spark, ROWS), vocabulary), vocabulary)
-    assert bag(decoded) == bag((row[0], row[1] or "") for row in ROWS)
+    assert bag(decoded.select("doc_id", "text")) == bag((row[0], row[1] or "") for row in ROWS)
 
 
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
