@@ -34,7 +34,7 @@ _MEDIAN_GRADE = 3
 
 
 def encoding_of(token: Column) -> Column:
-    """The token's encoding: its ``name``, ``alphabet`` and what the runs test expects of it.
+    """The token's encoding: its ``name``, ``alphabet`` and what the tests expect of it.
 
     Null for a token of only digits, capitals or small letters, which is a number or a word.
     """
@@ -83,8 +83,12 @@ def runs_p(token: Column, encoding: Column) -> Column:
 
 
 def serial_p(token: Column, encoding: Column) -> Column:
-    """Two-sided test of the correlation between the values of neighbouring symbols."""
-    steps, symbols = F.length(token) - 1, F.length(encoding.alphabet)
+    """Two-sided test of the correlation between the values of neighbouring symbols.
+
+    Values count from the middle of their class. Otherwise this would repeat what the runs test
+    finds, and Fisher's method would count that twice.
+    """
+    steps = F.length(token) - 1
 
     def lagged_sum(values: Column) -> Column:
         pairs = F.slice(values, 1, steps), F.slice(values, 2, steps)
@@ -92,10 +96,9 @@ def serial_p(token: Column, encoding: Column) -> Column:
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     centred = F.transform(
-        _characters(token), lambda symbol: F.instr(encoding.alphabet, symbol) - (symbols + 1) / 2
+        _characters(token), lambda symbol: encoding.centred[F.instr(encoding.alphabet, symbol) - 1]
     )
-    variance = (symbols * symbols - 1) / 12
-    return 2 * _normal_tail(F.abs(let(centred, lagged_sum)) / variance / F.sqrt(steps))
+    return 2 * _normal_tail(F.abs(let(centred, lagged_sum)) / encoding.variance / F.sqrt(steps))
 
 
 def grade_limits(tokens: DataFrame, max_missed: float, max_false: float) -> dict[str, int]:
@@ -130,11 +133,15 @@ def grade_limits(tokens: DataFrame, max_missed: float, max_false: float) -> dict
 
 
 def _describe(name: str, alphabet: str) -> Column:
-    shares = [len(re.findall(pattern, alphabet)) / len(alphabet) for pattern in _CLASSES]
+    classes = [re.findall(pattern, alphabet) for pattern in _CLASSES]
+    centred = {symbol: at - (len(own) - 1) / 2 for own in classes for at, symbol in enumerate(own)}
+    shares = [len(own) / len(alphabet) for own in classes]
     two_alike, three_alike = (sum(share**power for share in shares) for power in (2, 3))
     return F.struct(
         F.lit(name).alias("name"),
         F.lit(alphabet).alias("alphabet"),
+        F.lit([centred[symbol] for symbol in alphabet]).alias("centred"),
+        F.lit(sum(value**2 for value in centred.values()) / len(alphabet)).alias("variance"),
         F.lit(1 - two_alike).alias("change_chance"),
         F.lit(three_alike - two_alike**2).alias("change_covariance"),
     )

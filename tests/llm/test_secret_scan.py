@@ -55,10 +55,10 @@ def test_the_three_tests_on_a_token_worked_by_hand(spark):
     tokens = tokens.withColumn("encoding", randomness.encoding_of(token))
     uniform, runs, serial = tokens.select(*(test(token, encoding) for test in tests)).first()
     # Chi-squared is 2.4 on 15 degrees of freedom. The class changes twice where 8.906 changes are
-    # expected, with variance 5.259. The lagged products sum to 329.25, with variance 19 * 21.25².
+    # expected, with variance 5.259. The lagged products sum to 72.25, with variance 19 * 6.25².
     assert uniform == pytest.approx(0.9999, abs=0.003)
     assert runs == pytest.approx(math.erfc(6.906 / math.sqrt(2 * 5.259)), rel=0.005)
-    assert serial == pytest.approx(math.erfc(329.25 / 21.25 / math.sqrt(2 * 19)), rel=0.005)
+    assert serial == pytest.approx(math.erfc(72.25 / 6.25 / math.sqrt(2 * 19)), rel=0.005)
 
 
 def test_a_stratum_full_of_written_tokens_gets_a_stricter_limit(spark):
