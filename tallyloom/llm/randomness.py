@@ -112,6 +112,7 @@ def grade_limits(tokens: DataFrame, max_missed: float, max_false: float) -> dict
     - The grade at which more than ``max_false`` of the reported tokens would be false discoveries.
       Half of all random tokens have p above 0.5, which bounds how many a stratum can hold.
 
+    Both take each row for independent evidence, so ``tokens`` must hold each distinct token once.
     Only a histogram is shuffled, and the result has an entry per encoding and doubling at most.
     """
     stratum = Window.partitionBy("stratum")

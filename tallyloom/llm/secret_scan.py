@@ -4,8 +4,9 @@ Three kinds are found by pattern: an ``assign``-ment to a password, secret, toke
 ``access`` key id, and a long ``hex`` number. A fourth, ``random``, is any other long token that the
 tests of ``randomness`` can't tell from random. Texts are read once and never shuffled.
 
-Every row is scanned whole and reported, whatever its id; the tokens of a repeated row count again
-towards the limits. Other columns are ignored, and an empty table gives no rows.
+Every row is scanned whole and reported, whatever its id. A token counts once towards the limits
+however often it occurs, so copies change no spans. Other columns are ignored, and an empty table
+gives no rows.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ def find_secrets(docs: DataFrame, max_missed: float = 0.01, max_false: float = 0
             "doc_id", _pattern_spans(text).alias("matched"), _graded_tokens(text).alias("tokens")
         )
     )
-    limits = grade_limits(scanned.select(F.inline("tokens")), max_missed, max_false)
+    distinct = scanned.select(F.inline("tokens")).select("stratum", "grade", "hash").distinct()
+    limits = grade_limits(distinct, max_missed, max_false)
     random = F.filter("tokens", lambda token: _within(token, limits))
     added = F.array_except(_as_kind(random, "random"), _as_kind(F.col("matched"), "random"))
     secrets = F.transform(
@@ -75,7 +77,7 @@ def _pattern_spans(text: Column) -> Column:
 
 
 def _graded_tokens(text: Column) -> Column:
-    """Every long token that has an encoding, with its stratum and grade."""
+    """Every long token that has an encoding, with its stratum, grade and a hash of its value."""
 
     def graded(match: Column, encoding: Column) -> Column:
         token = F.struct(
@@ -83,6 +85,7 @@ def _graded_tokens(text: Column) -> Column:
             match.end.alias("end"),
             stratum_of(match.value, encoding).alias("stratum"),
             grade_of(match.value, encoding).alias("grade"),
+            F.xxhash64(match.value).alias("hash"),
         )
         return F.when(encoding.isNotNull(), token)
 

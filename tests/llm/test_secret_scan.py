@@ -48,6 +48,26 @@ def test_random_tokens_are_added_and_written_ones_are_not(spark):
     assert caught >= 0.98 * len(keys) and found[len(keys) :] == [[]] * len(written)
 
 
+@pytest.mark.parametrize("other_keys, copies", [(0, 7), (0, 5000), (999, 5000)])
+def test_copies_of_a_key_change_no_documents_spans(spark, other_keys, copies):
+    # The keys are made up for the test.
+    dice, token = random.Random(2), F.col("text")
+    keys = ["".join(dice.choices(randomness.ENCODINGS["base62"], k=40)) for _ in range(1000)]
+    grade = let(randomness.encoding_of(token), lambda coded: randomness.grade_of(token, coded))
+    copied = documents(spark, numbered(keys)).where(grade == 3).agg(F.min(token)).first()[0]
+    texts = [copied, *[key for key in keys if key != copied][:other_keys]]
+    margins = [at % 50 for at in range(copies - 1)]
+
+    def spans(texts):
+        found = find_secrets(documents(spark, numbered(texts))).orderBy("doc_id")
+        return [row.secrets for row in found.collect()]
+
+    once, repeated = spans(texts), spans(texts + [" " * margin + copied for margin in margins])
+    assert once[0] == [("random", 0, 40)]
+    assert repeated[: len(texts)] == once
+    assert repeated[len(texts) :] == [[("random", margin, margin + 40)] for margin in margins]
+
+
 def test_the_three_tests_on_a_token_worked_by_hand(spark):
     token, encoding = F.col("token"), F.col("encoding")
     tests = (randomness.uniformity_p, randomness.runs_p, randomness.serial_p)
