@@ -23,6 +23,7 @@ from tallyloom.sources.scratch import scratch_table
 
 send_with_tasks(__name__)
 
+_BYTES_PER_BATCH = 2 << 20
 _ENTRIES_PER_BATCH = 10_000
 _PIECE_LENGTH = 200
 
@@ -41,10 +42,15 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(levels).where(~F.col("file_path").endswith("/"))
 
 
-def read_files(files: DataFrame, folder: str) -> DataFrame:
-    """Each ``file_path`` below ``folder`` with its ``file_bytes``."""
-    read = partial(_contents, root=qualified(files.sparkSession, folder))
-    return files.hint("rebalance").mapInArrow(read, "file_path string, file_bytes binary")
+def read_files(files: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
+    """Each ``file_path`` below ``folder`` with its ``file_bytes``.
+
+    The number of tasks is set here, since Spark would size them by the paths and not by the files.
+    """
+    spark = files.sparkSession
+    read = partial(_contents, root=qualified(spark, folder), files_per_batch=files_per_batch)
+    spread = files.repartition(shuffle_partitions(spark), "file_path")
+    return spread.mapInArrow(read, "file_path string, file_bytes binary")
 
 
 def write_stand_ins(files: DataFrame, folder: str) -> list[tuple[str, int]]:
@@ -89,12 +95,22 @@ def _names(files: fs.FileSystem, folder: str) -> Iterator[str]:
     return (entry.base_name + "/" * (not entry.is_file) for entry in found)
 
 
-def _contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+def _contents(
+    batches: Iterator[pa.RecordBatch], root: str, files_per_batch: int
+) -> Iterator[pa.RecordBatch]:
     files, top = storage(root)
+    paths, contents, size = [], [], 0
     for batch in batches:
         for file_path in batch["file_path"].to_pylist():
             with files.open_input_stream(f"{top}/{file_path}", compression=None) as stream:
-                yield pa.record_batch({"file_path": [file_path], "file_bytes": [stream.read()]})
+                contents.append(stream.read())
+            paths.append(file_path)
+            size += len(contents[-1])
+            if len(paths) >= files_per_batch or size >= _BYTES_PER_BATCH:
+                yield pa.record_batch({"file_path": paths, "file_bytes": contents})
+                paths, contents, size = [], [], 0
+    if paths:
+        yield pa.record_batch({"file_path": paths, "file_bytes": contents})
 
 
 def _write(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,14 @@
-"""Folders of PNG files, decoded by Spark's image source.
+"""Folders of PNG files, decoded as by Spark's image source.
 
 A data folder holds the files either in ``images/`` or packed into the table ``image_files``.
 
 The image source keeps the list of all that it reads in one process, and passes over or stumbles on
-some names. So the executors do the listing, the source gets a bounded number of files at a time,
-and a file with an awkward name is decoded from a copy.
+some names. So only streams use it. Otherwise the executors list, read and decode the files, and the
+paths never leave them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,17 +20,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.session import temporary_settings
 from tallyloom.sources import filesystem, listing
+from tallyloom.sources.decoding import decoded_images
 from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.tables import read_table
 
 FILES_PER_READ = 100_000
 
 _OPTIONS = {"dropInvalid": True, "recursiveFileLookup": True}
-# Left to itself, Spark starts a task for every 32 files however small they are.
-_FILES_PER_TASK = 500
-# Paths that Spark takes for hidden, and characters that it takes for a pattern or a scheme.
+# Paths that Spark takes for hidden.
 _HIDDEN = r"(\A|/)[_.]|\._COPYING_\z"
-_PATH_SYNTAX = r"[:\\*?\[\]{}]"
 
 
 @dataclass(frozen=True)
@@ -46,18 +43,21 @@ class PngFolder:
         return self._paths.select(_file_name(F.col("file_path")), "file_path")
 
     def read(self, files_per_read: int = FILES_PER_READ) -> DataFrame:
-        """One row per file that decodes: its name, size, channels, mode, pixel bytes and path."""
-        awkward = F.col("file_path").rlike(f"{_HIDDEN}|{_PATH_SYNTAX}")
-        in_place = self._paths.where(~awkward).hint("rebalance").toLocalIterator()
-        sources = ((f"{self.path}/{row.file_path}", 1) for row in in_place)
-        others = listing.read_files(self._paths.where(awkward), self.path)
-        copies = unpack_files(others, scratch_folder(self.spark, "images"))
-        return self._decode(sources, files_per_read).union(copies.read(files_per_read))
+        """One row per file that decodes: its name, size, channels, mode, pixel bytes and path.
+
+        A task reads at most ``files_per_read`` files ahead of the decoder.
+        """
+        image = F.explode(decoded_images(self.spark, F.col("file_bytes"))).alias("image")
+        images = self._contents(files_per_read).select("file_path", image)
+        return _flatten(images, F.col("file_path"))
 
     def stream(self, **options: str) -> DataFrame:
         """The same rows as a stream that picks up new files, with further file source options."""
         reader = self.spark.readStream.format("image").schema(ImageSchema.imageSchema)
-        return self._flatten(reader.load(self.path, **_OPTIONS, **options))
+        images = reader.load(self.path, **_OPTIONS, **options)
+        # Left to itself, Spark starts a task for every 32 files however small they are.
+        images = images.coalesce(self.spark.sparkContext.defaultParallelism)
+        return _flatten(images, self._file_path(F.col("image.origin")))
 
     def in_transit(self) -> DataFrame:
         """The files that a stream leaves alone, as hidden names mark uploads under way."""
@@ -73,46 +73,15 @@ class PngFolder:
         on_disk = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
         return F.substr(on_disk, F.lit(len(top) + 2))
 
-    def _decode(self, sources: Iterable[tuple[str, int]], files_per_read: int) -> DataFrame:
-        """Decode paths that hold so many files each. Every read but the last is stored at once."""
-        stored, paths, files = None, [], 0
-        for path, count in sources:
-            if paths and files + count > files_per_read:
-                stored = stored or scratch_folder(self.spark, "decoded")
-                self._load(paths, files).write.mode("append").parquet(stored)
-                paths, files = [], 0
-            paths.append(path)
-            files += count
-        last = self._load(paths, files)
-        return last.union(self.spark.read.schema(last.schema).parquet(stored)) if stored else last
-
-    def _load(self, paths: list[str], files: int) -> DataFrame:
-        reader = self.spark.read.format("image").schema(ImageSchema.imageSchema)
-        with few_listing_tasks(self.spark):
-            return self._flatten(reader.load(paths, **_OPTIONS), tasks=files // _FILES_PER_TASK)
-
-    def _flatten(self, images: DataFrame, tasks: int = 1) -> DataFrame:
-        file_path = self._file_path(F.col("image.origin"))
-        return images.coalesce(max(tasks, self.spark.sparkContext.defaultParallelism)).select(
-            _file_name(file_path),
-            "image.height",
-            "image.width",
-            F.col("image.nChannels").alias("n_channels"),
-            F.col("image.mode").alias("pixel_mode"),
-            F.col("image.data").alias("pixel_data"),
-            file_path.alias("file_path"),
-        )
+    def _contents(self, files_per_read: int) -> DataFrame:
+        return listing.read_files(self._paths, self.path, files_per_read)
 
 
 @dataclass(frozen=True)
 class _UnpackedFolder(PngFolder):
-    """The stand-ins of the ``packed`` files, in ``parts`` of known size."""
+    """The stand-ins of the ``packed`` files."""
 
     packed: DataFrame
-    parts: Sequence[tuple[str, int]]
-
-    def read(self, files_per_read: int = FILES_PER_READ) -> DataFrame:
-        return self._decode(self.parts, files_per_read)
 
     def stream(self, **options: str) -> DataFrame:
         # Unpacking again may put a file into another part.
@@ -128,6 +97,13 @@ class _UnpackedFolder(PngFolder):
     def _file_path(self, origin: Column) -> Column:
         return listing.path_behind(origin)
 
+    def _contents(self, files_per_read: int) -> DataFrame:
+        stand_in = F.col("file_path")
+        # A task that died while unpacking may have left a hidden draft.
+        whole = listing.list_files(self.spark, self.path).where(~stand_in.rlike(_HIDDEN))
+        contents = listing.read_files(whole, self.path, files_per_read)
+        return contents.withColumn("file_path", self._file_path(F.concat(F.lit("/"), stand_in)))
+
 
 def png_folder(spark: SparkSession, data_dir: str, unpack_to: str | None = None) -> PngFolder:
     """The data folder's PNG files; a packed collection is unpacked to shared storage."""
@@ -140,7 +116,8 @@ def png_folder(spark: SparkSession, data_dir: str, unpack_to: str | None = None)
 
 def unpack_files(packed: DataFrame, path: str) -> PngFolder:
     """Have the executors write each ``file_path`` and ``file_bytes`` as a file below ``path``."""
-    return _UnpackedFolder(packed.sparkSession, path, packed, listing.write_stand_ins(packed, path))
+    listing.write_stand_ins(packed, path)
+    return _UnpackedFolder(packed.sparkSession, path, packed)
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
@@ -151,5 +128,17 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     )
 
 
+def _flatten(images: DataFrame, file_path: Column) -> DataFrame:
+    return images.select(
+        _file_name(file_path),
+        "image.height",
+        "image.width",
+        F.col("image.nChannels").alias("n_channels"),
+        F.col("image.mode").alias("pixel_mode"),
+        F.col("image.data").alias("pixel_data"),
+        file_path.alias("file_path"),
+    )
+
+
 def _file_name(file_path: Column) -> Column:
     return F.substring_index(file_path, "/", -1).alias("file_name")

@@ -1,5 +1,7 @@
 """Colour names, PNG folders, and the image queries that SQL can't state."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -184,6 +186,48 @@ def test_any_legal_name_is_decoded_however_few_files_a_read_takes(spark, tmp_pat
         assert sorted(row.file_name for row in found.collect()) == sorted(files)
 
 
+@pytest.mark.parametrize("form", ["folder", "table"])
+def test_more_files_take_no_more_jobs_and_their_paths_stay_in_the_tasks(spark, tmp_path, form):
+    scheduler = spark._jsc.sc().dagScheduler()
+
+    def jobs(count):
+        files = {f"{number}.png": png(RGBA, 3) for number in range(count)}
+        folder = png_folder(spark, png_files(tmp_path / str(count), form, files))
+        before = scheduler.numTotalJobs()
+        with (
+            mock.patch.object(type(spark.range(0)), "toLocalIterator", side_effect=AssertionError),
+            mock.patch.object(type(spark.read), "load", side_effect=AssertionError),
+        ):
+            found = folder.read(files_per_read=2).collect()
+        assert sorted(row.file_path for row in found) == sorted(files)
+        return scheduler.numTotalJobs() - before
+
+    assert jobs(2) == jobs(41)
+
+
+def test_every_kind_of_image_decodes_as_in_sparks_image_source(spark, tmp_path):
+    noise = np.random.default_rng(0).bytes(4 * 800 * 800)
+    data_dir = png_files(tmp_path, "folder", FILES | {"large.png": png(noise, 800)})
+    # Java's image types: 1 is RGB, 11 is 16-bit grey, 12 has one bit a pixel and 13 a palette.
+    kinds = [(11, "png"), (12, "png"), (13, "png"), (13, "gif"), (1, "jpg"), (1, "bmp")]
+    for kind, extension in kinds:
+        image = spark._jvm.java.awt.image.BufferedImage(3, 2, kind)
+        image.setRGB(1, 1, -12345)
+        file = spark._jvm.java.io.File(f"{data_dir}/images/{kind}.{extension}")
+        assert spark._jvm.javax.imageio.ImageIO.write(image, extension, file)
+    source = spark.read.format("image").load(f"{data_dir}/images", dropInvalid=True)
+    expected = source.select("image.*").drop("origin").collect()
+    found = png_folder(spark, data_dir).read().drop("file_name", "file_path").collect()
+    assert len(found) == 12 and sorted(found) == sorted(expected)
+
+
+def test_a_draft_left_by_unpacking_is_not_decoded(spark, tmp_path):
+    data_dir = png_files(tmp_path / "in", "table", {"a.png": png(RGBA, 3)})
+    folder = png_folder(spark, data_dir, unpack_to=f"{tmp_path}/files")
+    (next(tmp_path.glob("files/part-*")) / "_draft-0").write_bytes(png(RGBA, 3))
+    assert [row.file_path for row in folder.read().collect()] == ["a.png"]
+
+
 def test_a_broken_file_is_quarantined_even_if_a_namesake_decodes(spark, tmp_path):
     files = {"x/dup.png": png(RGBA, 3), "y/dup.png": b"?", "_z/dup.png": png(RGBA, 2)}
     data_dir = png_files(tmp_path, "folder", files)
