@@ -5,8 +5,10 @@ by position. The table has two parts, because a few words make up most of any co
 
 - The frequent words, a bounded number, are broadcast, so that no hot word is ever shuffled. A
   sample picks them; the choice changes the cost and never the ids.
-- The occurrences of all other words are sorted by word, merged with their encodings, and sent
-  back to their documents.
+- All other words form a table on shared storage. Their occurrences are joined with it by word, and
+  sent back to their documents.
+
+No stage runs more than one Python step, since each step costs a process of its own per core.
 
 Every row is encoded whole, whatever its id, and a repeated row comes back as often as it went in.
 Encoding ignores other columns, and an empty table gives no rows.
@@ -15,7 +17,9 @@ Encoding ignores other columns, and an empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,7 @@ _LONGEST_FREQUENT_WORD = 32
 _KEYS_PER_ROW = 8
 _ID_BYTES = 4
 _HOLE = -1
+_COPIES_PER_ROW = 256
 
 Lists = tuple[np.ndarray, np.ndarray]
 
@@ -42,36 +47,32 @@ def encode(
     vocabulary: Vocabulary,
     frequent_words: int = 250_000,
     sample_docs: int = 20_000,
+    collapse_repeats: bool = False,
 ) -> DataFrame:
     """Per document: its token ``ids``, with no special tokens added; none for a null text.
 
     ``n_tokens`` counts them, and ``ids_sha256`` is their digest as decimal numbers joined by
-    commas. ``frequent_words`` bounds the broadcast part of the word table.
+    commas. ``frequent_words`` bounds the broadcast part of the word table. ``collapse_repeats``
+    spends a shuffle of the texts on encoding repeated rows once, which pays for a mix of epochs.
     """
     words = split_text(F.col("text"), list(vocabulary.specials))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    if collapse_repeats:
+        texts = stored(_collapsed(texts))
+    else:
+        texts = texts.withColumns({"text_hash": F.xxhash64("text"), "copies": F.lit(1)})
     frequent = _frequent_words(texts, words, frequent_words, sample_docs)
-    frequent = F.broadcast(stored(_with_ids(frequent, vocabulary, "word")))
-
-    rare = (
-        texts.select(*_DOCUMENT, F.posexplode(words).alias("position", "word"))
-        .join(frequent, "word", "anti")
-        .hint("rebalance", "word")
-        .sortWithinPartitions("word")
-    )
-    # A task holds few words of any one document, so gathering them before the shuffle gains little.
-    rare = _with_ids(rare, vocabulary, *_DOCUMENT, "position").repartition(*_DOCUMENT)
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    rare_ids = F.flatten(F.transform(in_order, lambda word: F.array_append(word.ids, _HOLE)))
-    fillings = stored(rare.groupBy(*_DOCUMENT).agg(rare_ids.alias("rare")))
+    frequent = F.broadcast(_word_table(frequent, vocabulary))
+    fillings = _rare_ids(texts, words, frequent, vocabulary)
 
-    known = _look_up(texts, F.struct(*_DOCUMENT), words, frequent, missing=[_HOLE])
-    with_holes = map_batches(known, _pack_documents, "doc_id long, text_hash long, packed binary")
-    whole = join_groups(with_holes, fillings, _DOCUMENT, "left")
-    whole = whole.select("doc_id", "packed", F.coalesce("rare", F.array()).alias("rare"))
-    schema = "doc_id long, ids array<int>, n_tokens long, ids_sha256 string"
-    return map_batches(whole, _fill_holes, schema)
+    known = _look_up(texts, F.struct(*_DOCUMENT, "copies"), words, frequent, missing=[_HOLE])
+    schema = "doc_id long, text_hash long, copies int, packed binary"
+    with_holes = map_batches(known, _pack_documents, schema)
+    whole = join_groups(with_holes, fillings.hint("merge"), _DOCUMENT, "left")
+    whole = whole.select("doc_id", "copies", "packed", F.coalesce("rare", F.array()).alias("rare"))
+    schema = "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, copies int"
+    repeats = F.explode(F.sequence(F.lit(1), "copies"))
+    return map_batches(whole, _fill_holes, schema).withColumn("copies", repeats).drop("copies")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -94,6 +95,19 @@ def checksums(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
+def _collapsed(texts: DataFrame) -> DataFrame:
+    """Equal rows as one with its ``copies``; a much repeated row as several, for several tasks."""
+    copies, first = F.col("count"), F.col("first")
+    firsts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_ROW))
+    counted = texts.groupBy("doc_id", "text").count().withColumn("first", F.explode(firsts))
+    return counted.select(
+        "doc_id",
+        "text",
+        F.xxhash64("text", first).alias("text_hash"),
+        F.least(copies - first, F.lit(_COPIES_PER_ROW)).cast("int").alias("copies"),
+    )
+
+
 def _frequent_words(texts: DataFrame, words: Column, limit: int, sample_docs: int) -> DataFrame:
     sample = texts.sample(min(1.0, sample_docs / max(texts.count(), 1)), seed=0)
     return (
@@ -107,24 +121,32 @@ def _frequent_words(texts: DataFrame, words: Column, limit: int, sample_docs: in
     )
 
 
-def _with_ids(words: DataFrame, vocabulary: Vocabulary, *carried: str) -> DataFrame:
-    """The ``carried`` columns and the ``ids`` of each ``word``.
-
-    A batch encodes each of its words once, and passes on only one of its equal rows.
-    """
+def _word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``ids`` of each distinct ``word``."""
     merges = words.sparkSession.sparkContext.broadcast(vocabulary.merges)
     specials = vocabulary.specials
 
     def encode_words(batches: Batches) -> Iterator[Columns]:
-        encoder = WordEncoder(merges.value, specials)
+        encoder = None
         for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            coded = rows["word"].combine_chunks().dictionary_encode()
-            table = encoder.encode(coded.dictionary.cast(pa.binary()).to_pylist())
-            yield *(rows[name].combine_chunks() for name in carried), table.take(coded.indices)
+            encoder = encoder or WordEncoder(merges.value, specials)
+            yield batch["word"], encoder.encode(batch["word"].cast(pa.binary()).to_pylist())
+
+    return stored(map_batches(words, encode_words, "word string, ids array<int>"))
+
 
-    schema = f"{words.select(*carried).schema.toDDL()}, ids array<int>"
-    return map_batches(words, encode_words, schema)
+def _rare_ids(
+    texts: DataFrame, words: Column, frequent: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
+    """Per document: the ids of its ``rare`` words in their order, each followed by a hole mark."""
+    placed = texts.select(*_DOCUMENT, F.posexplode(words).alias("position", "word"))
+    occurrences = stored(placed.join(frequent, "word", "anti"))
+    table = _word_table(occurrences.select("word").distinct(), vocabulary)
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    ids = F.flatten(F.transform(in_order, lambda word: F.array_append(word.ids, _HOLE)))
+    # A task holds few words of any one document, so gathering them before the shuffle gains little.
+    joined = occurrences.join(table.hint("merge"), "word").repartition(*_DOCUMENT)
+    return stored(joined.groupBy(*_DOCUMENT).agg(ids.alias("rare")))
 
 
 def _look_up(
@@ -132,18 +154,21 @@ def _look_up(
 ) -> DataFrame:
     """Join each element of the list ``keys`` with a broadcast table of keys and values.
 
-    A list becomes rows with a ``position`` and a ``part``, the values of eight keys end to end;
-    a row per key would cost more to hand to Python than to join. A list's first row, which even an
-    empty list has, carries its ``head``.
+    A numbered ``list`` becomes rows with a ``position`` and a ``part``, the values of eight keys
+    end to end; a row per key would cost more to hand to Python than to join. A list's first row,
+    which even an empty list has, carries its ``head`` and its number of ``rows``.
     """
     keys_of_row, lanes = F.col("keys"), range(_KEYS_PER_ROW)
     last = F.greatest(F.size(keys_of_row) - 1, F.lit(0))
     starts = F.sequence(F.lit(0), last, F.lit(_KEYS_PER_ROW))
     spread = (
         rows.select(head.alias("head"), keys.alias("keys"))
+        .withColumn("list", F.monotonically_increasing_id())
         .select("*", F.posexplode(starts).alias("position", "start"))
         .select(
             F.when(F.col("position") == 0, F.col("head")).alias("head"),
+            F.when(F.col("position") == 0, F.size(starts)).otherwise(0).alias("rows"),
+            "list",
             "position",
             *(F.get(keys_of_row, F.col("start") + lane).alias(f"key{lane}") for lane in lanes),
         )
@@ -153,36 +178,37 @@ def _look_up(
         spread = spread.join(table.toDF(key, value), key, "left")
         absent = F.when(F.isnotnull(key), F.lit(missing)).otherwise(F.lit(missing[:0]))
         values.append(F.coalesce(value, absent))
-    return spread.select("head", "position", F.concat(*values).alias("part"))
+    return spread.select("head", "rows", "list", "position", F.concat(*values).alias("part"))
 
 
 def _gather(
     batches: Batches, read_parts: Callable[[pa.Array], Lists]
 ) -> Iterator[tuple[pa.StructArray, list[np.ndarray]]]:
-    """After ``_look_up``: the heads of whole lists, and each list's parts joined in order.
+    """After ``_look_up``: the heads of whole lists, and each list's parts joined by position.
 
-    A broadcast join leaves rows in their order, which saves a shuffle; the positions confirm it.
+    A broadcast join leaves a list's rows in their task, which saves a shuffle. They may come in any
+    order: runs of consecutive positions wait until their list has all its rows.
     """
-    heads, lists, open_parts, previous = [], [], [], -1
+    runs, heads, awaited = defaultdict(dict), {}, Counter()
     for batch in batches:
-        positions = batch["position"].to_numpy()
-        if ((np.diff(positions, prepend=previous) != 1) & (positions != 0)).any():
-            raise RuntimeError("The rows of a document arrived out of order")
-        previous = positions[-1]
+        lists, positions, rows = (batch[name].to_numpy() for name in ("list", "position", "rows"))
         values, offsets = read_parts(batch["part"])
-        firsts = np.flatnonzero(positions == 0)
-        continued, *begun = np.split(values, offsets[firsts])
-        open_parts.append(continued)
-        for first, part in zip(firsts, begun):
-            if heads:
-                lists.append(np.concatenate(open_parts))
-            if len(lists) >= 256 or len(open_parts) > 2:
-                yield pa.concat_arrays(heads), lists
-                heads, lists = [], []
-            heads.append(batch["head"].take([first]))
-            open_parts = [part]
-    if heads:
-        yield pa.concat_arrays(heads), [*lists, np.concatenate(open_parts)]
+        breaks = np.flatnonzero((np.diff(lists) != 0) | (np.diff(positions) != 1)) + 1
+        whole = []
+        for start, end in pairwise([0, *breaks.tolist(), batch.num_rows]):
+            number, position = int(lists[start]), int(positions[start])
+            runs[number][position] = values[offsets[start] : offsets[end]]
+            if position == 0:
+                heads[number] = batch["head"].slice(start, 1)
+            awaited[number] += int(rows[start]) - (end - start)
+            if not awaited[number]:
+                del awaited[number]
+                whole.append(number)
+        if whole:
+            parts = ([own[at] for at in sorted(own)] for own in map(runs.pop, whole))
+            yield pa.concat_arrays(map(heads.pop, whole)), list(map(np.concatenate, parts))
+    if runs:
+        raise RuntimeError("The rows of a document were spread over several tasks")
 
 
 def _pack_documents(batches: Batches) -> Iterator[Columns]:
@@ -206,7 +232,7 @@ def _fill_holes(batches: Batches) -> Iterator[Columns]:
         offsets = offsets_of([len(ids) for ids in lists]) + rare_offsets
         offsets -= np.searchsorted(np.flatnonzero(ids == _HOLE), offsets)
         whole = pa.ListArray.from_arrays(offsets, ids[ids != _HOLE])
-        yield batch["doc_id"], whole, np.diff(offsets), _digests(whole)
+        yield batch["doc_id"], whole, np.diff(offsets), _digests(whole), batch["copies"]
 
 
 def _digests(ids: pa.ListArray) -> list[str]:
