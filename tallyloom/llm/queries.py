@@ -8,9 +8,11 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, kneser_ney, perplexity, warc
+from tallyloom.llm import bpe, kneser_ney, perplexity, vector_codes, warc
 from tallyloom.llm.corpus import read_documents, stored
 from tallyloom.llm.exact_dedup import duplicate_groups
+from tallyloom.llm.filter_audit import audit_filters, standard_filters
+from tallyloom.llm.line_dedup import MIN_CHARS, line_report
 from tallyloom.llm.mixing import Mix, mix_report
 from tallyloom.llm.near_dedup import near_duplicate_groups
 from tallyloom.llm.repetition import repetition_report
@@ -18,6 +20,7 @@ from tallyloom.llm.secret_scan import PATTERN_KINDS, find_secrets
 from tallyloom.llm.substring_dedup import remove_repeats
 from tallyloom.llm.token_counts import count_tokens
 from tallyloom.llm.vocabulary import load_vocabulary
+from tallyloom.operators.joins import join_groups
 from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.tables import table_path
 
@@ -63,7 +66,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """What each document loses when every passage that occurs twice is removed."""
+    """What each document loses when every passage that occurs twice is removed.
+
+    After the counts come the cleaned ``text``, in which a character that was cut becomes U+FFFD,
+    the removed ``spans`` in bytes, and the share of the bytes that they cover.
+    """
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return remove_repeats(read_documents(spark, data_dir), min_bytes).select(
         "doc_id",
@@ -71,6 +78,10 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400)
         removed.cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "spans",
+        (removed / F.greatest("n_bytes", F.lit(1))).alias("removed_share"),
     )
 
 
@@ -130,3 +141,32 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is kept."""
     return repetition_report(read_documents(spark, data_dir))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of four bytes, its squared error, and the total error of its label."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    codebooks = vector_codes.train(vectors)
+    codes = stored(vector_codes.encode(vectors.select("vec_id", "label", "embedding"), codebooks))
+    labels = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return join_groups(codes, labels, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str, min_chars: int = MIN_CHARS) -> DataFrame:
+    """What each document loses when a line stays only in the first document that holds it."""
+    report = line_report(read_documents(spark, data_dir), min_chars)
+    return report.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, at every step of every order."""
+    marks = spark.read.parquet(table_path(data_dir, "labels")).select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")
+    )
+    return audit_filters(read_documents(spark, data_dir), standard_filters(), F.col("lang"), marks)

@@ -12,3 +12,70 @@ SELECT doc_id,
        sha256(text) AS text_sha256
 FROM normalised
 """
+
+REPEATED_LINES = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+),
+keyed AS (
+    SELECT doc_id, position, line,
+           translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (
+        SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM split
+    )
+),
+judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, quality = 1 AS good, toxic = 1 AS toxic, concat(
+               CASE WHEN len(words) < 200 THEN 'A' END,
+               CASE WHEN 100 * len(list_distinct(words)) < 50 * len(words) THEN 'B' END,
+               CASE WHEN 100 * len(regexp_extract_all(whole, '[A-Z]')) > 3 * length(whole)
+                    THEN 'C' END,
+               CASE WHEN regexp_matches(whole, '[#$%&*|]') THEN 'D' END,
+               CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY whole) THEN 'E' END
+           ) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+),
+letters(letter) AS (VALUES ('A'), ('B'), ('C'), ('D'), ('E')),
+orders AS (
+    SELECT concat(a.letter, b.letter, c.letter, d.letter, e.letter) AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+),
+steps AS (
+    SELECT judged.*, filter_order, step::INTEGER AS step, filter_order[step] AS letter,
+           contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, orders, range(1, 6) AS numbers(step)
+),
+counted AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT fails AND NOT gone) AS kept,
+           count(*) FILTER (fails AND NOT gone) AS removed,
+           count(*) FILTER (fails AND gone) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+           count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost
+    FROM steps
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counted
+"""

@@ -10,7 +10,8 @@ import pytest
 
 import corpus_pipeline
 from tallyloom.cli import main
-from tallyloom.llm import queries
+from tallyloom.llm import bpe, queries
+from tallyloom.llm.vocabulary import load_vocabulary
 from tallyloom.sources.scratch import scratch_table
 from tests.compare import assert_matches_sql, sql_of
 from tests.faults import losing_work
@@ -26,7 +27,9 @@ COLUMNS = {
         "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     ),
     queries.repeated_passages: (
-        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, "
+        "has_repeats boolean, text string, spans array<struct<start:int,end:int>>, "
+        "removed_share double"
     ),
     queries.warc_round_trip: (
         "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
@@ -50,10 +53,15 @@ COLUMNS = {
         "n_repeat_words bigint, base_failed boolean, kept boolean, n_maximal_repeats bigint, "
         "covered_chars bigint, longest_repeat bigint, covered_fraction double"
     ),
-    corpus_pipeline.run: (
-        "doc_id bigint, tokens array<int>, n_tokens bigint, ids_sha256 string, "
-        "decoded_sha256 string"
+    queries.compressed_vectors: (
+        "vec_id bigint, code string, error bigint, label_error bigint, codebooks_sha256 string"
     ),
+    queries.repeated_lines: "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string",
+    queries.filter_interactions: (
+        "part string, filter_order string, step int, kept bigint, removed bigint, "
+        "redundant bigint, unique_fails bigint, good_lost bigint, toxic_lost bigint, shapley bigint"
+    ),
+    corpus_pipeline.run: "doc_id bigint, tokens array<int>, n_tokens bigint, ids_sha256 string",
 }
 
 
@@ -118,8 +126,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert ruled - exact == bag([copy, twice, no_id_copy])
     assert exact - near == bag([near_copy])
     assert set(mixed) <= set(near) and max(mixed.values()) == 2
-    decoded = bag(tables[-1].select("doc_id", "decoded_sha256"))
-    assert decoded == bag((row[0], sha256(row[1])) for row in mixed.elements())
+    decoded = bpe.decode(tables[-1].withColumnRenamed("tokens", "ids"), load_vocabulary())
+    assert bag(decoded.select("doc_id", "text")) == bag(row[:2] for row in mixed.elements())
 
 
 @pytest.mark.parametrize("name", ["warc_round_trip", "bpe_round_trip", "source_mix"])
@@ -137,7 +145,7 @@ def test_the_command_line_lists_the_queries(capsys):
     assert all(query.__name__ in listed for query in COLUMNS if query is not corpus_pipeline.run)
 
 
-@pytest.mark.parametrize("name", ["secret_spans", "exact_duplicates"])
+@pytest.mark.parametrize("name", ["secret_spans", "exact_duplicates", "repeated_lines"])
 def test_native_operators_run_no_python(spark, small_dir, capsys, name):
     with mock.patch("tallyloom.llm.corpus.scratch_table", wraps=scratch_table) as stored:
         result = getattr(queries, name)(spark, small_dir)

@@ -59,9 +59,11 @@ def test_repeated_passages_are_those_of_counting_every_window(spark, small_dir):
     texts, expected = [text.encode() for text in texts], []
     for doc_id, text, marks in zip(ids, texts, in_repeated_windows(texts, 400)):
         kept, runs = bytes(compress(text, (not mark for mark in marks))), brute_force.runs_of(marks)
-        expected.append((doc_id, len(text), sum(marks), len(runs), sha256(kept)))
+        details = any(marks), kept.decode(errors="replace"), runs, sum(marks) / max(len(text), 1)
+        expected.append((doc_id, len(text), sum(marks), len(runs), sha256(kept), *details))
     assert any(0 < removed < size for _, size, removed, *_ in expected)
-    assert bag(queries.repeated_passages(spark, small_dir)) == bag(expected)
+    found = queries.repeated_passages(spark, small_dir).collect()
+    assert bag((*row[:7], tuple(map(tuple, row.spans)), row[8]) for row in found) == bag(expected)
 
 
 def test_every_page_comes_back_from_the_archives(spark, sample_dir):
