@@ -39,9 +39,6 @@ from tallyloom.session import shuffle_partitions
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
-# NumPy draws from fewer than a billion items.
-_MOST_BLOCKS = 500_000_000
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -65,10 +62,12 @@ class Mix:
 
 def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
     """Per document: its ``size`` in words, the ``source_size`` and ``target`` of its source, the
-    words ``taken`` from it, and the ``shards`` that hold its copies."""
+    words ``taken`` from it, the ``shards`` that hold its copies, and the ``turns`` by which those
+    are sorted within their shards."""
     streams, copies, _ = _deal(docs, mix)
-    dealt = copies.groupBy("row").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-    shards = F.coalesce("shards", F.array())
+    places = F.sort_array(F.collect_list(F.struct("shard", "turn")))
+    dealt = copies.groupBy("row").agg(places.alias("places"))
+    shards, turns = (F.coalesce(f"places.{name}", F.array()) for name in ("shard", "turn"))
     return streams.join(dealt, "row", "left").select(
         "doc_id",
         "size",
@@ -77,6 +76,7 @@ def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
         (F.col("size") * F.size(shards)).alias("taken"),
         "source",
         shards.alias("shards"),
+        turns.alias("turns"),
     )
 
 
@@ -121,7 +121,7 @@ def shard_quotas(
     while high - low > 1:
         middle = (low + high) // 2
         room = int(quotas.sum()) * (middle - low) // (high - low)
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(quotas, room)
+        left = _draw(np.random.default_rng([seed, low, high]), quotas, room)
         if shard < middle:
             high, quotas = middle, left
         else:
@@ -129,6 +129,19 @@ def shard_quotas(
     return before, quotas
 
 
+def _draw(random: np.random.Generator, quotas: np.ndarray, room: int) -> np.ndarray:
+    """A multivariate hypergeometric draw of ``room`` blocks. NumPy's own stops at a billion.
+
+    Every block is taken with the same chance, and what is then missing or too much is settled in
+    the same way. No step favours any block, so all choices of ``room`` blocks are equally likely.
+    """
+    taken = np.zeros_like(quotas)
+    while missing := room - int(taken.sum()):
+        pool = quotas - taken if missing > 0 else taken
+        taken += np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
+    return taken
+
+
 def _lot(seed: int) -> Column:
     """The random number that gives a document its place in its source's stream."""
     return F.xxhash64(F.lit(seed), "doc_id", "source", "text")
@@ -141,20 +154,21 @@ def _deal(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, int]:
     sources, targets = _plan_sources(sized, mix)
     streams = stored(_streams(join_groups(sized, sources, ["source"])))
 
-    block_words = max(mix.block_words, math.ceil(sum(targets) / _MOST_BLOCKS))
-    quotas = np.array([math.ceil(target / block_words) for target in targets], np.int64)
+    quotas = np.array([math.ceil(target / mix.block_words) for target in targets], np.int64)
     shards = max(mix.min_shards, math.ceil(sum(targets) / mix.shard_words))
     blocks = map_batches(
         docs.sparkSession.range(shards if quotas.any() else 0),
         lambda batches: _draw_blocks(batches, quotas, shards, mix.seed),
         "shard int, number int, block long",
     )
+    # Spark would size the blocks by the few shards that they come from, and broadcast them.
+    blocks = stored(blocks)
     start = F.col("epoch") * F.col("source_size") + F.col("before")
     copies = (
         streams.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mix.max_epochs - 1))))
         .withColumn("start", start)
         .where((F.col("size") > 0) & (F.col("start") + F.col("size") / 2 < F.col("target")))
-        .withColumn("block", F.expr(f"start div {block_words}"))
+        .withColumn("block", F.expr(f"start div {mix.block_words}"))
         .join(blocks, ["number", "block"])
         .select("row", "lot", "doc_id", "shard", F.xxhash64("lot", "start").alias("turn"))
     )
@@ -211,12 +225,14 @@ def _draw_blocks(batches: Batches, quotas: np.ndarray, shards: int, seed: int) -
     """Each shard's blocks: its stretch of an affine permutation of every source's blocks."""
     guesses, shifts = np.random.default_rng(seed).integers(quotas + 1, size=(2, len(quotas)))
     strides = np.array(list(map(_coprime_from, guesses.tolist(), quotas.tolist())))
+    rings = np.maximum(quotas, 1)
     for batch in batches:
         for shard in batch["id"].to_pylist():
             before, own = shard_quotas(quotas, shard, shards, seed)
             number = np.repeat(np.arange(len(quotas)), own)
-            slots = np.arange(len(number)) + (before - offsets_of(own)[:-1])[number]
-            blocks = (slots * strides[number] + shifts[number]) % quotas[number]
+            firsts = ((before.astype(object) * strides + shifts) % rings).astype(np.int64)
+            steps = np.arange(len(number)) - offsets_of(own)[number]
+            blocks = (firsts[number] + steps * strides[number]) % quotas[number]
             yield np.full(len(number), shard), number, blocks
 
 

@@ -130,7 +130,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150%, with sources weighing 5, 2, 1 in turn, takes of each text."""
-    return mix_report(read_documents(spark, data_dir), TRAINING_MIX).drop("shards")
+    return mix_report(read_documents(spark, data_dir), TRAINING_MIX)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Targets, the splitting tree, and the mix that they give."""
 
+import re
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from tallyloom.llm.mixing import Mix, mix_documents, mix_report, shard_quotas, share_out
+from tallyloom.llm.mixing import Mix, _lot, mix_documents, mix_report, shard_quotas, share_out
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, surviving
 
@@ -22,8 +23,9 @@ def test_excess_is_shared_again_until_no_share_is_above_its_cap():
     assert share_out(Fraction(80), [1, 1], [0, 10]) == [0, 10]
 
 
-def test_the_tree_deals_every_block_once_into_equal_shards():
-    quotas = np.array([500, 0, 37, 1, 220])
+@pytest.mark.parametrize("times", [1, 10**12])
+def test_the_tree_deals_every_block_once_into_equal_shards(times):
+    quotas = times * np.array([500, 0, 37, 1, 220])
     before, own = map(np.array, zip(*(shard_quotas(quotas, shard, 11, 3) for shard in range(11))))
     assert (own.sum(axis=0) == quotas).all() and (before == own.cumsum(axis=0) - own).all()
     assert np.ptp(own.sum(axis=1)) <= 1
@@ -63,6 +65,26 @@ def test_shards_are_shuffled_and_do_not_depend_on_the_layout(spark, configure):
     assert sum(one == other for one, other in zip(first, first[1:])) < 10
 
 
+def test_the_report_tells_what_is_taken_and_in_which_order(spark):
+    docs = documents(spark, ROWS[len(ODD_ROWS) :])
+    report = {row.doc_id: row for row in mix_report(docs, MIX).collect()}
+    by_lot = [report[row.doc_id] for row in docs.orderBy(_lot(MIX.seed)).collect()]
+    streamed, taken = Counter(), Counter()
+    for row in by_lot * MIX.max_epochs:
+        taken[row.doc_id] += row.size * (streamed[row.source] + row.size / 2 < row.target)
+        streamed[row.source] += row.size
+    assert {doc_id: row.taken for doc_id, row in report.items()} == taken
+
+    places = sorted((*place, row.doc_id) for row in by_lot for place in zip(row.shards, row.turns))
+    assert [row.doc_id for row in mix_documents(docs, MIX).collect()] == [p[2] for p in places]
+
+
+def test_the_blocks_are_broadcast_only_while_they_are_few(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    mix_report(documents(spark, ROWS), Mix(WEIGHTS, block_words=1)).explain()
+    assert not re.search(r"BroadcastHashJoin .*block#", capsys.readouterr().out)
+
+
 def test_too_many_sources_are_refused(spark):
     with pytest.raises(ValueError, match="More than 2 sources"):
         mix_report(documents(spark, ODD_ROWS), Mix(WEIGHTS, max_sources=2))

@@ -43,7 +43,8 @@ COLUMNS = {
         "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean, group_size bigint"
     ),
     queries.source_mix: (
-        "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string"
+        "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, "
+        "source string, shards array<int>, turns array<bigint>"
     ),
     queries.exact_duplicates: (
         "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string"
