@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.bloom import MAX_BLOCKS, filter_of_repeats
+from tallyloom.llm.bloom import MAX_BLOCKS, filter_of_keys, filter_of_repeats
 from tallyloom.llm.corpus import id_order, stored, whole_text
 from tallyloom.operators.joins import join_groups
 
@@ -49,9 +49,13 @@ def duplicate_groups(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame
 def drop_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """The documents that stay, with all their columns.
 
-    Spark applies the rank limit before the shuffle too, so each task sends one row per group.
+    The second pass knows the suspects by a cheap hash of their raw text, so only they are
+    normalised twice. Spark limits ranks before the shuffle too, so a task sends one row per group.
     """
-    suspects, unique = filter_of_repeats(docs, text_digest(), max_blocks).split(docs, text_digest())
+    digest, raw = F.col("digest"), F.xxhash64("text")
+    hashed = stored(docs.select(F.xxhash64(text_digest()).alias("digest"), raw.alias("raw")))
+    repeats, _ = filter_of_repeats(hashed, digest, max_blocks).split(hashed, digest)
+    suspects, unique = filter_of_keys(stored(repeats), F.col("raw"), max_blocks).split(docs, raw)
     group = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"))
     keepers = (
         suspects.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("digest"))
