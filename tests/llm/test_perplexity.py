@@ -55,6 +55,12 @@ def test_words_beyond_the_vocabulary_cost_as_much_as_unseen_ones(spark):
     assert known < rare == unseen < math.inf
 
 
+def test_more_words_than_a_model_holds_are_refused_and_never_dropped(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "MAX_WORDS", 2)
+    with pytest.raises(ValueError, match="holds 2 words, not 3"):
+        kneser_ney.train(documents(spark, numbered(["a b a b a b rare"])))
+
+
 def test_each_language_has_its_own_threshold(spark):
     rows = [
         *((at, "en", 5, 10.0 * at) for at in range(1, 5)),
@@ -69,6 +75,23 @@ def test_each_language_has_its_own_threshold(spark):
     assert [judged[at].threshold for at in (0, 4)] == pytest.approx([20, 6000], rel=0.001)
 
 
+def test_the_whole_query_equals_the_textbook_on_odd_labels(spark, tmp_path):
+    # Only the first twenty are trusted: a contradicting label vetoes, and a null one says nothing.
+    odd_labels = [(0, 1), (1, None), (20, 1), (20, 0), (21, None), (None, 1), (10**6, 1)]
+    labels = [*((doc_id, 1) for doc_id in range(20)), *odd_labels]
+    spark.createDataFrame(labels, ["doc_id", "quality"]).write.parquet(f"{tmp_path}/labels.parquet")
+    documents(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    textbook = KneserNey([row[1] for row in ROWS if row[0] in range(20)], kneser_ney.discounts)
+    levels = [math.ceil(1000 * math.log(textbook.perplexity(row[1]))) for row in ROWS]
+    expected = []
+    for (doc_id, text, lang, _), level in zip(ROWS, levels):
+        peers = sorted(own for row, own in zip(ROWS, levels) if row[2] == lang and words_of(row[1]))
+        kept = bool(words_of(text)) and level <= peers[math.ceil(0.7 * len(peers)) - 1]
+        expected.append((doc_id, lang, kept))
+    found = queries.perplexity_quality(spark, str(tmp_path), quantile=0.7)
+    assert_same_rows(found.select("doc_id", "lang", "kept").collect(), expected)
+
+
 def test_labelled_junk_goes_and_held_out_prose_stays(spark, sample_dir):
     judged = queries.perplexity_quality(spark, sample_dir, max_trusted_docs=150)
     labelled = judged.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id").toPandas()
