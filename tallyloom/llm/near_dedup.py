@@ -7,10 +7,13 @@ candidates, but a bucket is never expanded into its pairs:
    A bucket that now lies within one component has nothing more to tell.
 2. The members of all other buckets go through an exact prefix filter. Each is first compared with
    the most promising holder of its rarest shingles, and then with every holder that is left in
-   another component and could still reach the threshold.
+   another component, shares a band with it and could still reach the threshold.
+3. Pages filled in from one template have no rare shingles, so that filter would pair them all.
+   Where many components hold a shingle, buckets are split by a second band instead: its holders
+   meet if they share two bands. That misses two pairs in 100,000 at 0.75, and fewer above.
 
-So the components are those of all candidate pairs, with no cap on buckets or partners, while a
-group of near copies costs a few comparisons per member. Every link is confirmed on the full sets.
+No bucket or list of partners is capped, and a group of near copies costs a few comparisons per
+member. Every link is confirmed on the full sets.
 
 A document without words, null included, is linked with nothing. Rows that repeat a ``doc_id`` are
 judged by their own texts, however long. Exactly one row of each component is kept, even among
@@ -35,6 +38,7 @@ from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import join_groups
 
 _DOCUMENT = ["doc_id", "fingerprint"]
+_FEW_COMPONENTS = 16
 
 
 @dataclass(frozen=True)
@@ -83,7 +87,7 @@ def _label(docs: DataFrame, similarity: Similarity) -> DataFrame:
     node = F.min("row").alias("node")
     shared = stored(_shared_buckets(by_set.agg(node, F.first("buckets").alias("buckets"))))
     sets = stored(_full_sets(docs, sketches, shared, similarity.shingle_words))
-    components = _link(shared, sets, Fraction(similarity.threshold).limit_denominator(1000))
+    components = _link(shared, sets, similarity)
 
     members = join_groups(sketches.drop("buckets"), by_set.agg(node), ["set_hash"], "left")
     members = stored(
@@ -134,17 +138,22 @@ def _full_sets(docs: DataFrame, sketches: DataFrame, shared: DataFrame, width: i
     return map_batches(found.select("node", "text"), shingle, "node long, shingles array<long>")
 
 
-def _link(shared: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _link(shared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that has a confirmed link."""
+    threshold = Fraction(similarity.threshold).limit_denominator(1000)
     links = _confirm(shared.select("node", F.col("leader").alias("other")), sets, threshold)
     components = stored(connected_components(links))
 
     crowded = _with_component(shared.where(F.col("n") > 2), components)
     unsettled = crowded.groupBy("bucket").agg(_in_several_components()).where("several")
-    nodes = join_groups(crowded, unsettled, ["bucket"], "semi").select("node", "component")
-    prefixes = stored(_prefixes(sets.join(nodes.distinct(), "node"), threshold))
+    members = join_groups(crowded, unsettled, ["bucket"], "semi").groupBy("node", "component")
+    nodes = stored(members.agg(F.sort_array(F.collect_list("bucket")).alias("buckets")))
+    prefixes = stored(_prefixes(sets.join(nodes, "node"), threshold))
     for candidates in (_likeliest_partners, _remaining_partners):
-        pairs = stored(candidates(_with_component(prefixes, components)))
+        labelled = _with_component(prefixes, components)
+        if candidates is _remaining_partners and similarity.banding.bands > 1:
+            labelled = _split_crowds(labelled, nodes)
+        pairs = stored(_sharing_a_band(candidates(labelled), nodes))
         if pairs.isEmpty():
             continue
         found = _confirm(pairs, sets, threshold)
@@ -196,6 +205,31 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _split_crowds(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace the shingles that many components hold by the pairs of their holders' buckets."""
+    held = _as_partners(prefixes).groupBy("shingle").agg(F.count_distinct("other_component"))
+    crowds = stored(held.where(held[1] > _FEW_COMPONENTS).select("shingle"))
+    if crowds.isEmpty():
+        return prefixes
+    split = (
+        prefixes.join(crowds, "shingle", "semi")
+        .groupBy("node", "size", "component")
+        .agg(F.max("reach").alias("reach"))
+        .join(nodes.drop("component"), "node")
+        .withColumn("first", F.explode("buckets"))
+        .withColumn("second", F.explode("buckets"))
+        .where(F.col("first") < F.col("second"))
+        .withColumn("shingle", F.xxhash64("first", "second"))
+    )
+    return stored(prefixes.join(crowds, "shingle", "anti").unionByName(split[prefixes.columns]))
+
+
+def _sharing_a_band(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    own = nodes.select("node", "buckets")
+    both = pairs.join(own, "node").join(own.toDF("other", "theirs"), "other")
+    return both.where(F.arrays_overlap("buckets", "theirs")).select("node", "other")
+
+
 def _as_partners(prefixes: DataFrame) -> DataFrame:
     """The rows through which a node can be found as the smaller of a pair."""
     return prefixes.where(F.col("reach") >= F.col("size")).select(

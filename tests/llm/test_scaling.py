@@ -1,5 +1,6 @@
 """How the operators fare when one group holds a third of all rows, and what they shuffle."""
 
+import random
 import re
 from unittest import mock
 
@@ -13,6 +14,7 @@ from tallyloom.llm.mixing import Mix, mix_documents
 from tallyloom.llm.repetition import drop_repetitive
 from tallyloom.llm.token_counts import count_tokens
 from tallyloom.llm.vocabulary import load_vocabulary
+from tallyloom.sources.scratch import scratch_table
 from tests.llm.corpora import documents, edited, numbered, prose
 from tests.test_scaling import TINY_SKEW_LIMITS
 
@@ -81,3 +83,27 @@ def test_near_copies_and_shared_passages_cost_a_few_comparisons_each(spark):
         groups = near_dedup.near_duplicate_groups(documents(spark, numbered(copies + quoting)))
     assert groups.where("kept").count() == 1001
     assert sum(call.args[0].distinct().count() for call in confirm.call_args_list) < 10 * 2000
+
+
+def test_pages_of_one_template_are_not_all_compared_and_their_links_are_found(spark):
+    def page(variants):
+        slots = (f"{slot}.{variant}" for slot, variant in enumerate(variants))
+        return " ".join(f"{slot}.{word}" for slot in slots for word in range(8))
+
+    pages = [random.Random(seed).choices(range(3), k=30) for seed in range(3200)]
+    # With three of its slots changed, a page is still 76% like the original.
+    changed = [[(own + (at in (7, 8, 20))) % 3 for at, own in enumerate(p)] for p in pages[:300]]
+    docs = documents(spark, numbered(map(page, pages + changed)))
+    tried = mock.Mock(wraps=near_dedup._sharing_a_band)
+    with mock.patch.object(near_dedup, "_sharing_a_band", tried):
+        groups = near_dedup.near_duplicate_groups(docs)
+    found = groups.where("NOT kept").select("doc_id", "component_id").collect()
+    assert sorted(found) == [(3200 + at, at) for at in range(300)]
+    assert tried.call_args.args[0].count() < 2 * 3500
+
+
+def test_no_stage_of_encoding_runs_two_python_steps(hot_corpus, executed_plan):
+    with mock.patch("tallyloom.llm.corpus.scratch_table", wraps=scratch_table) as steps:
+        encoded = bpe.encode(hot_corpus, load_vocabulary(), 20, collapse_repeats=True)
+    for step in [*(call.args[0] for call in steps.call_args_list), encoded]:
+        assert all(stage.count("Arrow") <= 1 for stage in executed_plan(step).split("Exchange"))

@@ -3,10 +3,13 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallyloom.llm import bpe
+from tallyloom.llm.arrays import flatten
 from tallyloom.llm.token_counts import count_tokens
 from tallyloom.llm.vocabulary import (
     DEFAULT_FILE,
@@ -80,6 +83,25 @@ def test_ids_equal_the_librarys_whatever_is_broadcast(spark, vocabulary, library
     assert bag((row.doc_id, tuple(row.ids)) for row in encoded) == bag(expected)
 
 
+def test_repeated_rows_that_are_encoded_once_all_come_back(spark, vocabulary, library):
+    rows = ODD_ROWS + ROWS[-3:] * 700
+    encoded = bpe.encode(documents(spark, rows), vocabulary, 30, collapse_repeats=True).collect()
+    expected = [(row[0], ids_of(library, row[1])) for row in rows]
+    assert bag((row.doc_id, tuple(row.ids)) for row in encoded) == bag(expected)
+
+
+def test_lists_are_gathered_by_position_in_whatever_order_their_rows_come():
+    rows = [
+        {"head": [n, None][at > 0], "rows": n * (at == 0), "list": n, "position": at, "part": [at]}
+        for n in range(1, 9)
+        for at in range(n)
+    ]
+    batches = pa.Table.from_pylist(random.Random(0).sample(rows, len(rows))).to_batches(5)
+    gathered = bpe._gather(batches, lambda parts: tuple(map(np.asarray, flatten(parts))))
+    found = {head.as_py(): own.tolist() for both in gathered for head, own in zip(*both)}
+    assert found == {n: list(range(n)) for n in range(1, 9)}
+
+
 def test_decoding_gives_the_text_back(spark, vocabulary):
     decoded = bpe.decode(bpe.encode(documents(spark, ROWS), vocabulary), vocabulary)
     assert bag(decoded.select("doc_id", "text")) == bag((row[0], row[1] or "") for row in ROWS)
