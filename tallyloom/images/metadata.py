@@ -16,7 +16,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def metadata_records(lines: DataFrame, key_member: str = KEY_MEMBER) -> DataFrame:
-    """The key, annotation and group of every line that is one JSON object with ``key_member``."""
+    """The key, annotation and group of every line that is one JSON object with a string key."""
     usable = _parse(lines, key_member).where("usable")
     return usable.select("image_key", "annotation", "image_group")
 
@@ -59,15 +59,16 @@ def _parse(lines: DataFrame, key_member: str) -> DataFrame:
     """
     mark = F.xxhash64("line_text").cast("string")
     listed = F.concat(F.lit("["), "line_text", F.lit(',{"group":"'), mark, F.lit('"}]'))
-    members = dict.fromkeys([key_member, "annotation", "group"])
-    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in members]))
+    members = {"annotation": T.StringType(), "group": T.StringType(), key_member: T.VariantType()}
+    schema = T.ArrayType(T.StructType([T.StructField(*member) for member in members.items()]))
     parsed = F.from_json(listed, schema, _STRICT_JSON)
     record, follower = F.get("values", 0), F.get("values", 1)
-    usable = record[key_member].isNotNull() & follower["group"].eqNullSafe(mark)
+    has_key = F.schema_of_variant(record[key_member]).eqNullSafe("STRING")
+    usable = has_key & follower["group"].cast("string").eqNullSafe(mark)
     return lines.select("line_text", evaluated_once(parsed).alias("values")).select(
         "line_text",
         usable.alias("usable"),
-        record[key_member].alias("image_key"),
-        record["annotation"].alias("annotation"),
-        record["group"].alias("image_group"),
+        record[key_member].cast("string").alias("image_key"),
+        record["annotation"].cast("string").alias("annotation"),
+        record["group"].cast("string").alias("image_group"),
     )

@@ -1,17 +1,30 @@
-"""Video game sales. Figures are in millions of copies."""
+"""Video game sales. Figures are in millions of copies.
+
+``header`` is the header line of all files, with any separator. The reports also take just the
+separator, and then read each file by its own header.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.jobs.exports import merge_sales_files
 from tallyloom.jobs.loads import load_sales
 from tallyloom.operators.ranking import rank_in_group, top_per_group
 from tallyloom.plans.defaults import SALES_YEARS
 from tallyloom.sales import publishers
-from tallyloom.sales.parsing import EXACT_FIGURE, FIGURES, HEADER, line_kind, parse_sales
+from tallyloom.sales.parsing import (
+    EXACT_FIGURE,
+    FIGURES,
+    HEADER,
+    SEPARATOR,
+    line_kind,
+    parse_sales,
+    parse_sales_files,
+)
 from tallyloom.sales.publishers import in_millions, leading_publisher, released_between
-from tallyloom.sources.lines import SALES, read_lines, read_text_files, text_folder
+from tallyloom.sources.lines import SALES, read_file_lines, read_lines, read_text_files, text_folder
 from tallyloom.sources.scratch import scratch_folder
 
 Years = tuple[int, int]
@@ -25,6 +38,14 @@ def sales_csv_load(
     return load_sales(_sales_files(spark, data_dir), output_dir, header)
 
 
+def sales_files_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, separator: str = SEPARATOR
+) -> DataFrame:
+    """Merge the sales files into one typed table by their own headers, with totals per file."""
+    output_dir = output_dir or scratch_folder(spark, "sales")
+    return merge_sales_files(read_file_lines(spark, data_dir, SALES), output_dir, separator)
+
+
 def sales_line_counts(spark: SparkSession, data_dir: str, header: str = HEADER) -> DataFrame:
     """How many lines of the sales files are releases, headers, empty or malformed."""
     kinds = _sales_files(spark, data_dir).groupBy(line_kind(header).alias("kind"))
@@ -35,7 +56,7 @@ def sales_publisher_report(
     spark: SparkSession, data_dir: str, years: Years = SALES_YEARS, header: str = HEADER
 ) -> DataFrame:
     """A period's leading North American publisher, its missing figures and its sales by year."""
-    sales = released_between(parse_sales(_sales_files(spark, data_dir), header=header), *years)
+    sales = released_between(_releases(spark, data_dir, header, as_files=True), *years)
     return leading_publisher(sales).select("*", F.inline("years")).drop("years")
 
 
@@ -133,9 +154,16 @@ def _sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _releases(
-    spark: SparkSession, data_dir: str, header: str, figure_type: str = EXACT_FIGURE
+    spark: SparkSession,
+    data_dir: str,
+    header: str,
+    figure_type: str = EXACT_FIGURE,
+    as_files: bool = False,
 ) -> DataFrame:
-    return parse_sales(read_lines(spark, data_dir, SALES), figure_type, header)
+    if len(header) == 1:
+        return parse_sales_files(read_file_lines(spark, data_dir, SALES), figure_type, header)
+    lines = _sales_files(spark, data_dir) if as_files else read_lines(spark, data_dir, SALES)
+    return parse_sales(lines, figure_type, header)
 
 
 def _leader(spark: SparkSession, data_dir: str, years: Years, header: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The queries of ``sales`` in plain DuckDB SQL."""
 
 from tallyloom.plans.defaults import SALES_YEARS
-from tallyloom.sales.parsing import HEADER
+from tallyloom.sales.parsing import HEADER, REQUIRED_FIELDS
 
 SPLIT_LINES = r"""
-SELECT line_text, list_transform(
+SELECT *, list_transform(
            regexp_extract_all(line_text || '|', '("[^"]*"|[^|]*)\|', 1),
            lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')
        ) AS fields
@@ -135,3 +135,29 @@ FROM ({RELEASES})
 WHERE publisher IS NOT NULL
 GROUP BY publisher
 """
+
+HEADED_LINES = f"""
+SELECT *, first(line_text) OVER file AS header, first(fields) OVER file AS names,
+       line_text <> header AND len(fields) = len(names) AS fits
+FROM ({SPLIT_LINES})
+WHERE line_text <> ''
+WINDOW file AS (PARTITION BY file_name ORDER BY line_id)
+"""
+
+SALES_FILES_MERGE = rf"""
+WITH judged AS (
+    SELECT *, list_unique(names) = len(names) AND names @> {list(REQUIRED_FIELDS)} AS loaded,
+           CASE WHEN loaded AND fits THEN map(names, fields) END AS stored
+    FROM ({HEADED_LINES})
+)
+SELECT file_name, if(loaded, 'loaded', 'refused') AS file_status, count(stored) AS releases,
+       count(*) FILTER (NOT loaded OR len(fields) <> len(names)) AS quarantined,
+       count(DISTINCT stored['publisher']) AS publishers,
+       max(try_cast(regexp_extract(stored['release_date'], '^\d\d\d\d-\d\d-\d\d$') AS DATE))
+           AS last_release,
+       sum(try_cast(regexp_extract(stored['na_sales'], '^-?\d+(\.\d+)?$') AS DOUBLE)) AS na_total,
+       sum(try_cast(regexp_extract(stored['total_sales'], '^-?\d+(\.\d+)?$') AS DOUBLE))
+           AS global_total
+FROM judged
+GROUP BY ALL
+"""

@@ -1,43 +1,50 @@
-"""From the lines of pipe-delimited sales files to typed releases."""
+"""From the lines of delimited sales files to typed releases."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.fields import PLAIN_NUMBER, line_pattern, strictly
 from tallyloom.functions.text import evaluated_once
+from tallyloom.sources.delimited import DelimitedFiles
 
 TEXT_FIELDS = ("title", "platform", "genre", "publisher")
 FIGURES = ("na_sales", "eu_sales", "jp_sales", "other_sales", "total_sales")
 FIELDS = (*TEXT_FIELDS, "release_date", *FIGURES)
-HEADER = "|".join(FIELDS)
+FIELD_TYPES = {
+    **dict.fromkeys(TEXT_FIELDS, "string"),
+    "release_date": "date",
+    **dict.fromkeys(FIGURES, "double"),
+}
+REQUIRED_FIELDS = ("publisher", "release_date", "na_sales", "total_sales")
+SEPARATOR = "|"
+HEADER = SEPARATOR.join(FIELDS)
 EXACT_FIGURE = "decimal(38,18)"
 
-_OPTIONS = {"sep": "|", "quote": '"', "escape": '"'}
-# A field is quoted from end to end, or has no separator and doesn't begin with a quote.
-_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^|]*+)'
-_PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _EXACT_NUMBER = r"\A-?0*[0-9]{1,20}(\.[0-9]{1,18}0*)?\z"
-_ANY_HEADER = r'\A(?=(.*\|)?"?publisher"?(\||\z))(.*\|)?"?release_date"?(\||\z)'
-_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def line_kind(header: str = HEADER) -> Column:
     """Whether ``line_text`` is ``empty``, a ``header``, a ``release`` or ``malformed``.
 
-    A line that names the key columns but differs from ``header`` stops the job, since its file
-    would be misread.
+    A line of exactly the header's names in another order stops the job, since its file would be
+    misread. Any other line, a cut header included, is judged by its number of fields.
     """
-    line = F.col("line_text")
-    well_formed = rf"\A{_FIELD}(?:\|{_FIELD}){{{header.count('|')}}}\z"
-    names_columns = line.contains("release_date") & line.rlike(_ANY_HEADER)
-    complaint = F.format_string("A sales file has the header %s; pass that as `header`", line)
+    line, separator = F.col("line_text"), _separator(header)
+    names = header.split(separator)
+    named = F.when(line.contains("release_date"), F.replace(line, F.lit('"')))
+    is_reordered = F.sort_array(F.split(named, re.escape(separator))) == F.lit(sorted(names))
+    advice = f"; pass that as `header`, or just {separator!r} to follow each file's own header"
+    complaint = F.concat(F.lit("A sales file has the header "), line, F.lit(advice))
     return (
         F.when(line == "", "empty")
-        .when(line == header, "header")
-        .when(names_columns, F.raise_error(complaint))
-        .when(line.rlike(well_formed), "release")
-        .otherwise("malformed")
+        .when(~line.rlike(line_pattern(separator, len(names))), "malformed")
+        .when(named == header, "header")
+        .when(is_reordered, F.raise_error(complaint))
+        .otherwise("release")
     )
 
 
@@ -50,15 +57,19 @@ def parse_sales(
     date becomes a null and its line stays. Figures are decimals by default, for exact sums; one
     with more digits than a decimal holds is an error, and never taken for missing.
     """
-    names = header.split("|")
-    schema = ", ".join(f"`{name}` string" for name in names)
-    typed = {name: _figure(name, figure_type) for name in FIGURES if name in names}
-    return (
-        lines.where(line_kind(header) == "release")
-        .select(evaluated_once(F.from_csv("line_text", schema, _OPTIONS)).alias("fields"))
-        .select("fields.*")
-        .withColumns({"release_date": _strictly("release_date", _ISO_DATE, "date"), **typed})
-    )
+    options = {"sep": _separator(header).replace("\\", "\\\\"), "quote": '"', "escape": '"'}
+    schema = ", ".join(f"`{name}` string" for name in header.split(_separator(header)))
+    releases = lines.where(line_kind(header) == "release")
+    fields = releases.select(evaluated_once(F.from_csv("line_text", schema, options)).alias("all"))
+    return _typed(fields.select("all.*"), figure_type)
+
+
+def parse_sales_files(
+    lines: DataFrame, figure_type: str = EXACT_FIGURE, separator: str = SEPARATOR
+) -> DataFrame:
+    """The same from numbered lines, by each file's own header. Refused files give no releases."""
+    texts = DelimitedFiles(lines, separator, REQUIRED_FIELDS).table(dict.fromkeys(FIELDS, "string"))
+    return _typed(texts, figure_type)
 
 
 def malformed_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
@@ -66,15 +77,23 @@ def malformed_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     return lines.where(line_kind(header) == "malformed")
 
 
+def _separator(header: str) -> str:
+    """The character beside the one column that every header must have."""
+    if found := re.search(r"(\W)release_date(?:\1|$)|^release_date(\W)", header):
+        return found[1] or found[2]
+    raise ValueError(f"The header {header!r} has no column release_date")
+
+
+def _typed(texts: DataFrame, figure_type: str) -> DataFrame:
+    figures = {name: _figure(name, figure_type) for name in FIGURES if name in texts.columns}
+    return texts.withColumns({"release_date": strictly(F.col("release_date"), "date"), **figures})
+
+
 def _figure(name: str, figure_type: str) -> Column:
     text = F.col(name)
     if figure_type != EXACT_FIGURE:
-        return _strictly(name, _PLAIN_NUMBER, figure_type)
+        return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(figure_type))
     complaint = f"{name} %s can't be summed exactly: over 20 digits before the point or 18 after it"
     return F.when(text.rlike(_EXACT_NUMBER), text.cast(figure_type)).when(
-        text.rlike(_PLAIN_NUMBER), F.raise_error(F.format_string(complaint, text))
+        text.rlike(PLAIN_NUMBER), F.raise_error(F.format_string(complaint, text))
     )
-
-
-def _strictly(name: str, pattern: str, data_type: str) -> Column:
-    return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(data_type))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 from typing import Any, NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.tasks import send_with_tasks
@@ -27,6 +28,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(target).toUri().toASCIIString()
 
 
+def path_within(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The path below ``folder`` of a file that one of Spark's readers names by its URI."""
+    top = unquote(urlsplit(qualified(spark, folder)).path)
+    in_uri = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    on_disk = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
+    return F.substr(on_disk, F.lit(len(top) + 2))
+
+
 def storage(uri: str) -> tuple[fs.FileSystem, str]:
     """Within a task: the file system of a ``qualified`` URI, and the path on it."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

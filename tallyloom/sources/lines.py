@@ -1,4 +1,4 @@
-"""Line-oriented raw input: pipe-delimited sales files and JSON Lines image metadata.
+"""Line-oriented raw input, such as delimited sales files and JSON Lines image metadata.
 
 A data folder holds such input either as a folder of text files, ``<name>/``, or packed into a
 Parquet table of their lines, ``<name>_lines.parquet``.
@@ -6,12 +6,13 @@ Parquet table of their lines, ``<name>_lines.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.sources import filesystem
-from tallyloom.sources.scratch import scratch_folder
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.schemas import SCHEMAS
+from tallyloom.sources.scratch import scratch_folder, scratch_table
+from tallyloom.sources.tables import read_table, table_path
 
 SALES = "game_sales"
 IMAGE_METADATA = "image_meta"
@@ -19,17 +20,37 @@ IMAGE_METADATA = "image_meta"
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``line_text`` of the files. Lines end in LF or CRLF; a lone CR is text."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    text = F.col("value")
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.select(without_cr.alias("line_text"))
+    return _scan(spark, path).select(_line_text())
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line with the ``file_name`` below ``folder``, and a ``line_id`` in the file's order.
+
+    The id is the line's place within a block, so a large file is still read by many tasks.
+    """
+    source = F.col("_metadata")
+    return _scan(spark, folder).select(
+        filesystem.path_within(spark, folder, source.file_path).alias("file_name"),
+        F.struct(source.file_block_start, F.monotonically_increasing_id()).alias("line_id"),
+        _line_text(),
+    )
+
+
+def read_file_lines(
+    spark: SparkSession, data_dir: str, name: str, as_files: bool = False
+) -> DataFrame:
+    """The numbered lines of a raw input. With ``as_files``, a packed input is unpacked first."""
+    if filesystem.is_folder(spark, f"{data_dir}/{name}"):
+        return read_numbered_lines(spark, f"{data_dir}/{name}")
+    packed = _packed(spark, data_dir, name, ["file_name", "line_id", "line_text"])
+    return _through_files(packed) if as_files else packed
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The lines of a raw input, straight from whichever form the data folder has."""
     if filesystem.is_folder(spark, f"{data_dir}/{name}"):
         return read_text_files(spark, f"{data_dir}/{name}")
-    return read_table(spark, data_dir, f"{name}_lines").select("line_text")
+    return _packed(spark, data_dir, name, ["line_text"])
 
 
 def text_folder(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -39,3 +60,32 @@ def text_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     folder = scratch_folder(spark, name)
     read_lines(spark, data_dir, name).write.text(folder)
     return folder
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+
+
+def _line_text() -> Column:
+    text = F.col("value")
+    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return without_cr.alias("line_text")
+
+
+def _packed(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -> DataFrame:
+    if (table := f"{name}_lines") in SCHEMAS:
+        return read_table(spark, data_dir, table, columns).select(*columns)
+    return spark.read.parquet(table_path(data_dir, table)).select(*columns)
+
+
+def _through_files(packed: DataFrame) -> DataFrame:
+    """Write each file as a folder of numbered parts, named by a digest, and read those."""
+    spark, order = packed.sparkSession, ["file", "line_id"]
+    folder, keyed = scratch_folder(spark, "files"), packed.withColumn("file", F.sha1("file_name"))
+    in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order.select("file", "line_text").write.partitionBy("file").text(folder)
+    file, part = (F.regexp_extract("file_name", r"=(\w+)/part-(\d+)", group) for group in (1, 2))
+    line_id = F.struct(part.cast("long"), "line_id").alias("line_id")
+    parts = read_numbered_lines(spark, folder).select(file.alias("file"), line_id, "line_text")
+    names = scratch_table(keyed.select("file", "file_name").distinct())
+    return parts.join(names, "file").select(packed.columns)

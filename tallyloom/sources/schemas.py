@@ -62,7 +62,7 @@ SCHEMAS = {
     "players": _struct(
         player_id=_LONG, first_name=_TEXT, last_name=_TEXT, birth_area=_TEXT, player_role=_TEXT
     ),
-    "game_sales_lines": _struct(line_text=_TEXT),
+    "game_sales_lines": _struct(line_id=_LONG, file_name=_TEXT, line_text=_TEXT),
     "image_meta_lines": _struct(line_text=_TEXT),
     "image_files": _struct(file_name=_TEXT, file_bytes=T.BinaryType()),
     "image_bitmaps": _struct(origin=_TEXT, n_channels=_INT, pixel_data=T.BinaryType()),

@@ -54,7 +54,7 @@ def write_hostile_tables(folder, seed=1):
         match_events=_events(dice, matches[:-5], hot_match=matches[7]),
         match_sheets=[_sheet(dice, match) for match in matches[5:]],
         players=[_player(dice, player_id) for player_id in range(1, 58)],
-        game_sales_lines=[{"line_text": line} for line in _sales_lines(dice)],
+        game_sales_lines=_sales_files(_sales_lines(dice)),
         image_bitmaps=bitmaps + _irregular_bitmaps(dice),
         image_files=_image_files(bitmaps),
         image_meta_lines=[{"line_text": line} for line in _metadata_lines(dice)],
@@ -157,6 +157,24 @@ def _sales_lines(dice):
     return [HEADER, *lines, "", " ", HEADER, "|" * 9, "|" * 30_000, *odd_years, *lines[:20]]
 
 
+def _sales_files(usual_lines):
+    """The usual lines as one file beside files with other headers, all stored last line first."""
+    short = "total_sales|release_date|copies|na_sales|publisher"
+    files = {
+        "usual.csv": [*usual_lines, HEADER[:43], HEADER + " "],
+        "a/b = c%.csv": ["", short, "1|2016-02-29|7|2.5|Acme", short, '|TBA|-0|x|"A | B"', "1|2"],
+        "": [short],
+        "twice.csv": [f"{short}|copies", "1|2016-02-29|7|2.5|Acme|8"],
+        "lacking.csv": ["publisher|since|vast|none", f"Acme|2001-02-03|{2**63}|", "||1|"],
+        "blank.csv": ["", ""],
+    }
+    lines = [(name, line) for name, own in files.items() for line in own]
+    return [
+        {"line_id": line_id, "file_name": name, "line_text": line}
+        for line_id, (name, line) in enumerate(lines)
+    ][::-1]
+
+
 def _bitmap(dice, number):
     blue, yellow, black = b"\xff\0\0\xff", b"\0\xff\xff\xff", b"\0\0\0\xff"
     planned = [blue * 6 + yellow * 4 + black * 2, blue * 8 + yellow * 4, bytes(48), black * 12]
@@ -201,7 +219,9 @@ def _metadata_lines(dice):
     lines = [line(number) for number in [*range(4), *dice.choices(range(46), k=90)]]
     whole = '{"image_key": "k16", "annotation": "!"}'
     broken = [whole[:-1], whole + " x", whole * 2, f"{whole},{whole}", f"[{whole}]", whole + "]"]
-    return [*lines, *lines[:5], *broken, whole.replace('"', "'"), "", " ", "null", "7", "{}"]
+    keyless = [json.dumps({"image_key": key}) for key in (7, 0.5, True, ["k0"], {}, None)]
+    others = [whole.replace('"', "'"), "", " ", "null", "7", "{}"]
+    return [*lines, *lines[:5], *broken, *keyless, *others]
 
 
 def _readings(dice):
