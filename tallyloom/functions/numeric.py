@@ -34,3 +34,8 @@ def sum_or_zero(value: Column | str) -> Column:
 def ring_distance(first: Column, second: Column, size: int) -> Column:
     """Steps between two places on a ring: December to January is 1 on a ring of 12."""
     return F.least(F.pmod(first - second, size), F.pmod(second - first, size))
+
+
+def floor_div(number: Column, divisor: int) -> Column:
+    """A whole number divided by a positive one and rounded down, exactly at any size."""
+    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
