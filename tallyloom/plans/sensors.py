@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.localtime import local_time
 from tallyloom.functions.numeric import all_finite, finite_or_null
-from tallyloom.sensors import profiles, quality
+from tallyloom.sensors import cleaning, prices, profiles, quality
 from tallyloom.sensors.readings import MEASURES, POWER, READING, ZONE, distinct_readings
+from tallyloom.sources.scratch import scratch_folder, scratch_table
+from tallyloom.sources.store import write_tables
 from tallyloom.sources.tables import read_readings
 
 
@@ -22,6 +24,44 @@ def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gaps(read_readings(spark, data_dir))
 
 
+def sensor_series_repair(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_gap: int = cleaning.MAX_GAP_SECONDS,
+) -> DataFrame:
+    """Bridge short outages from the values on either side, and store the repaired readings."""
+    repaired = cleaning.bridge_outages(read_readings(spark, data_dir), max_gap)
+    return write_tables(output_dir or scratch_folder(spark, "sensors"), repaired=repaired)[0]
+
+
+def sensor_outlier_screen(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reach: int = cleaning.NEIGHBOURHOOD_SECONDS,
+    max_spreads: float = cleaning.MAX_SPREADS,
+) -> DataFrame:
+    """Set aside the values that stand far out from their neighbours, and store all the rest."""
+    readings = read_readings(spark, data_dir)
+    marked = scratch_table(cleaning.mark_outliers(readings, reach, max_spreads))
+    return write_tables(
+        output_dir or scratch_folder(spark, "sensors"),
+        quarantine=marked.select(*READING, F.inline("outliers")),
+        screened=marked.drop("outliers"),
+    )[0]
+
+
+def price_spike_response(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = prices.SPIKE_PRICE,
+    baseline_seconds: int = prices.WEEK_SECONDS,
+) -> DataFrame:
+    """Every price spike, with a site's power from the grid during it and in the week before."""
+    return prices.spike_response(read_readings(spark, data_dir), threshold, baseline_seconds)
+
+
 def sensor_month_hour_profile(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """Each measure's mean and extremes by local month and hour of day."""
     return profiles.month_hour_profile(read_readings(spark, data_dir), zone)

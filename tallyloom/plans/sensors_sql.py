@@ -110,3 +110,63 @@ SELECT count(*) AS readings, min(temperature) AS min_temperature,
        sum(power_solar_panels) AS solar_watt_minutes
 FROM ({CLEAN_READINGS})
 """
+
+SENSOR_SERIES_REPAIR = f"""
+WITH measured AS (SELECT site_id, unix_time, measure, value FROM ({MEASURED_VALUES})),
+known AS (SELECT * FROM measured WHERE value IS NOT NULL),
+mended AS (
+    SELECT own.*, coalesce(own.value, CASE WHEN b.unix_time - a.unix_time <= 3600 THEN
+               a.value + (b.value - a.value) * (own.unix_time - a.unix_time)
+                                             / (b.unix_time - a.unix_time) END) AS repaired
+    FROM measured own
+    ASOF LEFT JOIN known a
+        ON own.site_id = a.site_id AND own.measure = a.measure AND own.unix_time > a.unix_time
+    ASOF LEFT JOIN known b
+        ON own.site_id = b.site_id AND own.measure = b.measure AND own.unix_time < b.unix_time
+)
+SELECT site_id, unix_time,
+       {", ".join(f"max(repaired) FILTER (measure = '{name}') AS {name}" for name in MEASURES)},
+       (count(repaired) - count(value))::INTEGER AS filled_values,
+       (count(*) - count(repaired))::INTEGER AS missing_values
+FROM mended
+GROUP BY ALL
+"""
+
+SENSOR_OUTLIER_SCREEN = f"""
+WITH known AS (SELECT * FROM ({MEASURED_VALUES}) WHERE value IS NOT NULL)
+SELECT site_id, own.unix_time, measure, own.value AS measured_value, count(*) AS neighbours,
+       median(other.value) AS local_median, 1.4826 * mad(other.value) AS local_spread
+FROM known own JOIN known other USING (site_id, measure)
+WHERE other.unix_time BETWEEN own.unix_time - 900 AND own.unix_time + 900
+GROUP BY ALL
+HAVING neighbours >= 5 AND local_spread > 0
+   AND abs(measured_value - local_median) > 5 * local_spread
+"""
+
+PRICE_SPIKE_RESPONSE = f"""
+WITH clean AS (
+    SELECT site_id, unix_time, electricity_price AS price,
+           power_tenants + power_maintenance - power_solar_panels AS watts
+    FROM ({CLEAN_READINGS})
+),
+starts AS (
+    SELECT site_id, unix_time AS start_time FROM clean WHERE price IS NOT NULL
+    QUALIFY price > 100 AND lag(price, 1, 0) OVER (PARTITION BY site_id ORDER BY unix_time) <= 100
+),
+spikes AS (
+    SELECT starts.*, calm.unix_time AS end_time
+    FROM starts ASOF LEFT JOIN (FROM clean WHERE price <= 100) calm
+        ON starts.site_id = calm.site_id AND start_time < calm.unix_time
+),
+paired AS (
+    SELECT *, unix_time >= start_time AND (end_time IS NULL OR unix_time < end_time) AS during,
+           unix_time >= start_time - 604800 AND unix_time < start_time AS earlier
+    FROM spikes JOIN clean USING (site_id)
+)
+SELECT site_id, start_time, end_time, max(price) FILTER (during) AS peak_price,
+       count(watts) FILTER (during) AS spike_readings, avg(watts) FILTER (during) AS spike_watts,
+       count(watts) FILTER (earlier) AS baseline_readings,
+       avg(watts) FILTER (earlier) AS baseline_watts
+FROM paired
+GROUP BY ALL
+"""

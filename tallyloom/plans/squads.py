@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.football import incidents, lineups
+from tallyloom.football import incidents, lineups, spells
 from tallyloom.plans.players import roster_entries
+from tallyloom.sources.scratch import scratch_table
 from tallyloom.sources.tables import read_events, read_sheets
 
 
@@ -57,3 +58,10 @@ def player_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last season in which each team named each player."""
     spells = roster_entries(spark, data_dir).groupBy("player_id", "player_team")
     return spells.agg(F.min("season").alias("first_season"), F.max("season").alias("last_season"))
+
+
+def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's spells at clubs, and their events during each, for it or for another team."""
+    sheets = read_sheets(spark, data_dir)
+    history = scratch_table(spells.club_spells(sheets))
+    return spells.with_spell_events(history, read_events(spark, data_dir), sheets)

@@ -66,3 +66,36 @@ SELECT player_id, player_team, min(season) AS first_season, max(season) AS last_
 FROM ({ROSTER_ENTRIES})
 GROUP BY ALL
 """
+
+PLAYER_CLUB_SPELLS = f"""
+WITH listed AS (
+    SELECT player_id, match_date, min(team) AS team
+    FROM (SELECT match_id, team, unnest(lineup || bench) AS player_id FROM ({SHEET_SIDES}))
+    JOIN match_sheets USING (match_id)
+    WHERE player_id <> 0 AND team IS NOT NULL AND match_date IS NOT NULL
+    GROUP BY ALL
+),
+moves AS (
+    SELECT * FROM listed
+    QUALIFY team IS DISTINCT FROM lag(team) OVER (PARTITION BY player_id ORDER BY match_date)
+),
+spells AS (
+    SELECT player_id, (row_number() OVER career)::INTEGER AS spell_no, team,
+           match_date AS valid_from, lead(match_date) OVER career AS valid_to
+    FROM moves
+    WINDOW career AS (PARTITION BY player_id ORDER BY match_date)
+),
+records(who, day, kind, event_team) AS (
+    SELECT player_id, match_date, 'listing', NULL FROM listed
+    UNION ALL
+    SELECT event_player_id, match_date, 'event', event_team
+    FROM ({DISTINCT_EVENTS}) JOIN match_sheets USING (match_id)
+)
+SELECT spells.*,
+       count(*) FILTER (kind = 'listing') AS listed_dates,
+       count(*) FILTER (kind = 'event') AS events,
+       count(*) FILTER (event_team <> team) AS other_team_events
+FROM spells
+JOIN records ON who = player_id AND day >= valid_from AND (valid_to IS NULL OR day < valid_to)
+GROUP BY ALL
+"""
