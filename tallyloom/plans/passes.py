@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.football import lineups, passing, ratings, results, sequences
+from tallyloom.football import lineups, passing, ratings, results, sequences, threat
 from tallyloom.plans.defaults import SEASON
-from tallyloom.sources.tables import read_events, read_players, read_sheets
+from tallyloom.sources.scratch import scratch_folder, scratch_table
+from tallyloom.sources.store import write_tables
+from tallyloom.sources.tables import read_events, read_players, read_sheets, read_table
 
 
 def match_passes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +72,14 @@ def pass_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_network_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """The players through whom each team's passing flows, by PageRank."""
     return ratings.pass_network_rank(pass_network(spark, data_dir), damping)
+
+
+def player_threat_added(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: int = threat.GRID
+) -> DataFrame:
+    """How much each player's passes raised the chance of a goal; ``zone_values`` are stored too."""
+    events = read_table(spark, data_dir, "match_events", threat.EVENT_COLUMNS)
+    actions = scratch_table(threat.zone_actions(events, grid))
+    output_dir = output_dir or scratch_folder(spark, "threat")
+    [zones] = write_tables(output_dir, zone_values=threat.zone_values(actions, grid))
+    return threat.threat_added(actions, zones)
