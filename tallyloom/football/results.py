@@ -13,6 +13,7 @@ from tallyloom.operators.counting import count_once
 
 LEAGUE = ("competition", "season")
 MATCH = ("match_id", *LEAGUE, "home_team", "away_team")
+SCORE_COLUMNS = (*MATCH, "event_id", "event_team", "tags")
 # What scores, passing figures and plus-minus need of the event log.
 EVENT_COLUMNS = (
     *MATCH,

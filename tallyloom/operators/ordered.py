@@ -120,6 +120,14 @@ class OrderedGroups:
 
         return self._add(values, _Scan(F.sum, Window.currentRow, F.sum, -1, added))
 
+    def with_earlier_totals(self, **values: Column) -> OrderedGroups:
+        """Add each value's sum over the group's earlier rows; null if none of them has a value."""
+
+        def added(own: Column, carried: Column) -> Column:
+            return F.coalesce(own + carried, own, carried)
+
+        return self._add(values, _Scan(F.sum, -1, F.sum, -1, added))
+
     def with_totals(self, **values: Column) -> OrderedGroups:
         """Add each value's sum over the whole group."""
         end = Window.unboundedFollowing

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from tallyloom.plans import (
     audits,
     diagnostics,
+    exports,
+    forecasts,
     images,
     league,
     matches,
@@ -24,7 +26,7 @@ from tallyloom.plans import (
 )
 
 _FOOTBALL = (league, matches, passes, players, squads, audits)
-TOPICS = (*_FOOTBALL, sales, images, sensors, models, diagnostics, streams)
+TOPICS = (*_FOOTBALL, sales, images, exports, sensors, models, diagnostics, forecasts, streams)
 
 
 def all_queries(topics: Sequence[ModuleType] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
