@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.football import outcomes
+from tallyloom.football import odds, outcomes
 from tallyloom.football.results import SCORE_COLUMNS, match_results
+from tallyloom.functions.holdout import SEED
 from tallyloom.sensors import forecasts
 from tallyloom.sensors.readings import READING, ZONE
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_sheets, read_table
 
 
 def power_forecast_backtest(
@@ -26,3 +27,11 @@ def match_outcome_forecast(
     results = match_results(read_table(spark, data_dir, "match_events", SCORE_COLUMNS))
     sheets = read_table(spark, data_dir, "match_sheets", ["match_id", "match_date"])
     return outcomes.forecast_outcomes(outcomes.match_form(results, sheets), test_from)
+
+
+def season_title_odds(
+    spark: SparkSession, data_dir: str, runs: int = odds.RUNS, seed: int = SEED
+) -> DataFrame:
+    """From each season's first half: every team's final points and chances to be first or last."""
+    results = match_results(read_table(spark, data_dir, "match_events", SCORE_COLUMNS))
+    return odds.title_odds(results, read_sheets(spark, data_dir), runs, seed)
