@@ -49,7 +49,8 @@ def color_counts(images: DataFrame) -> DataFrame:
 
     A pixel is transparent if its alpha is below half, or if the image has no alpha channel.
     """
-    schema = ", ".join(["origin string", *(f"{name} long" for name in (*COLORS, TRANSPARENT))])
+    origin = images.select("origin").schema.toNullable().toDDL()
+    schema = ", ".join([origin, *(f"{name} long" for name in (*COLORS, TRANSPARENT))])
     return _with_pixels(images).mapInArrow(_count_colors, schema)
 
 

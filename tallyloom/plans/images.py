@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import file_stem
-from tallyloom.images import clusters, metadata, pixels, questions
+from tallyloom.images import catalog, clusters, metadata, pixels, questions, similarity
 from tallyloom.images.metadata import KEY_MEMBER
 from tallyloom.jobs.loads import load_image_metadata, load_images
 from tallyloom.sources.lines import IMAGE_METADATA, read_lines, read_text_files, text_folder
 from tallyloom.sources.png import png_folder
 from tallyloom.sources.scratch import checkpoint, scratch_folder
+from tallyloom.sources.store import write_tables
 from tallyloom.sources.tables import read_bitmaps, read_table
 
 
@@ -32,6 +33,16 @@ def image_metadata_load(
     return load_image_metadata(_metadata_files(spark, data_dir), output_dir, key_member)
 
 
+def image_catalog_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, key_member: str = KEY_MEMBER
+) -> DataFrame:
+    """Publish one catalogue of the PNG files that shows broken, undescribed and absent ones."""
+    folder = png_folder(spark, data_dir)
+    descriptions = metadata.image_descriptions(_metadata_files(spark, data_dir), key_member)
+    rows = catalog.image_catalog(folder.files(), folder.read(), descriptions)
+    return write_tables(output_dir or scratch_folder(spark, "catalog"), catalog=rows)[0]
+
+
 def image_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the PNG files decode to each size and number of channels."""
     formats = png_folder(spark, data_dir).read().groupBy("height", "width", "n_channels")
@@ -150,6 +161,11 @@ def image_palette_clusters(spark: SparkSession, data_dir: str, families: int = 8
     return clusters.palette_clusters(pixels.color_counts(read_bitmaps(spark, data_dir)), families)
 
 
+def similar_images(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """For every image, the others in the whole collection whose mix of colours is closest."""
+    return similarity.similar_images(pixels.color_counts(read_bitmaps(spark, data_dir)), count)
+
+
 def _metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_files(spark, text_folder(spark, data_dir, IMAGE_METADATA))
 

@@ -2,7 +2,8 @@
 
 The source itself takes only a list of paths that one process holds, and Spark has no public
 function for bytes that are already in a column. So the call is put together from Catalyst's object
-expressions. These are internal to Spark; their signatures here are those of version 4.1.
+expressions. These are internal to Spark, so any version but the one they were written for is
+refused.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ from typing import Any
 from pyspark.ml.image import ImageSchema
 from pyspark.sql import Column, SparkSession
 
+SPARK_VERSION = "4.1"
+
 
 def decoded_images(spark: SparkSession, content: Column) -> Column:
     """An array with the image that ``content`` holds, or with nothing if it doesn't decode.
 
     The image has the source's fields ``height``, ``width``, ``nChannels``, ``mode`` and ``data``.
     """
+    if not spark.version.startswith(f"{SPARK_VERSION}."):
+        raise RuntimeError(f"Decoding images needs Spark {SPARK_VERSION}, not {spark.version}")
     package = spark._jvm.org.apache.spark
     expressions, types = package.sql.catalyst.expressions, package.sql.types
     columns, seq = package.sql.classic.ExpressionUtils, spark._jvm.PythonUtils.toSeq

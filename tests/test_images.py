@@ -1,5 +1,6 @@
 """Colour names, PNG folders, and the image queries that SQL can't state."""
 
+import json
 from unittest import mock
 
 import numpy as np
@@ -11,6 +12,7 @@ from tallyloom.images import pixels, questions
 from tallyloom.images.clusters import palette_clusters
 from tallyloom.plans import images, images_sql, streams
 from tallyloom.sources import filesystem
+from tallyloom.sources.decoding import decoded_images
 from tallyloom.sources.png import png_folder
 from tallyloom.sources.store import Store
 from tallyloom.sources.tables import read_bitmaps
@@ -247,3 +249,41 @@ def test_a_path_without_a_scheme_follows_the_default_file_system(spark, tmp_path
         assert filesystem.qualified(spark, "/out/a b") == "viewfs://icons/out/a%20b"
     finally:
         hadoop.set("fs.defaultFS", before)
+
+
+@pytest.mark.parametrize("form", ["folder", "table"])
+def test_the_catalogue_worked_by_hand(spark, tmp_path, form):
+    red, blue = b"\0\0\xff\xff", b"\xff\0\0\xff"
+    tied, clear, plain = png(red + blue + bytes(4), 3), png(bytes(8), 1), png(red, 1)
+    files = {"a.b.png": tied, "a.b.gif": clear, "cut.png": tied[:30], "x.png": plain, "y": b""}
+    # Made-up metadata.
+    records = [
+        {"code": "a.b", "annotation": "flag", "group": "signs"},
+        {"code": "cut", "group": "signs"},
+        {"code": "X"},
+        {"image_key": "x"},
+    ]
+    data_dir = png_files(tmp_path, form, files)
+    write_tables(tmp_path, image_meta_lines=[{"line_text": json.dumps(own)} for own in records])
+    catalogue = images.image_catalog_publish(spark, data_dir, key_member="code")
+    assert [kind for _, kind in catalogue.dtypes[5:]] == ["int", "int", "bigint", "string"]
+    assert_same_rows(
+        catalogue.collect(),
+        [
+            ("a.b", "a.b.png", "ok", "flag", "signs", 1, 3, 2, "Blue"),
+            ("a.b", "a.b.gif", "ok", "flag", "signs", 2, 1, 0, None),
+            ("cut", "cut.png", "broken", None, "signs", *[None] * 4),
+            ("x", "x.png", "undescribed", None, None, 1, 1, 1, "Red"),
+            ("y", "y", "broken", *[None] * 6),
+            ("X", None, "no_file", *[None] * 6),
+        ],
+    )
+
+
+def test_an_empty_collection_has_an_empty_catalogue(spark, empty_dir):
+    assert images.image_catalog_publish(spark, empty_dir).isEmpty()
+
+
+def test_decoding_refuses_another_version_of_spark():
+    with pytest.raises(RuntimeError, match="needs Spark 4.1, not 4.10"):
+        decoded_images(mock.Mock(version="4.10.0"), None)
