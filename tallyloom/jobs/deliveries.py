@@ -2,11 +2,13 @@
 
 Beside the results lies a ledger of the event ids that each delivery brought, as bitmaps. A touched
 match is totalled again from the ledger, so earlier events are never reread, and an event counts
-once however often and in whichever deliveries it arrives.
+once however often and in whichever deliveries it arrives. Both tables are only appended to, and
+rows that come twice do no harm in either. A small file per merge says that it is complete.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.football.results import MATCH, goal_conditions
 from tallyloom.operators.counting import WORD, bit_totals, id_bitmaps
-from tallyloom.sources.scratch import checkpoint
-from tallyloom.sources.store import Store
+from tallyloom.sources import filesystem
+from tallyloom.sources.changes import ChangeLog
+from tallyloom.sources.folders import Folders
 
 _log = logging.getLogger(__name__)
 
@@ -25,35 +28,35 @@ _COUNTS = ("events", "home_goals", "away_goals")
 def merge_delivery(events: DataFrame, number: int, output_dir: str, version: str = "") -> None:
     """Merge the events of the delivery with this number into the stored results.
 
-    A ``version`` of it that is already merged is skipped, and an interrupted merge carries on where
-    it stopped. Of a new version, only the events that the delivery didn't have yet are merged.
+    A ``version`` of it that is already merged is skipped, and what an interrupted merge had begun
+    is finished by the next. Of a new version, only what the delivery didn't have yet is merged.
     """
-    spark, label = events.sparkSession, f"{number}:{version}"
-    ledger, results = _ledger(spark, output_dir), _results(spark, output_dir)
-    if label in results.labels():
+    spark, digest = events.sparkSession, hashlib.sha1(version.encode()).hexdigest()
+    merges, by_season, path = _merges(spark, output_dir), Folders("season"), f"{output_dir}/ledger"
+    if (number, digest) in merges:
         _log.info("Skipping the delivery %d, which is already merged", number)
         return
-    if label not in (entries := ledger.labels()):
-        conditions = {"events": F.lit(True), **goal_conditions()}
-        bitmaps = id_bitmaps(events, "event_id", MATCH, conditions)
-        bitmaps = bitmaps.withColumn("delivery_no", F.lit(number))
-        if number in map(_delivery_number, entries):
-            bitmaps = bitmaps.subtract(ledger.read().drop("entry_no"))
-        ledger.append(bitmaps.withColumn("entry_no", F.lit(len(entries))), label)
-
-    merged = results.labels()
-    pending = [place for place, entry in enumerate(ledger.labels()) if entry not in merged]
-    delivered = ledger.read().where(F.col("entry_no").isin(pending))
-    history = ledger.read_partitions_of(delivered.select("season").distinct())
-    touched = history.join(delivered.select("match_id").distinct(), "match_id", "semi")
-    results.upsert(checkpoint(_totals(touched)), MATCH, label)
+    bitmaps = id_bitmaps(events, "event_id", MATCH, {"events": F.lit(True), **goal_conditions()})
+    entries = bitmaps.withColumns({"delivery_no": F.lit(number), "merge_no": F.lit(len(merges))})
+    reader, is_new = by_season.reader(spark, entries.schema), F.col("merge_no") == len(merges)
+    if number in dict(merges):
+        known = reader.parquet(path).withColumn("merge_no", F.lit(len(merges)))
+        entries = entries.subtract(known.select(entries.columns))
+    by_season.write(entries, path)
+
+    delivered = reader.parquet(path).where(is_new)
+    history = reader.parquet(path).where(by_season.touched_by(delivered))
+    totals = _totals(history.join(delivered.select("match_id").distinct(), "match_id", "semi"))
+    ChangeLog.create(totals, f"{output_dir}/results", MATCH, by_season).append(totals, len(merges))
+    name = f"{len(merges):010d}_{number}_{digest}"
+    filesystem.create_text(spark, f"{output_dir}/merges/{name}", version)
 
 
 def stored_results(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored matches, with what the latest delivery did to each as ``last_change``."""
-    results = _results(spark, output_dir)
-    stored = results.read()
-    latest = max(map(_delivery_number, results.labels()))
+    merges = _merges(spark, output_dir)
+    stored = ChangeLog.open(spark, f"{output_dir}/results").read(before=len(merges))
+    latest, _ = max(merges)
     last_change = (
         F.when(F.col("first_delivery") == latest, "inserted")
         .when(F.col("last_delivery") == latest, "updated")
@@ -62,16 +65,10 @@ def stored_results(spark: SparkSession, output_dir: str) -> DataFrame:
     return stored.select(*MATCH, *_COUNTS, last_change.alias("last_change"))
 
 
-def _delivery_number(label: str) -> int:
-    return int(label.partition(":")[0])
-
-
-def _ledger(spark: SparkSession, output_dir: str) -> Store:
-    return Store(spark, f"{output_dir}/ledger", "season")
-
-
-def _results(spark: SparkSession, output_dir: str) -> Store:
-    return Store(spark, f"{output_dir}/results", "season")
+def _merges(spark: SparkSession, output_dir: str) -> list[tuple[int, str]]:
+    """The delivery's number and the digest of its version, for each complete merge."""
+    names = (name.split("_") for name in filesystem.list_names(spark, f"{output_dir}/merges"))
+    return [(int(number), digest) for _, number, digest in names]
 
 
 def _totals(ledger: DataFrame) -> DataFrame:

@@ -1,14 +1,28 @@
-"""Publishing league tables season by season."""
+"""Publishing league tables season by season.
+
+Each run appends its tables to their seasons' folders as a new edition. Only then does the small
+table ``editions`` name it as those seasons' current one, so readers never see half a season.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.football.results import match_results
 from tallyloom.football.standings import league_tables, season_standings
+from tallyloom.operators.joins import join_groups
+from tallyloom.sources.folders import Folders
 from tallyloom.sources.store import Store
 
+_SCHEMA = """
+    competition string, season string, pos int, team string, pld long, w long, d long, l long,
+    gf long, ga long, gd string, pts long, edition string
+"""
+
 
 def publish_league_tables(
     events: DataFrame, output_dir: str, season: str | None = None
@@ -17,11 +31,32 @@ def publish_league_tables(
 
     A named season without events is withdrawn. The files of all other seasons stay as they are.
     """
-    spark, named = events.sparkSession, None
-    if season is not None:
-        events = events.where(F.col("season") == season)
-        named = spark.range(1).select(F.lit(season).alias("season"))
-    published = Store(spark, f"{output_dir}/league_tables", "season")
-    tables = league_tables(season_standings(match_results(events)))
-    published.replace_partitions(tables, scope=named)
-    return published.read()
+    spark, edition = events.sparkSession, uuid.uuid4().hex
+    chosen = F.lit(True) if season is None else F.col("season").eqNullSafe(season)
+    tables = league_tables(season_standings(match_results(events.where(chosen))))
+    _folders().write(tables.withColumn("edition", F.lit(edition)), f"{output_dir}/league_tables")
+
+    written = _all_editions(spark, output_dir).where(F.col("by_edition") == edition)
+    current = written.select("season", "edition").distinct()
+    editions = Store(spark, f"{output_dir}/editions")
+    if editions.label():
+        earlier = editions.read() if season is None else editions.read().where(~chosen)
+        current = current.union(join_groups(earlier, current.select("season"), ["season"], "anti"))
+    editions.write(current, label=edition)
+    return published_league_tables(spark, output_dir)
+
+
+def published_league_tables(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current tables of all seasons. The folders of other editions aren't opened."""
+    editions = Store(spark, f"{output_dir}/editions").read()
+    current = _all_editions(spark, output_dir).where(_folders().touched_by(editions))
+    return current.drop("edition", "by_season", "by_edition")
+
+
+def _all_editions(spark: SparkSession, output_dir: str) -> DataFrame:
+    reader = _folders().reader(spark, T.DataType.fromDDL(_SCHEMA))
+    return reader.parquet(f"{output_dir}/league_tables")
+
+
+def _folders() -> Folders:
+    return Folders("season", "edition")

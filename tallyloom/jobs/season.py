@@ -65,7 +65,7 @@ def run_season(
     def write_unless_current(step: tuple[str, Callable[[], DataFrame]]) -> None:
         name, build = step
         table = Store(spark, f"{output_dir}/{name}")
-        if label in table.labels():
+        if table.label() == label:
             _log.info("Keeping %s, which is up to date", table.path)
         else:
             table.write(build(), label)

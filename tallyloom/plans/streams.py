@@ -9,28 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.football.results import EVENT_COLUMNS
 from tallyloom.sensors.readings import MEASURES, READING
-from tallyloom.sources.png import few_listing_tasks, png_folder
+from tallyloom.sources.png import png_folder
 from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.store import Store
 from tallyloom.sources.tables import read_readings, read_sheets
 from tallyloom.streaming import football, images, sensors
-from tallyloom.streaming.feeds import image_feed, table_feed
-from tallyloom.streaming.sinks import BUCKETS
+from tallyloom.streaming.arrivals import ArrivalLog
+from tallyloom.streaming.feeds import table_feed
 
 BATCHES = 3
 
 
 def stream_match_scores(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    batches: int = BATCHES,
-    buckets: int = BUCKETS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """A scoreboard of goals and passes per match, from late, repeated and unordered events."""
     output_dir = output_dir or scratch_folder(spark, "stream")
     events = _event_feed(spark, data_dir, output_dir, batches)
-    return football.keep_scoreboard(events, output_dir, buckets=buckets).finish()
+    return football.keep_scoreboard(events, output_dir).finish()
 
 
 def stream_season_standings(
@@ -43,30 +39,22 @@ def stream_season_standings(
 
 
 def stream_player_plus_minus(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    batches: int = BATCHES,
-    buckets: int = BUCKETS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Players' season plus-minus as goals stream in, against the stored match sheets."""
     output_dir = output_dir or scratch_folder(spark, "stream")
     sheets = read_sheets(spark, data_dir)
     events = _event_feed(spark, data_dir, output_dir, batches)
-    return football.keep_plus_minus(events, sheets, output_dir, buckets=buckets).finish()
+    return football.keep_plus_minus(events, sheets, output_dir).finish()
 
 
 def stream_sensor_hourly(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    batches: int = BATCHES,
-    buckets: int = BUCKETS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Hourly figures per site that are revised when late readings arrive."""
     output_dir = output_dir or scratch_folder(spark, "stream")
     readings = _reading_feed(spark, data_dir, output_dir, batches)
-    return sensors.keep_hourly_figures(readings, output_dir, buckets=buckets).finish()
+    return sensors.keep_hourly_figures(readings, output_dir).finish()
 
 
 def stream_month_scoring(
@@ -93,8 +81,9 @@ def stream_image_colors(
     output_dir = output_dir or scratch_folder(spark, "stream")
     folder = png_folder(spark, data_dir, unpack_to=f"{output_dir}/replay/images")
     Store(spark, f"{output_dir}/skipped").write(folder.in_transit())
-    with few_listing_tasks(spark):
-        return images.keep_color_histograms(image_feed(folder, batches), output_dir).finish()
+    arrivals = ArrivalLog(folder, f"{output_dir}/arrivals")
+    arrivals.search(batches)
+    return images.keep_color_histograms(arrivals.images(), output_dir).finish()
 
 
 def _event_feed(spark: SparkSession, data_dir: str, output_dir: str, batches: int) -> DataFrame:

@@ -24,7 +24,7 @@ class Size(NamedTuple):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The URI that Spark means by ``path``, for code in tasks that opens files itself."""
-    files, target = _locate(spark, path)
+    files, target = locate(spark, path)
     return files.makeQualified(target).toUri().toASCIIString()
 
 
@@ -43,19 +43,19 @@ def storage(uri: str) -> tuple[fs.FileSystem, str]:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    files, target = _locate(spark, path)
+    files, target = locate(spark, path)
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    files, target = _locate(spark, path)
+    files, target = locate(spark, path)
     files.mkdirs(target)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder doesn't exist."""
-    files, target = _locate(spark, folder)
+    files, target = locate(spark, folder)
     if not files.exists(target):
         return []
     names = (status.getPath().getName() for status in files.listStatus(target))
@@ -64,7 +64,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def measure(spark: SparkSession, path: str) -> Size:
     """How much lies at or below ``path``."""
-    files, target = _locate(spark, path)
+    files, target = locate(spark, path)
     content = files.getContentSummary(target)
     return Size(content.getFileCount(), content.getLength())
 
@@ -78,7 +78,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    files, target = _locate(spark, path)
+    files, target = locate(spark, path)
     stream = files.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -88,8 +88,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
-    files, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    files, target = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = files.create(draft, False)
     try:
         stream.write(text.encode())
@@ -99,7 +99,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, configured as the application's readers are."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -43,7 +43,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_files(files: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
-    """Each ``file_path`` below ``folder`` with its ``file_bytes``.
+    """Each ``file_path`` below ``folder`` with its ``file_bytes``, unless it is gone by now.
 
     The number of tasks is set here, since Spark would size them by the paths and not by the files.
     """
@@ -102,8 +102,13 @@ def _contents(
     paths, contents, size = [], [], 0
     for batch in batches:
         for file_path in batch["file_path"].to_pylist():
-            with files.open_input_stream(f"{top}/{file_path}", compression=None) as stream:
-                contents.append(stream.read())
+            try:
+                with files.open_input_stream(f"{top}/{file_path}", compression=None) as stream:
+                    contents.append(stream.read())
+            except FileNotFoundError:
+                if files.get_file_info(top).type == fs.FileType.NotFound:
+                    raise
+                continue
             paths.append(file_path)
             size += len(contents[-1])
             if len(paths) >= files_per_batch or size >= _BYTES_PER_BATCH:

@@ -3,22 +3,17 @@
 A data folder holds the files either in ``images/`` or packed into the table ``image_files``.
 
 The image source keeps the list of all that it reads in one process, and passes over or stumbles on
-some names. So only streams use it. Otherwise the executors list, read and decode the files, and the
-paths never leave them.
+some names. So here the executors list, read and decode the files, and the paths never leave them.
 """
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
-from pyspark.ml.image import ImageSchema
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import temporary_settings
 from tallyloom.sources import filesystem, listing
 from tallyloom.sources.decoding import decoded_images
 from tallyloom.sources.scratch import scratch_folder
@@ -26,7 +21,6 @@ from tallyloom.sources.tables import read_table
 
 FILES_PER_READ = 100_000
 
-_OPTIONS = {"dropInvalid": True, "recursiveFileLookup": True}
 # Paths that Spark takes for hidden.
 _HIDDEN = r"(\A|/)[_.]|\._COPYING_\z"
 
@@ -47,34 +41,34 @@ class PngFolder:
 
         A task reads at most ``files_per_read`` files ahead of the decoder.
         """
-        image = F.explode(decoded_images(self.spark, F.col("file_bytes"))).alias("image")
-        images = self._contents(files_per_read).select("file_path", image)
-        return _flatten(images, F.col("file_path"))
+        return self.decode(self._stored(), files_per_read)
 
-    def stream(self, **options: str) -> DataFrame:
-        """The same rows as a stream that picks up new files, with further file source options."""
-        reader = self.spark.readStream.format("image").schema(ImageSchema.imageSchema)
-        images = reader.load(self.path, **_OPTIONS, **options)
-        # Left to itself, Spark starts a task for every 32 files however small they are.
-        images = images.coalesce(self.spark.sparkContext.defaultParallelism)
-        return _flatten(images, self._file_path(F.col("image.origin")))
+    def arrived(self) -> DataFrame:
+        """A fresh list of the files that aren't hidden, by ``file_path`` and ``stored_path``."""
+        stored = F.col("file_path")
+        visible = listing.list_files(self.spark, self.path).where(~stored.rlike(_HIDDEN))
+        return visible.select(self._file_path(stored), stored).toDF("file_path", "stored_path")
 
     def in_transit(self) -> DataFrame:
         """The files that a stream leaves alone, as hidden names mark uploads under way."""
         return self.files().where(F.col("file_path").rlike(_HIDDEN))
 
+    def decode(self, files: DataFrame, files_per_read: int = FILES_PER_READ) -> DataFrame:
+        """The rows of ``read`` for a table or stream of ``stored_path``."""
+        paths = files.select(F.col("stored_path").alias("file_path"))
+        image = F.explode(decoded_images(self.spark, F.col("file_bytes"))).alias("image")
+        images = listing.read_files(paths, self.path, files_per_read).select("file_path", image)
+        return _flatten(images, self._file_path(F.col("file_path")))
+
     @cached_property
     def _paths(self) -> DataFrame:
         return listing.list_files(self.spark, self.path)
 
-    def _file_path(self, origin: Column) -> Column:
-        top = unquote(urlsplit(filesystem.qualified(self.spark, self.path)).path)
-        in_uri = F.regexp_replace(origin, "^[^/]*(//[^/]*)?", "")
-        on_disk = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(on_disk, F.lit(len(top) + 2))
+    def _stored(self) -> DataFrame:
+        return self._paths.toDF("stored_path")
 
-    def _contents(self, files_per_read: int) -> DataFrame:
-        return listing.read_files(self._paths, self.path, files_per_read)
+    def _file_path(self, stored_path: Column) -> Column:
+        return stored_path
 
 
 @dataclass(frozen=True)
@@ -83,10 +77,6 @@ class _UnpackedFolder(PngFolder):
 
     packed: DataFrame
 
-    def stream(self, **options: str) -> DataFrame:
-        # Unpacking again may put a file into another part.
-        return super().stream(fileNameOnly="true", **options)
-
     def in_transit(self) -> DataFrame:
         return self.files().limit(0)
 
@@ -94,15 +84,12 @@ class _UnpackedFolder(PngFolder):
     def _paths(self) -> DataFrame:
         return self.packed
 
-    def _file_path(self, origin: Column) -> Column:
-        return listing.path_behind(origin)
-
-    def _contents(self, files_per_read: int) -> DataFrame:
-        stand_in = F.col("file_path")
+    def _stored(self) -> DataFrame:
         # A task that died while unpacking may have left a hidden draft.
-        whole = listing.list_files(self.spark, self.path).where(~stand_in.rlike(_HIDDEN))
-        contents = listing.read_files(whole, self.path, files_per_read)
-        return contents.withColumn("file_path", self._file_path(F.concat(F.lit("/"), stand_in)))
+        return self.arrived()
+
+    def _file_path(self, stored_path: Column) -> Column:
+        return listing.path_behind(F.concat(F.lit("/"), stored_path))
 
 
 def png_folder(spark: SparkSession, data_dir: str, unpack_to: str | None = None) -> PngFolder:
@@ -120,14 +107,6 @@ def unpack_files(packed: DataFrame, path: str) -> PngFolder:
     return _UnpackedFolder(packed.sparkSession, path, packed)
 
 
-def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
-    """A context in which Spark doesn't start a task for every file just to look it up."""
-    tasks = str(2 * spark.sparkContext.defaultParallelism)
-    return temporary_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    )
-
-
 def _flatten(images: DataFrame, file_path: Column) -> DataFrame:
     return images.select(
         _file_name(file_path),

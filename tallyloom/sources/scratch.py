@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.filesystem import locate
+
+_PASSING: ContextVar[list[str]] = ContextVar("passing_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -42,4 +49,28 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
+    _PASSING.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A context at whose end the scratch tables that this thread wrote within it are deleted.
+
+    It gives a function like ``scratch_table`` for a result that must outlast them.
+    """
+    written, lasting = [], _PASSING.get([])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = scratch_table(rows)
+        lasting.append(written.pop())
+        return table
+
+    token = _PASSING.set(written)
+    try:
+        yield keep
+    finally:
+        _PASSING.reset(token)
+        for path in written:
+            files, table = locate(spark, path)
+            files.delete(table, True)

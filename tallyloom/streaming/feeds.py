@@ -12,19 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.sources import filesystem
-from tallyloom.sources.png import PngFolder
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.tables import as_declared, read_table, table_path
 
 MAX_TABLE_BATCH_BYTES = 2**38
-MAX_IMAGE_BATCH_BYTES = 2**30
 # Spark would silently skip a file that is stamped over a week earlier than the newest one.
-_ANY_FILE_AGE = "36500d"
-
-
-def image_feed(folder: PngFolder, batches: int = 1) -> DataFrame:
-    """Stream a folder's decodable files."""
-    return folder.stream(**_intake(folder.spark, folder.path, batches, MAX_IMAGE_BATCH_BYTES))
+ANY_FILE_AGE = "36500d"
 
 
 def folder_feed(spark: SparkSession, folder: str, table: str, batches: int = 1) -> DataFrame:
@@ -75,4 +68,4 @@ def _intake(spark: SparkSession, folder: str, batches: int, max_bytes: int) -> d
     """File source options. A batch gets a little more than its share, as it takes whole files."""
     backlog = filesystem.measure(spark, folder).bytes
     share = math.ceil(1.1 * backlog / batches) if backlog and batches > 1 else max_bytes
-    return {"maxBytesPerTrigger": str(min(share, max_bytes)), "maxFileAge": _ANY_FILE_AGE}
+    return {"maxBytesPerTrigger": str(min(share, max_bytes)), "maxFileAge": ANY_FILE_AGE}

@@ -9,21 +9,17 @@ from tallyloom.football.goals import goal_events, season_plus_minus
 from tallyloom.football.results import LEAGUE, MATCH, goal_conditions, pass_conditions
 from tallyloom.football.standings import season_standings, with_positions
 from tallyloom.operators.repeats import drop_repeats
-from tallyloom.sources.store import Store
-from tallyloom.streaming.sinks import BUCKETS, LiveTable, bucketed, sum_stream, upsert_stream
+from tallyloom.sources.changes import ChangeLog
+from tallyloom.sources.folders import Folders
+from tallyloom.streaming.sinks import LiveTable, sum_stream, upsert_stream
 
-# Team-mates tend to have neighbouring ids, so this many low bits don't choose a player's bucket.
-_SQUAD_BITS = 6
 
-
-def keep_scoreboard(
-    events: DataFrame, output_dir: str, every: str | None = None, buckets: int = BUCKETS
-) -> LiveTable:
-    """Keep each match's goals and passes in the table ``scoreboard``, by season and bucket."""
+def keep_scoreboard(events: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
+    """Keep each match's goals and passes in the table ``scoreboard``, by season."""
     passes = {name: pass_conditions()[name] for name in ("home_passes", "away_passes")}
-    by_match = bucketed("match_id", buckets)
-    table = Store(events.sparkSession, f"{output_dir}/scoreboard", "season", **by_match)
-    return upsert_stream(_count_per_match(events, goal_conditions() | passes), table, MATCH, every)
+    board = _count_per_match(events, goal_conditions() | passes)
+    table = ChangeLog.create(board, f"{output_dir}/scoreboard", MATCH, Folders("season"))
+    return upsert_stream(board, table, every)
 
 
 def keep_standings(events: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
@@ -32,33 +28,27 @@ def keep_standings(events: DataFrame, output_dir: str, every: str | None = None)
     A late goal can turn a win into a draw, so points can't simply be added up. After each batch
     the leagues that it touched are totalled again from their current scores.
     """
-    spark = events.sparkSession
-    live_scores = _count_per_match(events, goal_conditions())
-    scores = Store(spark, f"{output_dir}/scores", "season", "competition")
-    standings = Store(spark, f"{output_dir}/standings", "season", "competition")
 
     def ranked(results: DataFrame) -> DataFrame:
         totals = season_standings(results)
         figures = totals.drop(*LEAGUE, "team").columns
         return with_positions(totals).select(*LEAGUE, "team", "pos", *figures)
 
-    def refresh(changes: DataFrame) -> None:
-        standings.replace_partitions(ranked(scores.read_partitions_of(changes)))
+    def refresh(changes: DataFrame, batch: int) -> None:
+        standings.append(ranked(scores.read(near=changes)), batch)
 
-    scores.create(live_scores.schema)
-    standings.create(ranked(scores.read()).schema)
-    running = upsert_stream(live_scores, scores, MATCH, every, after_batch=refresh)
-    return LiveTable(running.query, standings.read)
+    live_scores = _count_per_match(events, goal_conditions())
+    by_league, team = Folders("season", "competition"), (*LEAGUE, "team")
+    scores = ChangeLog.create(live_scores, f"{output_dir}/scores", MATCH, by_league)
+    no_table = ranked(_no_rows(live_scores))
+    standings = ChangeLog.create(no_table, f"{output_dir}/standings", team, Folders("season"))
+    return LiveTable(upsert_stream(live_scores, scores, every, refresh).query, standings.read)
 
 
 def keep_plus_minus(
-    events: DataFrame,
-    sheets: DataFrame,
-    output_dir: str,
-    every: str | None = None,
-    buckets: int = BUCKETS,
+    events: DataFrame, sheets: DataFrame, output_dir: str, every: str | None = None
 ) -> LiveTable:
-    """Keep each player's season plus-minus in the table ``plus_minus``, by season and bucket.
+    """Keep each player's season plus-minus in the table ``plus_minus``, by season.
 
     A goal is credited by the sheets as they are when it first arrives. A batch's goals are summed
     per match and minute before they meet the sheets, of which only their range of ids is read.
@@ -69,9 +59,13 @@ def keep_plus_minus(
         return season_plus_minus(goals, sheets.where(F.col("match_id").between(first, last)))
 
     new_goals = drop_repeats(goal_events(events), ["event_id"])
-    by_squad = bucketed(F.shiftright("player_id", _SQUAD_BITS), buckets)
-    table = Store(events.sparkSession, f"{output_dir}/plus_minus", "season", **by_squad)
-    return sum_stream(new_goals, balances, table, ["season", "player_id"], every)
+    path, keys = f"{output_dir}/plus_minus", ["season", "player_id"]
+    table = ChangeLog.create(balances(_no_rows(new_goals)), path, keys, Folders("season"))
+    return sum_stream(new_goals, balances, table, every)
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
 
 def _count_per_match(events: DataFrame, conditions: dict[str, Column]) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyloom.streaming.sinks import LiveTable, append_stream
 def keep_color_histograms(
     images: DataFrame, output_dir: str, every: str | None = None
 ) -> LiveTable:
-    """Append each new file's pixels per colour to the table ``colors``; nothing is shuffled."""
+    """Append each new file's pixels per colour to the table ``colors``; no pixel is shuffled."""
     histogram = color_histogram(color_counts(images.withColumnRenamed("file_name", "origin")))
     rows = histogram.withColumnRenamed("origin", "file_name")
     return append_stream(rows, f"{output_dir}/colors", every)

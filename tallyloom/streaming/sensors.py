@@ -13,24 +13,23 @@ from tallyloom.models import cases
 from tallyloom.sensors.profiles import HOUR_SECONDS, hourly_figures
 from tallyloom.sensors.readings import READING, WEATHER, ZONE, dated_readings
 from tallyloom.sources import filesystem
-from tallyloom.sources.store import Store
-from tallyloom.streaming.sinks import BUCKETS, LiveTable, append_stream, bucketed, upsert_stream
+from tallyloom.sources.changes import ChangeLog
+from tallyloom.sources.folders import Folders
+from tallyloom.streaming.sinks import LiveTable, append_stream, upsert_stream
 
 _PERIOD_SECONDS = 28 * 24 * HOUR_SECONDS
 
 
 def keep_hourly_figures(
-    readings: DataFrame, output_dir: str, every: str | None = None, buckets: int = BUCKETS
+    readings: DataFrame, output_dir: str, every: str | None = None
 ) -> LiveTable:
     """Keep each site's hours in the table ``hourly``, revising them when late readings arrive.
 
-    The table is stored by period of four weeks and bucket of sites, and a batch rewrites only
-    the folders that it touches.
+    The table is stored by period of four weeks.
     """
-    period = F.floor(F.col("hour_start") / _PERIOD_SECONDS)
-    by_site = bucketed("site_id", buckets)
-    table = Store(readings.sparkSession, f"{output_dir}/hourly", period=period, **by_site)
-    return upsert_stream(hourly_figures(readings), table, ["site_id", "hour_start"], every)
+    hours, period = hourly_figures(readings), F.floor(F.col("hour_start") / _PERIOD_SECONDS)
+    path, keys = f"{output_dir}/hourly", ["site_id", "hour_start"]
+    return upsert_stream(hours, ChangeLog.create(hours, path, keys, Folders(period=period)), every)
 
 
 def ensure_month_model(readings: DataFrame, output_dir: str, zone: str = ZONE) -> str | None:

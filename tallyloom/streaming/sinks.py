@@ -7,18 +7,17 @@ and is held in RocksDB on the executors' disks unless the session asks for somet
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyloom.operators.joins import join_groups
 from tallyloom.session import temporary_settings
-from tallyloom.sources.store import Store
-
-BUCKETS = 8
+from tallyloom.sources.changes import ChangeLog
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,34 +42,25 @@ class LiveTable:
         return self.read()
 
 
-def bucketed(key: Column | str, buckets: int) -> dict[str, Column]:
-    """A level of folders for a ``Store``, by which a changed row rewrites only its own bucket.
-
-    The number is part of the folders' name, so a table refuses to be resumed with another.
-    """
-    return {f"bucket_of_{buckets}": F.pmod(F.xxhash64(key), F.lit(buckets))}
-
-
 def upsert_stream(
     aggregate: DataFrame,
-    table: Store,
-    keys: Sequence[str],
+    table: ChangeLog,
     every: str | None = None,
-    after_batch: Callable[[DataFrame], None] | None = None,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> LiveTable:
     """Keep one current row per key of a streaming aggregate in ``table``.
 
     A batch carries whole new values and not increments, so replaying it is harmless.
-    ``after_batch`` gets the changed rows once they are stored, and must be as repeatable.
+    ``after_batch`` gets the changed rows and the batch's number once they are stored, and must be
+    as repeatable.
     """
 
-    def store_changes(changes: DataFrame, _batch_id: int) -> None:
+    def store_changes(changes: DataFrame, batch: int) -> None:
         with _cached(changes):
-            table.upsert(changes, keys)
+            table.append(changes, batch)
             if after_batch:
-                after_batch(changes)
+                after_batch(changes, batch)
 
-    table.create(aggregate.schema)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store_changes)
     return LiveTable(_start(aggregate.sparkSession, writer, table.path, every), table.read)
 
@@ -78,27 +68,21 @@ def upsert_stream(
 def sum_stream(
     rows: DataFrame,
     total: Callable[[DataFrame], DataFrame],
-    table: Store,
-    keys: Sequence[str],
+    table: ChangeLog,
     every: str | None = None,
 ) -> LiveTable:
     """Add the ``total`` of each batch, a batch query, to the sums that ``table`` keeps per key.
 
-    Each batch makes one version of the table, which shows whether a replayed batch is in it.
+    A batch adds to the sums as they were before it, so replaying it gives the same rows again.
     """
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        with _cached(batch):
-            # Even a batch that is skipped must be read, or the stream's state would lack it.
-            batch.count()
-            if table.version() > batch_id + 1:
-                return
-            with _cached(total(batch)) as gains:
-                both = table.read_partitions_of(gains).unionByName(gains)
-                sums = (F.sum(name).alias(name) for name in gains.drop(*keys).columns)
-                table.replace_partitions(both.groupBy(*keys).agg(*sums))
-
-    table.create(total(rows.sparkSession.createDataFrame([], rows.schema).limit(0)).schema)
+    def add(new_rows: DataFrame, batch: int) -> None:
+        with _cached(new_rows), _cached(total(new_rows)) as gains:
+            stored = table.read(near=gains, before=batch)
+            both = join_groups(stored, gains.select(*table.keys), table.keys).unionByName(gains)
+            sums = (F.sum(name).alias(name) for name in gains.drop(*table.keys).columns)
+            table.append(both.groupBy(*table.keys).agg(*sums), batch)
+
     writer = rows.writeStream.foreachBatch(add)
     return LiveTable(_start(rows.sparkSession, writer, table.path, every), table.read)
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 from tallyloom.sources import filesystem
+from tallyloom.sources.folders import Folders
 
 
 class Crash(Exception):
@@ -24,6 +25,19 @@ def crashing_commit(table):
     return mock.patch.object(filesystem, "create_text", create_or_crash)
 
 
+def crashing_write(table, rows_written=1):
+    """A context in which writes to this table die once so many rows have become visible."""
+    write = Folders.write
+
+    def write_or_crash(folders, rows, path, *mode):
+        if f"/{table}/" not in f"{path}/":
+            return write(folders, rows, path, *mode)
+        write(folders, rows.limit(rows_written), path, *mode)
+        raise Crash(path)
+
+    return mock.patch.object(Folders, "write", write_or_crash)
+
+
 @contextmanager
 def losing_work(spark, times=3, pause=0.5):
     """A context in which all running tasks and all shuffle output are lost a few times.

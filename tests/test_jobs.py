@@ -12,7 +12,7 @@ from tallyloom.plans.catalog import all_queries
 from tallyloom.sources.schemas import SchemaError
 from tallyloom.sources.store import Store
 from tests.compare import assert_matches_sql, assert_same_rows, sql_of
-from tests.faults import Crash, crashing_commit
+from tests.faults import Crash, crashing_commit, crashing_write
 from tests.rows import arrow_table, event, frame, goal, write_tables
 
 
@@ -120,7 +120,7 @@ def test_deliveries_count_each_event_once_despite_overlaps_and_crashes(spark, tm
     second = [goal(1), goal(3), event(4, match_id=3, season=None)]
     merge(1, *first)
     if crash:
-        with crash_at(crash):
+        with crashing_write(crash), pytest.raises(Crash):
             merge(2, *second)
         assert stored() == [(1, 1, 1, "inserted"), (2, 1, 1, "inserted")]
     for number, rows in [(2, second), (2, second), (1, first)]:
@@ -144,6 +144,15 @@ def test_merging_again_adds_only_new_events_and_keeps_what_each_delivery_did(spa
     assert all("/by_season=2017-2018/" in path for path in files ^ later_files)
 
 
+def test_a_publication_that_dies_halfway_is_never_seen(spark, tmp_path):
+    first = publish.publish_league_tables(frame(spark, "match_events", [goal(1)]), str(tmp_path))
+    for crash in (crashing_write("league_tables"), crashing_commit("editions")):
+        with crash, pytest.raises(Crash):
+            publish.publish_league_tables(frame(spark, "match_events", [event(1)]), str(tmp_path))
+    published = publish.published_league_tables(spark, str(tmp_path))
+    assert_same_rows(published.collect(), first.collect())
+
+
 def test_a_season_that_has_lost_its_events_is_withdrawn(spark, tmp_path):
     rows = [goal(1, season="2016"), goal(2, match_id=2, season="2017")]
     publish.publish_league_tables(frame(spark, "match_events", rows), str(tmp_path))

@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyloom.sources import filesystem, scratch
+from tallyloom.sources import changes, filesystem, scratch
+from tallyloom.sources.changes import ChangeLog
+from tallyloom.sources.folders import Folders
 from tallyloom.sources.schemas import SchemaError, conform
 from tallyloom.sources.store import Store
 from tests.compare import assert_same_rows
+from tests.faults import Crash, crashing_write
 from tests.rows import event, frame
 
 
@@ -42,21 +45,34 @@ def test_narrow_numbers_are_widened_and_further_columns_kept(spark):
     assert conformed.collect() == [(7, "kept", (1, 2))]
 
 
+def spoil(folder):
+    """Break the files below a folder, so that opening any of them fails."""
+    assert [file.write_bytes(b"spoilt") for file in folder.rglob("*.parquet")]
+
+
+def change_log(spark, folder, *levels):
+    return ChangeLog.create(pairs(spark), str(folder), ["part"], Folders(*levels))
+
+
 def test_any_partition_value_survives_and_can_be_replaced_alone(spark, tmp_path):
     values = [None, "", "~null", "007", "a/b=c%20", "A", "a", "É", "Ö", "x" * 400, "*", " "]
-    table = Store(spark, str(tmp_path), "part")
-    table.write(pairs(spark, *((value, 1) for value in values)))
-    table.replace_partitions(pairs(spark, ("", 2), ("É", 2)))
-    expected = [(value, 2 if value in ("", "É") else 1) for value in values]
-    assert_same_rows(Store(spark, str(tmp_path)).read().collect(), expected)
+    table, changed = change_log(spark, tmp_path, "part"), pairs(spark, ("", 0), ("É", 2), (None, 2))
+    table.append(pairs(spark, *((value, 1) for value in values)), 0)
+    table.append(changed, 1)
+    expected = dict.fromkeys(values, 1) | dict(changed.collect())
+    assert_same_rows(ChangeLog.open(spark, str(tmp_path)).read().collect(), expected.items())
+    assert_same_rows(table.read(before=1).collect(), [(value, 1) for value in values])
+    spoil(tmp_path / "generation=0" / "by_part=007")
+    assert_same_rows(table.read(near=changed).collect(), changed.collect())
 
 
 def test_reading_by_value_opens_only_that_folder(spark, tmp_path):
-    rows = pairs(spark, ("A b", 1), ("A b", 2), (None, 1))
+    rows = pairs(spark, ("A b", 3), ("A b", 2), (None, 1))
     Store(spark, str(tmp_path), "part", "value").write(rows)
+    spoil(next(tmp_path.rglob("by_value=3")))
     table = Store(spark, str(tmp_path))
     assert table.read(part=None).collect() == [(None, 1)]
-    assert len(table.read(part="A b", value="2").inputFiles()) == 1
+    assert table.read(part="A b", value="2").collect() == [("A b", 2)]
     assert table.read(part="absent").isEmpty()
     with pytest.raises(ValueError, match="not stored by season"):
         table.read(season="2017-2018")
@@ -67,7 +83,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table.write(pairs(spark, ("a", 1)), "first")
     with pytest.raises(PySparkException):
         table.write(pairs(spark, ("a", 2)).withColumn("value", F.raise_error("part").cast("int")))
-    assert (table.read().collect(), table.labels()) == ([("a", 1)], ["first"])
+    assert (table.read().collect(), table.label()) == ([("a", 1)], "first")
 
 
 def test_readers_keep_their_version_and_old_folders_are_reported(spark, tmp_path):
@@ -79,21 +95,37 @@ def test_readers_keep_their_version_and_old_folders_are_reported(spark, tmp_path
     assert table.superseded_folders() == [str(first_folder)]
 
 
-def test_upsert_matches_null_keys_and_can_be_repeated(spark, tmp_path):
-    table = Store(spark, str(tmp_path), "part")
-    table.append(pairs(spark, (None, None), (None, 1)).withColumn("age", F.lit("old")))
-    table.append(pairs(spark, ("a", 1), (None, 2)).withColumn("age", F.lit("old")))
-    changes = pairs(spark, (None, None), ("b", 1)).withColumn("age", F.lit("new"))
-    for _ in range(2):
-        table.upsert(changes, ["part", "value"])
-    kept = [(None, 1, "old"), (None, 2, "old"), ("a", 1, "old")]
-    assert_same_rows(table.read().collect(), kept + changes.collect())
+def test_half_written_batches_do_no_harm_and_old_generations_are_not_read(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(changes, "_BATCHES_PER_GENERATION", 2)
+    table, expected = change_log(spark, tmp_path / "log"), {}
+    for batch in range(5):
+        changed = {None: -batch, str(batch): batch}
+        with crashing_write("log"), pytest.raises(Crash):
+            table.append(pairs(spark, *changed.items()), batch)
+        assert expected.keys() <= dict(table.read().collect()).keys()
+        table.append(pairs(spark, *changed.items()), batch)
+        expected |= changed
+    spoil(tmp_path / "log" / "generation=0")
+    assert_same_rows(table.read().collect(), expected.items())
 
 
 def test_a_table_refuses_another_layout_of_folders(spark, tmp_path):
-    Store(spark, str(tmp_path), "part").write(pairs(spark, ("a", 1)))
-    with pytest.raises(ValueError, match="stored in other folders"):
-        Store(spark, str(tmp_path), "value").upsert(pairs(spark, ("a", 1)), ["value"])
+    assert change_log(spark, tmp_path, "part").read().collect() == []
+    with pytest.raises(ValueError, match="another layout"):
+        change_log(spark, tmp_path, "value")
+
+
+def test_passing_tables_are_deleted_and_no_others(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = scratch.scratch_table(spark.range(1))
+    with scratch.passing_tables(spark) as keep:
+        step = scratch.scratch_table(earlier)
+        result = keep(step)
+    assert [exists(table) for table in (earlier, step, result)] == [True, False, True]
 
 
 def test_a_table_that_was_never_committed_cannot_be_read(spark, tmp_path):

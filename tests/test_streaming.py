@@ -3,7 +3,8 @@
 import os
 import time
 import uuid
-from unittest import mock
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,12 +17,12 @@ from tallyloom.models import cases
 from tallyloom.plans import streams
 from tallyloom.sensors.readings import READING, WEATHER, dated_readings
 from tallyloom.sources.png import png_folder
-from tallyloom.sources.store import Store
 from tallyloom.sources.tables import read_readings
 from tallyloom.streaming import feeds, football, sensors
+from tallyloom.streaming.arrivals import ArrivalLog
 from tallyloom.streaming.images import keep_color_histograms
 from tests.compare import assert_same_rows
-from tests.faults import Crash, crashing_commit
+from tests.faults import crashing_write
 from tests.rows import arrow_table, event, goal, png, reading, sheet, side, write_tables
 
 YEAR = 365 * 86_400
@@ -63,7 +64,7 @@ def test_late_goals_revise_the_standings_even_after_a_crash(deliver, crash):
         return sorted(standings.select("pos", "team", "games", "points").collect())
 
     assert table(goal(1)) == [(1, "A", 1, 3), (2, "B", 1, 0)]
-    with crashing_commit(crash), pytest.raises(StreamingQueryException):
+    with crashing_write(crash), pytest.raises(StreamingQueryException):
         table(goal(2, event_team="B"), goal(3, event_team="B"))
     assert table(goal(1)) == [(1, "B", 1, 3), (2, "A", 1, 0)]
 
@@ -76,28 +77,24 @@ def test_plus_minus_resumes_without_crediting_a_goal_twice(deliver, tmp_path):
     assert_same_rows(totals.drop("season").collect(), [(1, 2, 1, 1), (2, 1, 2, -1)])
 
 
-@pytest.mark.parametrize("table", ["match_scores", "season_standings", "player_plus_minus"])
-def test_one_late_goal_rewrites_one_folder(deliver, tmp_path, table):
+@pytest.mark.parametrize(
+    "table, changed", [("match_scores", 1), ("season_standings", 2), ("player_plus_minus", 2)]
+)
+def test_one_late_goal_writes_only_the_rows_that_it_changes(deliver, tmp_path, table, changed):
     query, matches = getattr(streams, f"stream_{table}"), range(12)
     sheets = [sheet(n, side("A", [64 * n]), side("B", [64 * n + 1])) for n in matches]
     write_tables(tmp_path / "data", match_sheets=sheets)
     goals = [goal(n, match_id=n, competition=f"league-{n % 3}") for n in matches]
     before = set(deliver(query, "match_events", *goals).inputFiles())
-    after = set(deliver(query, "match_events", {**goals[5], "event_id": 99}).inputFiles())
-    assert len(before) > 2 and len(before - after) == len(after - before) == 1
+    after = deliver(query, "match_events", {**goals[5], "event_id": 99})
+    (added,) = set(after.inputFiles()) ^ before
+    assert after.sparkSession.read.parquet(unquote(added)).count() == changed
 
 
 def test_a_batch_that_was_stored_just_before_a_crash_is_not_added_again(deliver, tmp_path):
     write_tables(tmp_path / "data", match_sheets=[sheet(1, side("A", [1]), side("B", [2]))])
-    store = Store.replace_partitions
-
-    def store_and_crash(*arguments):
-        store(*arguments)
-        raise Crash
-
-    with mock.patch.object(Store, "replace_partitions", store_and_crash):
-        with pytest.raises(StreamingQueryException):
-            deliver(streams.stream_player_plus_minus, "match_events", goal(1))
+    with crashing_write("plus_minus", rows_written=2), pytest.raises(StreamingQueryException):
+        deliver(streams.stream_player_plus_minus, "match_events", goal(1))
     totals = deliver(streams.stream_player_plus_minus, "match_events", goal(1), goal(2))
     assert sorted(totals.select("player_id", "plus_minus").collect()) == [(1, 2), (2, -2)]
 
@@ -157,7 +154,9 @@ def test_a_backlog_is_taken_in_several_batches(spark, sample_dir, tmp_path):
     events = feeds.table_feed(
         spark, sample_dir, "match_events", EVENT_COLUMNS, 3, f"{tmp_path}/replay"
     )
-    files = feeds.image_feed(png_folder(spark, sample_dir), 3)
+    arrivals = ArrivalLog(png_folder(spark, sample_dir), f"{tmp_path}/arrivals")
+    arrivals.search(batches=3)
+    files = arrivals.images()
     for keep, feed in [(football.keep_scoreboard, events), (keep_color_histograms, files)]:
         live = keep(feed, str(tmp_path))
         live.finish()
@@ -167,15 +166,33 @@ def test_a_backlog_is_taken_in_several_batches(spark, sample_dir, tmp_path):
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     (tmp_path / "images").mkdir()
-    feed = feeds.image_feed(png_folder(spark, str(tmp_path)))
-    live = keep_color_histograms(feed, f"{tmp_path}/out", every="100 milliseconds")
-    try:
-        (tmp_path / "draft").write_bytes(png(bytes(4), 1))
-        (tmp_path / "draft").rename(tmp_path / "images" / "new.png")
-        live.query.processAllAvailable()
-        assert live.read().collect() == [("new.png", "None", 1)]
-    finally:
-        live.query.stop()
+    arrivals = ArrivalLog(png_folder(spark, str(tmp_path)), f"{tmp_path}/arrivals")
+    live = keep_color_histograms(arrivals.images(), f"{tmp_path}/out", every="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        searching = pool.submit(arrivals.keep_searching, live.query, 0.1)
+        try:
+            (tmp_path / "draft").write_bytes(png(bytes(4), 1))
+            (tmp_path / "draft").rename(tmp_path / "images" / "new.png")
+            deadline = time.monotonic() + 60
+            while time.monotonic() < deadline and live.read().isEmpty():
+                time.sleep(0.2)
+            assert live.read().collect() == [("new.png", "None", 1)]
+        finally:
+            live.query.stop()
+        searching.result()
+
+
+def test_the_stream_knows_only_the_log_and_a_vanished_file_stops_nothing(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / "images" / str(number % 4)).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "images" / str(number % 4) / f"{number}.png").write_bytes(png(bytes(4), 1))
+    arrivals = ArrivalLog(png_folder(spark, str(tmp_path)), f"{tmp_path}/arrivals")
+    assert [arrivals.search(max_batch_files=20), arrivals.search()] == [40, 0]
+    (tmp_path / "images" / "3" / "39.png").unlink()
+    colors = keep_color_histograms(arrivals.images(), f"{tmp_path}/out").finish()
+    assert_same_rows(colors.collect(), [(f"{number}.png", "None", 1) for number in range(39)])
+    remembered = [file.read_text() for file in tmp_path.glob("out/*.progress/sources/0/[0-9]*")]
+    assert len(remembered) == 2 and ".png" not in "".join(remembered)
 
 
 def test_scoring_stores_nothing_until_a_model_can_be_trained(spark, empty_dir, tmp_path):
