@@ -1,8 +1,9 @@
 """Distributed suffix sorting with the difference cover modulo 3 (Kärkkäinen and Sanders, 2003).
 
 The suffixes at indices 1 and 2 modulo 3 are the sample. Their first three symbols are sorted and
-named; the names form strings a third as long, whose suffixes are ranked by recursion. Any two
-suffixes then reach sampled ones within two steps, so the rest merge in by fixed-size keys.
+named; the names form strings a third as long, whose suffixes are ranked by recursion until the
+names tell them all apart. Any two suffixes then reach sampled ones within two steps, so the rest
+merge in by fixed-size keys.
 
 A symbol is a row ``(string, position, symbol)`` and every sort is a range shuffle. Rows keep their
 position through the recursion: at a given ``stride``, a derived string is the positions that agree
@@ -28,29 +29,26 @@ _END = -1
 _KINDS = 4
 
 
-def suffix_array(symbols: DataFrame, depth: int) -> DataFrame:
+def suffix_array(symbols: DataFrame) -> DataFrame:
     """Give every ``(string, position)`` the ``rank`` of its suffix: 0, 1, 2 and so on.
 
     Symbols are non-negative longs. A suffix ends with its string or at the first missing position.
-    Suffixes that agree in their first ``depth`` symbols are in no particular order.
+    Equal suffixes are in no particular order. Each level of recursion triples the length compared.
     """
-    ranks = _rank_terms(symbols, depth, 1).groupBy(*_SUFFIX).agg(F.sum("term").alias("rank"))
+    ranks = _rank_terms(symbols, 1).groupBy(*_SUFFIX).agg(F.sum("term").alias("rank"))
     ordered, _ = _sort(ranks.select(*_SUFFIX, *_entry(0, F.col("rank"))))
     return ordered.select(*_SUFFIX, F.col("place").alias("rank"))
 
 
-def _rank_terms(symbols: DataFrame, depth: int, stride: int) -> DataFrame:
+def _rank_terms(symbols: DataFrame, stride: int) -> DataFrame:
     """Rows with a ``term``, which add up to the number of suffixes before each suffix."""
     triple = F.col("symbol"), _ahead("symbol", 1, stride), _ahead("symbol", 2, stride)
     triples = symbols.select(*_SUFFIX, *_entry(0, *triple))
-    place = F.col("place").alias("term")
-    if depth <= 3 * stride:
-        return _sort(triples)[0].select(*_SUFFIX, place)
-    sample, all_distinct = _sort(triples.where(_residue(stride) != 0))
-    if all_distinct:
-        return _merge(symbols, sample.select(*_SUFFIX, place), stride)
+    sample, undecided = _sort(triples.where(_residue(stride) != 0))
+    if not undecided:
+        return _merge(symbols, sample.select(*_SUFFIX, F.col("place").alias("term")), stride)
     names = sample.select(*_SUFFIX, F.col("name").alias("symbol"))
-    return _merge(symbols, _rank_terms(names, depth, 3 * stride), stride)
+    return _merge(symbols, _rank_terms(names, 3 * stride), stride)
 
 
 def _merge(symbols: DataFrame, sample_terms: DataFrame, stride: int) -> DataFrame:
@@ -102,7 +100,7 @@ def _entry(kind: Column | int, *key: Column) -> list[Column]:
 
 
 def _sort(entries: DataFrame) -> tuple[DataFrame, bool]:
-    """Sort entries by key, and tell whether all keys are distinct.
+    """Sort entries by key, and tell whether any two keys are equal without reaching an end mark.
 
     Each entry gets its ``place``, the ``name`` that numbers its key among the distinct keys, and
     the number of earlier entries of the ``opposite`` kind (0 and 1, 2 and 3). Partitions count for
@@ -117,9 +115,11 @@ def _sort(entries: DataFrame) -> tuple[DataFrame, bool]:
             "place int, name int, opposite int",
         )
     )
-    offsets, kinds, names, last_key = [], np.zeros(_KINDS, np.int64), 0, None
+    offsets, kinds, names, last_key, undecided = [], np.zeros(_KINDS, np.int64), 0, None, False
     for part, summary in sorted(counted.select("part", "summary").dropna().collect()):
-        first_key, own_last_key, (own_names, *own_kinds) = summary[:3], summary[3:6], summary[6:]
+        first_key, own_last_key = summary[:3], summary[3:6]
+        ties, own_names, *own_kinds = summary[6:]
+        undecided |= ties > 0 or (first_key == last_key and _END not in first_key)
         names -= first_key == last_key
         offsets.append((part, kinds.sum(), names, kinds.tolist()))
         kinds, names, last_key = kinds + own_kinds, names + own_names, own_last_key
@@ -134,22 +134,24 @@ def _sort(entries: DataFrame) -> tuple[DataFrame, bool]:
         (F.col("names") + F.col("name")).alias("name"),
         (F.col("kinds")[F.col("kind").bitwiseXOR(1)] + F.col("opposite")).alias("opposite"),
     )
-    return ordered, names == kinds.sum()
+    return ordered, undecided
 
 
 def _count_in_order(batches: Batches) -> Iterator[Columns]:
     """Running counts within a sorted partition, and at last its outer keys and totals."""
     part = TaskContext.get().partitionId()
-    kinds, names, first_key, last_key = np.zeros(_KINDS, np.int64), 0, None, None
+    kinds, names, ties, first_key, last_key = np.zeros(_KINDS, np.int64), 0, 0, None, None
     for batch in batches:
         size, kind = batch.num_rows, batch["kind"].to_numpy()
         keys = np.stack([batch[name].to_numpy() for name in _KEY])
         changes = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
-        name = names - 1 + np.cumsum(np.append(keys[:, 0].tolist() != last_key, changes))
+        is_new = np.append(keys[:, 0].tolist() != last_key, changes)
+        name = names - 1 + np.cumsum(is_new)
+        ties += np.count_nonzero(~is_new & (keys[-1] != _END))
         seen = kinds[:, None] + np.cumsum(np.arange(_KINDS)[:, None] == kind, axis=1)
         counts = kinds.sum() + np.arange(size), name, seen[kind ^ 1, np.arange(size)]
         yield np.full(size, part), pa.nulls(size), batch["string"], batch["position"], kind, *counts
         kinds, names = seen[:, -1], name[-1] + 1
         first_key, last_key = first_key or keys[:, 0].tolist(), keys[:, -1].tolist()
     if first_key:
-        yield [part], [[*first_key, *last_key, names, *kinds]], *[[None]] * 6
+        yield [part], [[*first_key, *last_key, ties, names, *kinds]], *[[None]] * 6

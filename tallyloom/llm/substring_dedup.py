@@ -37,19 +37,18 @@ from tallyloom.operators.joins import join_groups, union_all
 _RANKS_PER_BLOCK = 256
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, depth: int = 27) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """Per document: ``n_bytes``, the maximal removed ``spans``, and the bytes that are ``kept``.
 
     Spans have a ``start`` and an exclusive ``end`` in UTF-8 bytes. They may cut a character, so
-    ``kept`` is binary. Suffixes are sorted by their first ``depth`` phrases, where a window has
-    about five; the rare windows of more are left to step 4, so the result doesn't depend on it.
+    ``kept`` is binary.
     """
     phrasing = Phrasing(min_bytes)
     data = whole_text().cast("binary")
     texts = docs.select("doc_id", data.alias("data"), F.unhex(F.sha2(data, 256)).alias("digest"))
 
-    strings = stored(_parse(texts, phrasing, depth))
-    suffixes = suffix_array(stored(_shared_phrases(strings)), depth)
+    strings = stored(_parse(texts, phrasing))
+    suffixes = suffix_array(stored(_shared_phrases(strings)))
     repeats = stored(_repeats(strings, _common_prefixes(strings, suffixes), phrasing))
     removals = stored(_settle_edges(texts, repeats, min_bytes))
 
@@ -58,7 +57,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, depth: int = 27) -> Da
     return _cut(union_all([untouched, suspects.join(removals, "digest", "left")]))
 
 
-def _parse(texts: DataFrame, phrasing: Phrasing, depth: int) -> DataFrame:
+def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
     """A numbered ``string`` of phrases for each distinct text that can hold a repeat.
 
     ``echoes`` bounds its later turns. Their phrases have the width 0, unless another's suffix
@@ -67,7 +66,7 @@ def _parse(texts: DataFrame, phrasing: Phrasing, depth: int) -> DataFrame:
 
     def parse(text: bytes) -> tuple:
         cuts = phrasing.cuts(text)
-        names, widths = phrasing.names(text, cuts), np.minimum(phrasing.widths(cuts), depth)
+        names, widths = phrasing.names(text, cuts), phrasing.widths(cuts)
         echo, positions = phrasing.echoes(text, cuts, names), np.arange(len(names))
         if not echo.any():
             return len(text), cuts, names, widths, None
