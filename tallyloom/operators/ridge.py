@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import union_all
-from tallyloom.sources.scratch import scratch_table
+from tallyloom.session import temporary_settings
+from tallyloom.sources.scratch import checkpoint, passing_tables, scratch_table
 
 _VECTORS = ("coefficient", "residual", "direction", "effect")
 
@@ -35,26 +36,42 @@ def fit_ridge(
     """
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, not {penalty}")
-    value = F.col("value").cast("double")
+    value, spark = F.col("value").cast("double"), terms.sparkSession
     terms = terms.select(F.struct(*keys).alias("key"), "observation", "target", value)
-    features = scratch_table(
-        terms.groupBy("key")
-        .agg(F.sum(value * F.col("target")).alias("residual"))
-        .withColumn("feature", F.monotonically_increasing_id())
-    )
-    terms = scratch_table(terms.join(features, "key").select("feature", "observation", "value"))
-    coefficient, residual, direction, effect = map(F.col, _VECTORS)
-    zeros = dict.fromkeys(("coefficient", "direction", "effect"), F.lit(0.0))
-    state = features.drop("key").withColumns(zeros)
+    with passing_tables(spark) as keep:
+        features = scratch_table(
+            terms.groupBy("key")
+            .agg(F.sum(value * F.col("target")).alias("residual"))
+            .withColumn("feature", F.monotonically_increasing_id())
+        )
+        terms = _by_observation(terms.join(features, "key")["feature", "observation", "value"])
+        state = _solve(features.drop("key"), terms, penalty, tolerance, max_steps)
+        return keep(state.join(features, "feature").select("key.*", "coefficient"))
+
+
+def _by_observation(terms: DataFrame) -> DataFrame:
+    """The terms in a layout that each step can use as it is, while its state is small.
 
-    # Chronopoulos and Gear's ordering of the method, in which a step needs only one pass.
+    A checkpoint remembers how it is partitioned and sorted, but not under adaptive execution.
+    """
+    with temporary_settings(terms.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(terms.repartition("observation").sortWithinPartitions("observation"))
+
+
+def _solve(
+    residuals: DataFrame, terms: DataFrame, penalty: float, tolerance: float, max_steps: int
+) -> DataFrame:
+    """Chronopoulos and Gear's ordering of the method, in which a step needs only one pass."""
+    coefficient, residual, direction, effect = map(F.col, _VECTORS)
+    state = residuals.withColumns(dict.fromkeys(("coefficient", "direction", "effect"), F.lit(0.0)))
+    sums = F.sum(residual * residual), F.sum(residual * F.col("product"))
     last_size, step = math.inf, 1.0
     for _ in range(max_steps):
-        state = scratch_table(_with_product(state, terms, penalty))
-        sums = F.sum(residual * residual), F.sum(residual * F.col("product"))
-        size, curvature = state.agg(*sums).first()
+        observed = Observation()
+        state = scratch_table(_with_product(state, terms, penalty).observe(observed, *sums))
+        size, curvature = observed.get.values()
         if not size or math.sqrt(size) <= penalty * tolerance:
-            return state.join(features, "feature").select("key.*", coefficient)
+            return state
         turn, last_size = size / last_size, size
         step = size / (curvature - turn * size / step)
         state = state.withColumns(
