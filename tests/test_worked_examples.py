@@ -11,6 +11,7 @@ from datetime import date
 import pytest
 
 from tallyloom.plans.catalog import all_queries
+from tallyloom.sales.parsing import HEADER
 from tests.compare import assert_same_rows
 from tests.rows import event, goal, reading, sheet, side, write_tables
 
@@ -78,7 +79,12 @@ TABLES = {
         *(release("Acme", 2010, figure) for figure in ("1.5", "1.5", "N/A")),
         *(release(publisher, 2010, "0.5") for publisher in ("Zed", "Bit")),
         release("Acme", 2011, ""),
+        {"line_text": "Duel|Box|Sports|Zed|2005-12-31|||2||2.005"},
+        {"line_text": HEADER},
+        # A header that was cut short.
+        {"line_text": "title|platform|genre|publisher|release_date"},
     ],
+    "image_files": [{"file_name": "a.b.png", "file_bytes": b"???"}],
     "image_bitmaps": [
         icon("flag", "wwwb"),
         icon("kite", "bbbyykr."),
@@ -98,7 +104,137 @@ TABLES = {
     ],
 }
 
+SCORES = [(1, *LEAGUE, "A", "B", 2, 1), (3, *LEAGUE, "C", "A", 1, 0), (2, *LEAGUE, "B", "A", 0, 0)]
+AVERAGES = [
+    (*LEAGUE, "C", 1, 1, 3.0, 1.0),
+    (*LEAGUE, "A", 3, 0, 4 / 3, 0.0),
+    (*LEAGUE, "B", 2, -1, 0.5, -0.5),
+]
+CHANGE = (1, "home", "A", 1, 3, 2, 60)
+QUESTS = [
+    ("Quest", "Box", "Action", publisher, date(year, 3, 1), figure, *[None] * 4)
+    for publisher, year, figure in [
+        *[("Acme", 2010, 1.5)] * 2,
+        *(("Acme", year, None) for year in (2010, 2011)),
+        *((publisher, 2010, 0.5) for publisher in ("Zed", "Bit")),
+    ]
+]
+DUEL = (None, None, 2.0, None, 2.005)
+
+ARGUMENTS = {"teams_above_points": {"threshold": 3}, "league_results": {"competition": "League"}}
 EXPECTED = {
+    "team_averages": AVERAGES,
+    "team_seasons_by_average": AVERAGES,
+    "teams_above_points": [(*LEAGUE, "A", 3, 4)],
+    "league_tables_publish": [
+        (*LEAGUE, 1, "A", 3, 1, 1, 1, 2, 2, "0", 4),
+        (*LEAGUE, 2, "C", 1, 1, 0, 0, 1, 0, "+1", 3),
+        (*LEAGUE, 3, "B", 2, 0, 1, 1, 1, 2, "-1", 1),
+    ],
+    "fixtures": [
+        (1, *LEAGUE, 1, date(2017, 9, 1), "Played", "A", "B", None, None),
+        (2, *LEAGUE, 2, date(2017, 9, 8), "Abandoned", "B", "A", None, None),
+        (3, *LEAGUE, 2, date(2017, 9, 9), *[None] * 5),
+        (4, *LEAGUE, None, None, "Postponed", *[None] * 4),
+    ],
+    "fixture_lengths": [
+        (1, *LEAGUE, "Played", 61),
+        (2, *LEAGUE, "Abandoned", 45),
+        (3, *LEAGUE, None, 45),
+        (4, *LEAGUE, "Postponed", None),
+    ],
+    "league_match_lengths": [(*LEAGUE, 3, 151 / 3, 61)],
+    "half_lengths": [(1, "1H", 1, 44), (1, "2H", 16, 29), (2, "1H", 0, 45), (3, "1H", 0, 45)],
+    "league_results": SCORES,
+    "highest_scoring_matches": [(pos, *score) for pos, score in enumerate(SCORES, 1)],
+    "scorelines": [
+        (*LEAGUE, "A", "2-1", "B", 1),
+        (*LEAGUE, "B", "0-0", "A", 2),
+        (*LEAGUE, "C", "1-0", "A", 3),
+    ],
+    "match_winners": [
+        (1, *LEAGUE, "A", "B", "home", "A"),
+        (2, *LEAGUE, "B", "A", "draw", None),
+        (3, *LEAGUE, "C", "A", "home", "C"),
+    ],
+    "home_advantage": [(*LEAGUE, 2, 1, 0)],
+    "team_results": [
+        (1, *LEAGUE, "home", "A", "B", 2, 1, 3),
+        (1, *LEAGUE, "away", "B", "A", 1, 2, 0),
+        (2, *LEAGUE, "home", "B", "A", 0, 0, 1),
+        (2, *LEAGUE, "away", "A", "B", 0, 0, 1),
+        (3, *LEAGUE, "home", "C", "A", 1, 0, 3),
+        (3, *LEAGUE, "away", "A", "C", 0, 1, 0),
+    ],
+    "league_pass_ratio": [(*LEAGUE, 100 / 3)],
+    "passing_ranks": [(*LEAGUE, "A", 33.33, 1)],
+    "season_minutes": [
+        (1, 61, "Ana Quo", None, "Forward"),
+        (2, 60, "Bo Quo", None, "Forward"),
+        (3, 1, None, None, "Forward"),
+    ],
+    "player_directory": [
+        (1, "Ana Quo", None, "Forward"),
+        (2, "Bo Quo", None, "Forward"),
+        (3, None, None, "Forward"),
+    ],
+    "plus_minus_table": [
+        (SEASON, 1, 2, 1, "+1"),
+        (SEASON, 2, 1, 1, "0"),
+        (SEASON, 3, 1, 0, "+1"),
+        (SEASON, 7, 1, 2, "-1"),
+    ],
+    "substitutions": [CHANGE],
+    "goals_after_substitutions": [(*CHANGE, 1, 0)],
+    "pitch_entries": [
+        *((1, team, player, 0, None) for team, player in [("A", 1), ("A", 2), ("B", 7)]),
+        (1, "A", 3, 60, 2),
+    ],
+    "match_incidents": [
+        (1, 1, "goal", 0, "B", 7, None, None, None, 3),
+        (1, 2, "goal", 0, "A", 1, None, None, None, 5),
+        (1, 3, "substitution", 60, "A", 3, 2, "home", 1, None),
+        (1, 4, "goal", 60, "A", 1, None, None, None, 7),
+        (3, 1, "own_goal", 0, "C", 1, None, None, None, 9),
+    ],
+    "selection_counts": [
+        *((SEASON, "A", player, 1, 0) for player in (1, 2)),
+        (SEASON, "A", 3, 0, 1),
+        (SEASON, "B", 7, 1, 1),
+    ],
+    "player_tenures": [(*member, SEASON, SEASON) for member in zip([1, 2, 3, 7], "AAAB")],
+    "match_events_load": [(*LEAGUE, "valid", 9, 1)],
+    "event_type_counts": [("Pass", 4, 4, 4), ("Shot", 4, 4, 4), ("Save attempt", 1, 1, 1)],
+    "tagged_events": [(3, 1, "Shot", 7), (5, 1, "Shot", 1), (7, 1, "Shot", 1)],
+    "period_spans": [
+        (1, "1H", 10.0, 40.0),
+        (1, "2H", 900.0, 910.0),
+        *((match_id, "1H", 0.0, 0.0) for match_id in (2, 3)),
+    ],
+    "sales_line_counts": [("release", 7), ("header", 1), ("malformed", 1)],
+    "sales_top_publisher": [("Acme", 3.0)],
+    "sales_missing_count": [("Acme", 2)],
+    "sales_by_year": [(2010, 3.0, None), (2011, None, None)],
+    "period_releases": QUESTS,
+    "leading_publisher_releases": QUESTS[:4],
+    "releases_without_figures": [("Duel", "Box", "Sports", "Zed", date(2005, 12, 31), *DUEL)],
+    "publishers_by_releases": [(1, "Acme", 4), (2, "Zed", 2), (3, "Bit", 1)],
+    "genre_sales": [("Action", 4.0, *[None] * 4), ("Sports", *DUEL)],
+    "genre_bestsellers": [("Sports", 1, "Duel", 2.01)],
+    "market_by_year": [(2005, *DUEL[:4], 2.01), (2010, 4.0, *[None] * 4), (2011, *[None] * 5)],
+    "releases_per_month": [(2005, 12, 1), (2010, 3, 5), (2011, 3, 1)],
+    "image_inventory": [
+        ("image_files", "a.b", 3),
+        *(("image_bitmaps", name, 16) for name in ("flag", "ball")),
+        ("image_bitmaps", "kite", 32),
+        ("image_bitmaps", "undescribed", 4),
+    ],
+    "power_balance": [
+        (1, JUNE - 60, 60_000.0, 60_000.0, 0.0),
+        (1, JUNE, 30_000.0, -60_000.0, 300.0),
+        (1, JUNE + 60, 2.0, 1.0, 50.0),
+    ],
+    "sensor_overview": [(3, 1.0, 4.0, -9.5, 90_001.0)],
     "match_summary": [(3, 1, 3, 4)],
     "season_summary": [(3, 0, 1, 8, 4, 4)],
     "pass_summary": [(4, 0, 0)],
@@ -254,7 +390,7 @@ def results(spark, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("worked"), **TABLES)
 
     def run(name):
-        return all_queries()[name](spark, data_dir).collect()
+        return all_queries()[name](spark, data_dir, **ARGUMENTS.get(name, {})).collect()
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in EXPECTED | EXCERPTS}
@@ -270,3 +406,15 @@ def test_excerpts(results, name):
     rows, (count, chosen, expected) = results[name].result(), EXCERPTS[name]
     assert len(rows) == count
     assert_same_rows(filter(chosen, rows), expected)
+
+
+def test_teams_come_best_first(results):
+    assert [row.team for row in results["team_seasons_by_average"].result()] == ["C", "A", "B"]
+
+
+def test_events_that_the_load_or_the_results_leave_out(spark, tmp_path):
+    log = [goal(1), goal(2, event_team="C"), goal(3, event_period="ET"), event(4, event_team="C")]
+    data_dir = write_tables(tmp_path, match_events=log * 2)
+    assert all_queries()["unattributed_goals"](spark, data_dir).collect() == [(2, 1, "A", "B", "C")]
+    rejected = sorted(all_queries()["rejected_events"](spark, data_dir).collect())
+    assert [row.event_id for row in rejected] == [2, 3, 4] and rejected[1][-1] == "bad_period"
