@@ -2,8 +2,8 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
-from math import exp, log
+from itertools import combinations, groupby, pairwise
+from math import cbrt, erfc, exp, log, log10, sqrt
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = [(ASSIGN, 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24)]
@@ -28,6 +28,33 @@ def pattern_spans(text):
     return tuple((kinds[kind], start, end) for start, kind, end in sorted(found))
 
 
+def randomness_grade(token, alphabet):
+    """``-10 log10`` of the three tests' joint p-value, unrounded."""
+
+    def kind(symbol):
+        return symbol.isdigit(), symbol.isupper(), symbol.islower()
+
+    def tail(score):
+        return erfc(score / sqrt(2)) / 2
+
+    size, steps, expected = len(alphabet), len(token) - 1, len(token) / len(alphabet)
+    squares = sum((token.count(symbol) - expected) ** 2 / expected for symbol in alphabet)
+    spread = 2 / (9 * (size - 1))
+    uniform = tail((cbrt(squares / (size - 1)) - 1 + spread) / sqrt(spread))
+
+    classes = [list(own) for _, own in groupby(alphabet, kind)]
+    two, three = (sum((len(own) / size) ** power for own in classes) for power in (2, 3))
+    stays = sum(kind(one) == kind(other) for one, other in pairwise(token))
+    variance = steps * two * (1 - two) + 2 * (steps - 1) * (three - two**2)
+    runs = 2 * tail(abs(stays - steps * two) / sqrt(variance))
+
+    values = {symbol: own.index(symbol) - (len(own) - 1) / 2 for own in classes for symbol in own}
+    lagged = sum(values[one] * values[other] for one, other in pairwise(token))
+    serial = 2 * tail(abs(lagged) * size / sum(v * v for v in values.values()) / sqrt(steps))
+    half = -sum(map(log, (uniform, runs, serial)))
+    return -10 * log10(exp(-half) * (1 + half + half**2 / 2))
+
+
 def in_repeated_windows(sequences, width):
     """For each sequence, which items lie in a window that occurs twice among all sequences."""
     windows = [[own[at : at + width] for at in range(len(own) - width + 1)] for own in sequences]
@@ -40,6 +67,16 @@ def in_repeated_windows(sequences, width):
     return marks
 
 
+def sharing_words(rows, width):
+    """Whether each row has so many words in a row in common with a row of another id."""
+    texts, holders = [tuple(words_of(row[1])) for row in rows], defaultdict(set)
+    windows = [[own[at : at + width] for at in range(len(own) - width + 1)] for own in texts]
+    for row, own in zip(rows, windows):
+        for window in own:
+            holders[window].add(row[0])
+    return [any(len(holders[window]) > 1 for window in own) for own in windows]
+
+
 def runs_of(marks):
     """The start and end of each run of true values."""
     runs = [list(run) for on, run in groupby(range(len(marks)), marks.__getitem__) if on]

@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -64,6 +65,11 @@ COLUMNS = {
     ),
     corpus_pipeline.run: "doc_id bigint, tokens array<int>, n_tokens bigint, ids_sha256 string",
 }
+SURVIVORS = [
+    *(queries.warc_round_trip, queries.bpe_round_trip, queries.source_mix, corpus_pipeline.run),
+    *(queries.repeated_passages, queries.near_duplicates, queries.compressed_vectors),
+    *(queries.repeated_lines, queries.filter_interactions),
+]
 
 
 def sha256(text):
@@ -131,12 +137,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert bag(decoded.select("doc_id", "text")) == bag(row[:2] for row in mixed.elements())
 
 
-@pytest.mark.parametrize("name", ["warc_round_trip", "bpe_round_trip", "source_mix"])
-def test_lost_work_is_redone_with_the_same_result(spark, small_dir, name):
-    query = getattr(queries, name)
-    undisturbed = bag(query(spark, small_dir))
-    with losing_work(spark):
-        assert bag(query(spark, small_dir)) == undisturbed
+@pytest.fixture(scope="module")
+def runs_with_and_without_losses(spark, small_dir):
+    """The rows of each query that must survive. The queries run side by side to save time."""
+
+    def run(query):
+        return bag(zip(map(repr, query(spark.newSession(), small_dir).collect())))
+
+    with ThreadPoolExecutor(len(SURVIVORS)) as pool:
+        undisturbed = list(pool.map(run, SURVIVORS))
+        with losing_work(spark, times=6, pause=2):
+            disturbed = list(pool.map(run, SURVIVORS))
+    return dict(zip(SURVIVORS, zip(disturbed, undisturbed)))
+
+
+@pytest.mark.parametrize("query", SURVIVORS, ids=lambda query: query.__name__)
+def test_lost_work_is_redone_with_the_same_result(runs_with_and_without_losses, query):
+    disturbed, undisturbed = runs_with_and_without_losses[query]
+    assert disturbed == undisturbed
 
 
 def test_the_command_line_lists_the_queries(capsys):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import randomness
 from tallyloom.llm.corpus import let
 from tallyloom.llm.secret_scan import find_secrets
-from tests.llm.brute_force import pattern_spans
+from tests.llm.brute_force import pattern_spans, randomness_grade
 from tests.llm.corpora import ODD_ROWS, bag, documents, numbered
 
 _FRAGMENTS = [
@@ -103,3 +103,25 @@ def test_p_values_of_random_tokens_are_about_uniform(spark):
     below_one_percent = (grades.grade >= 20).groupby(grades.source).mean()
     assert above_half.between(0.45, 0.57).all(), above_half
     assert (below_one_percent < 0.025).all(), below_one_percent
+
+
+def test_the_random_spans_are_those_below_the_limit_that_counting_gives(spark):
+    # Made-up tokens: uniform ones, and ones that use only part of their alphabet.
+    alphabet, dice = randomness.ENCODINGS["base62"], random.Random(0)
+    drawn = ("".join(dice.choices(alphabet[:: 1 + at % 3], k=40)) for at in range(600))
+    grades = {token: randomness_grade(token, alphabet) for token in drawn}
+    # The scan approximates the normal tail, so a grade very near a whole number may go either way.
+    grades = {token: int(grade) for token, grade in grades.items() if 0.05 < grade % 1 < 0.95}
+    typical = 1 + sum(grade < 3 for grade in grades.values())
+
+    def is_beyond(limit):
+        dismissed = sum(grade >= limit for grade in grades.values())
+        reported = sum(grade <= limit for grade in grades.values())
+        too_many = 0.95 * reported > 2 * (typical + 2 * math.sqrt(typical))
+        return too_many or 10 ** (-limit / 10) <= 0.01 * dismissed / len(grades)
+
+    limit = min(filter(is_beyond, grades.values()))
+    found = find_secrets(documents(spark, numbered(grades))).orderBy("doc_id").collect()
+    assert [row.secrets for row in found] == [
+        [("random", 0, 40)] * (grade < limit) for grade in grades.values()
+    ]
