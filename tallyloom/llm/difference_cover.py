@@ -12,6 +12,7 @@ modulo the stride. Sort keys end in the position, so a hot key spreads over many
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,26 +30,30 @@ _END = -1
 _KINDS = 4
 
 
-def suffix_array(symbols: DataFrame) -> DataFrame:
+def suffix_array(symbols: DataFrame, depth: float = math.inf) -> DataFrame:
     """Give every ``(string, position)`` the ``rank`` of its suffix: 0, 1, 2 and so on.
 
     Symbols are non-negative longs. A suffix ends with its string or at the first missing position.
-    Equal suffixes are in no particular order. Each level of recursion triples the length compared.
+    Suffixes that agree in their first ``depth`` symbols, by default in all, are in no particular
+    order. Each level of recursion triples the length compared.
     """
-    ranks = _rank_terms(symbols, 1).groupBy(*_SUFFIX).agg(F.sum("term").alias("rank"))
+    ranks = _rank_terms(symbols, depth, 1).groupBy(*_SUFFIX).agg(F.sum("term").alias("rank"))
     ordered, _ = _sort(ranks.select(*_SUFFIX, *_entry(0, F.col("rank"))))
     return ordered.select(*_SUFFIX, F.col("place").alias("rank"))
 
 
-def _rank_terms(symbols: DataFrame, stride: int) -> DataFrame:
+def _rank_terms(symbols: DataFrame, depth: float, stride: int) -> DataFrame:
     """Rows with a ``term``, which add up to the number of suffixes before each suffix."""
     triple = F.col("symbol"), _ahead("symbol", 1, stride), _ahead("symbol", 2, stride)
     triples = symbols.select(*_SUFFIX, *_entry(0, *triple))
+    place = F.col("place").alias("term")
+    if depth <= 3 * stride:
+        return _sort(triples)[0].select(*_SUFFIX, place)
     sample, undecided = _sort(triples.where(_residue(stride) != 0))
     if not undecided:
-        return _merge(symbols, sample.select(*_SUFFIX, F.col("place").alias("term")), stride)
+        return _merge(symbols, sample.select(*_SUFFIX, place), stride)
     names = sample.select(*_SUFFIX, F.col("name").alias("symbol"))
-    return _merge(symbols, _rank_terms(names, 3 * stride), stride)
+    return _merge(symbols, _rank_terms(names, depth, 3 * stride), stride)
 
 
 def _merge(symbols: DataFrame, sample_terms: DataFrame, stride: int) -> DataFrame:

@@ -65,20 +65,23 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     return bpe.checksums(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+def repeated_passages(
+    spark: SparkSession, data_dir: str, min_bytes: int = 400, min_words: int = 51
+) -> DataFrame:
     """What each document loses when every passage that occurs twice is removed.
 
-    After the counts come the cleaned ``text``, in which a character that was cut becomes U+FFFD,
-    the removed ``spans`` in bytes, and the share of the bytes that they cover.
+    ``has_repeats`` also marks a document that shares ``min_words`` words in a row with another, in
+    too few bytes to be removed. Then come the cleaned ``text``, in which a character that was cut
+    becomes U+FFFD, the removed ``spans`` in bytes, and the share of the bytes that they cover.
     """
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
-    return remove_repeats(read_documents(spark, data_dir), min_bytes).select(
+    return remove_repeats(read_documents(spark, data_dir), min_bytes, min_words).select(
         "doc_id",
         "n_bytes",
         removed.cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.size("spans") > 0).alias("has_repeats"),
+        "has_repeats",
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
         "spans",
         (removed / F.greatest("n_bytes", F.lit(1))).alias("removed_share"),

@@ -12,6 +12,8 @@ document or another. All occurrences go, overlaps count, and no match crosses do
 4. A window that sticks out of such a repeat by less than a phrase may be repeated too. These
    windows are compared with all others that begin with the same phrase, so the edges are right
    to the byte. Phrases and windows are compared by 64-bit hashes, at least two for any removal.
+5. Short words can make a long passage of few bytes. On request, a text that shares such a passage
+   with another document is marked, though it loses nothing (see ``word_passages``).
 
 A null text is empty, and a text shorter than ``min_bytes`` stays whole. Repeated rows are
 occurrences of each other, so all of them lose their text. Every row is reported, whatever its id
@@ -32,32 +34,43 @@ from tallyloom.llm.bloom import filter_of_keys
 from tallyloom.llm.corpus import Batches, Columns, let, map_batches, stored, whole_text
 from tallyloom.llm.difference_cover import suffix_array
 from tallyloom.llm.phrases import Phrasing, unite
+from tallyloom.llm.word_passages import texts_sharing_words
 from tallyloom.operators.joins import join_groups, union_all
 
 _RANKS_PER_BLOCK = 256
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, min_words: int | None = None, depth: float = 27
+) -> DataFrame:
     """Per document: ``n_bytes``, the maximal removed ``spans``, and the bytes that are ``kept``.
 
     Spans have a ``start`` and an exclusive ``end`` in UTF-8 bytes. They may cut a character, so
-    ``kept`` is binary.
+    ``kept`` is binary. ``has_repeats`` says that the text loses bytes, or that it has ``min_words``
+    words in a row in common with the text of another ``doc_id``.
+
+    Suffixes are sorted by their first ``depth`` phrases, where a window has about five; the rare
+    windows of more are left to step 4, so the result doesn't depend on it. An infinite depth sorts
+    them to their ends, which costs two more sorts for each tripling of the longest repeat.
     """
     phrasing = Phrasing(min_bytes)
     data = whole_text().cast("binary")
     texts = docs.select("doc_id", data.alias("data"), F.unhex(F.sha2(data, 256)).alias("digest"))
 
-    strings = stored(_parse(texts, phrasing))
-    suffixes = suffix_array(stored(_shared_phrases(strings)))
+    strings = stored(_parse(texts, phrasing, depth))
+    suffixes = suffix_array(stored(_shared_phrases(strings)), depth)
     repeats = stored(_repeats(strings, _common_prefixes(strings, suffixes), phrasing))
     removals = stored(_settle_edges(texts, repeats, min_bytes))
+    if min_words:
+        marked = stored(texts_sharing_words(texts, removals, min_words))
+        removals = removals.union(marked.withColumn("bounds", F.array()))
 
     digest = F.col("digest")
     suspects, untouched = filter_of_keys(removals, digest).split(texts, digest)
     return _cut(union_all([untouched, suspects.join(removals, "digest", "left")]))
 
 
-def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+def _parse(texts: DataFrame, phrasing: Phrasing, depth: float) -> DataFrame:
     """A numbered ``string`` of phrases for each distinct text that can hold a repeat.
 
     ``echoes`` bounds its later turns. Their phrases have the width 0, unless another's suffix
@@ -66,7 +79,8 @@ def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 
     def parse(text: bytes) -> tuple:
         cuts = phrasing.cuts(text)
-        names, widths = phrasing.names(text, cuts), phrasing.widths(cuts)
+        names = phrasing.names(text, cuts)
+        widths = np.minimum(phrasing.widths(cuts), min(depth, len(names)))
         echo, positions = phrasing.echoes(text, cuts, names), np.arange(len(names))
         if not echo.any():
             return len(text), cuts, names, widths, None
@@ -224,6 +238,7 @@ def _cut(texts: DataFrame) -> DataFrame:
         F.length("data").cast("long").alias("n_bytes"),
         _paired(bounds).alias("spans"),
         let(F.col("data"), remainder).alias("kept"),
+        F.isnotnull("bounds").alias("has_repeats"),
     )
 
 

@@ -56,10 +56,12 @@ def test_every_pattern_match_is_among_the_secrets(spark, sample_dir):
 
 def test_repeated_passages_are_those_of_counting_every_window(spark, small_dir):
     ids, texts = corpus_of(small_dir)
+    sharing = brute_force.sharing_words(list(zip(ids, texts)), 51)
     texts, expected = [text.encode() for text in texts], []
-    for doc_id, text, marks in zip(ids, texts, in_repeated_windows(texts, 400)):
+    for doc_id, text, marks, shares in zip(ids, texts, in_repeated_windows(texts, 400), sharing):
         kept, runs = bytes(compress(text, (not mark for mark in marks))), brute_force.runs_of(marks)
-        details = any(marks), kept.decode(errors="replace"), runs, sum(marks) / max(len(text), 1)
+        share = sum(marks) / max(len(text), 1)
+        details = shares or any(marks), kept.decode(errors="replace"), runs, share
         expected.append((doc_id, len(text), sum(marks), len(runs), sha256(kept), *details))
     assert any(0 < removed < size for _, size, removed, *_ in expected)
     found = queries.repeated_passages(spark, small_dir).collect()
