@@ -46,7 +46,7 @@ def fit_ridge(
         )
         terms = _by_observation(terms.join(features, "key")["feature", "observation", "value"])
         state = _solve(features.drop("key"), terms, penalty, tolerance, max_steps)
-        return keep(state.join(features, "feature").select("key.*", "coefficient"))
+        return keep(scratch_table(state.join(features, "feature").select("key.*", "coefficient")))
 
 
 def _by_observation(terms: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.filesystem import locate
 
-_PASSING: ContextVar[list[str]] = ContextVar("passing_tables")
+_PASSING: ContextVar[dict[DataFrame, str]] = ContextVar("passing_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,21 +49,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    _PASSING.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _PASSING.get({})[table] = path
+    return table
 
 
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A context at whose end the scratch tables that this thread wrote within it are deleted.
 
-    It gives a function like ``scratch_table`` for a result that must outlast them.
+    It gives a function that lets one of those tables outlast it.
     """
-    written, lasting = [], _PASSING.get([])
+    written, lasting = {}, _PASSING.get({})
 
-    def keep(rows: DataFrame) -> DataFrame:
-        table = scratch_table(rows)
-        lasting.append(written.pop())
+    def keep(table: DataFrame) -> DataFrame:
+        lasting[table] = written.pop(table)
         return table
 
     token = _PASSING.set(written)
@@ -71,6 +71,6 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield keep
     finally:
         _PASSING.reset(token)
-        for path in written:
-            files, table = locate(spark, path)
-            files.delete(table, True)
+        for path in written.values():
+            files, folder = locate(spark, path)
+            files.delete(folder, True)

@@ -22,6 +22,9 @@ QUERIES = all_queries() | {"hot_possession_runs": hot_possession_runs}
         "hot_possession_runs",
         "team_strength_ratings",
         "match_results_upsert",
+        "delimited_export_load",
+        "jsonl_export_load",
+        "player_club_spells",
         "image_folder_load",
         "ml_classify_weekend",
     ],

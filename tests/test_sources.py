@@ -124,7 +124,7 @@ def test_passing_tables_are_deleted_and_no_others(spark):
     earlier = scratch.scratch_table(spark.range(1))
     with scratch.passing_tables(spark) as keep:
         step = scratch.scratch_table(earlier)
-        result = keep(step)
+        result = keep(scratch.scratch_table(step))
     assert [exists(table) for table in (earlier, step, result)] == [True, False, True]
 
 
