@@ -36,6 +36,7 @@ from tallyloom.llm.difference_cover import suffix_array
 from tallyloom.llm.phrases import Phrasing, unite
 from tallyloom.llm.word_passages import texts_sharing_words
 from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.sources.scratch import passing_tables
 
 _RANKS_PER_BLOCK = 256
 
@@ -57,13 +58,15 @@ def remove_repeats(
     data = whole_text().cast("binary")
     texts = docs.select("doc_id", data.alias("data"), F.unhex(F.sha2(data, 256)).alias("digest"))
 
-    strings = stored(_parse(texts, phrasing, depth))
-    suffixes = suffix_array(stored(_shared_phrases(strings)), depth)
-    repeats = stored(_repeats(strings, _common_prefixes(strings, suffixes), phrasing))
-    removals = stored(_settle_edges(texts, repeats, min_bytes))
-    if min_words:
-        marked = stored(texts_sharing_words(texts, removals, min_words))
-        removals = removals.union(marked.withColumn("bounds", F.array()))
+    with passing_tables(docs.sparkSession) as keep:
+        strings = stored(_parse(texts, phrasing, depth))
+        suffixes = suffix_array(stored(_shared_phrases(strings)), depth)
+        repeats = keep(stored(_repeats(strings, _common_prefixes(strings, suffixes), phrasing)))
+    with passing_tables(docs.sparkSession) as keep:
+        removals = keep(stored(_settle_edges(texts, repeats, min_bytes)))
+        if min_words:
+            marked = keep(stored(texts_sharing_words(texts, removals, min_words)))
+            removals = removals.union(marked.withColumn("bounds", F.array()))
 
     digest = F.col("digest")
     suspects, untouched = filter_of_keys(removals, digest).split(texts, digest)
