@@ -31,7 +31,7 @@ send_with_tasks(__name__)
 
 # With so many runs, a chance has a standard error of at most 0.008.
 RUNS = 4_096
-SIDES_PER_SHARE = 2_048
+SIDES_PER_SHARE = 1_024
 
 _TEAM = (*LEAGUE, "team")
 _FIGURES = ("points", "margin", "scored")
