@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
