@@ -31,6 +31,7 @@ from tallyloom.llm.arrays import flatten, offsets_of, pack, unpack
 from tallyloom.llm.corpus import Batches, Columns, map_batches, small_table, stored, whole_text
 from tallyloom.llm.vocabulary import Vocabulary, WordEncoder, split_text
 from tallyloom.operators.joins import join_groups
+from tallyloom.sources.scratch import passing_tables
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _LONGEST_FREQUENT_WORD = 32
@@ -140,13 +141,21 @@ def _rare_ids(
 ) -> DataFrame:
     """Per document: the ids of its ``rare`` words in their order, each followed by a hole mark."""
     placed = texts.select(*_DOCUMENT, F.posexplode(words).alias("position", "word"))
-    occurrences = stored(placed.join(frequent, "word", "anti"))
-    table = _word_table(occurrences.select("word").distinct(), vocabulary)
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
     ids = F.flatten(F.transform(in_order, lambda word: F.array_append(word.ids, _HOLE)))
-    # A task holds few words of any one document, so gathering them before the shuffle gains little.
-    joined = occurrences.join(table.hint("merge"), "word").repartition(*_DOCUMENT)
-    return stored(joined.groupBy(*_DOCUMENT).agg(ids.alias("rare")))
+    with passing_tables(texts.sparkSession) as keep:
+        joined = _join_ids(placed.join(frequent, "word", "anti"), vocabulary)
+        # A task holds few words of any one document, so gathering them beforehand gains little.
+        documents = joined.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
+        return keep(stored(documents.agg(ids.alias("rare"))))
+
+
+def _join_ids(occurrences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace each ``word`` by its ``ids``, through a table of the distinct words."""
+    with passing_tables(occurrences.sparkSession) as keep:
+        occurrences = stored(occurrences)
+        table = _word_table(occurrences.select("word").distinct(), vocabulary)
+        return keep(stored(occurrences.join(table.hint("merge"), "word").drop("word")))
 
 
 def _look_up(
