@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import union_all
@@ -67,9 +67,10 @@ def _solve(
     sums = F.sum(residual * residual), F.sum(residual * F.col("product"))
     last_size, step = math.inf, 1.0
     for _ in range(max_steps):
-        observed = Observation()
-        state = scratch_table(_with_product(state, terms, penalty).observe(observed, *sums))
-        size, curvature = observed.get.values()
+        state = scratch_table(_with_product(state, terms, penalty))
+        # An Observation would save this job, but in Spark 4.1 it stops MLlib's models from being
+        # sent to tasks for the rest of the session.
+        size, curvature = state.agg(*sums).first()
         if not size or math.sqrt(size) <= penalty * tolerance:
             return state
         turn, last_size = size / last_size, size
