@@ -161,15 +161,14 @@ def _deal(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, int]:
         lambda batches: _draw_blocks(batches, quotas, shards, mix.seed),
         "shard int, number int, block long",
     )
-    # Spark would size the blocks by the few shards that they come from, and broadcast them.
-    blocks = stored(blocks)
     start = F.col("epoch") * F.col("source_size") + F.col("before")
     copies = (
         streams.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mix.max_epochs - 1))))
         .withColumn("start", start)
         .where((F.col("size") > 0) & (F.col("start") + F.col("size") / 2 < F.col("target")))
         .withColumn("block", F.expr(f"start div {mix.block_words}"))
-        .join(blocks, ["number", "block"])
+        # The blocks grow with the corpus, but Spark would size them by their few shards.
+        .join(blocks.hint("merge"), ["number", "block"])
         .select("row", "lot", "doc_id", "shard", F.xxhash64("lot", "start").alias("turn"))
     )
     return streams, copies, shards

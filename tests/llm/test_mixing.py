@@ -79,10 +79,9 @@ def test_the_report_tells_what_is_taken_and_in_which_order(spark):
     assert [row.doc_id for row in mix_documents(docs, MIX).collect()] == [p[2] for p in places]
 
 
-def test_the_blocks_are_broadcast_only_while_they_are_few(spark, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
-    mix_report(documents(spark, ROWS), Mix(WEIGHTS, block_words=1)).explain()
-    assert not re.search(r"BroadcastHashJoin .*block#", capsys.readouterr().out)
+def test_the_blocks_are_never_broadcast(spark, capsys):
+    mix_report(documents(spark, ROWS), MIX).explain()
+    assert re.findall(r"(\w+)Join .*block#", capsys.readouterr().out) == ["SortMerge"]
 
 
 def test_too_many_sources_are_refused(spark):
