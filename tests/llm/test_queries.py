@@ -78,7 +78,7 @@ def sha256(text):
 @pytest.fixture(scope="module")
 def empty_corpus(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
-    for table in ("documents.parquet", "pages.parquet", "labels.parquet"):
+    for table in ("documents.parquet", "pages.parquet", "labels.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_schema(f"{small_dir}/{table}").empty_table(), folder / table)
     return str(folder)
 

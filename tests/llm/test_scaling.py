@@ -102,8 +102,11 @@ def test_pages_of_one_template_are_not_all_compared_and_their_links_are_found(sp
     assert tried.call_args.args[0].count() < 2 * 3500
 
 
-def test_no_stage_of_encoding_runs_two_python_steps(hot_corpus, executed_plan):
+def test_no_stage_of_encoding_runs_two_python_steps(hot_corpus, capsys):
     with mock.patch("tallyloom.llm.corpus.scratch_table", wraps=scratch_table) as steps:
         encoded = bpe.encode(hot_corpus, load_vocabulary(), 20, collapse_repeats=True)
+    encoded.collect()
     for step in [*(call.args[0] for call in steps.call_args_list), encoded]:
-        assert all(stage.count("Arrow") <= 1 for stage in executed_plan(step).split("Exchange"))
+        step.explain()
+    stages = re.split("Exchange|== [A-Za-z ]+ ==", capsys.readouterr().out)
+    assert max(stage.count("Arrow") for stage in stages) == 1
