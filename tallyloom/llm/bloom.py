@@ -1,13 +1,14 @@
 """Split-block Bloom filters, built and probed with built-in functions alone.
 
 A key sets one bit in each of the four 64-bit lanes of one block. While a filter is being built it
-is a sparse table of such cells over a vast range of blocks. It is then folded to the size that its
-content needs, and broadcast. ``max_blocks`` bounds the broadcast at 32 bytes of bits per block; a
-fuller filter only lets more rows through.
+is a table, which may span any number of blocks. It is then folded to the size that its content
+needs, and broadcast. ``max_blocks`` bounds the broadcast at 32 bytes of bits per block; a fuller
+filter only lets more rows through.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +20,11 @@ from tallyloom.llm.corpus import stored
 MAX_BLOCKS = 1 << 21
 _LANES = range(4)
 _CELLS_PER_BLOCK = 48
+_COUNTED_PER_BLOCK = 20
+# A lane's 64 counters of four bits fill four words; cell ``c`` is counter ``c div 4`` of ``c % 4``.
+_COUNTER_WORDS = range(4)
+_COUNTER_ONES = 0x1111111111111111
+_EVEN_COUNTERS = 0x0F0F0F0F0F0F0F0F
 
 
 @dataclass(frozen=True)
@@ -43,11 +49,40 @@ def filter_of_keys(rows: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS) -
     return _fold(_cells(rows, key), max_blocks)
 
 
+def counting_filter(rows: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
+    """A filter that holds every key which occurs more than once, and under 1% of the others.
+
+    Each task counts its keys in a filter of its own, with a block for every twenty rows of the
+    table, and the tasks' filters are added up. No key is shuffled, and a task sends a block once
+    however many keys or copies hit it. The result holds the cells that were hit twice.
+    """
+    needed = rows.count() // _COUNTED_PER_BLOCK + 1
+    size = min(needed, max_blocks)
+    counted = counter_blocks(rows, key, size * math.ceil(needed / size))
+    blocks = counted.groupBy((F.col("block") % size).alias("slot")).agg(
+        *(F.bit_or(_hit_twice(lane)).alias(f"lane{lane}") for lane in _LANES)
+    )
+    return BloomFilter(stored(blocks), size)
+
+
+def counter_blocks(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """Each used ``block`` of a counting filter, with its ``hits`` and its words of counters."""
+
+    def counters(lane: int, word: int) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(lane) - word)
+        hit = F.when(_bit(lane) % len(_COUNTER_WORDS) == word, one).otherwise(0)
+        return F.try_sum(hit).alias(f"counters{lane}_{word}")
+
+    words = (counters(lane, word) for lane in _LANES for word in _COUNTER_WORDS)
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    return hashes.groupBy((_block() % size).alias("block")).agg(F.count("*").alias("hits"), *words)
+
+
 def filter_of_repeats(rows: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
-    """A filter that holds every key which occurs more than once.
+    """A filter of the keys that occur more than once, where hardly any do, as among ids.
 
-    It is made of the cells of a counting filter that were hit twice. Counters add up inside the
-    scanning tasks, so a key with a billion copies costs four counters per task.
+    It shuffles a counter for every cell that is hit, far more rows than ``counting_filter``. In
+    return its size follows the repeated keys alone, however many others there are.
     """
     counters = _cells(rows, key).groupBy("cell").count()
     return _fold(stored(counters.where(F.col("count") > 1).select("cell")), max_blocks)
@@ -61,6 +96,22 @@ def _bit(lane: int) -> Column:
     return (F.shiftrightunsigned("hash", 6 * lane).bitwiseAND(63)).cast("int")
 
 
+def _hit_twice(lane: int) -> Column:
+    """The lane's cells whose counter is above one, or all of them if a counter ran over.
+
+    A counter that runs over carries into the next, after which they add up to less than the hits.
+    """
+    total, twice = F.lit(0), F.lit(0).cast("long")
+    for word in _COUNTER_WORDS:
+        counters = F.col(f"counters{lane}_{word}")
+        halves = (F.shiftright(counters, by).bitwiseAND(_EVEN_COUNTERS) for by in (0, 4))
+        # Modulo 255 a number is the sum of its bytes.
+        total += sum(halves) % 255
+        above_one = reduce(Column.bitwiseOR, (F.shiftright(counters, by) for by in (1, 2, 3)))
+        twice = twice.bitwiseOR(F.shiftleft(above_one.bitwiseAND(_COUNTER_ONES), word))
+    return F.when(total == F.col("hits"), twice).otherwise(-1)
+
+
 def _cells(rows: DataFrame, key: Column) -> DataFrame:
     """The four cells of each key, numbered ``256 * block + 64 * lane + bit``."""
     cells = F.array(*(_block() * 256 + lane * 64 + _bit(lane) for lane in _LANES))

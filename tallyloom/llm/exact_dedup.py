@@ -1,8 +1,9 @@
 """Exact deduplication by two-pass Bloom filtering, without Python on the executors.
 
 Texts are equal when they are identical after each run of ASCII white space becomes one space.
-The first pass builds a filter of the hashes that may be repeated. In the second, only the rows
-that hit the filter are shuffled and compared by SHA-256; the rest pass straight through.
+In the first pass each task counts its hashes in a Bloom filter, and only the filters' blocks are
+shuffled and added up. In the second, the rows whose cells were all hit twice are shuffled and
+compared by SHA-256; the rest pass straight through.
 
 Null and empty texts are all equal. Of equal texts exactly one row stays: that with the smallest
 ``doc_id``, a null id counting as largest. Of repeated rows, too, only one stays. Texts of any
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.bloom import MAX_BLOCKS, filter_of_keys, filter_of_repeats
+from tallyloom.llm.bloom import MAX_BLOCKS, counting_filter, filter_of_keys
 from tallyloom.llm.corpus import id_order, stored, whole_text
 from tallyloom.operators.joins import join_groups
 
@@ -31,7 +32,7 @@ def duplicate_groups(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame
     """Per document: ``keep_id``, ``group_size``, whether it is ``kept``, and ``text_sha256``."""
     digest, row = F.col("text_sha256"), F.monotonically_increasing_id().alias("row")
     hashed = stored(docs.select("doc_id", text_digest().alias("text_sha256"), row))
-    suspects, unique = filter_of_repeats(hashed, digest, max_blocks).split(hashed, digest)
+    suspects, unique = counting_filter(hashed, digest, max_blocks).split(hashed, digest)
     groups = suspects.groupBy(digest).agg(
         F.min(id_order("row")).alias("keeper"), F.count("*").alias("group_size")
     )
@@ -54,7 +55,7 @@ def drop_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> Data
     """
     digest, raw = F.col("digest"), F.xxhash64("text")
     hashed = stored(docs.select(F.xxhash64(text_digest()).alias("digest"), raw.alias("raw")))
-    repeats, _ = filter_of_repeats(hashed, digest, max_blocks).split(hashed, digest)
+    repeats, _ = counting_filter(hashed, digest, max_blocks).split(hashed, digest)
     suspects, unique = filter_of_keys(stored(repeats), F.col("raw"), max_blocks).split(docs, raw)
     group = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"))
     keepers = (

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe, kneser_ney, perplexity, vector_codes, warc
+from tallyloom.llm.bloom import MAX_BLOCKS
 from tallyloom.llm.corpus import read_documents, stored
 from tallyloom.llm.exact_dedup import duplicate_groups
 from tallyloom.llm.filter_audit import audit_filters, standard_filters
@@ -136,9 +137,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_report(read_documents(spark, data_dir), TRAINING_MIX)
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_duplicates(spark: SparkSession, data_dir: str, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and the one that stays."""
-    return duplicate_groups(read_documents(spark, data_dir))
+    return duplicate_groups(read_documents(spark, data_dir), max_blocks)
 
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.bloom import MAX_BLOCKS, filter_of_repeats
+from tallyloom.llm.bloom import MAX_BLOCKS, counter_blocks, counting_filter, filter_of_repeats
 from tallyloom.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from tests.llm.brute_force import by_id
 from tests.llm.corpora import ODD_ROWS, bag, documents, numbered, surviving
@@ -40,8 +40,27 @@ def test_groups_equal_brute_force_however_full_the_filter(spark, max_blocks):
     assert surviving(drop_exact_duplicates(docs, max_blocks), docs) == kept
 
 
-def test_all_repeats_are_suspects_and_hardly_any_other_row(spark):
+@pytest.mark.parametrize("build", [counting_filter, filter_of_repeats])
+def test_all_repeats_are_suspects_and_hardly_any_other_row(spark, build):
     rows = spark.range(20_000).union(spark.range(1000))
-    suspects, unique = filter_of_repeats(rows, F.col("id")).split(rows, F.col("id"))
+    suspects, unique = build(rows, F.col("id")).split(rows, F.col("id"))
     assert suspects.where("id < 1000").count() == 2000
     assert 18_800 < unique.count() == 21_000 - suspects.count()
+
+
+@pytest.mark.parametrize("max_blocks", [MAX_BLOCKS, 997], ids=["whole", "folded"])
+def test_no_number_of_copies_wraps_a_counter_back_to_unique(spark, max_blocks):
+    copies = F.explode(F.sequence(F.lit(0), 1 + F.col("id") % 70))
+    rows = spark.range(3000).select("id", copies).repartition(5)
+    _, unique = counting_filter(rows, F.col("id"), max_blocks).split(rows, F.col("id"))
+    assert unique.isEmpty()
+
+
+def test_the_first_pass_shuffles_each_block_once_per_task(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    counted = counter_blocks(spark.range(0, 100_000, numPartitions=4), F.col("id"), 5000)
+    assert sum(row.hits for row in counted.collect()) == 100_000
+    step = counted._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() <= 4 * 5000
