@@ -25,16 +25,19 @@ def adjusted_plus_minus(
     """
     keys = ["season", "player_id"]
     credit, goals = F.col("plus_minus"), F.col("goals")
-    credits = credit_players(goals_per_minute(timeline), sheets).where(credit.isNotNull())
-    known = scratch_table(credits.select(*keys, "event_id", goals, credit))
+    scored = goals_per_minute(timeline).join(sheets.select("match_id", "round_id"), "match_id")
+    credits = credit_players(scored, sheets).where(credit.isNotNull())
+    known = scratch_table(credits.select(*keys, "round_id", "event_id", goals, credit))
     # Scaling an observation by the root of its goals makes its squared error count once for each.
     terms = known.select(
         *keys,
+        "round_id",
         F.col("event_id").alias("observation"),
         F.sqrt(goals).alias("target"),
         (credit * F.sqrt(goals)).alias("value"),
     )
-    ratings = fit_ridge(terms, keys, penalty, tolerance).withColumnRenamed("coefficient", "rating")
+    fitted = fit_ridge(terms, keys, penalty, tolerance, cluster=F.struct("season", "round_id"))
+    ratings = fitted.withColumnRenamed("coefficient", "rating")
     totals = known.groupBy(*keys).agg(
         F.sum(goals).alias("goals_on_pitch"), F.sum(credit * goals).alias("plus_minus")
     )
@@ -52,10 +55,12 @@ def team_strength_ratings(results: DataFrame, tolerance: float = 1e-9) -> DataFr
     terms = by_side(matches).select(
         "team",
         "observation",
+        F.least("home_team", "away_team").alias("first_team"),
         (F.signum(F.col("home_goals") - F.col("away_goals")) / 2).alias("target"),
         F.when(F.col("venue") == "home", 1).otherwise(-1).alias("value"),
     )
-    fitted = fit_ridge(terms, ["team"], 2.0, tolerance)
+    # All teams of a round robin meet the one whose name comes first.
+    fitted = fit_ridge(terms, ["team"], 2.0, tolerance, cluster=F.col("first_team"))
     ratings = fitted.select("team", (0.5 + F.col("coefficient")).alias("rating"))
     records = (
         by_side(matches)

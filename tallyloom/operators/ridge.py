@@ -2,7 +2,11 @@
 
 MLlib keeps a model's coefficients on one machine. Ratings have a coefficient per player or team,
 so they grow with the data. Here they stay distributed at every size: each step of conjugate
-gradients is a join and two aggregations, and only two sums per step leave the executors.
+gradients is a join and two aggregations, and only three sums per step leave the executors.
+
+Most features meet only a few others, as the players of one division do. So they are put into blocks
+of bounded size, and each step starts by solving every block as if it stood alone. That leaves the
+steps only the ties between blocks to settle. Blocks change the number of steps, never the solution.
 """
 
 from __future__ import annotations
@@ -10,14 +14,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import union_all
+from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.operators.tasks import send_with_tasks
 from tallyloom.session import temporary_settings
 from tallyloom.sources.scratch import checkpoint, passing_tables, scratch_table
 
+send_with_tasks(__name__)
+
+BLOCK_TERMS = 100_000
+
 _VECTORS = ("coefficient", "residual", "direction", "effect")
+_LEAST_FEATURES_PER_BLOCK = 16
+_BLOCK_PRECISION = 1e-13
+_BLOCK_STEPS = 2000
 
 
 class NotConverged(RuntimeError):
@@ -25,7 +39,13 @@ class NotConverged(RuntimeError):
 
 
 def fit_ridge(
-    terms: DataFrame, keys: Sequence[str], penalty: float, tolerance: float, max_steps: int = 10_000
+    terms: DataFrame,
+    keys: Sequence[str],
+    penalty: float,
+    tolerance: float,
+    max_steps: int = 10_000,
+    cluster: Column | None = None,
+    block_terms: int = BLOCK_TERMS,
 ) -> DataFrame:
     """Give every feature its ``coefficient``, to within ``tolerance``.
 
@@ -33,63 +53,138 @@ def fit_ridge(
     ``target``, and the ``keys`` of a feature with its ``value``. An observation has few terms, a
     feature any number. The coefficients minimise the sum of squared errors plus ``penalty`` times
     their own sum of squares. Features are numbered first, so the steps shuffle only numbers.
+
+    ``cluster`` says which terms belong together, and a feature joins the smallest of its terms'
+    clusters. A cluster of more than ``block_terms`` terms is dealt into blocks of about that size.
+    Without clusters, each feature is scaled by itself.
     """
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, not {penalty}")
-    value, spark = F.col("value").cast("double"), terms.sparkSession
-    terms = terms.select(F.struct(*keys).alias("key"), "observation", "target", value)
-    with passing_tables(spark) as keep:
-        features = scratch_table(
-            terms.groupBy("key")
-            .agg(F.sum(value * F.col("target")).alias("residual"))
-            .withColumn("feature", F.monotonically_increasing_id())
+    most_terms = 0 if cluster is None else block_terms // _LEAST_FEATURES_PER_BLOCK
+    key, value = F.struct(*keys), F.col("value").cast("double")
+    cluster = F.lit(0) if cluster is None else cluster
+    terms = terms.select(key.alias("key"), cluster.alias("cluster"), "observation", "target", value)
+    with passing_tables(terms.sparkSession) as keep:
+        features = _features(terms, block_terms, most_terms)
+        numbered = terms.join(features, "key")
+        inside = numbered.where(F.isnull("squares"))["block", "feature", "observation", "value"]
+        state = _solve(
+            features.drop("key"),
+            _laid_out(numbered["feature", "observation", "value"], "observation"),
+            _laid_out(inside, "block"),
+            penalty,
+            tolerance,
+            max_steps,
         )
-        terms = _by_observation(terms.join(features, "key")["feature", "observation", "value"])
-        state = _solve(features.drop("key"), terms, penalty, tolerance, max_steps)
         return keep(scratch_table(state.join(features, "feature").select("key.*", "coefficient")))
 
 
-def _by_observation(terms: DataFrame) -> DataFrame:
+def _features(terms: DataFrame, block_terms: int, most_terms: int) -> DataFrame:
+    """Each ``key`` with its number as ``feature``, its ``block`` and its first ``residual``.
+
+    One with over ``most_terms`` terms brings its block only the sum of their ``squares``.
+    """
+    value, is_large = F.col("value"), F.count("*") > most_terms
+    features = terms.groupBy("key").agg(
+        F.min("cluster").alias("cluster"),
+        F.sum(value * F.col("target")).alias("residual"),
+        F.when(is_large, F.sum(value * value)).alias("squares"),
+        F.when(is_large, 1).otherwise(F.count("*")).alias("load"),
+    )
+    shares = features.groupBy("cluster").agg(F.ceil(F.sum("load") / block_terms).alias("blocks"))
+    block = F.xxhash64("cluster", F.pmod(F.xxhash64("key"), "blocks")).alias("block")
+    number = F.monotonically_increasing_id().alias("feature")
+    dealt = join_groups(features, shares, ["cluster"])
+    return scratch_table(dealt.select("key", number, block, "squares", "residual"))
+
+
+def _laid_out(terms: DataFrame, key: str) -> DataFrame:
     """The terms in a layout that each step can use as it is, while its state is small.
 
     A checkpoint remembers how it is partitioned and sorted, but not under adaptive execution.
     """
     with temporary_settings(terms.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return checkpoint(terms.repartition("observation").sortWithinPartitions("observation"))
+        return checkpoint(terms.repartition(key).sortWithinPartitions(key))
 
 
 def _solve(
-    residuals: DataFrame, terms: DataFrame, penalty: float, tolerance: float, max_steps: int
+    features: DataFrame,
+    terms: DataFrame,
+    blocks: DataFrame,
+    penalty: float,
+    tolerance: float,
+    max_steps: int,
 ) -> DataFrame:
-    """Chronopoulos and Gear's ordering of the method, in which a step needs only one pass."""
+    """Chronopoulos and Gear's ordering of the method, in which a step needs only one product."""
     coefficient, residual, direction, effect = map(F.col, _VECTORS)
-    state = residuals.withColumns(dict.fromkeys(("coefficient", "direction", "effect"), F.lit(0.0)))
-    sums = F.sum(residual * residual), F.sum(residual * F.col("product"))
-    last_size, step = math.inf, 1.0
-    for _ in range(max_steps):
-        state = scratch_table(_with_product(state, terms, penalty))
+    guess, product = F.col("guess"), F.col("product")
+    state = features.withColumns(dict.fromkeys(("coefficient", "direction", "effect"), F.lit(0.0)))
+    last_size, step, steps = math.inf, 1.0, 0
+    while math.sqrt(state.agg(F.sum(residual * residual)).first()[0] or 0) > penalty * tolerance:
+        if steps == max_steps:
+            raise NotConverged(f"No solution after {max_steps} steps")
+        guessed = scratch_table(_with_guess(state.drop("guess", "product"), blocks, penalty))
+        state = scratch_table(_with_product(guessed, terms, penalty))
         # An Observation would save this job, but in Spark 4.1 it stops MLlib's models from being
         # sent to tasks for the rest of the session.
-        size, curvature = state.agg(*sums).first()
-        if not size or math.sqrt(size) <= penalty * tolerance:
-            return state
-        turn, last_size = size / last_size, size
+        size, curvature = state.agg(F.sum(guess * residual), F.sum(guess * product)).first()
+        turn, last_size, steps = size / last_size, size, steps + 1
         step = size / (curvature - turn * size / step)
         state = state.withColumns(
-            {"direction": residual + turn * direction, "effect": F.col("product") + turn * effect}
+            {"direction": guess + turn * direction, "effect": product + turn * effect}
         ).withColumns(
             {"coefficient": coefficient + step * direction, "residual": residual - step * effect}
         )
-    raise NotConverged(f"No solution after {max_steps} steps")
+    return state
+
+
+def _with_guess(state: DataFrame, blocks: DataFrame, penalty: float) -> DataFrame:
+    """The state with the ``guess`` that would clear its residual if no two blocks were tied."""
+
+    def solve(features: pa.Table, terms: pa.Table) -> pa.Table:
+        features = features.sort_by("feature")
+        columns = np.searchsorted(features["feature"].to_numpy(), terms["feature"].to_numpy())
+        _, rows = np.unique(terms["observation"].to_numpy(), return_inverse=True)
+        diagonal = penalty + features["squares"].fill_null(0).to_numpy()
+        matrix = rows, columns, terms["value"].to_numpy()
+        guess = _solve_block(*matrix, diagonal, features["residual"].to_numpy())
+        return features.append_column("guess", pa.array(guess))
+
+    schema = state.withColumn("guess", F.lit(0.0)).schema.toNullable()
+    return state.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(solve, schema)
+
+
+def _solve_block(
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    diagonal: np.ndarray,
+    residual: np.ndarray,
+) -> np.ndarray:
+    """The vector that X'X + diagonal turns into ``residual``, without ever forming X'X."""
+    scales = diagonal + np.bincount(columns, values * values, len(residual))
+    solution, direction = np.zeros(len(residual)), residual / scales
+    size = first_size = (residual * direction).sum()
+    for _ in range(_BLOCK_STEPS):
+        if size <= _BLOCK_PRECISION**2 * first_size:
+            break
+        fitted = np.bincount(rows, values * direction[columns])
+        effect = diagonal * direction + np.bincount(columns, values * fitted[rows], len(residual))
+        step = size / (direction * effect).sum()
+        solution, residual = solution + step * direction, residual - step * effect
+        last_size, size = size, (residual * residual / scales).sum()
+        direction = residual / scales + size / last_size * direction
+    return solution
 
 
 def _with_product(state: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    """The state with the ``product`` of X'X + penalty and its residual."""
-    value, residual = F.col("value"), F.col("residual")
-    fitted = F.sum(value * residual).over(Window.partitionBy("observation"))
+    """The state with the ``product`` of X'X + penalty and its guess."""
+    value, guess = F.col("value"), F.col("guess")
+    fitted = F.sum(value * guess).over(Window.partitionBy("observation"))
     shares = terms.join(state, "feature").select("feature", (value * fitted).alias("product"))
+    carried = (F.max(name).alias(name) for name in state.drop("feature").columns)
     return (
-        union_all([state.withColumn("product", penalty * residual), shares])
+        union_all([state.withColumn("product", penalty * guess), shares])
         .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in (*_VECTORS, "product")))
+        .agg(*carried, F.sum("product").alias("product"))
     )

@@ -17,7 +17,7 @@ from tallyloom.operators.least_squares import least_squares_by_group
 from tallyloom.operators.ordered import OrderedGroups, nulls_last
 from tallyloom.operators.pagerank import pagerank
 from tallyloom.operators.ranking import rank_in_group, top_per_group, top_rows
-from tallyloom.operators.ridge import fit_ridge
+from tallyloom.operators.ridge import NotConverged, fit_ridge
 from tallyloom.sources.scratch import scratch_table
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -149,7 +149,12 @@ def test_pagerank_with_dangling_nodes_and_a_null_key(spark, max_task_edges):
     assert_same_rows(scores.collect(), expected)
 
 
-def test_ridge_matches_the_normal_equations(spark):
+@pytest.mark.parametrize(
+    "cluster, block_terms",
+    [(None, 1000), ("key", 100_000), ("key", 480), ("feature", 100_000)],
+    ids=["no clusters", "whole clusters", "a hot feature", "useless clusters"],
+)
+def test_ridge_matches_the_normal_equations(spark, cluster, block_terms):
     dice = random.Random(4)
     problems = defaultdict(list)
     for observation in range(70):
@@ -162,11 +167,23 @@ def test_ridge_matches_the_normal_equations(spark):
         [(key, *term) for key, problem in problems.items() for term in problem],
         "key string, observation long, target double, feature string, value double",
     )
-    fitted = fit_ridge(terms, ["key", "feature"], 3.0, 1e-10)
+    blocks = {"cluster": cluster and F.col(cluster), "block_terms": block_terms}
+    fitted = fit_ridge(terms, ["key", "feature"], 3.0, 1e-10, **blocks)
     expected = [(key, *c) for key in problems for c in brute_force.ridge(problems[key], 3)]
     assert_same_rows(fitted.collect(), expected)
 
 
+def test_ridge_needs_one_step_for_whole_clusters_and_more_once_they_are_cut(spark):
+    chain = [(at, at % 3 - 0.5, at + side, 1.0 - 2 * side) for at in range(60) for side in (0, 1)]
+    terms = spark.createDataFrame(chain, "observation long, target double, id long, value double")
+    expected, everything = list(brute_force.ridge(chain, 20)), F.lit(0)
+    assert_same_rows(fit_ridge(terms, ["id"], 20.0, 1e-11, 1, everything).collect(), expected)
+    with pytest.raises(NotConverged):
+        fit_ridge(terms, ["id"], 20.0, 1e-11, 1, everything, block_terms=32)
+    cut = fit_ridge(terms, ["id"], 20.0, 1e-11, 12, everything, block_terms=32)
+    assert_same_rows(cut.collect(), expected)
+
+
 @pytest.mark.parametrize("max_broadcast_fits", [100, 0])
 def test_least_squares_per_group_and_groups_that_determine_nothing(spark, max_broadcast_fits):
     dice = np.random.default_rng(6)
