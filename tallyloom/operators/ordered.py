@@ -35,6 +35,7 @@ class _Scan(NamedTuple):
     summary: Callable[[Column], Column]
     last_slice: int
     combine: Callable[[Column, Column], Column]
+    direction: Callable[[Column | str], Column] = F.asc
 
 
 def nulls_last(name: str) -> list[Column]:
@@ -103,14 +104,11 @@ class OrderedGroups:
 
     def with_previous(self, **values: Column) -> OrderedGroups:
         """Add each value as it last was non-null among the group's earlier rows."""
-        order = [F.col(key) if isinstance(key, str) else key for key in self.order]
-        # A bare number lets Spark aggregate by hashing, where a struct makes it sort.
-        place = order[0] if len(order) == 1 else F.struct(*order)
+        return self._carry(values, F.max_by, F.asc)
 
-        def latest(value: Column) -> Column:
-            return F.max_by(value, F.when(value.isNotNull(), place))
-
-        return self._add(values, _Scan(lambda v: F.last(v, True), -1, latest, -1, F.coalesce))
+    def with_next(self, **values: Column) -> OrderedGroups:
+        """Add each value as it first is non-null among the group's later rows."""
+        return self._carry(values, F.min_by, F.desc)
 
     def with_running_totals(self, **values: Column) -> OrderedGroups:
         """Add each value's sum over the group's rows up to this one. Values can't be null."""
@@ -137,6 +135,22 @@ class OrderedGroups:
         """The rows with the added columns."""
         return union_all(rows.drop(_PART) for rows in (self.whole, self.cut) if rows is not None)
 
+    def _carry(
+        self,
+        values: Mapping[str, Column],
+        closest_by: Callable[[Column, Column], Column],
+        direction: Callable[[Column | str], Column],
+    ) -> OrderedGroups:
+        order = [F.col(key) if isinstance(key, str) else key for key in self.order]
+        # A bare number lets Spark aggregate by hashing, where a struct makes it sort.
+        place = order[0] if len(order) == 1 else F.struct(*order)
+
+        def closest(value: Column) -> Column:
+            return closest_by(value, F.when(value.isNotNull(), place))
+
+        scan = _Scan(lambda value: F.last(value, True), -1, closest, -1, F.coalesce, direction)
+        return self._add(values, scan)
+
     def _add(self, values: Mapping[str, Column], scan: _Scan) -> OrderedGroups:
         return replace(
             self,
@@ -145,13 +159,14 @@ class OrderedGroups:
         )
 
     def _scan_whole(self, values: Mapping[str, Column], scan: _Scan) -> DataFrame:
-        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        group = Window.partitionBy(*self.keys).orderBy(*map(scan.direction, self.order))
         rows = group.rowsBetween(Window.unboundedPreceding, scan.last_row)
         return self.whole.withColumns({n: scan.aggregate(v).over(rows) for n, v in values.items()})
 
     def _scan_cut(self, values: Mapping[str, Column], scan: _Scan) -> DataFrame:
         group = Window.partitionBy(*(f"{_PART}.{key}" for key in self.keys))
-        slices = group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, scan.last_slice)
+        group = group.orderBy(scan.direction(_PART))
+        slices = group.rowsBetween(Window.unboundedPreceding, scan.last_slice)
         carried = (
             self.cut.groupBy(_PART)
             .agg(*(scan.summary(value).alias(name) for name, value in values.items()))
@@ -159,7 +174,7 @@ class OrderedGroups:
         )
         joined = self.cut.join(F.broadcast(carried) if self.few_slices else carried, _PART)
 
-        own_slice = Window.partitionBy(_PART).orderBy(*self.order)
+        own_slice = Window.partitionBy(_PART).orderBy(*map(scan.direction, self.order))
         rows = own_slice.rowsBetween(Window.unboundedPreceding, scan.last_row)
         added = {
             name: scan.combine(scan.aggregate(value).over(rows), F.col(f"_{name}"))
