@@ -1,4 +1,4 @@
-"""Goals and substitutions seen together."""
+"""Goals seen together with substitutions, and with the goalkeepers who let them in."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.football.goals import goal_events, goals_per_minute
 from tallyloom.football.lineups import substitutions
+from tallyloom.functions import events as event
 from tallyloom.functions.numeric import sum_or_zero
+from tallyloom.operators.as_of import as_of_join
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.ordered import OrderedGroups, nulls_last
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.sources.scratch import checkpoint, scratch_table
+
+KEEPER_SECONDS = 10.0
 
 
 def match_incidents(events: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -63,3 +67,29 @@ def goals_after_substitutions(events: DataFrame, sheets: DataFrame) -> DataFrame
             F.when(known, sum_or_zero(F.when(~own, later))).alias("goals_against"),
         )
     )
+
+
+def beaten_goalkeepers(events: DataFrame, max_seconds: float = KEEPER_SECONDS) -> DataFrame:
+    """Every goal once, with the goalkeeper's event of it and how many ``seconds_later`` that came.
+
+    The log doesn't link the two. So a goal takes the conceding team's nearest such event of the
+    same period, if it is at most ``max_seconds`` away: the earlier of two, then the smaller id.
+    """
+    is_goal, keys = event.is_home_goal().isNotNull(), ["match_id", "event_period", "conceding_team"]
+    opponent = F.when(event.is_home_goal(), F.col("away_team")).otherwise(F.col("home_team"))
+    conceding = F.when(is_goal, opponent).otherwise(F.col("event_team"))
+    both = scratch_table(
+        events.where(is_goal | event.is_beaten_keeper())
+        .withColumns({"is_goal": is_goal, "conceding_team": conceding})
+        .select("is_goal", *keys, "event_time", "event_id", "event_player_id")
+        .distinct()
+    )
+    keepers = both.where(~F.col("is_goal")).drop("is_goal")
+    keepers = keepers.toDF(*keys, "keeper_time", "keeper_event_id", "keeper_id")
+    paired = as_of_join(
+        both.where("is_goal"), keepers, keys, "event_time", "keeper_time", "nearest", max_seconds
+    )
+    return paired.select(
+        *("event_id", "match_id", "conceding_team", "keeper_event_id", "keeper_id"),
+        (F.col("keeper_time") - F.col("event_time")).alias("seconds_later"),
+    )

@@ -47,6 +47,11 @@ def is_goal() -> Column:
     return is_own_goal() | (has_tag("Goal") & is_accurate())
 
 
+def is_beaten_keeper() -> Column:
+    """Whether this is the goalkeeper's event of a goal."""
+    return (F.col("event_type") == "Save attempt") & has_tag("Goal") & ~is_goal()
+
+
 def is_by(side: str) -> Column:
     """Whether the ``home`` or the ``away`` team acted."""
     return F.col("event_team") == F.col(f"{side}_team")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.football import incidents, lineups, spells
-from tallyloom.plans.players import roster_entries
+from tallyloom.football import incidents, lineups, spells, stints, workload
+from tallyloom.plans.players import goal_timeline, match_lengths, player_minutes, roster_entries
 from tallyloom.sources.scratch import scratch_table
 from tallyloom.sources.tables import read_events, read_sheets
 
@@ -44,6 +44,32 @@ def goals_after_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.goals_after_substitutions(events, sheets)
 
 
+def beaten_goalkeepers(
+    spark: SparkSession, data_dir: str, max_seconds: float = incidents.KEEPER_SECONDS
+) -> DataFrame:
+    """Every goal with the goalkeeper who let it in, if the log has their event near enough."""
+    return incidents.beaten_goalkeepers(read_events(spark, data_dir), max_seconds)
+
+
+def lineup_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of every match in which both lineups stayed the same, and their goals."""
+    timeline, lengths = goal_timeline(spark, data_dir), match_lengths(spark, data_dir)
+    return stints.lineup_stints(timeline, read_sheets(spark, data_dir), lengths)
+
+
+def lineup_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes and goals of every set of players that a team fielded together in a season."""
+    return stints.lineup_plus_minus(lineup_stints(spark, data_dir))
+
+
+def player_workload(
+    spark: SparkSession, data_dir: str, days: int = workload.RECENT_DAYS
+) -> DataFrame:
+    """Before every appearance: the player's days of rest, and their recent matches and minutes."""
+    minutes = player_minutes(spark, data_dir)
+    return workload.player_workload(minutes, read_sheets(spark, data_dir), days)
+
+
 def selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each player was listed in a team's lineup, and on its bench, per season."""
     kind = F.col("entry_kind")

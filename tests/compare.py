@@ -8,6 +8,7 @@ import duckdb
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
+    "BIGINT[]": "array<bigint>",
     "BOOLEAN": "boolean",
     "DATE": "date",
     "DOUBLE": "double",
