@@ -5,10 +5,12 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyloom.llm import queries
+from tallyloom.llm.filter_audit import audit_filters, standard_filters
 from tallyloom.llm.vocabulary import DEFAULT_FILE
 from tests.llm.corpora import documents, numbered, prose
 
@@ -72,3 +74,9 @@ def test_the_ends_of_the_texts_take_part(column):
     assert column("near_duplicates", "component_id") == [0, 0, 0, 3]
     assert column("repeated_lines", "n_dropped") == [0, 0, 1, 0]
     assert column("repeated_passages", "text") == [f"{BODY}\n", "x "]
+
+
+def test_the_audited_filters_see_the_ends_of_the_texts(spark):
+    docs = documents(spark, numbered([BODY, f"{BODY} #", f"{BODY} x", BODY]))
+    steps = audit_filters(docs, standard_filters(), F.lit("all")).where("filter_order = 'ABCDE'")
+    assert dict(steps.select("step", "removed").collect()) == {1: 0, 2: 0, 3: 0, 4: 1, 5: 1}

@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, near_dedup, warc
+from tallyloom.llm import bpe, near_dedup, queries, warc
 from tallyloom.llm.corpus import stored
 from tallyloom.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from tallyloom.llm.mixing import Mix, mix_documents
@@ -69,6 +69,18 @@ def test_the_revisits_of_one_payload_are_resolved_by_several_tasks(
     assert "skew=true" in executed_plan(warc.resolve_revisits(index))
 
 
+def test_the_vectors_of_a_hot_label_get_its_error_in_several_tasks(
+    spark, tmp_path, configure, executed_plan
+):
+    vectors = spark.range(0, 9000, numPartitions=8).selectExpr(
+        "id AS vec_id", "array(sin(id), cos(id), 0, 1) AS embedding", "id * sign(id % 3) AS label"
+    )
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    result = queries.compressed_vectors(spark, str(tmp_path))
+    configure(TINY_SKEW_LIMITS)
+    assert "skew=true" in executed_plan(result)
+
+
 def test_a_hot_source_is_spread_over_even_shards(hot_corpus):
     mix = Mix({"hot": 9, "site1": 1}, block_words=30, min_shards=8)
     shards = mix_documents(hot_corpus, mix).groupBy(F.spark_partition_id()).count().collect()
