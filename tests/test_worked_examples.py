@@ -121,7 +121,11 @@ QUESTS = [
 ]
 DUEL = (None, None, 2.0, None, 2.005)
 
-ARGUMENTS = {"teams_above_points": {"threshold": 3}, "league_results": {"competition": "League"}}
+ARGUMENTS = {
+    "teams_above_points": {"threshold": 3},
+    "league_results": {"competition": "League"},
+    "feature_statistics": {"feature_set": "weather"},
+}
 EXPECTED = {
     "team_averages": AVERAGES,
     "team_seasons_by_average": AVERAGES,
@@ -235,6 +239,12 @@ EXPECTED = {
         (1, JUNE + 60, 2.0, 1.0, 50.0),
     ],
     "sensor_overview": [(3, 1.0, 4.0, -9.5, 90_001.0)],
+    "feature_statistics": [
+        ("weather", "temperature", 2.5, math.sqrt(4.5)),
+        ("weather", "humidity", 1.0, 0.0),
+        ("weather", "wind_speed", 1.0, 0.0),
+    ],
+    "baseline_misses": [(0, 2), (1, 1)],
     "match_summary": [(3, 1, 3, 4)],
     "season_summary": [(3, 0, 1, 8, 4, 4)],
     "pass_summary": [(4, 0, 0)],
