@@ -82,7 +82,8 @@ def _stints(timed_rosters: DataFrame) -> DataFrame:
     return (
         timed_rosters.withColumn("spells", F.filter(spells, lambda own: is_on(own, own.since)))
         .withColumn("cuts", F.sort_array(F.array_union(changes, F.lit([0]))))
-        .select("*", F.posexplode(cuts).alias("place", "start_minute"))
+        # There is always a cut. An inner explode would have the scan work them all out to check.
+        .select("*", F.posexplode_outer(cuts).alias("place", "start_minute"))
         .withColumn("end_minute", F.get(cuts, F.col("place") + 1))
         .select(
             *("match_id", "season", (F.col("place") + 1).alias("stint_no"), start, end),
