@@ -25,6 +25,7 @@ QUERIES = all_queries() | {"hot_possession_runs": hot_possession_runs}
         "delimited_export_load",
         "jsonl_export_load",
         "player_club_spells",
+        "player_workload",
         "image_folder_load",
         "ml_classify_weekend",
     ],
