@@ -7,6 +7,9 @@ The model is stored additively. The ``weight`` of an n-gram is what it adds to t
 that backing off would give its last word, plus the log of its back-off factor as the context of
 the next word. A text's log probability is then the sum of the weights of all its n-grams, an
 unseen one adding nothing, so any part of the model can be scored without the others.
+
+Text of more words than there are ids gives a ``HashedModel`` with the same weights. While that is
+estimated, an n-gram is the array of its words' 64-bit hashes, again with the predicted word first.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.arrays import hash_words, split_words
 from tallyloom.llm.corpus import Batches, Columns, map_batches, stored, whole_text
 from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.sources.scratch import passing_tables
 
 ID_BITS = 21
 WORD_SHIFT = 2 * ID_BITS
@@ -34,6 +38,11 @@ _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 MAX_WORDS = (1 << ID_BITS) - _FIRST_WORD
 _ID_MASK = (1 << ID_BITS) - 1
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_ODD_MULTIPLIER = 0x2545F4914F6CDD1D
+
+
+class TooManyWords(ValueError):
+    """The vocabulary has more words than there are ids."""
 
 
 @dataclass(frozen=True)
@@ -67,6 +76,26 @@ class Model:
         return cls(spark.read.parquet(f"{folder}/grams"), hashes[_FIRST_WORD:], weights)
 
 
+@dataclass(frozen=True)
+class HashedModel:
+    """The 64-bit key (``gram``) and ``weight`` of all n-grams, with no vocabulary in memory.
+
+    Every token weighs ``unknown_weight``, and the weight of a unigram is what it adds to that.
+    """
+
+    grams: DataFrame
+    start_weight: int
+    unknown_weight: int
+
+
+def train_any_size(trusted: DataFrame) -> Model | HashedModel:
+    """A model of all words of all rows, however many; the compact kind if they fit into it."""
+    try:
+        return train(trusted)
+    except TooManyWords:
+        return _train_hashed(trusted.select(whole_text().alias("text")))
+
+
 def train(trusted: DataFrame, max_words: int | None = None) -> Model:
     """Estimate a model from the ``text`` of all rows; a repeated row counts again.
 
@@ -76,17 +105,10 @@ def train(trusted: DataFrame, max_words: int | None = None) -> Model:
     """
     texts = trusted.select(whole_text().alias("text"))
     word_hashes = _vocabulary(texts, max_words)
-    trigrams = stored(_count_trigrams(texts, word_hashes))
+    ids = texts.sparkSession.range(_END, _FIRST_WORD + len(word_hashes))
+    words = ids.select(F.shiftleft("id", WORD_SHIFT).alias("gram"))
     after_start = F.shiftright("gram", ID_BITS).bitwiseAND(_ID_MASK) == _START
-    bigrams = stored(_shorten(trigrams, 3, F.when(after_start, F.col("count")).otherwise(1)))
-    unigrams = stored(_unigrams(_shorten(bigrams, 2, F.lit(1)), _FIRST_WORD + len(word_hashes)))
-    bigrams = stored(_interpolate(bigrams, 2, unigrams))
-    trigrams = stored(_interpolate(trigrams, 3, bigrams).drop("probability"))
-
-    terms = [level.select("gram", "term") for level in (unigrams, bigrams)]
-    for level in (bigrams, trigrams):
-        terms.append(level.groupBy(_context().alias("gram")).agg(F.max("back_off").alias("term")))
-    short = stored(union_all(terms).groupBy("gram").agg(F.sum("term").alias("weight")))
+    short, trigrams = _estimate(_count_trigrams(texts, word_hashes), words, after_start)
 
     predicted = F.shiftright("gram", WORD_SHIFT)
     in_memory = (F.shiftleft(predicted, WORD_SHIFT) == F.col("gram")) | (predicted == _START)
@@ -111,6 +133,12 @@ def trigrams_of(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.n
     return grams, offsets
 
 
+def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row each for the keys of all tokens' unigrams, bigrams and trigrams, and the offsets."""
+    words, offsets = _hashed_trigrams(texts)
+    return _keys(words), offsets
+
+
 def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
     """What to take off counts of 1, 2 and more, given how many n-grams have each count.
 
@@ -124,6 +152,77 @@ def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
+def _estimate(
+    counts: DataFrame, words: DataFrame, after_start: Column
+) -> tuple[DataFrame, DataFrame]:
+    """From trigram counts, the ``weight`` of all shorter n-grams and the ``term`` of the trigrams.
+
+    The unigrams ``words`` can be predicted even if they were never seen.
+    """
+    with passing_tables(counts.sparkSession) as keep:
+        trigrams = stored(counts)
+        bigrams = stored(_shorten(trigrams, 3, F.when(after_start, F.col("count")).otherwise(1)))
+        unigrams = stored(_unigrams(_shorten(bigrams, 2, F.lit(1)), words))
+        bigrams = stored(_interpolate(bigrams, 2, unigrams))
+        trigrams = stored(_interpolate(trigrams, 3, bigrams).drop("probability"))
+
+        terms = [level.select("gram", "term") for level in (unigrams, bigrams)]
+        for level in (bigrams, trigrams):
+            contexts = level.groupBy(_context(level).alias("gram"))
+            terms.append(contexts.agg(F.max("back_off").alias("term")))
+        short = stored(union_all(terms).groupBy("gram").agg(F.sum("term").alias("weight")))
+        return keep(short), keep(trigrams)
+
+
+def _train_hashed(texts: DataFrame) -> HashedModel:
+    def spell(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield _hashed_trigrams(batch["text"])[0]
+
+    def keyed(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            weights, orders, *words = (column.to_numpy() for column in batch.columns)
+            yield np.choose(orders - 1, _keys(np.stack(words))), weights
+
+    tokens = map_batches(texts, spell, "last long, middle long, first long")
+    counts = tokens.groupBy(F.array(*tokens.columns).alias("gram")).count()
+    marks = texts.sparkSession.range(_END, _FIRST_WORD).select(F.array("id").alias("gram"))
+    gram, weight, order = F.col("gram"), F.col("weight"), F.size("gram")
+    short, trigrams = _estimate(counts, marks, gram[1] == _START)
+
+    of_marks = (F.sum(F.when(gram[0] == mark, weight).otherwise(0)) for mark in (_START, _UNKNOWN))
+    start_weight, unknown_weight = short.agg(*of_marks).first()
+    grams = short.where(~gram[0].isin(_START, _UNKNOWN)).union(trigrams.select("gram", "term"))
+    spelled = grams.select(
+        F.when(order == 1, weight - unknown_weight).otherwise(weight).alias("weight"),
+        order.alias("order"),
+        *(F.zeroifnull(F.get(gram, at)).alias(f"word_{at}") for at in range(3)),
+    )
+    grams = stored(map_batches(spelled, keyed, "gram long, weight long"))
+    return HashedModel(grams, start_weight, unknown_weight)
+
+
+def _hashed_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row each for the hashes of all tokens and of the two before them, and the offsets."""
+    words, offsets = split_words(texts)
+    rows = [np.insert(hash_words(words).view(np.int64), offsets[1:], _END)]
+    offsets = offsets + np.arange(len(offsets))
+    for _ in range(2):
+        rows.append(np.roll(rows[-1], 1))
+        rows[-1][offsets[:-1]] = _START
+    return np.stack(rows), offsets
+
+
+def _keys(words: np.ndarray) -> np.ndarray:
+    """Each row of hashes mixed with the rows above it."""
+
+    def extend(key: np.ndarray, word: np.ndarray) -> np.ndarray:
+        mixed = key * _ODD_MULTIPLIER
+        return (mixed ^ mixed >> 32) * _ODD_MULTIPLIER + word
+
+    return np.stack([*accumulate(words.view(np.uint64), extend)]).view(np.int64)
+
+
 def _vocabulary(texts: DataFrame, max_words: int | None) -> np.ndarray:
     """The hashes of the commonest words, in that order. Words of one count stay or go together."""
 
@@ -137,7 +236,7 @@ def _vocabulary(texts: DataFrame, max_words: int | None) -> np.ndarray:
     sizes = accumulate(size for _, size in classes)
     fitting = [size for size in sizes if max_words is None or size <= max_words]
     if fitting and fitting[-1] > MAX_WORDS:
-        raise ValueError(f"A model holds {MAX_WORDS} words, not {fitting[-1]}; pass max_words")
+        raise TooManyWords(f"A model holds {MAX_WORDS} words, not {fitting[-1]}; pass max_words")
     too_rare = next((seen for seen, _ in classes[len(fitting) :]), 0)
     kept = words.where(F.col("count") > too_rare).toArrow()
     return kept.sort_by([("count", "descending"), ("gram", "ascending")])["gram"].to_numpy()
@@ -161,19 +260,27 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _context() -> Column:
+def _is_packed(grams: DataFrame) -> bool:
+    return ("gram", "bigint") in grams.dtypes
+
+
+def _context(grams: DataFrame) -> Column:
     """The n-gram without its last word."""
-    return F.shiftleft(F.col("gram").bitwiseAND((1 << WORD_SHIFT) - 1), ID_BITS)
+    if _is_packed(grams):
+        return F.shiftleft(F.col("gram").bitwiseAND((1 << WORD_SHIFT) - 1), ID_BITS)
+    return F.slice("gram", 2, 2)
 
 
-def _suffix(order: int) -> Column:
+def _suffix(grams: DataFrame, order: int) -> Column:
     """An n-gram of the given order without its first word."""
-    return F.col("gram").bitwiseAND(-1 << ID_BITS * (4 - order))
+    if _is_packed(grams):
+        return F.col("gram").bitwiseAND(-1 << ID_BITS * (4 - order))
+    return F.slice("gram", 1, order - 1)
 
 
 def _shorten(counts: DataFrame, order: int, each: Column) -> DataFrame:
     """The counts of the next lower order; 1 for ``each`` n-gram gives continuation counts."""
-    return _summed(counts.select(_suffix(order).alias("gram"), each.alias("count")))
+    return _summed(counts.select(_suffix(counts, order).alias("gram"), each.alias("count")))
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -186,20 +293,19 @@ def _in_units(ratio: Column) -> Column:
     return F.rint(F.log(ratio) * UNITS).cast("long")
 
 
-def _unigrams(counts: DataFrame, ids: int) -> DataFrame:
-    """Continuation probabilities of every id that can be predicted, mixed with a uniform one."""
-    words = counts.sparkSession.range(_END, ids).select(F.shiftleft("id", WORD_SHIFT).alias("gram"))
-    counts = stored(words.join(counts, "gram", "left").fillna(0))
+def _unigrams(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """Continuation probabilities of all that can be predicted, mixed with a uniform one."""
+    counts = stored(words.join(counts, "gram", "full").fillna(0))
     discount = _discount(counts)
-    total, freed = counts.agg(F.sum("count"), F.sum(discount)).first()
-    probability = (F.col("count") - discount + (freed or 1) / (ids - _END)) / (total or 1)
+    total, freed, size = counts.agg(F.sum("count"), F.sum(discount), F.count("*")).first()
+    probability = (F.col("count") - discount + (freed or 1) / size) / (total or 1)
     return counts.withColumns({"probability": probability, "term": _in_units(probability)})
 
 
 def _interpolate(counts: DataFrame, order: int, lower: DataFrame) -> DataFrame:
     """Each n-gram's ``probability``, its log gain over backing off, and its context's factor."""
     discount = _discount(counts)
-    counts = counts.withColumn("context", _context())
+    counts = counts.withColumn("context", _context(counts))
     contexts = counts.groupBy("context").agg(
         F.sum("count").alias("total"), F.sum(discount).alias("freed")
     )
@@ -208,7 +314,7 @@ def _interpolate(counts: DataFrame, order: int, lower: DataFrame) -> DataFrame:
     mass = F.col("count") - discount + inherited
     return (
         join_groups(counts, contexts, ["context"])
-        .join(shorter, _suffix(order) == F.col("suffix"))
+        .join(shorter, _suffix(counts, order) == F.col("suffix"))
         .select(
             "gram",
             (mass / F.col("total")).alias("probability"),

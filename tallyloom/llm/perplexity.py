@@ -5,6 +5,7 @@ bigram. Each batch of documents sends one packed message to each shard, where it
 the shard's weights; the sums per document are then added up. A bounded bitmap of the model's word
 pairs keeps most n-grams that can't match out of the shuffle. Every shard is copied to several
 lanes, among which the scanning tasks are divided, so that a hot word pair doesn't fill one task.
+A hashed model has no part in memory, so each token asks the shards for all three of its n-grams.
 
 Every row is scored on its whole text, whatever its id, and a repeated row counts again towards its
 language's quantile. Other columns are ignored, and an empty table gives no rows.
@@ -13,6 +14,7 @@ language's quantile. Other columns are ignored, and an empty table gives no rows
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -24,7 +26,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import pack, sum_lists, unpack
 from tallyloom.llm.corpus import Batches, Columns, map_batches, stored, whole_text
-from tallyloom.llm.kneser_ney import ID_BITS, UNITS, WORD_SHIFT, Model, trigrams_of
+from tallyloom.llm.kneser_ney import (
+    ID_BITS,
+    UNITS,
+    WORD_SHIFT,
+    HashedModel,
+    Model,
+    keys_of,
+    trigrams_of,
+)
 from tallyloom.operators.joins import join_groups, union_all
 from tallyloom.session import shuffle_partitions
 
@@ -32,9 +42,10 @@ _PRIME = 1_000_000_007
 _MOST_FILTER_BITS = 1 << 27
 _FILTER_BITS_PER_GRAM = 8
 _LEVELS_PER_NAT = 1000
+_REQUEST = "route int, grams binary, values binary, docs binary"
 
 
-def score(docs: DataFrame, model: Model, shard_grams: int = 500_000) -> DataFrame:
+def score(docs: DataFrame, model: Model | HashedModel, shard_grams: int = 500_000) -> DataFrame:
     """Per document: ``lang``, ``n_words`` and the ``perplexity`` of its words and its end.
 
     A null or empty text is scored on its end alone. A task holds about ``shard_grams`` n-grams.
@@ -48,15 +59,20 @@ def score(docs: DataFrame, model: Model, shard_grams: int = 500_000) -> DataFram
     keyed = docs.select("doc_id", "lang", whole_text().alias("text"))
     keyed = keyed.withColumn("key", F.xxhash64("doc_id", "text"))
 
-    pair_filter = _pair_filter(model.grams, min(size * _FILTER_BITS_PER_GRAM, _MOST_FILTER_BITS))
-    requests = _requests(keyed.select("key", "text"), model, pair_filter, shards, lanes)
+    texts, is_hashed = keyed.select("key", "text"), isinstance(model, HashedModel)
+    if is_hashed:
+        requests = _hashed_requests(texts, model, shards, lanes)
+    else:
+        bits = min(size * _FILTER_BITS_PER_GRAM, _MOST_FILTER_BITS)
+        requests = _requests(texts, model, _pair_filter(model.grams, bits), shards, lanes)
+    answer = partial(_answer, is_hashed=is_hashed)
     messages = (
         union_all([_shards(model.grams, shards, lanes), requests])
         .repartitionById(shards * lanes, "route")
         .sortWithinPartitions("route", F.isnotnull("docs"))
     )
     sums = (
-        map_batches(messages, _answer, "key long, weight long, tokens long, copies long")
+        map_batches(messages, answer, "key long, weight long, tokens long, copies long")
         .groupBy("key")
         .agg(*(F.sum(name).alias(name) for name in ("weight", "tokens", "copies")))
     )
@@ -152,7 +168,7 @@ def _requests(
 
     def ask(batches: Batches) -> Iterator[Columns]:
         word_hashes, word_weights, start_weight, bitmap = shared.value
-        vocabulary, lane = pd.Index(word_hashes), TaskContext.get().partitionId() % lanes
+        vocabulary = pd.Index(word_hashes)
         for batch in batches:
             grams, offsets = trigrams_of(batch["text"], vocabulary)
             keys, tokens = batch["key"].to_numpy(), np.diff(offsets)
@@ -165,19 +181,42 @@ def _requests(
             whole[offsets[:-1]] = True
             grams = np.where(whole, grams, _bigrams(grams))
             table = np.stack([keys, unigrams, tokens, np.ones_like(keys)])
-            messages, parts = [], _by_shard(grams[hopeful], owners[hopeful], shards)
-            for shard, (packed, own) in enumerate(parts):
-                listed = (np.bincount(own, minlength=len(keys)) > 0) | (shard == 0)
-                if listed.any():
-                    places, docs = np.cumsum(listed)[own] - 1, table[:, listed].ravel()
-                    messages.append((shard * lanes + lane, packed, pack(places), pack(docs)))
-                table[1:] = 0
-            yield zip(*messages)
+            yield _messages(grams[hopeful], owners[hopeful], table, shards, lanes)
 
-    return map_batches(texts, ask, "route int, grams binary, values binary, docs binary")
+    return map_batches(texts, ask, _REQUEST)
 
 
-def _answer(batches: Batches) -> Iterator[Columns]:
+def _hashed_requests(texts: DataFrame, model: HashedModel, shards: int, lanes: int) -> DataFrame:
+    """The same messages for a hashed model, in which every token starts as an unknown word."""
+    start_weight, unknown_weight = model.start_weight, model.unknown_weight
+
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            grams, offsets = keys_of(batch["text"])
+            keys, tokens = batch["key"].to_numpy(), np.diff(offsets)
+            owners = np.tile(np.repeat(np.arange(len(keys)), tokens), len(grams))
+            weights = start_weight + unknown_weight * tokens
+            table = np.stack([keys, weights, tokens, np.ones_like(keys)])
+            yield _messages(grams.ravel(), owners, table, shards, lanes)
+
+    return map_batches(texts, ask, _REQUEST)
+
+
+def _messages(
+    grams: np.ndarray, owners: np.ndarray, table: np.ndarray, shards: int, lanes: int
+) -> Columns:
+    """A batch's request to each shard, in this task's lane."""
+    messages, lane = [], TaskContext.get().partitionId() % lanes
+    for shard, (packed, own) in enumerate(_by_shard(grams, owners, shards)):
+        listed = (np.bincount(own, minlength=table.shape[1]) > 0) | (shard == 0)
+        if listed.any():
+            places, docs = np.cumsum(listed)[own] - 1, table[:, listed].ravel()
+            messages.append((shard * lanes + lane, packed, pack(places), pack(docs)))
+        table[1:] = 0
+    return list(zip(*messages))
+
+
+def _answer(batches: Batches, is_hashed: bool) -> Iterator[Columns]:
     """Load a shard from the messages that come first, and join each request with it."""
     messages = chain.from_iterable(batch.to_pylist() for batch in batches)
     for _, routed in groupby(messages, itemgetter("route")):
@@ -191,9 +230,11 @@ def _answer(batches: Batches) -> Iterator[Columns]:
                 continue
             for grams, places, docs in opened:
                 keys, sums, tokens, copies = unpack(docs).reshape(4, -1)
-                bigrams = _bigrams(grams)
-                gains = weights[known.get_indexer(grams)] * (grams != bigrams)
-                np.add.at(sums, places, weights[known.get_indexer(bigrams)] + gains)
+                gains = weights[known.get_indexer(grams)]
+                if not is_hashed:
+                    bigrams = _bigrams(grams)
+                    gains += weights[known.get_indexer(bigrams)] * (grams != bigrams)
+                np.add.at(sums, places, gains)
                 yield keys, sums, tokens, copies
 
 

@@ -103,12 +103,12 @@ def warc_round_trip(
 
 
 def perplexity_quality(
-    spark: SparkSession, data_dir: str, max_trusted_docs: int = 10_000, quantile: float = 0.9
+    spark: SparkSession, data_dir: str, max_trusted_docs: int | None = None, quantile: float = 0.9
 ) -> DataFrame:
     """Each document's perplexity, and whether that is within its language's ``quantile``.
 
-    The model learns from the documents whose labels all say ``quality`` 1: at most
-    ``max_trusted_docs`` of them, picked by a hash of their id. Scores and quantiles cover all.
+    The model learns from every document whose labels all say ``quality`` 1, and from all their
+    words. To hold some out, give ``max_trusted_docs``; so many are picked by a hash of their id.
     """
     docs = read_documents(spark, data_dir)
     trusted = (
@@ -116,11 +116,12 @@ def perplexity_quality(
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .where(F.col("quality") == 1)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_trusted_docs)
     )
-    texts = docs.join(F.broadcast(trusted), "doc_id", "semi").select("text").distinct()
-    return perplexity.keep_fluent(perplexity.score(docs, kneser_ney.train(stored(texts))), quantile)
+    if max_trusted_docs is not None:
+        trusted = trusted.orderBy(F.xxhash64("doc_id")).limit(max_trusted_docs)
+    texts = docs.join(trusted, "doc_id", "semi").select("text").distinct()
+    model = kneser_ney.train_any_size(stored(texts))
+    return perplexity.keep_fluent(perplexity.score(docs, model), quantile)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,23 @@ def test_labelled_junk_goes_and_held_out_prose_stays(spark, sample_dir):
     labelled = judged.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id").toPandas()
     kept = labelled.groupby("quality").kept.mean()
     assert kept[1] > 0.97 and kept[0] < 0.5
+
+
+def test_every_trusted_document_is_learnt_from(spark, tmp_path):
+    texts = [f"w{at % 7} own{at}" for at in range(10_050)]
+    docs = documents(spark, numbered(texts))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.perplexity_quality(spark, str(tmp_path)).toPandas().perplexity
+    # The texts are alike but for their own word, so one that wasn't learnt would stand out.
+    assert len(found) == len(texts) and found.max() < 1.01 * found.min()
+
+
+def test_more_words_than_ids_still_give_the_textbook_model(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "MAX_WORDS", 2)
+    model = kneser_ney.train_any_size(documents(spark, numbered(TRUSTED)))
+    assert isinstance(model, kneser_ney.HashedModel)
+    texts, textbook = [row[1] for row in ROWS], KneserNey(TRUSTED, kneser_ney.discounts)
+    found = sorted(perplexity.score(documents(spark, numbered(texts)), model, 700).collect())
+    expected = [textbook.perplexity(text) for text in texts]
+    assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-5)
