@@ -1,14 +1,32 @@
-"""A repeatable physical layout for training data."""
+"""Physical layouts: tasks of bounded size, and a repeatable order for training data."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.scratch import checkpoint
 
 ROWS_PER_PARTITION = 50_000
+TASK_ROWS = 500_000
+
+
+def task_count(spark: SparkSession, size: int) -> int:
+    """The tasks that ``size`` rows need: one, or at least one for each core."""
+    tasks = math.ceil(size / TASK_ROWS)
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
+def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Shuffle about ``size`` rows by their keys, into tasks of about ``TASK_ROWS`` at most.
+
+    Spark never uses more tasks than the session's shuffle partitions, and merges them by their
+    compressed size. What each task sorts or groups would then grow with the table.
+    """
+    tasks = task_count(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
 
 
 def fixed_layout(

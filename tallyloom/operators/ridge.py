@@ -1,8 +1,9 @@
 """Sparse ridge regression whose coefficients are a table, not a vector.
 
 MLlib keeps a model's coefficients on one machine. Ratings have a coefficient per player or team,
-so they grow with the data. Here they stay distributed at every size: each step of conjugate
-gradients is a join and two aggregations, and only three sums per step leave the executors.
+so they grow with the data. Here they stay distributed at every size, and only three sums per step
+of conjugate gradients leave the executors. The observations are dealt into parts once and stay
+there. A step sends each part one number per feature and gets one back, so it shuffles no terms.
 
 Most features meet only a few others, as the players of one division do. So they are put into blocks
 of bounded size, and each step starts by solving every block as if it stood alone. That leaves the
@@ -16,10 +17,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.operators.layout import spread
 from tallyloom.operators.tasks import send_with_tasks
 from tallyloom.session import temporary_settings
 from tallyloom.sources.scratch import checkpoint, passing_tables, scratch_table
@@ -28,7 +30,8 @@ send_with_tasks(__name__)
 
 BLOCK_TERMS = 100_000
 
-_VECTORS = ("coefficient", "residual", "direction", "effect")
+_VECTORS = ("coefficient", "residual", "direction")
+_PARTS_PER_BLOCK = 16
 _LEAST_FEATURES_PER_BLOCK = 16
 _BLOCK_PRECISION = 1e-13
 _BLOCK_STEPS = 2000
@@ -65,13 +68,17 @@ def fit_ridge(
     cluster = F.lit(0) if cluster is None else cluster
     terms = terms.select(key.alias("key"), cluster.alias("cluster"), "observation", "target", value)
     with passing_tables(terms.sparkSession) as keep:
-        features = _features(terms, block_terms, most_terms)
-        numbered = terms.join(features, "key")
-        inside = numbered.where(F.isnull("squares"))["block", "feature", "observation", "value"]
+        size = terms.count()
+        columns = _laid_out(_columns(terms, size, block_terms), "part")
+        column_count = columns.count()
+        features = _features(columns, column_count, block_terms, most_terms)
+        inside = columns.join(features.where(F.isnull("squares"))["key", "block", "feature"], "key")
+        members = features["block", "feature", "squares", "places"]
+        blocks = union_all([members, inside["block", "feature", "observations", "values"]])
         state = _solve(
-            features.drop("key"),
-            _laid_out(numbered["feature", "observation", "value"], "observation"),
-            _laid_out(inside, "block"),
+            features["block", "feature", "residual"],
+            columns["part", "column", "observations", "values"],
+            _laid_out(spread(blocks, size, "block"), "block"),
             penalty,
             tolerance,
             max_steps,
@@ -79,79 +86,136 @@ def fit_ridge(
         return keep(scratch_table(state.join(features, "feature").select("key.*", "coefficient")))
 
 
-def _features(terms: DataFrame, block_terms: int, most_terms: int) -> DataFrame:
-    """Each ``key`` with its number as ``feature``, its ``block`` and its first ``residual``.
+def _columns(terms: DataFrame, size: int, block_terms: int) -> DataFrame:
+    """One numbered ``column`` per ``part`` and feature, with its terms there and their sums.
 
-    One with over ``most_terms`` terms brings its block only the sum of their ``squares``.
+    A part has whole observations. Those of one cluster stay together, up to ``block_terms`` terms.
     """
-    value, is_large = F.col("value"), F.count("*") > most_terms
-    features = terms.groupBy("key").agg(
+    home, value, entries = F.xxhash64("cluster"), F.col("value"), F.col("entries")
+    homes = terms.groupBy("observation").agg(F.min(home).alias("home"), F.max(home).alias("other"))
+    mixed = scratch_table(homes.where(F.col("home") != F.col("other")).drop("other"))
+    housed = join_groups(terms, mixed, ["observation"], "left")
+    housed = housed.withColumn("home", F.coalesce("home", home))
+    sizes = housed.groupBy("home").agg(F.ceil(F.count("*") / block_terms).alias("pieces"))
+    oversized = F.broadcast(scratch_table(sizes.where(F.col("pieces") > 1)))
+    piece = F.xxhash64("home", F.pmod(F.xxhash64("observation"), "pieces"))
+    part = F.pmod(piece, F.lit(_PARTS_PER_BLOCK * size // block_terms + 1))
+    dealt = housed.join(oversized, "home", "left").withColumn("part", part)
+    columns = spread(dealt, size, "part").groupBy("part", "key")
+    return columns.agg(
         F.min("cluster").alias("cluster"),
         F.sum(value * F.col("target")).alias("residual"),
-        F.when(is_large, F.sum(value * value)).alias("squares"),
-        F.when(is_large, 1).otherwise(F.count("*")).alias("load"),
+        F.sum(value * value).alias("squares"),
+        F.collect_list(F.struct("observation", "value")).alias("entries"),
+    ).select(
+        *("part", "key", "cluster", "residual", "squares"),
+        F.monotonically_increasing_id().alias("column"),
+        F.size(entries).alias("terms"),
+        entries.observation.alias("observations"),
+        entries.value.alias("values"),
     )
+
+
+def _features(columns: DataFrame, size: int, block_terms: int, most_terms: int) -> DataFrame:
+    """Each ``key`` with its number as ``feature``, its ``block`` and its first ``residual``.
+
+    ``places`` lists its columns. A feature with over ``most_terms`` terms brings its block only
+    the sum of their ``squares``.
+    """
+    is_large = F.sum("terms") > most_terms
+    by_key = spread(columns.drop("observations", "values"), size, "key").groupBy("key")
+    features = by_key.agg(
+        F.min("cluster").alias("cluster"),
+        F.sum("residual").alias("residual"),
+        F.when(is_large, F.sum("squares")).alias("squares"),
+        F.when(is_large, F.count("*")).otherwise(F.sum("terms")).alias("load"),
+        F.collect_list(F.struct("part", "column")).alias("places"),
+    )
+    features = scratch_table(features)
     shares = features.groupBy("cluster").agg(F.ceil(F.sum("load") / block_terms).alias("blocks"))
     block = F.xxhash64("cluster", F.pmod(F.xxhash64("key"), "blocks")).alias("block")
     number = F.monotonically_increasing_id().alias("feature")
     dealt = join_groups(features, shares, ["cluster"])
-    return scratch_table(dealt.select("key", number, block, "squares", "residual"))
+    return scratch_table(dealt.select("key", number, block, "squares", "residual", "places"))
 
 
 def _laid_out(terms: DataFrame, key: str) -> DataFrame:
-    """The terms in a layout that each step can use as it is, while its state is small.
+    """Terms that were spread by ``key``, in a layout that each step can use as it is.
 
     A checkpoint remembers how it is partitioned and sorted, but not under adaptive execution.
     """
     with temporary_settings(terms.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return checkpoint(terms.repartition(key).sortWithinPartitions(key))
+        return checkpoint(terms.sortWithinPartitions(key))
 
 
 def _solve(
     features: DataFrame,
-    terms: DataFrame,
+    parts: DataFrame,
     blocks: DataFrame,
     penalty: float,
     tolerance: float,
     max_steps: int,
 ) -> DataFrame:
-    """Chronopoulos and Gear's ordering of the method, in which a step needs only one product."""
-    coefficient, residual, direction, effect = map(F.col, _VECTORS)
-    guess, product = F.col("guess"), F.col("product")
-    state = features.withColumns(dict.fromkeys(("coefficient", "direction", "effect"), F.lit(0.0)))
-    last_size, step, steps = math.inf, 1.0, 0
-    while math.sqrt(state.agg(F.sum(residual * residual)).first()[0] or 0) > penalty * tolerance:
-        if steps == max_steps:
-            raise NotConverged(f"No solution after {max_steps} steps")
-        guessed = scratch_table(_with_guess(state.drop("guess", "product"), blocks, penalty))
-        state = scratch_table(_with_product(guessed, terms, penalty))
+    """Preconditioned conjugate gradients, with a pass over the parts and the blocks per step."""
+    coefficient, residual, direction = map(F.col, _VECTORS)
+    guess, last_size, steps = F.col("guess"), math.inf, 0
+    changes = features.withColumns(dict.fromkeys(("coefficient", "direction"), F.lit(0.0)))
+    while True:
+        state = scratch_table(_with_guess(changes, blocks, penalty))
         # An Observation would save this job, but in Spark 4.1 it stops MLlib's models from being
         # sent to tasks for the rest of the session.
-        size, curvature = state.agg(F.sum(guess * residual), F.sum(guess * product)).first()
-        turn, last_size, steps = size / last_size, size, steps + 1
-        step = size / (curvature - turn * size / step)
-        state = state.withColumns(
-            {"direction": guess + turn * direction, "effect": product + turn * effect}
-        ).withColumns(
-            {"coefficient": coefficient + step * direction, "residual": residual - step * effect}
-        )
-    return state
+        error, size = state.agg(F.sum(residual * residual), F.sum(guess * residual)).first()
+        if not math.sqrt(error or 0) > penalty * tolerance:
+            return state
+        if steps == max_steps:
+            raise NotConverged(f"No solution after {max_steps} steps")
+        state = state.withColumn("direction", guess + size / last_size * direction)
+        shares = scratch_table(_product_shares(state, parts))
+        own = state.select((penalty * direction * direction).alias("curvature"))
+        step = size / own.union(shares.select("curvature")).agg(F.sum("curvature")).first()[0]
+        moved = {
+            "coefficient": coefficient + step * direction,
+            "residual": residual - step * penalty * direction,
+        }
+        cleared = shares.withColumn("residual", -step * F.col("product"))
+        changes = union_all([state.withColumns(moved), cleared])
+        last_size, steps = size, steps + 1
+
 
+def _with_guess(changes: DataFrame, blocks: DataFrame, penalty: float) -> DataFrame:
+    """The state that each feature's rows of ``changes`` add up to, and the feature's ``places``.
 
-def _with_guess(state: DataFrame, blocks: DataFrame, penalty: float) -> DataFrame:
-    """The state with the ``guess`` that would clear its residual if no two blocks were tied."""
+    Its ``guess`` would clear the residual if no two blocks were tied.
+    """
 
-    def solve(features: pa.Table, terms: pa.Table) -> pa.Table:
-        features = features.sort_by("feature")
-        columns = np.searchsorted(features["feature"].to_numpy(), terms["feature"].to_numpy())
-        _, rows = np.unique(terms["observation"].to_numpy(), return_inverse=True)
+    def solve(summands: pa.Table, block: pa.Table) -> pa.Table:
+        features = block.filter(block["places"].is_valid()).sort_by("feature")
+        numbers = features["feature"].to_numpy()
+        owners = np.searchsorted(numbers, summands["feature"].to_numpy())
+        sums = {n: np.bincount(owners, summands[n].fill_null(0).to_numpy()) for n in _VECTORS}
+        rows, lists, values = _entries(block)
+        columns = np.searchsorted(numbers, block["feature"].to_numpy())[lists]
         diagonal = penalty + features["squares"].fill_null(0).to_numpy()
-        matrix = rows, columns, terms["value"].to_numpy()
-        guess = _solve_block(*matrix, diagonal, features["residual"].to_numpy())
-        return features.append_column("guess", pa.array(guess))
+        guess = _solve_block(rows, columns, values, diagonal, sums["residual"])
+        labels = {name: features[name] for name in ("block", "feature", "places")}
+        return pa.table({**labels, **sums, "guess": guess})
+
+    vectors = dict.fromkeys((*_VECTORS, "guess"), F.lit(0.0))
+    schema = blocks["block", "feature", "places"].withColumns(vectors).schema.toNullable()
+    summands = changes.select("block", "feature", *_VECTORS)
+    return summands.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(solve, schema)
 
-    schema = state.withColumn("guess", F.lit(0.0)).schema.toNullable()
-    return state.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(solve, schema)
+
+def _entries(columns: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each listed term: the number of its observation, its row in the table, and its value."""
+    observations, values = (columns[name].combine_chunks() for name in ("observations", "values"))
+    numbered = observations.flatten().dictionary_encode(null_encoding="encode")
+    lengths = values.value_lengths().fill_null(0).to_numpy()
+    return (
+        numbered.indices.to_numpy().astype(np.intp),
+        np.repeat(np.arange(len(lengths)), lengths),
+        values.flatten().to_numpy(zero_copy_only=False),
+    )
 
 
 def _solve_block(
@@ -177,14 +241,21 @@ def _solve_block(
     return solution
 
 
-def _with_product(state: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    """The state with the ``product`` of X'X + penalty and its guess."""
-    value, guess = F.col("value"), F.col("guess")
-    fitted = F.sum(value * guess).over(Window.partitionBy("observation"))
-    shares = terms.join(state, "feature").select("feature", (value * fitted).alias("product"))
-    carried = (F.max(name).alias(name) for name in state.drop("feature").columns)
-    return (
-        union_all([state.withColumn("product", penalty * guess), shares])
-        .groupBy("feature")
-        .agg(*carried, F.sum("product").alias("product"))
-    )
+def _product_shares(state: DataFrame, parts: DataFrame) -> DataFrame:
+    """What each part adds to a feature's ``product`` of X'X and the direction.
+
+    ``curvature`` adds up to the squared length of X times the direction.
+    """
+
+    def multiply(asked: pa.Table, part: pa.Table) -> pa.Table:
+        asked = asked.sort_by("column")
+        rows, columns, values = _entries(part.sort_by("column"))
+        fitted = np.bincount(rows, values * asked["direction"].to_numpy()[columns])
+        product = np.bincount(columns, values * fitted[rows])
+        curvature = np.pad([(fitted * fitted).sum()], (0, len(product) - 1))
+        labels = {name: asked[name] for name in ("block", "feature")}
+        return pa.table({**labels, "product": product, "curvature": curvature})
+
+    asked = state.select("block", "feature", "direction", F.inline("places"))
+    schema = "block long, feature long, product double, curvature double"
+    return asked.groupBy("part").cogroup(parts.groupBy("part")).applyInArrow(multiply, schema)

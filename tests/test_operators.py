@@ -21,6 +21,7 @@ from tallyloom.operators.ridge import NotConverged, fit_ridge
 from tallyloom.sources.scratch import scratch_table
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tests.workloads import shuffles_of
 
 
 def test_count_once_counts_distinct_ids_of_any_size_and_sign(spark):
@@ -214,3 +215,14 @@ def test_solvers_reject_parameters_that_have_no_solution(spark):
         pagerank(spark.range(1), ["id"], damping=1)
     with pytest.raises(ValueError, match="penalty"):
         fit_ridge(spark.range(1), ["id"], penalty=0, tolerance=1e-3)
+
+
+def test_the_steps_of_ridge_never_shuffle_the_terms(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    ring = [(at, at % 5 - 1.0, (at + on) % 6, 1.0 + on) for at in range(3000) for on in (0, 1)]
+    terms = spark.createDataFrame(ring, "observation long, target double, id long, value double")
+    fitted, stages = shuffles_of(
+        spark, lambda: fit_ridge(terms, ["id"], 20.0, 1e-10, cluster=F.col("id") % 2).collect()
+    )
+    assert_same_rows(fitted, list(brute_force.ridge(ring, 20)))
+    assert sum(stage.rows_written >= len(ring) for stage in stages) <= 3
