@@ -1,8 +1,8 @@
 """Joining each row with the one fact of its key that is nearest in time, however far that is.
 
-Rows and facts are never paired. Their distinct times form one timeline per key, along which the
-last and the next fact are carried; a hot key's timeline is cut into ranges. Each row then finds its
-fact by an equi-join on its key and time, so the work follows the sizes of the two tables.
+Rows and facts are never paired. Together they form one timeline per key, along which the last or
+the next fact is carried to the rows; a hot key's timeline is cut into ranges. So each direction
+takes one shuffle of the two tables.
 
 Times are numbers, dates or timestamps, and distances are in units, days or seconds. A null key, and
 a time that is null or not finite, match nothing.
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom.functions.numeric import finite_or_null
-from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.operators.joins import union_all
 from tallyloom.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
 from tallyloom.sources.scratch import scratch_table
 
 DIRECTIONS = ("backward", "forward", "nearest")
 
-_SERIES, _AT, _FACT = "_series", "_at", "_fact"
+_SERIES, _AT, _TURN, _FACT = "_series", "_at", "_turn", "_fact"
 
 
 def as_of_join(
@@ -53,12 +53,17 @@ def as_of_join(
     placed = _placed(rows, keys, time)
     fact = F.struct(_AT, *own).alias(_FACT)
     known = _placed(facts, keys, fact_time).select(_SERIES, _AT, fact)
-    moments = union_all([known, placed.select(_SERIES, _AT)]).where(F.isnotnull(_AT))
-    timeline = scratch_table(moments.groupBy(_SERIES, _AT).agg(F.min(_FACT).alias(_FACT)))
-    found = _carried(timeline, direction, strict, max_group_rows)
-    if tolerance is not None:
-        found = found.where(_distance(F.col(_FACT)) <= tolerance)
-    joined = join_groups(placed, found, [_SERIES, _AT], "left")
+    known = known.where(F.isnotnull(_AT))
+    if direction == "nearest":
+        placed = scratch_table(_carried(placed, known, "backward", strict, max_group_rows))
+        placed = _carried(placed, known, "forward", strict, max_group_rows)
+        before, after = F.col("_backward"), F.col("_forward")
+        found = F.coalesce(F.when(_distance(after) < _distance(before), after), before, after)
+    else:
+        placed = _carried(placed, known, direction, strict, max_group_rows)
+        found = F.col(f"_{direction}")
+    matches = F.isnotnull(_AT) if tolerance is None else _distance(found) <= tolerance
+    joined = placed.withColumn(_FACT, F.when(matches, found))
     return joined.select(*rows.columns, *(F.col(_FACT)[name].alias(name) for name in own))
 
 
@@ -87,18 +92,20 @@ def _as_number(rows: DataFrame, name: str) -> Column:
     raise ValueError(f"{name} is {kind.simpleString()}, not a number, date or timestamp")
 
 
-def _carried(timeline: DataFrame, direction: str, strict: bool, max_group_rows: int) -> DataFrame:
-    """Each moment of the timeline with the fact that the direction picks for it."""
-    fact, before, after = F.col(_FACT), F.col("backward"), F.col("forward")
-    series = OrderedGroups.balanced(timeline, [_SERIES], [_AT], max_group_rows)
-    if direction != "forward":
-        series = series.with_previous(backward=fact)
-    if direction != "backward":
-        series = series.with_next(forward=fact)
-    nearest = F.coalesce(F.when(_distance(after) < _distance(before), after), before, after)
-    other = nearest if direction == "nearest" else F.col(direction)
-    chosen = other if strict else F.coalesce(fact, other)
-    return series.to_frame().select(_SERIES, _AT, chosen.alias(_FACT))
+def _carried(
+    rows: DataFrame, facts: DataFrame, direction: str, strict: bool, max_group_rows: int
+) -> DataFrame:
+    """The rows with the closest fact in one direction, as ``_backward`` or ``_forward``.
+
+    Looking back is looking ahead in reversed time, so tied facts are met in the same order.
+    """
+    turns = (rows, 0), (facts, -1 if strict else 1)
+    timeline = union_all(side.withColumn(_TURN, F.lit(turn)) for side, turn in turns)
+    time = F.col(_AT) if direction == "forward" else -F.col(_AT)
+    order = [time, _TURN, _FACT]
+    series = OrderedGroups.balanced(timeline, [_SERIES], order, max_group_rows, keep_repeats=True)
+    carried = series.with_next(**{f"_{direction}": F.col(_FACT)}).to_frame()
+    return carried.where(F.col(_TURN) == 0).drop(_TURN, _FACT)
 
 
 def _distance(fact: Column) -> Column:

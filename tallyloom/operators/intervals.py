@@ -20,11 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.operators.joins import join_groups
+from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.operators.layout import bounded_tasks
+from tallyloom.operators.ordered import OrderedGroups
+from tallyloom.sources.scratch import scratch_table
 
 _STEP_BITS = 4
 _LAST_SIBLING = (1 << _STEP_BITS) - 1
 _SHIFT, _CELL, _FIRST, _LAST, _TIME = "_shift", "_cell", "_first", "_last", "_time"
+_KIND, _OTHER = "_kind", "_other"
+_STARTS, _ENDS, _POINT = range(3)
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -57,9 +62,19 @@ def span_totals(
 ) -> DataFrame:
     """Each span with the sums of ``values`` over the points that it holds; null without any.
 
-    Points are summed per cell first and never paired with spans, so overlaps cost nothing.
+    Points are never paired with spans, so overlaps cost nothing. Whole numbers are summed at once,
+    as the difference of running totals at a span's two ends. Fractions would lose precision that
+    way, so they are summed per cell.
     """
     renamed, names = _with_keys_of_points(spans, keys)
+    summands = points.select(*(value.alias(name) for name, value in values.items())).schema
+    alike = [(time, start), (time, end), *zip(names, names)]
+    if all(_is_whole(field.dataType) for field in summands) and all(
+        _same_kind(points.schema[own].dataType, renamed.schema[other].dataType)
+        for own, other in alike
+    ):
+        summed = _running_totals(points, renamed, names, time, start, end, values)
+        return summed.toDF(*spans.columns, *values)
     bounds = renamed.select(*names, start, end).distinct()
     tiling = _Tiling.of(points, renamed, time, start, end)
     exact_time = F.when(F.col(_SHIFT) == 0, F.col(time)).alias(_TIME)
@@ -75,6 +90,68 @@ def span_totals(
     return join_groups(renamed, totals, [*names, start, end], "left").toDF(*spans.columns, *values)
 
 
+def _running_totals(
+    points: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    start: str,
+    end: str,
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """The spans with their sums, from one timeline of the points and two rows for each span."""
+    kind, now, other = F.col(_KIND), F.col(_TIME), F.col(_OTHER)
+    slots = {name: f"_value_{at}" for at, name in enumerate(values)}
+    counted = points.where(_tick(points, time).isNotNull()).select(
+        *keys,
+        F.col(time).alias(_TIME),
+        F.lit(_POINT).alias(_KIND),
+        *(values[name].alias(slot) for name, slot in slots.items()),
+    )
+    ends = (
+        F.struct(F.col(own).alias(_TIME), F.lit(which).alias(_KIND), F.col(far).alias(_OTHER))
+        for which, own, far in ((_STARTS, start, end), (_ENDS, end, start))
+    )
+    filled = spans.where(_tick(spans, start).isNotNull() & _holds(start, start, end))
+    timeline = union_all([counted, filled.select(*keys, F.inline(F.array(*ends)))])
+    for key in keys:
+        timeline = timeline.where(F.isnotnull(key))
+    # Spans without keys all lie on one timeline.
+    series = [*keys] or [_CELL]
+    timeline = timeline if keys else timeline.withColumn(_CELL, F.lit(0))
+    groups = OrderedGroups.balanced(timeline, series, [now.isNull(), now, kind], keep_repeats=True)
+    # Decimals, since a running total may overflow where no span's sum does.
+    running = {f"{slot}_sum": F.zeroifnull(slot).cast("decimal(19,0)") for slot in slots.values()}
+    running |= {f"{slot}_count": F.isnotnull(slot).cast("int") for slot in slots.values()}
+
+    def gain(name: str) -> Column:
+        before, after = (F.max(F.when(kind == which, F.col(name))) for which in (_STARTS, _ENDS))
+        return (after - before).cast("long")
+
+    sums = (F.when(gain(f"{s}_count") > 0, gain(f"{s}_sum")).alias(n) for n, s in slots.items())
+    totals = (
+        groups.with_running_totals(**running)
+        .to_frame()
+        .where(kind != _POINT)
+        .groupBy(
+            *keys,
+            F.when(kind == _STARTS, now).otherwise(other).alias(start),
+            F.when(kind == _ENDS, now).otherwise(other).alias(end),
+        )
+        .agg(*sums)
+    )
+    with bounded_tasks(spans.sparkSession, groups.size):
+        return scratch_table(join_groups(spans, totals, [*keys, start, end], "left"))
+
+
+def _is_whole(kind: T.DataType) -> bool:
+    return isinstance(kind, T.IntegralType)
+
+
+def _same_kind(one: T.DataType, other: T.DataType) -> bool:
+    return one == other or (_is_whole(one) and _is_whole(other))
+
+
 @dataclass(frozen=True)
 class _Tiling:
     """The ticks in which a span begins and ends, and the cells' sizes as powers of two."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.session import temporary_settings
 from tallyloom.sources.scratch import checkpoint
 
 ROWS_PER_PARTITION = 50_000
@@ -29,6 +31,21 @@ def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
 
 
+def bounded_tasks(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """A context in which scans and shuffles of ``size`` rows have about ``TASK_ROWS`` to a task.
+
+    Unlike ``spread``, it lets copies merge in the scanning tasks. It serves only the jobs that run
+    within it, and a scan is never cut finer than its files' row groups.
+    """
+    tasks = task_count(spark, size)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return temporary_settings(spark, settings if tasks > 1 else {})
+
+
 def fixed_layout(
     rows: DataFrame,
     key: Sequence[str],

@@ -24,7 +24,7 @@ _log = logging.getLogger(__name__)
 
 MAX_GROUP_ROWS = 100_000
 _SLICES_PER_TASK = 4
-_PART = "_part"
+_PART, _TIE = "_part", "_tie"
 
 
 class _Scan(NamedTuple):
@@ -48,6 +48,7 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending; tied rows must be alike.
 
     Start from ``sliced`` or ``balanced``, chain the ``with_`` methods and end with ``to_frame``.
+    ``size`` is the number of rows that ``balanced`` was given.
     """
 
     keys: Sequence[str]
@@ -55,6 +56,7 @@ class OrderedGroups:
     whole: DataFrame | None = None
     cut: DataFrame | None = None
     few_slices: bool = False
+    size: int = 0
 
     @classmethod
     def sliced(
@@ -70,36 +72,44 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[Column | str],
         max_group_rows: int = MAX_GROUP_ROWS,
+        keep_repeats: bool = False,
     ) -> OrderedGroups:
         """Drop repeated rows, and cut only the hot groups, into equal ranges.
 
         A group is hot if it exceeds both ``max_group_rows`` and one task's even share of a
-        shuffle. The number of shuffle partitions thus bounds the hot groups and their slices,
-        which are broadcast. Finding them takes a counting pass at once.
+        shuffle. The number of tasks thus bounds the hot groups and their slices, which are
+        broadcast. Finding them takes a counting pass at once.
 
         For the other groups a single shuffle serves the removal of repeats and every window.
+        Under ``keep_repeats`` every row stays, and tied rows come in any order.
         """
-        tasks = shuffle_partitions(rows.sparkSession)
+
+        def once(some: DataFrame) -> DataFrame:
+            return some if keep_repeats else some.distinct()
+
         sizes = rows.groupBy(*keys).count()
-        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        largest, total = sizes.agg(F.max("count"), F.zeroifnull(F.sum("count"))).first()
+        tasks = shuffle_partitions(rows.sparkSession)
         if not total or largest <= (limit := max(max_group_rows, total / tasks)):
-            return cls(keys, order, whole=rows.repartition(*keys).distinct())
+            return cls(keys, order, whole=once(rows.repartition(*keys)), size=total)
 
         _log.info("Cutting hot groups; the largest has %d of %d rows", largest, total)
-        hot = checkpoint(sizes.where(F.col("count") > limit))
+        hot = F.broadcast(checkpoint(sizes.where(F.col("count") > limit)))
         slices = math.ceil(_SLICES_PER_TASK * total / limit)
+        crowded, ties = once(join_groups(rows, hot, keys, "semi")), []
+        if keep_repeats:
+            # Stored numbers let a run of tied rows be cut too, and alike in every attempt.
+            crowded = scratch_table(crowded.withColumn(_TIE, F.monotonically_increasing_id()))
+            ties = [_TIE]
         # The ranges come from a sample. They are written out so that all readers see the same cuts.
-        ranges = (
-            join_groups(rows, F.broadcast(hot), keys, "semi")
-            .distinct()
-            .repartitionByRange(slices, *keys, *order)
-        )
+        ranges = crowded.repartitionByRange(slices, *keys, *order, *ties).drop(_TIE)
         return cls(
             keys,
             order,
-            whole=join_groups(rows, F.broadcast(hot), keys, "anti").repartition(*keys).distinct(),
+            whole=once(join_groups(rows, hot, keys, "anti").repartition(*keys)),
             cut=scratch_table(cls.sliced(ranges, keys, order, by=F.spark_partition_id()).cut),
             few_slices=True,
+            size=total,
         )
 
     def with_previous(self, **values: Column) -> OrderedGroups:
