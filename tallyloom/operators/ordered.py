@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.operators.layout import spread, task_count
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import checkpoint, scratch_table
 
@@ -89,9 +90,9 @@ class OrderedGroups:
 
         sizes = rows.groupBy(*keys).count()
         largest, total = sizes.agg(F.max("count"), F.zeroifnull(F.sum("count"))).first()
-        tasks = shuffle_partitions(rows.sparkSession)
+        tasks = max(shuffle_partitions(rows.sparkSession), task_count(rows.sparkSession, total))
         if not total or largest <= (limit := max(max_group_rows, total / tasks)):
-            return cls(keys, order, whole=once(rows.repartition(*keys)), size=total)
+            return cls(keys, order, whole=once(spread(rows, total, *keys)), size=total)
 
         _log.info("Cutting hot groups; the largest has %d of %d rows", largest, total)
         hot = F.broadcast(checkpoint(sizes.where(F.col("count") > limit)))
@@ -106,7 +107,7 @@ class OrderedGroups:
         return cls(
             keys,
             order,
-            whole=once(join_groups(rows, hot, keys, "anti").repartition(*keys)),
+            whole=once(spread(join_groups(rows, hot, keys, "anti"), total, *keys)),
             cut=scratch_table(cls.sliced(ranges, keys, order, by=F.spark_partition_id()).cut),
             few_slices=True,
             size=total,

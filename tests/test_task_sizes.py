@@ -27,3 +27,7 @@ def assert_bounded(spark, small_dir, monkeypatch):
 
 def test_events_are_loaded_in_bounded_tasks(assert_bounded):
     assert_bounded("match_events_load")
+
+
+def test_halves_are_ordered_in_bounded_tasks(assert_bounded):
+    assert_bounded("possession_runs")
