@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import events as event
+from tallyloom.operators.layout import spread
 from tallyloom.operators.ordered import MAX_GROUP_ROWS, OrderedGroups, nulls_last
 from tallyloom.sources.scratch import checkpoint
 
@@ -44,14 +45,16 @@ def pass_network(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Dat
         (event.is_pass() & event.is_accurate()).alias("completed_pass"),
     ]
     action = F.struct("season", "team", "player_id", "completed_pass")
-    followed = _halves(events, details, max_group_rows).with_previous(before=action).to_frame()
+    halves = _halves(events, details, max_group_rows)
+    followed = halves.with_previous(before=action).to_frame()
     passer, receiver = F.col("before.player_id"), F.col("player_id")
-    return (
+    links = (
         followed.where(F.col("before.completed_pass") & (F.col("before.team") == F.col("team")))
         .where(event.is_identified(passer) & event.is_identified(receiver) & (passer != receiver))
-        .groupBy("before.season", "team", passer.alias("passer_id"), receiver.alias("receiver_id"))
-        .agg(F.count("*").alias("passes"))
+        .select("before.season", "team", passer.alias("passer_id"), receiver.alias("receiver_id"))
     )
+    alike = spread(links, halves.size, *links.columns).groupBy(*links.columns)
+    return alike.agg(F.count("*").alias("passes"))
 
 
 def running_score(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:

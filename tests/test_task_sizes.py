@@ -31,3 +31,7 @@ def test_events_are_loaded_in_bounded_tasks(assert_bounded):
 
 def test_halves_are_ordered_in_bounded_tasks(assert_bounded):
     assert_bounded("possession_runs")
+
+
+def test_pass_links_are_counted_in_bounded_tasks(assert_bounded):
+    assert_bounded("pass_network", parts=16)
