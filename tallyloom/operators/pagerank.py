@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tallyloom.operators.joins import join_groups, split_by_group_size
+from tallyloom.operators.layout import spread
 from tallyloom.operators.tasks import send_with_tasks, solve_per_group
 from tallyloom.sources.scratch import checkpoint, scratch_table
 
@@ -43,7 +44,7 @@ def pagerank(
     edges = checkpoint(edges.select(*keys, "source", "target", "weight"))
     small, large = split_by_group_size(edges, keys, max_task_edges)
     scores = solve_per_group(
-        small,
+        spread(small, edges.count(), *keys),
         keys,
         partial(_rank_in_memory, damping=damping, tolerance=tolerance),
         node=edges.schema["source"].dataType,

@@ -35,3 +35,7 @@ def test_halves_are_ordered_in_bounded_tasks(assert_bounded):
 
 def test_pass_links_are_counted_in_bounded_tasks(assert_bounded):
     assert_bounded("pass_network", parts=16)
+
+
+def test_pass_networks_are_ranked_in_bounded_tasks(assert_bounded):
+    assert_bounded("pass_network_rank", parts=16)
