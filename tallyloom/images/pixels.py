@@ -9,13 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.tasks import send_with_tasks
+from tallyloom.operators.tasks import bound_batches, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -33,6 +34,9 @@ COLORS = tuple(sorted(set(PALETTE)))
 TRANSPARENT = "None"
 
 _COLOR_OF_CELL = np.equal.outer(PALETTE, COLORS).astype(np.int64)
+_SHADES = 1 << 24
+_PIXELS_AT_ONCE = 1 << 18
+_FULL_TALLY = 1 << 31
 
 
 def image_pixels(images: DataFrame) -> DataFrame:
@@ -64,12 +68,12 @@ def color_histogram(counts: DataFrame) -> DataFrame:
 def frequent_shades(images: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """The exact shades that make up at least ``support`` of all visible pixels.
 
-    Each batch of images reports only the shades above ``error`` of its own pixels. A count is
-    therefore short by less than ``error`` of all pixels, and shades that close to the threshold
-    may be listed too.
+    Each task reports only the shades above ``error`` of its own pixels. A count is therefore short
+    by less than ``error`` of all pixels, and shades that close to the threshold may be listed too.
     """
     if not 0 < error < support:
         raise ValueError(f"The error must lie strictly between 0 and the support, not {error}")
+    bound_batches(images.sparkSession)
     totals = (
         _with_pixels(images)
         .mapInArrow(partial(_count_common_shades, error=error), "shade int, pixels long")
@@ -119,15 +123,30 @@ def _count_colors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _count_common_shades(
     batches: Iterator[pa.RecordBatch], error: float
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch, the common shades, and all its visible pixels under a null shade."""
-    for images in batches:
-        pixels = np.concatenate(list(_bgra_pixels(images)))
-        visible = pixels.view(">u4")[pixels[:, 3] >= MIN_VISIBLE_ALPHA, 0]
-        shades, counts = np.unique(visible >> 8, return_counts=True)
-        common = counts >= error * len(visible)
-        yield pa.record_batch(
-            {
-                "shade": pa.array([None, *shades[common].tolist()], pa.int32()),
-                "pixels": pa.array([len(visible), *counts[common].tolist()], pa.int64()),
-            }
-        )
+    """The task's common shades, and all its visible pixels under a null shade.
+
+    Pixels are added a few at a time to one tally of fixed size, which is emptied before it can
+    overflow.
+    """
+    counts, total = np.zeros(_SHADES, np.uint32), 0
+    for image in chain.from_iterable(map(_bgra_pixels, batches)):
+        for first in range(0, len(image), _PIXELS_AT_ONCE):
+            pixels = np.ascontiguousarray(image[first : first + _PIXELS_AT_ONCE])
+            visible = pixels.view(">u4")[:, 0][pixels[:, 3] >= MIN_VISIBLE_ALPHA]
+            np.add.at(counts, visible >> 8, np.uint32(1))
+            total += len(visible)
+        if total >= _FULL_TALLY:
+            yield _common_shades(counts, total, error)
+            counts, total = np.zeros(_SHADES, np.uint32), 0
+    if total:
+        yield _common_shades(counts, total, error)
+
+
+def _common_shades(counts: np.ndarray, total: int, error: float) -> pa.RecordBatch:
+    common = np.flatnonzero(counts >= math.ceil(error * total))
+    return pa.record_batch(
+        {
+            "shade": pa.array([None, *common.tolist()], pa.int32()),
+            "pixels": pa.array([total, *counts[common].tolist()], pa.int64()),
+        }
+    )

@@ -1,9 +1,11 @@
 """Colour names, PNG folders, and the image queries that SQL can't state."""
 
 import json
+import tracemalloc
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -287,3 +289,18 @@ def test_an_empty_collection_has_an_empty_catalogue(spark, empty_dir):
 def test_decoding_refuses_another_version_of_spark():
     with pytest.raises(RuntimeError, match="needs Spark 4.1, not 4.10"):
         decoded_images(mock.Mock(version="4.10.0"), None)
+
+
+def test_counting_shades_needs_no_more_memory_for_a_larger_batch():
+    def peak(count):
+        image = bytes([1, 2, 3, 255]) * 300_000
+        batch = pa.record_batch({"n_channels": [4] * count, "pixel_data": [image] * count})
+        tracemalloc.start()
+        try:
+            [found] = pixels._count_common_shades(iter([batch]), 0.001)
+            assert found.to_pydict() == {"shade": [None, 0x010203], "pixels": [count * 300_000] * 2}
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(2) * 1.1 > peak(20)
