@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import product
 from statistics import fmean
@@ -14,6 +15,10 @@ from tallyloom.models.cases import apply_model, examples, fit, forest_case
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.sensors.readings import MEASURES
 from tallyloom.session import run_concurrently
+from tallyloom.sources.scratch import checkpoint
+
+_MOST_FITS_AT_ONCE = 8
+_TASKS_PER_CORE = 4
 
 
 def tune_depth(table: DataFrame, depths: Sequence[int] = (2, 5, 8), folds: int = 3) -> DataFrame:
@@ -22,20 +27,27 @@ def tune_depth(table: DataFrame, depths: Sequence[int] = (2, 5, 8), folds: int =
     Folds are made of whole days, because neighbouring minutes are so alike that a split by
     reading would reward memorising them. ``is_best`` marks the depth with the highest mean
     accuracy, the shallowest of equals.
+
+    The examples are prepared once for all trials. MLlib caches a copy of them for every fit under
+    way, so no more fits run side by side than it takes to keep the cores busy.
     """
-    folded = table.withColumn("fold", F.col("day") % folds)
+    spark, folded = table.sparkSession, table.withColumn("fold", F.col("day") % folds)
+    usable = checkpoint(examples(folded, forest_case("month", "all"))["fold", "label", "features"])
+    usable_rows = usable.count()
 
     def validate(trial: tuple[int, int]) -> tuple[int, int, float | None]:
         depth, fold = trial
         case, held_out = forest_case("month", "all", depth), F.col("fold") == fold
-        usable = examples(folded, case)
-        scored = apply_model(usable, fit(usable.where(~held_out), case))
+        scored = apply_model(usable.where(held_out), fit(usable.where(~held_out), case))
         hit = (F.col("prediction") == F.col("label")).cast("int")
-        test_rows, accuracy = scored.where(held_out).agg(F.count("*"), F.avg(hit)).first()
-        return usable.count() - test_rows, test_rows, accuracy
+        test_rows, accuracy = scored.agg(F.count("*"), F.avg(hit)).first()
+        return usable_rows - test_rows, test_rows, accuracy
 
     trials = list(product(sorted(depths, reverse=True), range(folds)))
-    outcomes = dict(zip(trials, run_concurrently(table.sparkSession, validate, trials)))
+    wanted_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    at_once = 1 + math.ceil(wanted_tasks / max(usable.rdd.getNumPartitions(), 1))
+    scores = run_concurrently(spark, validate, trials, min(at_once, _MOST_FITS_AT_ONCE))
+    outcomes = dict(zip(trials, scores))
 
     def mean_accuracy(depth: int) -> float:
         scores = [outcomes[depth, fold][-1] for fold in range(folds)]

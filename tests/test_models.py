@@ -1,6 +1,7 @@
 """The sensor models, judged on held-out rows, and the measures that score them."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -247,3 +248,11 @@ def test_models_without_readings(spark, empty_dir):
     assert {row[2:] for row in study} == {(0, 0, 0, *[None] * 6)}
     assert diagnostics.forest_accuracy(spark, empty_dir).collect() == [(0, None, None, None)]
     assert diagnostics.regression_errors(spark, empty_dir).collect() == [(0, None, None)]
+
+
+def test_tuning_prepares_its_examples_once_for_all_trials(spark):
+    table = cases.training_table(frame(spark, "sensor_readings", map(reading, (0, 86_400))))
+    with mock.patch.object(forests, "examples", wraps=cases.examples) as prepared:
+        trials = forests.tune_depth(table, depths=[1]).collect()
+    assert [(row.train_rows, row.test_rows) for row in trials] == [(2, 0), (1, 1), (1, 1)]
+    assert prepared.call_count == 1
