@@ -14,6 +14,7 @@ from tallyloom.functions.numeric import floor_div, sum_or_zero
 from tallyloom.operators.absorption import FAILURE, SUCCESS, success_chances
 from tallyloom.operators.counting import count_once
 from tallyloom.operators.joins import join_groups
+from tallyloom.operators.layout import spread
 
 GRID = 10
 EVENT_COLUMNS = (
@@ -61,12 +62,16 @@ def zone_values(actions: DataFrame, grid: int = GRID) -> DataFrame:
 
 
 def threat_added(actions: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per season and identified player: their ``moves``, and the value that those added."""
+    """Per season and identified player: their ``moves``, and the value that those added.
+
+    ``actions`` is counted first. The grid bounds a player's rows in it, so none of them is hot.
+    """
     ends = (
         F.struct(F.col(zone).alias("zone"), (sign * F.col("weight")).alias("arrivals"))
         for zone, sign in (("source", -1), ("target", 1))
     )
     moves = actions.where((F.col("target") >= 0) & event.is_identified(F.col("player_id")))
+    moves = spread(moves, actions.count(), "season", "player_id")
     flows = moves.select("season", "player_id", F.inline(F.array(*ends)))
     arrivals = F.col("arrivals")
     return (

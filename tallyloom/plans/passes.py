@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.football import lineups, passing, ratings, results, sequences, threat
+from tallyloom.operators.layout import bounded_tasks
 from tallyloom.plans.defaults import SEASON
 from tallyloom.sources.scratch import scratch_folder, scratch_table
 from tallyloom.sources.store import write_tables
@@ -79,7 +80,8 @@ def player_threat_added(
 ) -> DataFrame:
     """How much each player's passes raised the chance of a goal; ``zone_values`` are stored too."""
     events = read_table(spark, data_dir, "match_events", threat.EVENT_COLUMNS)
-    actions = scratch_table(threat.zone_actions(events, grid))
+    with bounded_tasks(spark, events.count()):
+        actions = scratch_table(threat.zone_actions(events, grid))
     output_dir = output_dir or scratch_folder(spark, "threat")
     [zones] = write_tables(output_dir, zone_values=threat.zone_values(actions, grid))
     return threat.threat_added(actions, zones)

@@ -39,3 +39,7 @@ def test_pass_links_are_counted_in_bounded_tasks(assert_bounded):
 
 def test_pass_networks_are_ranked_in_bounded_tasks(assert_bounded):
     assert_bounded("pass_network_rank", parts=16)
+
+
+def test_moves_are_counted_and_valued_in_bounded_tasks(assert_bounded):
+    assert_bounded("player_threat_added", parts=1.1)
