@@ -14,8 +14,11 @@ from tallyloom.football.results import LEAGUE, count_events
 from tallyloom.functions import events as event
 from tallyloom.functions import sheets as sheet
 from tallyloom.functions.numeric import finite_or_null, sum_or_zero
+from tallyloom.operators.layout import spread, task_count
 from tallyloom.operators.ranking import top_per_group
 
+_PAIRS_PER_PLAYER = 7
+
 
 def match_lengths(events: DataFrame) -> DataFrame:
     """Each match's minutes: 45, plus every minute begun by its last second-half event."""
@@ -160,12 +163,19 @@ def on_pitch_passing(events: DataFrame, sheets: DataFrame) -> DataFrame:
 def player_pair_minutes(minutes: DataFrame) -> DataFrame:
     """The matches and minutes that every two team-mates shared in a season.
 
-    Pairs form only among the players that one side of one sheet fields, about fourteen.
+    Pairs form only among the players that one side of one sheet fields, about fourteen. One shuffle
+    brings a team's season together and serves both groupings. If any is too large for a task, the
+    matches and then the pairs are spread instead. Telling which takes a counting pass at once.
     """
+    named = minutes.where(F.isnotnull("player_team")).withColumnRenamed("player_team", "team")
+    sizes = named.groupBy("season", "team").count()
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), sum_or_zero("count")).first()
+    is_hot = task_count(minutes.sparkSession, largest) > 1
+    together = ["match_id"] if is_hot else ["season", "team"]
     spell = F.struct("player_id", "start_minute", "end_minute")
     squads = (
-        minutes.where(F.isnotnull("player_team") & (F.col("minutes") > 0))
-        .groupBy("match_id", "season", F.col("player_team").alias("team"))
+        spread(named.where(F.col("minutes") > 0), total, *together)
+        .groupBy("match_id", "season", "team")
         .agg(F.sort_array(F.collect_list(spell)).alias("squad"))
     )
     later_mates = F.slice("squad", F.col("place") + 2, F.size("squad"))
@@ -174,10 +184,13 @@ def player_pair_minutes(minutes: DataFrame) -> DataFrame:
     )
     both_on = F.greatest("a.start_minute", "b.start_minute")
     shared = F.least("a.end_minute", "b.end_minute") - both_on
-    return (
-        pairs.where(shared > 0)
-        .groupBy("season", "team", *(F.col(f"{p}.player_id").alias(f"player_{p}") for p in "ab"))
-        .agg(F.count("*").alias("matches"), F.sum(shared).alias("minutes_together"))
+    players = (F.col(f"{p}.player_id").alias(f"player_{p}") for p in "ab")
+    overlaps = pairs.where(shared > 0).select("season", "team", *players, shared.alias("shared"))
+    keys = overlaps.drop("shared").columns
+    if is_hot:
+        overlaps = spread(overlaps, _PAIRS_PER_PLAYER * total, *keys)
+    return overlaps.groupBy(*keys).agg(
+        F.count("*").alias("matches"), F.sum("shared").alias("minutes_together")
     )
 
 

@@ -43,3 +43,8 @@ def test_pass_networks_are_ranked_in_bounded_tasks(assert_bounded):
 
 def test_moves_are_counted_and_valued_in_bounded_tasks(assert_bounded):
     assert_bounded("player_threat_added", parts=1.1)
+
+
+@pytest.mark.parametrize("parts", [2, 20], ids=["whole teams", "hot teams"])
+def test_team_mates_are_paired_in_bounded_tasks(assert_bounded, parts):
+    assert_bounded("player_pair_minutes", parts)
