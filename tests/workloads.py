@@ -3,6 +3,8 @@
 import uuid
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+
 
 class Stage(NamedTuple):
     tasks: int
@@ -21,11 +23,19 @@ def shuffles_of(spark, work):
     inner = context._jsc.sc()
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
-    stages = map(inner.statusStore().lastStageAttempt, {at for job in jobs for at in job.stageIds})
-    return result, [
-        Stage(stage.numTasks(), stage.shuffleReadRecords(), stage.shuffleWriteRecords())
-        for stage in stages
-    ]
+    stages = []
+    for number in {at for job in jobs for at in job.stageIds}:
+        try:
+            ran = inner.statusStore().lastStageAttempt(number)
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and those shuffled nothing.
+            if "No stage with id" not in str(error):
+                raise
+        else:
+            rows = ran.shuffleReadRecords(), ran.shuffleWriteRecords()
+            stages.append(Stage(ran.numTasks(), *rows))
+    assert stages
+    return result, stages
 
 
 def rows_per_task(spark, work):
