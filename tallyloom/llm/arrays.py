@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 
+_ODD_MULTIPLIER = 0x2545F4914F6CDD1D
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive lists starts, and where the last one ends."""
@@ -45,6 +47,39 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return hashes[coded.indices.to_numpy()]
 
 
+def fingerprint_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that ``split_words`` finds, and each text's offsets among them.
+
+    Words of up to 16 bytes are hashed where they lie, which is several times faster than cutting
+    them out for ``hash_words``. The two kinds of hashes differ.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    joined = b" ".join([b"", *encoded, b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    is_blank = (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    sizes = lengths.view(np.uint64)
+    hashes = scramble(scramble(eights[starts] << 64 - 8 * np.minimum(sizes, 8)) + sizes)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = scramble(hashes[longer] + eights[starts[longer] + lengths[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    spans = zip(starts[longest].tolist(), lengths[longest].tolist())
+    hashes[longest] = [xxhash.xxh3_64_intdigest(joined[at : at + size]) for at, size in spans]
+    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned longs with their bits mixed, one to one."""
+    mixed = numbers ^ numbers >> 32
+    mixed *= _ODD_MULTIPLIER
+    mixed ^= mixed >> 32
+    mixed *= _ODD_MULTIPLIER
+    return mixed
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it; true for the first."""
     starts = np.ones(len(values), bool)

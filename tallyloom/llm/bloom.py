@@ -49,6 +49,18 @@ def filter_of_keys(rows: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS) -
     return _fold(_cells(rows, key), max_blocks)
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, for rows that are too wide to shuffle.
+
+    A filter leaves few other keys, which are found exactly and are then small enough to broadcast.
+    """
+    # Equal keys hash alike only if they are of one type.
+    if rows.select(key).schema[0].dataType != wanted.select(key).schema[0].dataType:
+        return rows.join(wanted, key, "semi")
+    likely, _ = filter_of_keys(wanted, F.col(key)).split(rows.where(F.isnotnull(key)), F.col(key))
+    return likely.join(stored(likely.select(key).join(wanted, key, "anti")), key, "anti")
+
+
 def counting_filter(rows: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
     """A filter that holds every key which occurs more than once, and under 1% of the others.
 

@@ -1,19 +1,22 @@
 """Estimating an interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998).
 
-A text is one sequence of words, with two start marks and an end mark. An n-gram is one long of
-three 21-bit word ids, the predicted word highest and 0 where a shorter n-gram has no word.
+A text is one sequence of words, with two start marks and an end mark. An n-gram is spelled by four
+longs: its word ids (see ``gram_tables``), then the 64-bit hash of each word that has no id, the
+predicted word first. Its key is the ids if they say all, and else a negative hash of all four.
 
 The model is stored additively. The ``weight`` of an n-gram is what it adds to the log probability
 that backing off would give its last word, plus the log of its back-off factor as the context of
 the next word. A text's log probability is then the sum of the weights of all its n-grams, an
 unseen one adding nothing, so any part of the model can be scored without the others.
 
-Text of more words than there are ids gives a ``HashedModel`` with the same weights. While that is
-estimated, an n-gram is the array of its words' 64-bit hashes, again with the predicted word first.
+Trigrams are counted in shards by their first two words, which gives each context's totals. They
+then move to shards by their last two words, which gives the bigrams' counts. There they are joined
+with the totals of single words and weighed.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
@@ -21,24 +24,38 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import hash_words, split_words
+from tallyloom.llm.arrays import fingerprint_words, hash_words, scramble, split_words
 from tallyloom.llm.corpus import Batches, Columns, map_batches, stored, whole_text
-from tallyloom.operators.joins import join_groups, union_all
+from tallyloom.llm.gram_tables import (
+    ID_BITS,
+    MESSAGE,
+    WORD_SHIFT,
+    Messages,
+    as_tables,
+    bundles,
+    by_key,
+    deal,
+    in_wave,
+    pack_table,
+    pair_hash,
+    per_route,
+    unpacked,
+    waves,
+)
+from tallyloom.operators.joins import union_all
 from tallyloom.sources.scratch import passing_tables
 
-ID_BITS = 21
-WORD_SHIFT = 2 * ID_BITS
 # Weights are integers in these units per nat, so that sums don't depend on their order.
 UNITS = 1 << 20
 
 _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 MAX_WORDS = (1 << ID_BITS) - _FIRST_WORD
-_ID_MASK = (1 << ID_BITS) - 1
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_ODD_MULTIPLIER = 0x2545F4914F6CDD1D
+_SHARD_TOKENS = 500_000
+_OWN_WORDS, _USED_WORDS, _TRIGRAMS, _BACK_OFFS = range(4)
 
 
 class TooManyWords(ValueError):
@@ -47,14 +64,24 @@ class TooManyWords(ValueError):
 
 @dataclass(frozen=True)
 class Model:
-    """The ``gram`` and ``weight`` of all bigrams and trigrams, and a bounded part kept in memory.
+    """Packed ``blocks`` of all bigrams' and trigrams' weights, and a bounded part kept in memory.
 
     That part has the hash of each word in the order of their ids, and each id's unigram weight.
+    The blocks hold ``size`` n-grams in all, each block those of one ``route`` among ``shards``.
     """
 
-    grams: DataFrame
+    blocks: DataFrame
+    size: int
+    shards: int
     word_hashes: np.ndarray
     word_weights: np.ndarray
+    # Models saved with a column ``hash`` know their words by ``hash_words``.
+    hash_kind: str = "fingerprint"
+
+    @property
+    def grams(self) -> DataFrame:
+        """A row for each n-gram in the blocks: its key as ``gram``, and its ``weight``."""
+        return map_batches(self.blocks, unpacked, "gram long, weight long")
 
     @property
     def start_weight(self) -> int:
@@ -64,36 +91,58 @@ class Model:
     def save(self, folder: str) -> None:
         """Write the model into a new folder, so that it outlives the session's scratch tables."""
         hashes = np.pad(self.word_hashes, (_FIRST_WORD, 0))
-        words = pa.table({"id": range(len(hashes)), "hash": hashes, "weight": self.word_weights})
+        words = {"id": range(len(hashes)), self.hash_kind: hashes, "weight": self.word_weights}
         self.grams.write.parquet(f"{folder}/grams")
-        self.grams.sparkSession.createDataFrame(words).write.parquet(f"{folder}/words")
+        self.blocks.sparkSession.createDataFrame(pa.table(words)).write.parquet(f"{folder}/words")
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Model:
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> Model:
         """The model that was saved in ``folder``."""
         words = spark.read.parquet(f"{folder}/words").toArrow().sort_by("id")
-        hashes, weights = words["hash"].to_numpy(), words["weight"].to_numpy()
-        return cls(spark.read.parquet(f"{folder}/grams"), hashes[_FIRST_WORD:], weights)
+        hash_kind = "hash" if "hash" in words.column_names else "fingerprint"
+        hashes, weights = words[hash_kind].to_numpy(), words["weight"].to_numpy()
+        grams = spark.read.parquet(f"{folder}/grams").select("gram", "weight")
+        size, hashed = grams.agg(F.count("*"), F.count_if(F.col("gram") < 0)).first()
+        shards = size // _SHARD_TOKENS + 1
 
+        def pack(batches: Batches) -> Iterator[Columns]:
+            return (deal(table, pair_hash(table[0]) % shards) for table in as_tables(batches))
 
-@dataclass(frozen=True)
-class HashedModel:
-    """The 64-bit key (``gram``) and ``weight`` of all n-grams, with no vocabulary in memory.
+        blocks = map_batches(grams, pack, MESSAGE).drop("tag")
+        kind = HashedModel if hashed else Model
+        return kind(blocks, size, shards, hashes[_FIRST_WORD:], weights, hash_kind)
+
+
+class HashedModel(Model):
+    """A model of more words than there are ids, in which only the commonest words have one.
 
-    Every token weighs ``unknown_weight``, and the weight of a unigram is what it adds to that.
+    Every other word weighs as much as an unknown one, plus its unigram's weight in the blocks.
     """
 
-    grams: DataFrame
-    start_weight: int
-    unknown_weight: int
 
+@dataclass(frozen=True)
+class _Smoothing:
+    """The discounts of each order, the unigrams' total, and what each of them gets on top."""
+
+    amounts: Mapping[int, tuple[float, ...]]
+    total: int
+    floor: float
+
+    def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
+        return counts - np.array([0, *self.amounts[order]])[np.minimum(counts, 3)]
+
+    def freed(self, order: int, classes: np.ndarray) -> np.ndarray:
+        """What discounts take from contexts with so many n-grams of count 1, 2 and more."""
+        return sum(amount * size for amount, size in zip(self.amounts[order], classes))
 
-def train_any_size(trusted: DataFrame) -> Model | HashedModel:
-    """A model of all words of all rows, however many; the compact kind if they fit into it."""
-    try:
-        return train(trusted)
-    except TooManyWords:
-        return _train_hashed(trusted.select(whole_text().alias("text")))
+    def unigram(self, seen: np.ndarray) -> np.ndarray:
+        """Continuation probabilities, mixed with a uniform one."""
+        return (self.discounted(1, seen) + self.floor) / self.total
+
+
+def train_any_size(trusted: DataFrame) -> Model:
+    """A model of all words of all rows, however many; a ``HashedModel`` if the ids run out."""
+    return _train(trusted, None, may_hash=True)
 
 
 def train(trusted: DataFrame, max_words: int | None = None) -> Model:
@@ -103,40 +152,44 @@ def train(trusted: DataFrame, max_words: int | None = None) -> Model:
     than ``MAX_WORDS`` is an error. Other words share one id that is never counted, so they always
     cost the most. Without any text the model is uniform.
     """
-    texts = trusted.select(whole_text().alias("text"))
-    word_hashes = _vocabulary(texts, max_words)
-    ids = texts.sparkSession.range(_END, _FIRST_WORD + len(word_hashes))
-    words = ids.select(F.shiftleft("id", WORD_SHIFT).alias("gram"))
-    after_start = F.shiftright("gram", ID_BITS).bitwiseAND(_ID_MASK) == _START
-    short, trigrams = _estimate(_count_trigrams(texts, word_hashes), words, after_start)
-
-    predicted = F.shiftright("gram", WORD_SHIFT)
-    in_memory = (F.shiftleft(predicted, WORD_SHIFT) == F.col("gram")) | (predicted == _START)
-    ids, weights = short.where(in_memory).select(predicted, "weight").toArrow().columns
-    word_weights = np.zeros(_FIRST_WORD + len(word_hashes), np.int64)
-    np.add.at(word_weights, ids.to_numpy(), weights.to_numpy())
-    grams = short.where(~in_memory).union(trigrams.select("gram", "term"))
-    return Model(grams, word_hashes, word_weights)
-
-
-def trigrams_of(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each word and each end mark, and the texts' offsets among them."""
-    words, offsets = split_words(texts)
-    ids = vocabulary.get_indexer(hash_words(words).view(np.int64)) + _FIRST_WORD
-    grams = np.insert(ids, offsets[1:], _END) << WORD_SHIFT
+    return _train(trusted, max_words, may_hash=False)
+
+
+def trigrams_of(
+    texts: pa.Array, vocabulary: pd.Index, hash_kind: str = "fingerprint"
+) -> tuple[np.ndarray, np.ndarray]:
+    """The spelled trigram that ends at each word and each end mark, and the texts' offsets."""
+    if hash_kind == "fingerprint":
+        hashes, offsets = fingerprint_words(texts)
+    else:
+        words, offsets = split_words(texts)
+        hashes = hash_words(words)
+    hashes = np.insert(hashes.view(np.int64), offsets[1:], 0)
     offsets = offsets + np.arange(len(offsets))
-    earlier = grams
-    for shift in (ID_BITS, 0):
+    ids = vocabulary.get_indexer(hashes) + _FIRST_WORD
+    ids[offsets[1:] - 1] = _END
+
+    spelled = np.empty((4, len(ids)), np.int64)
+    spelled[0] = earlier = ids << WORD_SHIFT
+    spelled[1] = hashes * (ids == _UNKNOWN)
+    for row, shift in ((2, ID_BITS), (3, 0)):
         earlier = np.roll(earlier, 1) >> ID_BITS
         earlier[offsets[:-1]] = _START << shift
-        grams = grams | earlier
-    return grams, offsets
+        spelled[0] |= earlier
+        spelled[row, 1:] = spelled[row - 1, :-1]
+        spelled[row, offsets[:-1]] = 0
+    return spelled, offsets
 
 
-def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row each for the keys of all tokens' unigrams, bigrams and trigrams, and the offsets."""
-    words, offsets = _hashed_trigrams(texts)
-    return _keys(words), offsets
+def keys_of(spelled: np.ndarray, order: int = 3) -> np.ndarray:
+    """The key of each spelled n-gram, or of its last ``order`` words."""
+    keys = spelled[0] & -1 << ID_BITS * (3 - order)
+    rare = np.flatnonzero(np.bitwise_or.reduce(spelled[1 : order + 1]) != 0)
+    mixed = np.zeros(len(rare), np.uint64)
+    for row in _suffixes(spelled.take(rare, axis=1), order).view(np.uint64):
+        mixed = scramble(mixed + row)
+    keys[rare] = ~(mixed >> 1).view(np.int64)
+    return keys
 
 
 def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
@@ -152,173 +205,258 @@ def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _estimate(
-    counts: DataFrame, words: DataFrame, after_start: Column
-) -> tuple[DataFrame, DataFrame]:
-    """From trigram counts, the ``weight`` of all shorter n-grams and the ``term`` of the trigrams.
-
-    The unigrams ``words`` can be predicted even if they were never seen.
-    """
-    with passing_tables(counts.sparkSession) as keep:
-        trigrams = stored(counts)
-        bigrams = stored(_shorten(trigrams, 3, F.when(after_start, F.col("count")).otherwise(1)))
-        unigrams = stored(_unigrams(_shorten(bigrams, 2, F.lit(1)), words))
-        bigrams = stored(_interpolate(bigrams, 2, unigrams))
-        trigrams = stored(_interpolate(trigrams, 3, bigrams).drop("probability"))
-
-        terms = [level.select("gram", "term") for level in (unigrams, bigrams)]
-        for level in (bigrams, trigrams):
-            contexts = level.groupBy(_context(level).alias("gram"))
-            terms.append(contexts.agg(F.max("back_off").alias("term")))
-        short = stored(union_all(terms).groupBy("gram").agg(F.sum("term").alias("weight")))
-        return keep(short), keep(trigrams)
-
-
-def _train_hashed(texts: DataFrame) -> HashedModel:
-    def spell(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            yield _hashed_trigrams(batch["text"])[0]
-
-    def keyed(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            weights, orders, *words = (column.to_numpy() for column in batch.columns)
-            yield np.choose(orders - 1, _keys(np.stack(words))), weights
-
-    tokens = map_batches(texts, spell, "last long, middle long, first long")
-    counts = tokens.groupBy(F.array(*tokens.columns).alias("gram")).count()
-    marks = texts.sparkSession.range(_END, _FIRST_WORD).select(F.array("id").alias("gram"))
-    gram, weight, order = F.col("gram"), F.col("weight"), F.size("gram")
-    short, trigrams = _estimate(counts, marks, gram[1] == _START)
-
-    of_marks = (F.sum(F.when(gram[0] == mark, weight).otherwise(0)) for mark in (_START, _UNKNOWN))
-    start_weight, unknown_weight = short.agg(*of_marks).first()
-    grams = short.where(~gram[0].isin(_START, _UNKNOWN)).union(trigrams.select("gram", "term"))
-    spelled = grams.select(
-        F.when(order == 1, weight - unknown_weight).otherwise(weight).alias("weight"),
-        order.alias("order"),
-        *(F.zeroifnull(F.get(gram, at)).alias(f"word_{at}") for at in range(3)),
-    )
-    grams = stored(map_batches(spelled, keyed, "gram long, weight long"))
-    return HashedModel(grams, start_weight, unknown_weight)
-
-
-def _hashed_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row each for the hashes of all tokens and of the two before them, and the offsets."""
-    words, offsets = split_words(texts)
-    rows = [np.insert(hash_words(words).view(np.int64), offsets[1:], _END)]
-    offsets = offsets + np.arange(len(offsets))
-    for _ in range(2):
-        rows.append(np.roll(rows[-1], 1))
-        rows[-1][offsets[:-1]] = _START
-    return np.stack(rows), offsets
-
-
-def _keys(words: np.ndarray) -> np.ndarray:
-    """Each row of hashes mixed with the rows above it."""
+def _train(trusted: DataFrame, max_words: int | None, may_hash: bool) -> Model:
+    with passing_tables(trusted.sparkSession) as keep:
+        with passing_tables(trusted.sparkSession) as keep_counts:
+            texts = stored(trusted.select(whole_text().alias("text")))
+            word_hashes, n_words, n_tokens = _vocabulary(texts, max_words, may_hash)
+            is_hashed, shards = n_words > len(word_hashes), n_tokens // _SHARD_TOKENS + 1
+            trigrams = keep_counts(_count_trigrams(texts, word_hashes, is_hashed, shards))
 
-    def extend(key: np.ndarray, word: np.ndarray) -> np.ndarray:
-        mixed = key * _ODD_MULTIPLIER
-        return (mixed ^ mixed >> 32) * _ODD_MULTIPLIER + word
+        words = stored(_word_totals(trigrams, shards))
+        smoothing = _smoothing(trigrams, words, n_words)
+        word_weights = _weights_by_id(words, smoothing, _FIRST_WORD + len(word_hashes))
+        blocks = union_all(
+            keep(stored(_weigh(trigrams, words, smoothing, shards, wave))) for wave in waves(shards)
+        )
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    kind = HashedModel if is_hashed else Model
+    return kind(blocks.drop("size"), size, shards, word_hashes, word_weights)
 
-    return np.stack([*accumulate(words.view(np.uint64), extend)]).view(np.int64)
 
+def _vocabulary(
+    texts: DataFrame, max_words: int | None, may_hash: bool
+) -> tuple[np.ndarray, int, int]:
+    """The hashes of the words that get ids, commonest first, and how many words and tokens count.
 
-def _vocabulary(texts: DataFrame, max_words: int | None) -> np.ndarray:
-    """The hashes of the commonest words, in that order. Words of one count stay or go together."""
+    Words of one count stay or go together.
+    """
 
     def count(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            hashes = hash_words(split_words(batch["text"])[0])
-            yield np.unique(hashes.view(np.int64), return_counts=True)
+        for hashes in bundles(fingerprint_words(batch["text"])[0] for batch in batches):
+            yield np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
 
-    words = stored(_summed(map_batches(texts, count, "gram long, count long")))
+    counts = map_batches(texts, count, "gram long, count long")
+    words = stored(counts.groupBy("gram").agg(F.sum("count").alias("count")))
     classes = sorted(words.groupBy(F.col("count").alias("seen")).count().collect(), reverse=True)
     sizes = accumulate(size for _, size in classes)
     fitting = [size for size in sizes if max_words is None or size <= max_words]
-    if fitting and fitting[-1] > MAX_WORDS:
-        raise TooManyWords(f"A model holds {MAX_WORDS} words, not {fitting[-1]}; pass max_words")
-    too_rare = next((seen for seen, _ in classes[len(fitting) :]), 0)
+    n_words = max(fitting, default=0)
+    if n_words > MAX_WORDS and not may_hash:
+        raise TooManyWords(f"A model holds {MAX_WORDS} words, not {n_words}; pass max_words")
+    with_ids = sum(size <= MAX_WORDS for size in fitting)
+    too_rare = next((seen for seen, _ in classes[with_ids:]), 0)
     kept = words.where(F.col("count") > too_rare).toArrow()
-    return kept.sort_by([("count", "descending"), ("gram", "ascending")])["gram"].to_numpy()
+    hashes = kept.sort_by([("count", "descending"), ("gram", "ascending")])["gram"].to_numpy()
+    return hashes, n_words, sum(seen * size for seen, size in classes)
 
 
-def _count_trigrams(texts: DataFrame, word_hashes: np.ndarray) -> DataFrame:
+def _count_trigrams(
+    texts: DataFrame, word_hashes: np.ndarray, is_hashed: bool, shards: int
+) -> DataFrame:
+    """Per shard of contexts: its trigrams with their counts, and how many have counts 1 to 4."""
     shared_hashes = texts.sparkSession.sparkContext.broadcast(word_hashes)
 
-    def count(batches: Batches) -> Iterator[Columns]:
+    def send(batches: Batches) -> Iterator[Columns]:
         vocabulary = pd.Index(shared_hashes.value)
-        for batch in batches:
-            grams, _ = trigrams_of(batch["text"], vocabulary)
-            for shift in (WORD_SHIFT, ID_BITS, 0):
-                grams = grams[(grams >> shift & _ID_MASK) != _UNKNOWN]
-            yield np.unique(grams, return_counts=True)
+        tables = (trigrams_of(batch["text"], vocabulary)[0] for batch in batches)
+        for spelled in map(np.hstack, bundles(tables)):
+            if not is_hashed and spelled[1].any():
+                spelled = spelled.compress(~spelled[1:].any(axis=0), axis=1)
+            counted = _counted(spelled, np.ones_like(spelled[0]))
+            yield deal(counted, pair_hash(_context_keys(counted)) % shards)
 
-    return _summed(map_batches(texts, count, "gram long, count long"))
+    def receive(_: int, messages: Messages) -> Iterator[Columns]:
+        counted = _merged(messages)
+        yield [pack_table(counted)], [_frequencies(counted[4])]
 
+    messages = map_batches(texts, send, MESSAGE)
+    trigrams = stored(per_route(messages, shards, receive, "packed binary, figures array<long>"))
+    shared_hashes.destroy()
+    return trigrams
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
+def _word_totals(trigrams: DataFrame, shards: int) -> DataFrame:
+    """Messages to each shard with the totals of the words that it owns, and of those it uses.
 
-def _is_packed(grams: DataFrame) -> bool:
-    return ("gram", "bigint") in grams.dtypes
+    The totals are how many bigrams end in the word, and the tallies of those that start with it.
+    A shard's own words come with the ``figures`` that ``_smoothing`` adds up.
+    """
 
+    def send(batches: Batches) -> Iterator[Columns]:
+        for counted in unpacked(batches):
+            bigrams = _bigram_counts(counted)
+            yield deal(bigrams, pair_hash(keys_of(bigrams)) % shards)
+
+    def tally(shard: int, messages: Messages) -> Iterator[Columns]:
+        bigrams = _merged(messages)
+        keys = np.concatenate([keys_of(bigrams, 1), _context_keys(bigrams)])
+        counts = np.concatenate([np.zeros_like(bigrams[4]), bigrams[4]])
+        words, _, sums = _sums(keys, counts == 0, *_tallies(counts), counts == 3, counts == 4)
+        yield deal(np.vstack([words, sums]), pair_hash(words) % shards, shard)
+
+    def reply(shard: int, messages: Messages) -> Iterator[Columns]:
+        users, tables = zip(*messages)
+        uses = np.hstack(tables)
+        words, groups, sums = _sums(*uses)
+        # A shard needs only the totals of the places in which it has the word.
+        needed = sums[:5].take(groups, axis=1) * (uses[[1, 2, 2, 2, 2]] > 0)
+        routes = np.repeat(users, [table.shape[1] for table in tables])
+        yield *deal(np.vstack([uses[0], needed]), routes, _USED_WORDS), [None] * len(users)
+
+        seen, _, ones, twos, _, threes, fours = sums.sum(axis=1)
+        figures = [seen, np.sum(sums[0] > 2), *_frequencies(sums[0]), ones, twos, threes, fours]
+        yield [shard], [_OWN_WORDS], [pack_table(np.vstack([words, sums[:5]]))], [figures]
+
+    tallied = per_route(map_batches(trigrams, send, MESSAGE), shards, tally, MESSAGE)
+    return per_route(tallied, shards, reply, f"{MESSAGE}, figures array<long>")
+
+
+def _smoothing(trigrams: DataFrame, words: DataFrame, n_words: int) -> _Smoothing:
+    def figures(rows: DataFrame, count: int) -> tuple[int, ...]:
+        sums = (F.zeroifnull(F.sum(F.col("figures")[at])) for at in range(count))
+        return tuple(rows.agg(*sums).first())
+
+    total, more, *shorter = figures(words, 10)
+    frequencies = {1: shorter[:4], 2: shorter[4:], 3: figures(trigrams, 4)}
+    amounts = {order: discounts(dict(enumerate(own, 1))) for order, own in frequencies.items()}
+    freed = sum(amount * size for amount, size in zip(amounts[1], (*shorter[:2], more)))
+    # The end mark and the unknown word can be predicted as well.
+    return _Smoothing(amounts, total or 1, (freed or 1) / (n_words + 2))
+
+
+def _weights_by_id(words: DataFrame, smoothing: _Smoothing, ids: int) -> np.ndarray:
+    def weigh(batches: Batches) -> Iterator[Columns]:
+        for totals in unpacked(batches):
+            yield _unigram_weights(totals[:, totals[0] > 0], smoothing)
+
+    own = words.where(F.col("tag") == _OWN_WORDS)
+    keys, weights = map_batches(own, weigh, "gram long, weight long").toArrow().columns
+    by_id = np.full(ids, _in_units(smoothing.unigram(0)))
+    by_id[keys.to_numpy() >> WORD_SHIFT] = weights.to_numpy()
+    return by_id
+
+
+def _weigh(
+    trigrams: DataFrame, words: DataFrame, smoothing: _Smoothing, shards: int, wave: range
+) -> DataFrame:
+    """Blocks of the weights that the wave's shards work out."""
+
+    def send_trigrams(batches: Batches) -> Iterator[Columns]:
+        for counted in unpacked(batches):
+            contexts, groups, tallies = _sums(_context_keys(counted), *_tallies(counted[4]))
+            shard = pair_hash(keys_of(counted, 2)) % shards
+            due = np.flatnonzero(in_wave(shard, wave))
+            table = np.vstack([counted.take(due, axis=1), tallies[1:].take(groups[due], axis=1)])
+            yield deal(table, shard[due], _TRIGRAMS)
+
+            shard = pair_hash(contexts) % shards
+            due = in_wave(shard, wave)
+            back_offs = _in_units(smoothing.freed(3, tallies[1:, due]) / tallies[0, due])
+            yield deal(np.stack([contexts[due], back_offs]), shard[due], _BACK_OFFS)
+
+    def receive(_: int, messages: Messages) -> Iterator[Columns]:
+        tables = defaultdict(list)
+        for tag, table in messages:
+            tables[tag].append(table)
+        terms = [_unigram_weights(own[:, own[0] < 0], smoothing) for own in tables[_OWN_WORDS]]
+        if _TRIGRAMS in tables:
+            counted, totals = (np.hstack(tables.pop(tag)) for tag in (_TRIGRAMS, _USED_WORDS))
+            terms += _gains(counted, totals, smoothing)
+        keys, _, weights = _sums(*np.hstack(terms + tables[_BACK_OFFS]))
+        # A trigram with a hashed key was weighed beside its bigram, but belongs to any shard.
+        owners = pair_hash(keys) % shards
+        routes, _, packed = deal(np.vstack([keys, weights]), owners)
+        yield routes, np.bincount(owners)[routes], packed
+
+    due = words.where(F.col("route").between(wave[0], wave[-1])).drop("figures")
+    messages = union_all([map_batches(trigrams, send_trigrams, MESSAGE), due])
+    return per_route(messages, len(wave), receive, "route long, size long, packed binary")
+
+
+def _gains(trigrams: np.ndarray, words: np.ndarray, smoothing: _Smoothing) -> list[np.ndarray]:
+    """Tables of the log gains over backing off, for a shard's bigrams and for its trigrams.
+
+    Below its count, a trigram has how many of its context's trigrams have counts 1, 2 and more.
+    """
+    words = by_key(words)
+    bigrams = _bigram_counts(trigrams)
+    seen = words[1][np.searchsorted(words[0], keys_of(bigrams, 1))]
+    tallies = words[2:].take(np.searchsorted(words[0], _context_keys(bigrams)), axis=1)
+    inherited = smoothing.freed(2, tallies[1:]) * smoothing.unigram(seen)
+    mass = smoothing.discounted(2, bigrams[4]) + inherited
+    of_bigrams = np.stack([keys_of(bigrams), _in_units(mass / inherited)])
+
+    lower = (mass / tallies[0])[np.searchsorted(of_bigrams[0], keys_of(trigrams, 2))]
+    inherited = smoothing.freed(3, trigrams[5:]) * lower
+    mass = smoothing.discounted(3, trigrams[4]) + inherited
+    return [of_bigrams, np.stack([keys_of(trigrams), _in_units(mass / inherited)])]
+
+
+def _unigram_weights(totals: np.ndarray, smoothing: _Smoothing) -> np.ndarray:
+    """A table of the words' weights; for a word without an id, less an unknown word's."""
+    keys, seen, total, *classes = totals
+    after_word, after_pair = (
+        _in_units(np.where(total, smoothing.freed(order, classes) / np.maximum(total, 1), 1))
+        for order in (2, 3)
+    )
+    own = _in_units(smoothing.unigram(seen)) - (keys < 0) * _in_units(smoothing.unigram(0))
+    # The start mark is never predicted, and what follows one of them follows two.
+    return np.stack([keys, after_word + np.where(keys == _START << WORD_SHIFT, after_pair, own)])
 
-def _context(grams: DataFrame) -> Column:
-    """The n-gram without its last word."""
-    if _is_packed(grams):
-        return F.shiftleft(F.col("gram").bitwiseAND((1 << WORD_SHIFT) - 1), ID_BITS)
-    return F.slice("gram", 2, 2)
 
+def _suffixes(spelled: np.ndarray, order: int) -> np.ndarray:
+    """The spelling of each n-gram's last ``order`` words."""
+    suffixes = spelled[:4].copy()
+    suffixes[0] &= -1 << ID_BITS * (3 - order)
+    suffixes[order + 1 :] = 0
+    return suffixes
 
-def _suffix(grams: DataFrame, order: int) -> Column:
-    """An n-gram of the given order without its first word."""
-    if _is_packed(grams):
-        return F.col("gram").bitwiseAND(-1 << ID_BITS * (4 - order))
-    return F.slice("gram", 1, order - 1)
 
+def _context_keys(spelled: np.ndarray) -> np.ndarray:
+    """The key of each n-gram without its last word."""
+    ids = (spelled[0] & (1 << WORD_SHIFT) - 1) << ID_BITS
+    return keys_of(np.stack([ids, spelled[2], spelled[3], np.zeros_like(ids)]))
 
-def _shorten(counts: DataFrame, order: int, each: Column) -> DataFrame:
-    """The counts of the next lower order; 1 for ``each`` n-gram gives continuation counts."""
-    return _summed(counts.select(_suffix(counts, order).alias("gram"), each.alias("count")))
 
+def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, each key's place among them, and a row of sums per value."""
+    distinct, groups = np.unique(keys, return_inverse=True)
+    return distinct, groups, np.array([np.bincount(groups, own) for own in values], np.int64)
 
-def _discount(counts: DataFrame) -> Column:
-    rare = counts.where(F.col("count") <= 4).groupBy(F.col("count").alias("seen")).count()
-    amounts = F.lit([0.0, *discounts(dict(rare.collect()))])
-    return amounts[F.least("count", F.lit(3)).cast("int")]
 
+def _tallies(counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What a context adds up: its n-grams' counts, and which of them are 1, 2 and more."""
+    return counts, counts == 1, counts == 2, counts > 2
 
-def _in_units(ratio: Column) -> Column:
-    return F.rint(F.log(ratio) * UNITS).cast("long")
 
+def _frequencies(counts: np.ndarray) -> list[int]:
+    """How many of the counts are 1, 2, 3 and 4."""
+    return [np.count_nonzero(counts == count) for count in range(1, 5)]
 
-def _unigrams(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """Continuation probabilities of all that can be predicted, mixed with a uniform one."""
-    counts = stored(words.join(counts, "gram", "full").fillna(0))
-    discount = _discount(counts)
-    total, freed, size = counts.agg(F.sum("count"), F.sum(discount), F.count("*")).first()
-    probability = (F.col("count") - discount + (freed or 1) / size) / (total or 1)
-    return counts.withColumns({"probability": probability, "term": _in_units(probability)})
 
+def _counted(spelled: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The distinct n-grams in the order of their keys, with their summed counts as a fifth row."""
+    keys, groups, sums = _sums(keys_of(spelled), counts)
+    examples = np.empty_like(keys)
+    examples[groups] = np.arange(len(groups))
+    return np.vstack([spelled[:4].take(examples, axis=1), sums])
 
-def _interpolate(counts: DataFrame, order: int, lower: DataFrame) -> DataFrame:
-    """Each n-gram's ``probability``, its log gain over backing off, and its context's factor."""
-    discount = _discount(counts)
-    counts = counts.withColumn("context", _context(counts))
-    contexts = counts.groupBy("context").agg(
-        F.sum("count").alias("total"), F.sum(discount).alias("freed")
-    )
-    shorter = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-    inherited = F.col("freed") * F.col("lower")
-    mass = F.col("count") - discount + inherited
-    return (
-        join_groups(counts, contexts, ["context"])
-        .join(shorter, _suffix(counts, order) == F.col("suffix"))
-        .select(
-            "gram",
-            (mass / F.col("total")).alias("probability"),
-            _in_units(mass / inherited).alias("term"),
-            _in_units(F.col("freed") / F.col("total")).alias("back_off"),
-        )
-    )
+
+def _merged(messages: Messages) -> np.ndarray:
+    """All counted n-grams, added up as they come, so that common ones take room only once."""
+    counted = np.zeros((5, 0), np.int64)
+    for tables in bundles(table for _, table in messages):
+        counted = np.hstack([counted, *tables])
+        counted = _counted(counted, counted[4])
+    return counted
+
+
+def _bigram_counts(trigrams: np.ndarray) -> np.ndarray:
+    """Continuation counts, but true ones after the start mark, before which no word can come."""
+    after_start = trigrams[0] & (1 << WORD_SHIFT) - 1 == _START << ID_BITS | _START
+    return _counted(_suffixes(trigrams, 2), np.where(after_start, trigrams[4], 1))
+
+
+def _in_units(ratio: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(ratio) * UNITS).astype(np.int64)

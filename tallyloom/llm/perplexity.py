@@ -1,11 +1,12 @@
 """Scoring documents against a sharded n-gram model, and keeping those of low perplexity.
 
 The model is sharded by the last two words of its n-grams, so one lookup serves a trigram and its
-bigram. Each batch of documents sends one packed message to each shard, where it is joined with
+bigram. Each bundle of documents sends one packed message to each shard, where it is joined with
 the shard's weights; the sums per document are then added up. A bounded bitmap of the model's word
 pairs keeps most n-grams that can't match out of the shuffle. Every shard is copied to several
 lanes, among which the scanning tasks are divided, so that a hot word pair doesn't fill one task.
-A hashed model has no part in memory, so each token asks the shards for all three of its n-grams.
+An n-gram with a word that has no id is sharded, and asked for, by its own hash. The shards answer
+in a few waves, each of which reads the documents again and frees its shuffle before the next.
 
 Every row is scored on its whole text, whatever its id, and a repeated row counts again towards its
 language's quantile. Other columns are ignored, and an empty table gives no rows.
@@ -14,65 +15,73 @@ language's quantile. Other columns are ignored, and an empty table gives no rows
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+import xxhash
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import pack, sum_lists, unpack
+from tallyloom.llm.arrays import offsets_of, pack, run_starts, sum_lists, unpack
 from tallyloom.llm.corpus import Batches, Columns, map_batches, stored, whole_text
-from tallyloom.llm.kneser_ney import (
-    ID_BITS,
-    UNITS,
+from tallyloom.llm.gram_tables import (
+    ID_MASK,
+    MESSAGE,
     WORD_SHIFT,
-    HashedModel,
-    Model,
-    keys_of,
-    trigrams_of,
+    Messages,
+    bundles,
+    by_key,
+    deal,
+    in_wave,
+    pack_table,
+    pair_hash,
+    per_route,
+    unpacked,
+    waves,
 )
+from tallyloom.llm.kneser_ney import UNITS, HashedModel, Model, keys_of, trigrams_of
 from tallyloom.operators.joins import join_groups, union_all
 from tallyloom.session import shuffle_partitions
+from tallyloom.sources.scratch import passing_tables
 
-_PRIME = 1_000_000_007
 _MOST_FILTER_BITS = 1 << 27
 _FILTER_BITS_PER_GRAM = 8
+_FILTER_SLICE_BITS = 1 << 22
 _LEVELS_PER_NAT = 1000
-_REQUEST = "route int, grams binary, values binary, docs binary"
+# A bundle of documents has an even id. That tags its list of documents, and the next its requests.
+_WEIGHTS_TAG = -1
 
 
-def score(docs: DataFrame, model: Model | HashedModel, shard_grams: int = 500_000) -> DataFrame:
+def score(docs: DataFrame, model: Model, shard_grams: int = 500_000) -> DataFrame:
     """Per document: ``lang``, ``n_words`` and the ``perplexity`` of its words and its end.
 
     A null or empty text is scored on its end alone. A task holds about ``shard_grams`` n-grams.
     """
-    size = model.grams.count()
-    shards = size // shard_grams + 1
+    spark = docs.sparkSession
+    shards = model.shards * max(1, round(model.size / model.shards / shard_grams))
     # Each lane costs a copy of the model, so no more tasks answer than there are tasks that ask.
-    tasks = min(shuffle_partitions(docs.sparkSession), docs.rdd.getNumPartitions())
+    tasks = max(1, min(shuffle_partitions(spark), docs.rdd.getNumPartitions()))
     lanes = max(1, tasks // shards)
     # Repeated rows share a key. Their weights and tokens add up alike, so the ratio stays.
     keyed = docs.select("doc_id", "lang", whole_text().alias("text"))
     keyed = keyed.withColumn("key", F.xxhash64("doc_id", "text"))
-
-    texts, is_hashed = keyed.select("key", "text"), isinstance(model, HashedModel)
-    if is_hashed:
-        requests = _hashed_requests(texts, model, shards, lanes)
-    else:
-        bits = min(size * _FILTER_BITS_PER_GRAM, _MOST_FILTER_BITS)
-        requests = _requests(texts, model, _pair_filter(model.grams, bits), shards, lanes)
-    answer = partial(_answer, is_hashed=is_hashed)
-    messages = (
-        union_all([_shards(model.grams, shards, lanes), requests])
-        .repartitionById(shards * lanes, "route")
-        .sortWithinPartitions("route", F.isnotnull("docs"))
-    )
+    # Answers name a document by its place in a bundle, so a retried task must bundle them alike.
+    texts = keyed.select("key", "text").sortWithinPartitions("key")
+
+    bitmap = _pair_filter(model.blocks, min(model.size * _FILTER_BITS_PER_GRAM, _MOST_FILTER_BITS))
+    in_memory = pd.Index(model.word_hashes), pack(model.word_weights, 4), bitmap
+    shared, parts = spark.sparkContext.broadcast(in_memory), []
+    for wave in waves(shards):
+        requests = _requests(texts, model, shared, shards, wave, lanes)
+        messages = union_all([requests, _shards(model, shards, wave, lanes)])
+        answers = per_route(messages, len(wave) * lanes, _answer, MESSAGE)
+        totals = "key long, weight long, tokens long, copies long"
+        parts.append(stored(per_route(answers, tasks, _add_up, totals)))
+    shared.destroy()
     sums = (
-        map_batches(messages, answer, "key long, weight long, tokens long, copies long")
+        union_all(parts)
         .groupBy("key")
         .agg(*(F.sum(name).alias(name) for name in ("weight", "tokens", "copies")))
     )
@@ -109,134 +118,142 @@ def keep_fluent(scores: DataFrame, quantile: float = 0.9) -> DataFrame:
     )
 
 
-def _bigrams(grams: np.ndarray) -> np.ndarray:
-    return grams >> ID_BITS << ID_BITS
-
-
-def _pair_hash(grams: np.ndarray) -> np.ndarray:
-    return (grams >> ID_BITS) % _PRIME
-
-
-def _pair_filter(grams: DataFrame, bits: int) -> np.ndarray:
+def _pair_filter(blocks: DataFrame, bits: int) -> np.ndarray:
     """A bitmap with a bit set for the last two words of every n-gram."""
-    bitmap = np.zeros(bits // 64 + 1, np.int64)
-    bit = F.shiftright("gram", ID_BITS) % _PRIME % (64 * len(bitmap))
-    words = (
-        grams.where(F.col("gram") % (1 << ID_BITS) == 0)
-        .select(bit.alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("slot"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("mask"))
+    slices = max(1, -(-bits // _FILTER_SLICE_BITS))
+
+    def send(batches: Batches) -> Iterator[Columns]:
+        for grams, _ in unpacked(batches):
+            pairs = pair_hash(grams)
+            used = np.sort(pairs[run_starts(pairs)] % (slices * _FILTER_SLICE_BITS))
+            routes, places = np.divmod(used[run_starts(used)], _FILTER_SLICE_BITS)
+            yield deal(places[np.newaxis], routes)
+
+    def receive(route: int, messages: Messages) -> Iterator[Columns]:
+        is_set = np.zeros(_FILTER_SLICE_BITS, bool)
+        for _, (places,) in messages:
+            is_set[places] = True
+        yield [route], [np.packbits(is_set, bitorder="little").tobytes()]
+
+    filled = per_route(map_batches(blocks, send, MESSAGE), slices, receive, "at long, bits binary")
+    bitmap = np.zeros((slices, _FILTER_SLICE_BITS // 8), np.uint8)
+    with passing_tables(blocks.sparkSession):
+        for at, own in stored(filled).collect():
+            bitmap[at] = np.frombuffer(own, np.uint8)
+    return bitmap.ravel()
+
+
+def _shards(model: Model, shards: int, wave: range, lanes: int) -> DataFrame:
+    """The wave's part of the model as messages of n-grams and their weights, once for each lane."""
+
+    def send(batches: Batches) -> Iterator[Columns]:
+        for table in unpacked(batches):
+            shard = pair_hash(table[0]) % shards
+            due = in_wave(shard, wave)
+            yield deal(table.compress(due, axis=1), shard[due])
+
+    blocks = model.blocks if shards == model.shards else map_batches(model.blocks, send, MESSAGE)
+    routes = F.sequence(F.col("route") * lanes, F.col("route") * lanes + (lanes - 1))
+    return blocks.where(F.col("route").between(wave[0], wave[-1])).select(
+        F.explode(routes).alias("route"), F.lit(_WEIGHTS_TAG).alias("tag"), "packed"
     )
-    slots, masks = stored(words).toArrow().columns
-    bitmap[slots.to_numpy()] = masks.to_numpy()
-    return bitmap
-
-
-def _by_shard(grams: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple]:
-    """For each shard: its n-grams, sorted and packed as differences, and their values."""
-    order = np.argsort(grams)
-    shard = (_pair_hash(grams[order]) % shards).astype(np.min_scalar_type(shards))
-    order = order[np.argsort(shard, kind="stable")]
-    for own in np.split(order, np.cumsum(np.bincount(shard, minlength=shards))[:-1]):
-        yield pack(np.diff(grams[own], prepend=0)), values[own]
-
-
-def _shards(grams: DataFrame, shards: int, lanes: int) -> DataFrame:
-    """The model as messages of n-grams and their weights, once for each lane."""
-
-    def deal(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            parts = _by_shard(batch["gram"].to_numpy(), batch["weight"].to_numpy(), shards)
-            packed, weights = zip(*parts)
-            yield range(shards), packed, list(map(pack, weights))
-
-    routes = F.sequence(F.col("shard") * lanes, F.col("shard") * lanes + (lanes - 1))
-    in_order = grams.sortWithinPartitions("gram")
-    messages = map_batches(in_order, deal, "shard int, grams binary, values binary")
-    return messages.select(F.explode(routes).alias("route"), "grams", "values")
 
 
 def _requests(
-    texts: DataFrame, model: Model, pair_filter: np.ndarray, shards: int, lanes: int
+    texts: DataFrame, model: Model, shared: Broadcast, shards: int, wave: range, lanes: int
 ) -> DataFrame:
-    """Messages of n-grams, with the place of each one's document in a small table of ``docs``.
+    """Messages of n-grams with their documents' places in a bundle, and each bundle's list.
 
-    The table for shard 0 lists all documents of the batch, with their unigram weights and tokens.
+    The lists of the first wave bring the documents' unigram weights and tokens.
     """
-    in_memory = model.word_hashes, model.word_weights, model.start_weight, pair_filter
-    shared = texts.sparkSession.sparkContext.broadcast(in_memory)
+    start_weight, hash_kind = model.start_weight, model.hash_kind
+    is_hashed = isinstance(model, HashedModel)
 
-    def ask(batches: Batches) -> Iterator[Columns]:
-        word_hashes, word_weights, start_weight, bitmap = shared.value
-        vocabulary = pd.Index(word_hashes)
+    def read(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
+        vocabulary, packed_weights, bitmap = shared.value
+        word_weights = unpack(packed_weights, 4) if 0 in wave else None
         for batch in batches:
-            grams, offsets = trigrams_of(batch["text"], vocabulary)
+            spelled, offsets = trigrams_of(batch["text"], vocabulary, hash_kind)
             keys, tokens = batch["key"].to_numpy(), np.diff(offsets)
-            unigrams = start_weight + sum_lists(word_weights[grams >> WORD_SHIFT], offsets)
-            owners = np.repeat(np.arange(len(keys)), tokens)
-            bits = _pair_hash(grams) % (64 * len(bitmap))
-            hopeful = (bitmap[bits >> 6] >> (bits & 63) & 1).astype(bool)
-            # A trigram can't be known unless the pair before it is, so its bigram is enough.
-            whole = np.roll(hopeful, 1)
-            whole[offsets[:-1]] = True
-            grams = np.where(whole, grams, _bigrams(grams))
-            table = np.stack([keys, unigrams, tokens, np.ones_like(keys)])
-            yield _messages(grams[hopeful], owners[hopeful], table, shards, lanes)
-
-    return map_batches(texts, ask, _REQUEST)
-
-
-def _hashed_requests(texts: DataFrame, model: HashedModel, shards: int, lanes: int) -> DataFrame:
-    """The same messages for a hashed model, in which every token starts as an unknown word."""
-    start_weight, unknown_weight = model.start_weight, model.unknown_weight
+            listed = np.vstack([keys, np.zeros((3, len(keys)), np.int64)])
+            if 0 in wave:
+                unigrams = sum_lists(word_weights[spelled[0] >> WORD_SHIFT], offsets)
+                listed[1:] = start_weight + unigrams, tokens, np.ones_like(keys)
+            grams, ends = _hopeful(spelled, offsets, bitmap, is_hashed)
+            due = in_wave(pair_hash(grams) % shards, wave)
+            yield grams[due], np.repeat(np.arange(len(keys)), tokens)[ends[due]], listed
 
     def ask(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            grams, offsets = keys_of(batch["text"])
-            keys, tokens = batch["key"].to_numpy(), np.diff(offsets)
-            owners = np.tile(np.repeat(np.arange(len(keys)), tokens), len(grams))
-            weights = start_weight + unknown_weight * tokens
-            table = np.stack([keys, weights, tokens, np.ones_like(keys)])
-            yield _messages(grams.ravel(), owners, table, shards, lanes)
-
-    return map_batches(texts, ask, _REQUEST)
-
-
-def _messages(
-    grams: np.ndarray, owners: np.ndarray, table: np.ndarray, shards: int, lanes: int
-) -> Columns:
-    """A batch's request to each shard, in this task's lane."""
-    messages, lane = [], TaskContext.get().partitionId() % lanes
-    for shard, (packed, own) in enumerate(_by_shard(grams, owners, shards)):
-        listed = (np.bincount(own, minlength=table.shape[1]) > 0) | (shard == 0)
-        if listed.any():
-            places, docs = np.cumsum(listed)[own] - 1, table[:, listed].ravel()
-            messages.append((shard * lanes + lane, packed, pack(places), pack(docs)))
-        table[1:] = 0
-    return list(zip(*messages))
-
-
-def _answer(batches: Batches, is_hashed: bool) -> Iterator[Columns]:
-    """Load a shard from the messages that come first, and join each request with it."""
-    messages = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for _, routed in groupby(messages, itemgetter("route")):
-        known, weights = pd.Index([], dtype=np.int64), np.zeros(1, np.int64)
-        for is_request, alike in groupby(routed, lambda message: message["docs"] is not None):
-            opened = map(_open_message, alike)
-            if not is_request:
-                grams, values, _ = zip(*opened)
-                # An n-gram that isn't known gets index -1, and so the weight 0 at the end.
-                known, weights = pd.Index(np.concatenate(grams)), np.concatenate([*values, [0]])
-                continue
-            for grams, places, docs in opened:
-                keys, sums, tokens, copies = unpack(docs).reshape(4, -1)
-                gains = weights[known.get_indexer(grams)]
-                if not is_hashed:
-                    bigrams = _bigrams(grams)
-                    gains += weights[known.get_indexer(bigrams)] * (grams != bigrams)
+        lane = TaskContext.get().partitionId() % lanes
+        for bundle in bundles(read(batches), lambda arrays: sum(map(np.size, arrays))):
+            grams, owners, lists = zip(*bundle)
+            firsts = offsets_of([listed.shape[1] for listed in lists])
+            places = np.concatenate([own + first for own, first in zip(owners, firsts)])
+            asked, listed = np.stack([np.concatenate(grams), places]), np.hstack(lists)
+            tag = xxhash.xxh3_64_intdigest(listed[0].tobytes()) >> 2 << 1
+            listed = np.vstack([np.arange(firsts[-1]), listed])
+            yield [wave[tag // 2 % len(wave)] * lanes + lane], [tag], [pack_table(listed)]
+            yield deal(asked, pair_hash(asked[0]) % shards * lanes + lane, tag + 1)
+
+    return map_batches(texts, ask, MESSAGE)
+
+
+def _hopeful(
+    spelled: np.ndarray, offsets: np.ndarray, bitmap: np.ndarray, is_hashed: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys worth asking for, and the token at which each one's n-gram ends."""
+
+    def may_be_known(grams: np.ndarray) -> np.ndarray:
+        bits = pair_hash(grams) % (8 * len(bitmap))
+        return (bitmap.take(bits >> 3) >> (bits.astype(np.uint8) & 7) & 1).view(bool)
+
+    trigrams = keys_of(spelled) if is_hashed else spelled[0]
+    bigrams = keys_of(spelled, 2) if is_hashed else trigrams & ~ID_MASK
+    hopeful = may_be_known(bigrams)
+    # A trigram can't be known unless the pair before it is, so its bigram is enough.
+    whole = np.roll(hopeful, 1)
+    whole[offsets[:-1]] = True
+    ends = [np.flatnonzero(hopeful)]
+    grams = [np.where(whole & (trigrams > 0), trigrams, bigrams)[ends[0]]]
+    if is_hashed:
+        for keys in (keys_of(spelled, 1), trigrams * (whole & hopeful)):
+            hashed = np.flatnonzero(keys < 0)
+            ends.append(hashed[may_be_known(keys[hashed])])
+            grams.append(keys[ends[-1]])
+    return np.concatenate(grams), np.concatenate(ends)
+
+
+def _answer(_: int, messages: Messages) -> Iterator[Columns]:
+    """Load a shard from the messages that come first, and send each bundle its documents' sums."""
+    # The key 0 is no n-gram's, and gives even an empty shard a place for searches to end at.
+    known, weights = np.zeros((2, 1), np.int64)
+
+    def look_up(grams: np.ndarray) -> np.ndarray:
+        places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        return weights[places] * (known[places] == grams)
+
+    for has_weights, alike in groupby(messages, lambda message: message[0] == _WEIGHTS_TAG):
+        if has_weights:
+            known, weights = by_key(np.hstack([table for _, table in alike]))
+            continue
+        for tag, table in alike:
+            bundle, is_request = divmod(tag, 2)
+            if is_request:
+                grams, places = table
+                bigrams = grams & ~ID_MASK
+                gains = look_up(grams) + look_up(bigrams) * ((grams > 0) & (grams != bigrams))
+                sums = np.zeros(places.max() + 1, np.int64)
                 np.add.at(sums, places, gains)
-                yield keys, sums, tokens, copies
-
-
-def _open_message(message: dict) -> tuple[np.ndarray, np.ndarray, bytes | None]:
-    return np.cumsum(unpack(message["grams"])), unpack(message["values"]), message["docs"]
+                table = np.stack([np.flatnonzero(sums), sums[sums != 0]])
+            yield [bundle], [is_request], [pack_table(table)]
+
+
+def _add_up(_: int, messages: Messages) -> Iterator[Columns]:
+    """A bundle's list with all answers added. Bundles of the very same rows add up as one."""
+    listed = next(messages)[1]
+    for is_answer, table in messages:
+        if is_answer:
+            listed[2, table[0]] += table[1]
+        else:
+            listed[2:] += table[2:]
+    yield listed[1:]

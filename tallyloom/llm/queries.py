@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe, kneser_ney, perplexity, vector_codes, warc
-from tallyloom.llm.bloom import MAX_BLOCKS
+from tallyloom.llm.bloom import MAX_BLOCKS, semi_join
 from tallyloom.llm.corpus import read_documents, stored
 from tallyloom.llm.exact_dedup import duplicate_groups
 from tallyloom.llm.filter_audit import audit_filters, standard_filters
@@ -119,8 +119,8 @@ def perplexity_quality(
     )
     if max_trusted_docs is not None:
         trusted = trusted.orderBy(F.xxhash64("doc_id")).limit(max_trusted_docs)
-    texts = docs.join(trusted, "doc_id", "semi").select("text").distinct()
-    model = kneser_ney.train_any_size(stored(texts))
+    texts = semi_join(docs.select("doc_id", "text"), trusted, "doc_id").select("text").distinct()
+    model = kneser_ney.train_any_size(texts)
     return perplexity.keep_fluent(perplexity.score(docs, model), quantile)
 
 

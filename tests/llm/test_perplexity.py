@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyloom.llm import kneser_ney, perplexity, queries
+from tallyloom.llm import arrays, bloom, gram_tables, kneser_ney, perplexity, queries
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import KneserNey, words_of
 from tests.llm.corpora import ODD_ROWS, documents, numbered
@@ -117,3 +119,71 @@ def test_more_words_than_ids_still_give_the_textbook_model(spark, monkeypatch):
     found = sorted(perplexity.score(documents(spark, numbered(texts)), model, 700).collect())
     expected = [textbook.perplexity(text) for text in texts]
     assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-5)
+
+
+def bytes_shuffled(spark):
+    """What the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_training_shuffles_few_bytes_for_each_word(spark):
+    words = [f"w{at}" for at in range(3000)]
+    texts = (" ".join(random.Random(seed).choices(words, k=500)) for seed in range(400))
+    trusted, before = documents(spark, numbered(texts)), bytes_shuffled(spark)
+    kneser_ney.train(trusted)
+    assert 0 < bytes_shuffled(spark) - before < 30 * 400 * 500
+
+
+@pytest.mark.parametrize("ids", [0, 20, 10**6])
+def test_many_shards_in_waves_give_the_textbook_model(spark, monkeypatch, tmp_path, ids):
+    monkeypatch.setattr(kneser_ney, "MAX_WORDS", ids)
+    monkeypatch.setattr(kneser_ney, "_SHARD_TOKENS", 600)
+    model = kneser_ney.train_any_size(documents(spark, numbered(TRUSTED)))
+    assert len(gram_tables.waves(model.shards)) > 1
+    model.save(str(tmp_path))
+    texts, textbook = [row[1] for row in ROWS], KneserNey(TRUSTED, kneser_ney.discounts)
+    expected = [textbook.perplexity(text) for text in texts for _ in range(2)]
+    # Both halves of the union make the very same bundles.
+    docs = documents(spark, numbered(texts))
+    for own in (model, kneser_ney.Model.load(spark, str(tmp_path))):
+        found = sorted(perplexity.score(docs.union(docs), own).collect())
+        assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-5)
+        assert [row.n_words for row in found[::2]] == [len(words_of(text)) for text in texts]
+
+
+def test_a_model_saved_with_plain_word_hashes_knows_its_words(spark, tmp_path):
+    (own,), nat = arrays.hash_words(pa.array(["a"])).view(np.int64).tolist(), kneser_ney.UNITS
+    words = [(0, 0, 0), (1, 0, 0), (2, 0, -nat), (3, 0, -9 * nat), (4, own, -5 * nat)]
+    spark.createDataFrame(words, ["id", "hash", "weight"]).write.parquet(f"{tmp_path}/words")
+    end_after_word = [(2 << 42 | 4 << 21, 2 * nat)]
+    spark.createDataFrame(end_after_word, ["gram", "weight"]).write.parquet(f"{tmp_path}/grams")
+    model = kneser_ney.Model.load(spark, str(tmp_path))
+    found = sorted(perplexity.score(documents(spark, numbered(["a", "b"])), model).collect())
+    assert [math.log(row.perplexity) for row in found] == pytest.approx([2, 5])
+
+
+@pytest.mark.parametrize("length", [0, 1, 5000])
+def test_packed_tables_come_back_whole(length):
+    dice = np.random.default_rng(length)
+    table = dice.integers(-(2**63), 2**63, (3, length)) >> dice.integers(0, 64, (3, length))
+    found = gram_tables.unpack_table(gram_tables.pack_table(table))
+    assert sorted(found.T.tolist()) == sorted(table.T.tolist())
+
+
+def test_fingerprints_are_equal_for_equal_words_only():
+    alike = ["a" * at + odd + "a" * end for at in range(20) for end in range(20) for odd in "aé\0"]
+    texts = [*(row[1] or "" for row in ODD_ROWS), " ".join(alike), "\t\r".join(reversed(alike))]
+    hashes, offsets = arrays.fingerprint_words(pa.array(texts))
+    assert np.diff(offsets).tolist() == [len(words_of(text)) for text in texts]
+    words = [word for text in texts for word in words_of(text)]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
+@pytest.mark.parametrize("kind", ["long", "int"])
+def test_trusted_rows_are_picked_exactly(spark, kind):
+    docs = spark.range(60_000).selectExpr("nullif(id % 50000, 3) AS doc_id", "id AS text")
+    trusted = spark.range(0, 9000, 3).selectExpr(f"CAST(nullif(id, 6) AS {kind}) AS doc_id")
+    found = bloom.semi_join(docs, trusted.union(trusted), "doc_id")
+    assert_same_rows(found.collect(), docs.join(trusted, "doc_id", "semi").collect())
