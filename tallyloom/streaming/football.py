stream_match_scores: shuffle events without their names

Symptom: The scoreboard wrote and read 166 MB of shuffle for 0.08 GB of events.
Evidence: Every pass carried its competition, season and team names through deduplication (96 MB) and again with the partial counts (57 MB).
Fix: Events and counts carry the match id and a hash of the names; the names go once per match and task and are merged back before storing. The state has new keys, so an existing scoreboard needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1603 -> 1371 s, shuffle 3.12 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.44 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5950 -> 5306 s, shuffle 18.80 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.63 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1485 -> 1430 s, shuffle 3.56 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.59 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from tallyloom.football.goals import goal_events, season_plus_minus
 from tallyloom.football.results import LEAGUE, MATCH, goal_conditions, pass_conditions
 from tallyloom.football.standings import season_standings, with_positions
+from tallyloom.operators.joins import union_all
 from tallyloom.operators.repeats import drop_repeats
 from tallyloom.sources.changes import ChangeLog
 from tallyloom.sources.folders import Folders
 from tallyloom.streaming.sinks import LiveTable, sum_stream, upsert_stream
 
+_NAMES = tuple(column for column in MATCH if column != "match_id")
+_NAMES_HASH = "names_hash"
+
 
 def keep_scoreboard(events: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
     """Keep each match's goals and passes in the table ``scoreboard``, by season."""
     passes = {name: pass_conditions()[name] for name in ("home_passes", "away_passes")}
-    board = _count_per_match(events, goal_conditions() | passes)
+    tallies = _count_per_match(events, goal_conditions() | passes, names_apart=True)
+    board = _with_names(_no_rows(tallies))
     table = ChangeLog.create(board, f"{output_dir}/scoreboard", MATCH, Folders("season"))
-    return upsert_stream(board, table, every)
+    return upsert_stream(tallies, table, every, prepare=_with_names)
 
 
 def keep_standings(events: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
@@ -68,18 +73,41 @@ def _no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
 
-def _count_per_match(events: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+def _count_per_match(
+    events: DataFrame, conditions: dict[str, Column], names_apart: bool = False
+) -> DataFrame:
     """Per match, the distinct events that meet each condition.
 
     Only events that count have their ids remembered. The others just show that the match exists.
+
+    Where many events count, the names of their league and teams are most of what is shuffled. With
+    ``names_apart``, events and counts carry a hash instead, and each batch gives a match's names
+    in a row of their own. ``_with_names`` puts the two together again.
     """
+    match = ("match_id", _NAMES_HASH) if names_apart else MATCH
     flags = {name: met.eqNullSafe(True) for name, met in conditions.items()}
-    flagged = events.withColumns(flags).select(
-        *MATCH, *flags, F.when(F.greatest(*flags), F.col("event_id")).alias("event_id")
+    flagged = events.withColumns({**flags, _NAMES_HASH: _names_hash()}).select(
+        *match, *flags, F.when(F.greatest(*flags), F.col("event_id")).alias("event_id")
     )
-    bare_match = F.when(F.isnull("event_id"), F.struct(*MATCH))
+    bare_match = F.when(F.isnull("event_id"), F.struct(*match))
+    rows = drop_repeats(flagged, ["event_id"], bare_match=bare_match)
+    if names_apart:
+        rows = union_all([rows, events.select(*MATCH)])
+    keys = rows.drop("event_id", *flags).columns
+    return rows.groupBy(*keys).agg(*(F.count_if(name).alias(name) for name in flags))
+
+
+def _names_hash() -> Column:
+    """Tells apart the matches that share an id. Hashing skips nulls, so their places are added."""
+    return F.xxhash64(*_NAMES, *map(F.isnull, _NAMES))
+
+
+def _with_names(tallies: DataFrame) -> DataFrame:
+    """Merge each match's rows of names and of counts. Names alone mean that nothing has changed."""
+    counts = tallies.drop(*MATCH, _NAMES_HASH).columns
     return (
-        drop_repeats(flagged, ["event_id"], bare_match=bare_match)
-        .groupBy(*MATCH)
-        .agg(*(F.count_if(name).alias(name) for name in flags))
+        tallies.groupBy("match_id", F.coalesce(_NAMES_HASH, _names_hash()))
+        .agg(*(F.max(column).alias(column) for column in (_NAMES_HASH, *_NAMES, *counts)))
+        .where(F.isnotnull(_NAMES_HASH))
+        .select(*MATCH, *counts)
     )

@@ -47,16 +47,18 @@ def upsert_stream(
     table: ChangeLog,
     every: str | None = None,
     after_batch: Callable[[DataFrame, int], None] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LiveTable:
     """Keep one current row per key of a streaming aggregate in ``table``.
 
     A batch carries whole new values and not increments, so replaying it is harmless.
     ``after_batch`` gets the changed rows and the batch's number once they are stored, and must be
-    as repeatable.
+    as repeatable. ``prepare``, if given, turns a batch of the aggregate into the table's rows.
     """
 
-    def store_changes(changes: DataFrame, batch: int) -> None:
-        with _cached(changes):
+    def store_changes(updates: DataFrame, batch: int) -> None:
+        with _cached(updates):
+            changes = prepare(updates) if prepare else updates
             table.append(changes, batch)
             if after_batch:
                 after_batch(changes, batch)

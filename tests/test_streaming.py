@@ -4,6 +4,7 @@ import os
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -57,6 +58,31 @@ def test_the_scoreboard_counts_copies_from_before_a_restart_once(deliver):
     assert board(*late) == [(1, 1, 1, 1), (2, 0, 0, 0)]
 
 
+def test_matches_that_share_an_id_keep_their_own_names_and_counts(deliver):
+    def board(*rows):
+        table = deliver(streams.stream_match_scores, "match_events", *rows)
+        return table.select("competition", "season", "home_goals", "home_passes").collect()
+
+    leagues = [("x", None), (None, "x"), ("x", ""), ("", "x"), (None, None)]
+    leagues = [dict(competition=competition, season=season) for competition, season in leagues]
+    goals = [goal(n, **league) for n, league in enumerate(leagues)]
+    nameless = event(9, **leagues[-1], home_team=None, away_team=None)
+    expected = [(*league.values(), 1, 0) for league in leagues] + [(None, None, 0, 0)]
+    assert_same_rows(board(*goals, *goals, nameless), expected)
+    foul, used_id = event(11, event_type="Foul", **leagues[1]), goal(2, match_id=2)
+    late = board(event(10, **leagues[0]), foul, goals[3], used_id)
+    assert_same_rows(late, [("x", None, 1, 1), *expected[1:]])
+
+
+def test_the_scoreboard_shuffles_events_without_their_names(spark, tmp_path):
+    write_tables(tmp_path / "inbox", match_events=[event(1), goal(2)])
+    events = feeds.folder_feed(spark, f"{tmp_path}/inbox", "match_events")
+    with mock.patch.object(football, "drop_repeats", wraps=football.drop_repeats) as dropping:
+        board = football.keep_scoreboard(events, f"{tmp_path}/out").finish()
+    assert "string" not in dict(dropping.call_args.args[0].dtypes).values()
+    assert board.select("home_team", "home_goals", "home_passes").collect() == [("A", 1, 1)]
+
+
 @pytest.mark.parametrize("crash", ["scores", "standings"])
 def test_late_goals_revise_the_standings_even_after_a_crash(deliver, crash):
     def table(*rows):
