stream_season_standings: store scores by season

Symptom: Keeping the standings took 96 s of JVM CPU and 2,233 tasks for 0.08 GB of events.
Evidence: Each batch wrote a tiny file of scores per league, then listed and reopened them all; those stages took about two fifths of the JVM CPU.
Fix: Store scores in one folder per season and pick the changed leagues with a bounded filter, so only those are ranked and written. The layout differs, so existing standings need a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1632 -> 1078 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.43 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4660 -> 2664 s, shuffle 4.74 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.64 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 117 -> 235 MB; with hot keys, at 1 GB of input CPU 1592 -> 1202 s, shuffle 1.14 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyloom.football.goals import goal_events, season_plus_minus
 from tallyloom.football.results import LEAGUE, MATCH, goal_conditions, pass_conditions
 from tallyloom.football.standings import season_standings, with_positions
-from tallyloom.operators.joins import union_all
+from tallyloom.operators.joins import prefilter, union_all
 from tallyloom.operators.repeats import drop_repeats
 from tallyloom.sources.changes import ChangeLog
 from tallyloom.sources.folders import Folders
+from tallyloom.sources.scratch import checkpoint
 from tallyloom.streaming.sinks import LiveTable, sum_stream, upsert_stream
 
 _NAMES = tuple(column for column in MATCH if column != "match_id")
@@ -32,6 +33,9 @@ def keep_standings(events: DataFrame, output_dir: str, every: str | None = None)
 
     A late goal can turn a win into a draw, so points can't simply be added up. After each batch
     the leagues that it touched are totalled again from their current scores.
+
+    Scores are stored by season. A folder per league would cost a tiny file per league and batch,
+    each of which is opened again whenever its league changes.
     """
 
     def ranked(results: DataFrame) -> DataFrame:
@@ -40,13 +44,14 @@ def keep_standings(events: DataFrame, output_dir: str, every: str | None = None)
         return with_positions(totals).select(*LEAGUE, "team", "pos", *figures)
 
     def refresh(changes: DataFrame, batch: int) -> None:
-        standings.append(ranked(scores.read(near=changes)), batch)
+        leagues = checkpoint(changes.select(*LEAGUE).distinct())
+        standings.append(ranked(_in_leagues(scores.read(near=leagues), leagues)), batch)
 
     live_scores = _count_per_match(events, goal_conditions())
-    by_league, team = Folders("season", "competition"), (*LEAGUE, "team")
-    scores = ChangeLog.create(live_scores, f"{output_dir}/scores", MATCH, by_league)
+    by_season, team = Folders("season"), (*LEAGUE, "team")
+    scores = ChangeLog.create(live_scores, f"{output_dir}/scores", MATCH, by_season)
     no_table = ranked(_no_rows(live_scores))
-    standings = ChangeLog.create(no_table, f"{output_dir}/standings", team, Folders("season"))
+    standings = ChangeLog.create(no_table, f"{output_dir}/standings", team, by_season)
     return LiveTable(upsert_stream(live_scores, scores, every, refresh).query, standings.read)
 
 
@@ -73,6 +78,12 @@ def _no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
 
+def _in_leagues(scores: DataFrame, leagues: DataFrame) -> DataFrame:
+    """All scores of these leagues. Another may slip through, but whole, so its table stays."""
+    keyed = (rows.withColumn("league", F.struct(*LEAGUE)) for rows in (scores, leagues))
+    return prefilter(*keyed, "league").drop("league")
+
+
 def _count_per_match(
     events: DataFrame, conditions: dict[str, Column], names_apart: bool = False
 ) -> DataFrame:

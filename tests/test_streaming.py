@@ -95,6 +95,27 @@ def test_late_goals_revise_the_standings_even_after_a_crash(deliver, crash):
     assert table(goal(1)) == [(1, "B", 1, 3), (2, "A", 1, 0)]
 
 
+def test_a_batch_stores_the_scores_of_all_leagues_of_a_season_in_one_file(deliver, tmp_path):
+    goals = [goal(n, match_id=n, competition=f"league-{n}") for n in range(12)]
+    assert deliver(streams.stream_season_standings, "match_events", *goals).count() == 24
+    assert len(list(tmp_path.glob("out/scores/**/*.parquet"))) == 1
+
+
+def test_leagues_with_null_or_empty_names_are_revised_from_all_their_matches(deliver):
+    leagues = [("x", None), (None, None), ("", ""), (None, "x"), ("x", "x")]
+
+    def goal_in(league, event_id, **fields):
+        return goal(event_id, competition=league[0], season=league[1], **fields)
+
+    wins = [goal_in(leagues[n % 5], n, match_id=n) for n in range(10)]
+    deliver(streams.stream_season_standings, "match_events", *wins, *wins)
+    equalisers = [goal_in(leagues[n], 10 + n, match_id=n, event_team="B") for n in range(3)]
+    table = deliver(streams.stream_season_standings, "match_events", *equalisers, *wins)
+    found = table.where("team = 'A'").select("competition", "season", "pos", "games", "points")
+    expected = [(*league, 1, 2, points) for league, points in zip(leagues, [4, 4, 4, 6, 6])]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_plus_minus_resumes_without_crediting_a_goal_twice(deliver, tmp_path):
     write_tables(tmp_path / "data", match_sheets=[sheet(1, side("A", [1]), side("B", [2]))])
     deliver(streams.stream_player_plus_minus, "match_events", goal(1))
