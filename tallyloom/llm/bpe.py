@@ -6,7 +6,7 @@ by position. The table has two parts, because a few words make up most of any co
 - The frequent words, a bounded number, are broadcast, so that no hot word is ever shuffled. A
   sample picks them; the choice changes the cost and never the ids.
 - All other words form a table on shared storage. Their occurrences are joined with it by word, and
-  sent back to their documents.
+  sent back to their documents. These rows are most of what is shuffled, so they are kept narrow.
 
 No stage runs more than one Python step, since each step costs a process of its own per core.
 
@@ -38,6 +38,7 @@ _LONGEST_FREQUENT_WORD = 32
 _KEYS_PER_ROW = 8
 _ID_BYTES = 4
 _HOLE = -1
+_MAX_SHORT = 32_767
 _COPIES_PER_ROW = 256
 
 Lists = tuple[np.ndarray, np.ndarray]
@@ -64,12 +65,13 @@ def encode(
         texts = texts.withColumns({"text_hash": F.xxhash64("text"), "copies": F.lit(1)})
     frequent = _frequent_words(texts, words, frequent_words, sample_docs)
     frequent = F.broadcast(_word_table(frequent, vocabulary))
-    fillings = _rare_ids(texts, words, frequent, vocabulary)
+    document = _document_key(texts)
+    fillings = _rare_ids(texts, document, words, frequent, vocabulary)
 
     known = _look_up(texts, F.struct(*_DOCUMENT, "copies"), words, frequent, missing=[_HOLE])
     schema = "doc_id long, text_hash long, copies int, packed binary"
     with_holes = map_batches(known, _pack_documents, schema)
-    whole = join_groups(with_holes, fillings.hint("merge"), _DOCUMENT, "left")
+    whole = join_groups(with_holes, fillings.hint("merge"), document, "left")
     whole = whole.select("doc_id", "copies", "packed", F.coalesce("rare", F.array()).alias("rare"))
     schema = "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, copies int"
     repeats = F.explode(F.sequence(F.lit(1), "copies"))
@@ -109,6 +111,12 @@ def _collapsed(texts: DataFrame) -> DataFrame:
     )
 
 
+def _document_key(texts: DataFrame) -> list[str]:
+    """The columns that tell texts apart. A hash doesn't compress, so unique ids go without it."""
+    shared_ids = texts.groupBy("doc_id").count().where(F.col("count") > 1)
+    return ["doc_id"] if shared_ids.isEmpty() else _DOCUMENT
+
+
 def _frequent_words(texts: DataFrame, words: Column, limit: int, sample_docs: int) -> DataFrame:
     sample = texts.sample(min(1.0, sample_docs / max(texts.count(), 1)), seed=0)
     return (
@@ -136,25 +144,37 @@ def _word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return stored(map_batches(words, encode_words, "word string, ids array<int>"))
 
 
+def _narrow_id(number: Column, vocabulary: Vocabulary) -> Column:
+    """An id or hole mark less ``_MAX_SHORT``, which fits a short for up to 65,535 ids."""
+    fits = max(vocabulary.pieces) <= 2 * _MAX_SHORT
+    return (number - _MAX_SHORT).cast("short" if fits else "int")
+
+
 def _rare_ids(
-    texts: DataFrame, words: Column, frequent: DataFrame, vocabulary: Vocabulary
+    texts: DataFrame,
+    document: list[str],
+    words: Column,
+    frequent: DataFrame,
+    vocabulary: Vocabulary,
 ) -> DataFrame:
-    """Per document: the ids of its ``rare`` words in their order, each followed by a hole mark."""
-    placed = texts.select(*_DOCUMENT, F.posexplode(words).alias("position", "word"))
+    """Per document: the narrow ids of its ``rare`` words in order, each followed by a hole mark."""
+    placed = texts.select(*document, F.posexplode(words).alias("position", "word"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    ids = F.flatten(F.transform(in_order, lambda word: F.array_append(word.ids, _HOLE)))
+    mark = _narrow_id(F.lit(_HOLE), vocabulary)
+    ids = F.flatten(F.transform(in_order, lambda word: F.array_append(word.ids, mark)))
     with passing_tables(texts.sparkSession) as keep:
         joined = _join_ids(placed.join(frequent, "word", "anti"), vocabulary)
         # A task holds few words of any one document, so gathering them beforehand gains little.
-        documents = joined.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
+        documents = joined.repartition(*document).groupBy(*document)
         return keep(stored(documents.agg(ids.alias("rare"))))
 
 
 def _join_ids(occurrences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace each ``word`` by its ``ids``, through a table of the distinct words."""
+    """Replace each ``word`` by its narrow ``ids``, through a table of the distinct words."""
     with passing_tables(occurrences.sparkSession) as keep:
         occurrences = stored(occurrences)
         table = _word_table(occurrences.select("word").distinct(), vocabulary)
+        table = table.withColumn("ids", F.transform("ids", lambda n: _narrow_id(n, vocabulary)))
         return keep(stored(occurrences.join(table.hint("merge"), "word").drop("word")))
 
 
@@ -235,7 +255,7 @@ def _fill_holes(batches: Batches) -> Iterator[Columns]:
         lists = [unpack(packed, _ID_BYTES) for packed in batch["packed"].to_pylist()]
         known = np.concatenate(lists) + _HOLE
         rare, rare_offsets = flatten(batch["rare"])
-        rare = rare.to_numpy()
+        rare = rare.to_numpy().astype(np.int32) + _MAX_SHORT
         word_of_rare = offsets_of(rare == _HOLE)[:-1]
         ids = np.insert(known, np.flatnonzero(known == _HOLE)[word_of_rare], rare)
         offsets = offsets_of([len(ids) for ids in lists]) + rare_offsets

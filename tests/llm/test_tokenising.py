@@ -2,6 +2,8 @@
 
 import os
 import random
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +85,27 @@ def test_ids_equal_the_librarys_whatever_is_broadcast(spark, vocabulary, library
     assert bag((row.doc_id, tuple(row.ids)) for row in encoded) == bag(expected)
 
 
+@pytest.mark.parametrize("repeats", [False, True])
+def test_rare_words_carry_a_text_hash_only_if_ids_repeat(spark, vocabulary, library, repeats):
+    texts = [(None, "no id!"), (1, None), (2, ""), (3, "odd wörds<|endoftext|>")]
+    texts += [(None, "nor here"), (3, "other words"), texts[3]] * repeats
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    with mock.patch.object(bpe, "stored", wraps=bpe.stored) as steps:
+        encoded = bpe.encode(docs, vocabulary, frequent_words=0).collect()
+    expected = [(doc_id, ids_of(library, text)) for doc_id, text in texts]
+    assert bag((row.doc_id, tuple(row.ids)) for row in encoded) == bag(expected)
+    columns = dict(column for call in steps.call_args_list for column in call.args[0].dtypes)
+    assert ("text_hash" in columns) == repeats and columns["rare"] == "array<smallint>"
+
+
+@pytest.mark.parametrize("largest", [65_534, 65_535])
+def test_the_largest_id_survives_whether_or_not_it_fits_a_short(spark, vocabulary, largest):
+    pieces = vocabulary.pieces | {largest: b"<end>"}
+    larger = replace(vocabulary, pieces=pieces, specials={"<end>": largest})
+    encoded = bpe.encode(documents(spark, numbered(["<end><end>"])), larger, frequent_words=0)
+    assert encoded.first().ids == [largest, largest]
+
+
 def test_repeated_rows_that_are_encoded_once_all_come_back(spark, vocabulary, library):
     rows = ODD_ROWS + ROWS[-3:] * 700
     encoded = bpe.encode(documents(spark, rows), vocabulary, 30, collapse_repeats=True).collect()
